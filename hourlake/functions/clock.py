@@ -47,6 +47,11 @@ def at_second_of_day(day: Column, second: Column | int) -> Column:
     return day.cast("timestamp_ntz") + seconds(second)
 
 
+def at_hour_zero(time: Column) -> Column:
+    """``time`` with its hour set to 0. The hours of a day share it, and any odd minutes stay."""
+    return time - seconds(F.hour(time) * HOUR)
+
+
 def floor_to_hours(time: Column, hours: int = 1) -> Column:
     """The start of the block of ``hours`` hours, counted from midnight, that holds ``time``."""
     return at_second_of_day(F.to_date(time), F.floor(F.hour(time) / hours) * (hours * HOUR))

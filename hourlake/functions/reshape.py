@@ -1,6 +1,6 @@
 """Helpers for naming columns and for turning columns or feeds into rows."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +24,17 @@ def as_rows(label: str, rows: Mapping[str | int, Mapping[str, Column]]) -> Colum
     )
 
 
-def values_as_rows(label: str, columns: Iterable[str]) -> Column:
-    """A generator of one row per column: its name in ``label`` and its content in ``value``."""
-    return as_rows(label, {name: {"value": F.col(name)} for name in columns})
+def numbered_values(label: str, columns: Sequence[str]) -> Column:
+    """A generator of one row per column: its position in ``label`` and its content in ``value``.
+
+    Grouping by a position is much cheaper than by a name; :func:`with_names` restores those.
+    """
+    return F.posexplode(F.array(*columns)).alias(label, "value")
+
+
+def with_names(frame: DataFrame, label: str, columns: Sequence[str]) -> DataFrame:
+    """Replace the positions that :func:`numbered_values` put in ``label`` by the columns' names."""
+    return frame.withColumn(label, F.get(F.lit(list(columns)), label))
 
 
 def aggregate_as_rows(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Directions of the features' correlation matrix that are weaker than this are float noise.
-COLLINEARITY = 1e-11
+COLLINEARITY = 1e-9
 
 
 class LinearFit(NamedTuple):
@@ -27,26 +27,29 @@ class LinearFit(NamedTuple):
 def fit_linear(rows: DataFrame, features: Sequence[str], target: str) -> LinearFit:
     """Fit ``target`` on ``features`` with an intercept. None of them may be null.
 
-    Spark aggregates the means and covariances; only that one row is collected and solved. Unlike
-    ``LinearRegression`` this tells whether the fit is unique and accepts an empty input.
+    Spark aggregates the means of all columns and of their products; only that one row is collected
+    and solved. Unlike ``LinearRegression`` this tells whether the fit is unique and accepts an
+    empty input.
     """
     names = [*features, target]
     cells = list(combinations_with_replacement(range(len(names)), 2))
-    moments = rows.agg(
+    totals = rows.agg(
         F.count("*").alias("rows"),
-        F.array(*[F.avg(name) for name in names]).alias("means"),
-        F.array(*[F.covar_pop(names[i], names[j]) for i, j in cells]).alias("covariances"),
+        F.array(*[F.sum(name) for name in names]).alias("sums"),
+        F.array(*[F.sum(F.col(names[i]) * F.col(names[j])) for i, j in cells]).alias("products"),
         F.array(*[F.min(name) < F.max(name) for name in features]).alias("varies"),
     ).first()
-    if not moments.rows:
+    if not totals.rows:
         return LinearFit(0.0, dict.fromkeys(features, 0.0), is_unique=False)
 
+    means = np.array(totals.sums) / totals.rows
     covariance = np.zeros((len(names), len(names)))
-    for (i, j), value in zip(cells, moments.covariances):
-        covariance[i, j] = covariance[j, i] = value
-    spread = np.where(moments.varies, np.sqrt(np.diag(covariance)[:-1]), np.inf)
+    for (i, j), product in zip(cells, totals.products):
+        covariance[i, j] = covariance[j, i] = product / totals.rows - means[i] * means[j]
+    variance = np.diag(covariance)[:-1]
+    spread = np.sqrt(np.where(np.logical_and(totals.varies, variance > 0), variance, np.inf))
     correlation = covariance[:-1, :-1] / np.outer(spread, spread)
     scaled, _, rank, _ = np.linalg.lstsq(correlation, covariance[:-1, -1] / spread, COLLINEARITY)
     weights = scaled / spread
-    intercept = moments.means[-1] - weights @ moments.means[:-1]
-    return LinearFit(float(intercept), dict(zip(features, weights.tolist())), rank == len(features))
+    intercept = float(means[-1] - weights @ means[:-1])
+    return LinearFit(intercept, dict(zip(features, weights.tolist())), bool(rank == len(features)))

@@ -7,6 +7,7 @@ number of links never grows, and a chain of any length collapses in a logarithmi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourlake.operators.groups import with_group_summary
 from hourlake.sources.workspace import Scratch
 
 
@@ -16,7 +17,7 @@ def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     A root is the smallest node of its component and has no row itself. Every pass is saved to
     ``scratch``, which keeps the plan short and survives the loss of executors.
     """
-    links = scratch.save(links.distinct())
+    links = scratch.save(links.select("node", "parent").distinct())
     while not _is_settled(links):
         links = scratch.save(_small_star(_large_star(links)))
     return links
@@ -31,14 +32,13 @@ def _is_settled(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's children over to its smallest parent."""
-    smallest = links.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("smallest"))
-    moved = links.join(smallest, F.col("parent") == F.col("via"), "left")
-    return moved.select("node", F.coalesce("smallest", "parent").alias("parent")).distinct()
+    both_ways = links.toDF("other", "centre").unionByName(links.toDF("centre", "other"))
+    children = with_group_summary(both_ways, ["centre"], "other").where("other > centre")
+    return children.select("other", F.least("centre", "smallest")).toDF("node", "parent").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node and all its other parents to its smallest parent."""
-    smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
     child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    moved = links.join(smallest, "node")
-    return moved.select(child.alias("node"), F.col("smallest").alias("parent")).distinct()
+    moved = with_group_summary(links, ["node"], "parent")
+    return moved.select(child, "smallest").toDF("node", "parent").distinct()

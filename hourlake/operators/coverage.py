@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.feeds import FEEDS, FILE, VERSION, Feed
-from hourlake.functions.clock import DAY, HOUR, at_second_of_day, clock_seconds
+from hourlake.functions.clock import HOUR, at_hour_zero, seconds
 from hourlake.functions.reshape import named, stack_feeds
 from hourlake.operators.versions import StoredFeed, attach_version, newest_per_day
 
@@ -20,21 +20,20 @@ FEED_DAY = ["feed", "site_id", "day"]
 def file_days(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
     """One row per feed, file, site and day, with its version and number of ``readings``.
 
-    Bit ``h`` of ``hour_bits`` is set if there is a reading ``past_hour`` seconds after ``h``
-    o'clock. Readings are on the hour as a rule; any that are not get rows of their own. Version
-    and day are null where the readings have none.
+    Bit ``h`` of ``hour_bits`` is set if there is a reading ``h`` hours after ``origin``. That is
+    midnight as a rule; readings that are not on the hour get rows of their own. Version and day
+    are null where the readings have none.
     """
-    second = F.pmod(clock_seconds(F.col("time")), DAY)
-    hour_bit = F.call_function("shiftleft", F.lit(1), (second / HOUR).cast("int"))
-    slot = named({"day": F.to_date("time"), "past_hour": second % HOUR})
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("time"))
+    origin = at_hour_zero(F.col("time")).alias("origin")
     folded = {}
     for feed, (readings, metadata) in stored.items():
         own_version = [VERSION] if VERSION in readings.columns else []
-        days = readings.groupBy(FILE, "site_id", *slot, *own_version).agg(
+        days = readings.groupBy(FILE, "site_id", origin, *own_version).agg(
             F.bit_or(hour_bit).alias("hour_bits"), F.count("*").alias("readings")
         )
         folded[feed] = attach_version(days, metadata)
-    return stack_feeds(folded)
+    return stack_feeds(folded).withColumn("day", F.to_date("origin"))
 
 
 def usable_file_days(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
@@ -44,14 +43,13 @@ def usable_file_days(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
 
 
 def winning_file_days(days: DataFrame) -> DataFrame:
-    return newest_per_day(days.where(F.col("day").isNotNull()), ("feed", "site_id"), time="day")
+    return newest_per_day(days.where(F.col("day").isNotNull()), ("site_id", "feed"), time="day")
 
 
 def _times(hour_bits: Column) -> Column:
     """A generator of the times that a row's bits stand for."""
     hours = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda h: F.getbit(hour_bits, h) == 1)
-    day, past_hour = F.col("day"), F.col("past_hour")
-    return F.explode(F.transform(hours, lambda h: at_second_of_day(day, h * HOUR + past_hour)))
+    return F.explode(F.transform(hours, lambda h: F.col("origin") + seconds(h * HOUR)))
 
 
 def _current_hours(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
@@ -62,13 +60,13 @@ def _current_hours(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
         sides[f"{feed.name}_bits"] = F.bit_or(F.when(is_feed, F.col("hour_bits")).otherwise(0))
         sides[f"{feed.name}_version"] = F.max(F.when(is_feed, F.col(VERSION)))
     winners = winning_file_days(usable_file_days(stored))
-    return winners.groupBy("site_id", "day", "past_hour").agg(*named(sides))
+    return winners.groupBy("site_id", "day", "origin").agg(*named(sides))
 
 
 def fact_times(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
     """The distinct times of the hourly facts, found without building the facts."""
     shared = F.col("weather_bits").bitwiseAND(F.col("aq_bits"))
-    days = _current_hours(stored).groupBy("day", "past_hour").agg(F.bit_or(shared).alias("shared"))
+    days = _current_hours(stored).groupBy("origin").agg(F.bit_or(shared).alias("shared"))
     return days.select(_times(F.col("shared")).alias("time"))
 
 
@@ -121,13 +119,16 @@ def incomplete_ranges(coverage: DataFrame) -> DataFrame:
 
 
 def version_history(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
-    """Every version of every feed's site-days, with the period in which it was the current one."""
+    """Every version of every feed's site-days, with the period in which it was the current one.
+
+    A window holds one row per version of one day, so a much-polled site is spread over its days.
+    """
     version = [*FEED_DAY, VERSION]
     per_file = F.col(FILE).isNotNull()
     # Files and hours are distinct counts along different axes; grouping sets get both in one pass.
     axes = (
         usable_file_days(stored)
-        .groupingSets([[*version, FILE], [*version, "past_hour"]], *version, FILE, "past_hour")
+        .groupingSets([[*version, FILE], [*version, "origin"]], *version, FILE, "origin")
         .agg(F.sum("readings").alias("readings"), F.bit_count(F.bit_or("hour_bits")).alias("hours"))
     )
     versions = axes.groupBy(*version).agg(
@@ -150,9 +151,9 @@ def version_history(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
 def lost_hours(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
     """Hours that some version has but the day's winner lacks, with the last file that had them."""
     # Of the versions that hold the same hours only the newest matters, which leaves a few per day.
-    shapes = _last_holder(usable_file_days(stored), [*FEED_DAY, "past_hour", "hour_bits"])
+    shapes = _last_holder(usable_file_days(stored), [*FEED_DAY, "origin", "hour_bits"])
     day = Window.partitionBy(*FEED_DAY)
-    same_minute = Window.partitionBy(*FEED_DAY, "past_hour")
+    same_minute = Window.partitionBy(*FEED_DAY, "origin")
     winning_bits = F.when(F.col(VERSION) == F.col("winning_version"), F.col("hour_bits"))
     kept_bits = F.bit_or(winning_bits.otherwise(0)).over(same_minute)
     lost = (

@@ -1,8 +1,9 @@
 """Sets of days, the unit in which data is revised and republished."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 from functools import cached_property
+from itertools import groupby
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,21 @@ from pyspark.sql import functions as F
 from hourlake.feeds import SITE
 
 
+def on_dates(rows: DataFrame, dates: Iterable[date], time: str = "time") -> DataFrame:
+    """The rows on ``dates``, asked for as ranges of ``time`` so that a scan can skip the others."""
+    ranges = []
+    numbered = enumerate(sorted(set(dates)))
+    for _, run in groupby(numbered, key=lambda entry: entry[1].toordinal() - entry[0]):
+        days = [day for _, day in run]
+        ranges.append(f"{time} >= DATE '{days[0]}' AND {time} < DATE '{days[-1]}' + 1")
+    return rows.where(" OR ".join(ranges) or "false")
+
+
+def dates_around(dates: Iterable[date], before: int, after: int) -> set[date]:
+    """The dates and their neighbours in the calendar."""
+    return {day + timedelta(step) for day in dates for step in range(-before, after + 1)}
+
+
 class Days:
     """A frame of ``day`` and any key columns, usually ``site_id``, read as a set."""
 
@@ -19,11 +35,16 @@ class Days:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = SITE, time: str = "time") -> Self:
-        """The days on which ``rows`` has a row."""
-        return cls(rows.select(*keys, F.to_date(time).alias("day")).distinct())
+        """The days on which ``rows`` has a row with a time."""
+        return cls(rows.select(*keys, F.to_date(time).alias("day")).dropna().distinct())
+
+    def union(self, other: Self) -> Self:
+        return type(self)(self.frame.unionByName(other.frame).distinct())
 
     def spread(self, before: int = 0, after: int = 0) -> Self:
         """These days and their neighbours in the calendar."""
+        if before == after == 0:
+            return self
         around = F.sequence(F.date_sub("day", before), F.date_add("day", after))
         return type(self)(self.frame.withColumn("day", F.explode(around)).distinct())
 
@@ -40,14 +61,6 @@ class Days:
         """The rows that lie on none of these days."""
         return self._join(rows, time, "left_anti")
 
-    def scan(self, table: DataFrame) -> DataFrame:
-        """Like :meth:`keep`, with a range on ``time`` by which the scan can skip row groups."""
-        if not self.dates:
-            return table.limit(0)
-        start = F.lit(self.dates[0].isoformat()).cast("timestamp_ntz")
-        end = F.date_add(F.lit(self.dates[-1].isoformat()), 1).cast("timestamp_ntz")
-        return self.keep(table.where((F.col("time") >= start) & (F.col("time") < end)))
-
     def _join(self, rows: DataFrame, time: str, how: str) -> DataFrame:
         days = self.frame.withColumnRenamed("day", "_day")
         dated = rows.withColumn("_day", F.to_date(time))

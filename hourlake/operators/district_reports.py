@@ -13,7 +13,13 @@ from hourlake.comfort import METRICS, OPTIMA, SCORES
 from hourlake.feeds import AQ, MEASURES, WEATHER
 from hourlake.functions.clock import HOUR, floor_to_hours, seconds
 from hourlake.functions.curves import in_optimum
-from hourlake.functions.reshape import aggregate_as_rows, as_rows, named, values_as_rows
+from hourlake.functions.reshape import (
+    aggregate_as_rows,
+    as_rows,
+    named,
+    numbered_values,
+    with_names,
+)
 from hourlake.operators.dimensions import with_district
 from hourlake.operators.series import hours_later
 
@@ -64,8 +70,9 @@ def typical_day(hours: DataFrame, sites: DataFrame) -> DataFrame:
         *MEASURES,
     )
     slot = ["district", "month_start", "hour_of_day"]
-    long_form = values.select(*slot, values_as_rows("measure", MEASURES))
-    return exact_percentiles(long_form, [*slot, "measure"], {"p10": 0.1, "p50": 0.5, "p90": 0.9})
+    long_form = values.select(*slot, numbered_values("measure", MEASURES))
+    profile = exact_percentiles(long_form, [*slot, "measure"], {"p10": 0.1, "p50": 0.5, "p90": 0.9})
+    return with_names(profile, "measure", MEASURES)
 
 
 def exact_percentiles(
@@ -146,7 +153,7 @@ def lagged_correlations(
     pairs = (
         with_district(hours.withColumns(later), sites)
         .select("district", *WEATHER.measures, as_rows("lag_hours", by_lag))
-        .select("*", values_as_rows("weather_measure", WEATHER.measures))
+        .select("*", numbered_values("weather_measure", WEATHER.measures))
     )
     statistics = {}
     for measure in AQ.measures:
@@ -158,6 +165,7 @@ def lagged_correlations(
     return (
         aggregate_as_rows(pairs.where(F.col("value").isNotNull()), keys, "aq_measure", statistics)
         .where(F.col("pairs") > 0)
+        .transform(with_names, "weather_measure", WEATHER.measures)
         .select("district", "weather_measure", "aq_measure", "lag_hours", "pairs", "correlation")
     )
 

@@ -24,10 +24,11 @@ def with_document(files: DataFrame, feed: Feed, name: str, body: str = "body") -
     schema = feed.document_schema
     framed = evaluated_once(parse_framed(F.col(body), text_as_variant(schema)))
     parsed = F.col(name)
+    typed = F.when(text_fits(parsed, schema), parsed.try_cast(schema))
     return (
         files.withColumn(name, framed)
         .withColumn(name, sole_object(parsed))
-        .withColumn(name, evaluated_once(F.when(text_fits(parsed, schema), parsed.try_cast(schema))))
+        .withColumn(name, evaluated_once(typed))
     )
 
 
@@ -88,9 +89,15 @@ def to_daily_documents(hours: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Pack merged hours into one ``hourly`` struct of parallel arrays per site and day.
 
     Whole rows are collected, as collecting each measure would drop its nulls and shift the rest.
+    A day's hours are brought together first, so that no half-filled lists are shuffled.
     """
     rows = F.sort_array(F.collect_list(F.struct("time", *measures)))
-    days = hours.groupBy("site_id", F.to_date("time").alias("day")).agg(rows.alias("rows"))
-    arrays = [F.transform("rows.time", format_time).alias("time")]
-    arrays += [F.col("rows")[measure].alias(measure) for measure in measures]
+    days = (
+        hours.withColumn("day", F.to_date("time"))
+        .repartition("site_id", "day")
+        .withColumn("time", format_time(F.col("time")))
+        .groupBy("site_id", "day")
+        .agg(rows.alias("rows"))
+    )
+    arrays = [F.col("rows")[field].alias(field) for field in ("time", *measures)]
     return days.select("site_id", "day", F.struct(*arrays).alias("hourly"))

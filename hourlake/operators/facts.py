@@ -51,7 +51,8 @@ def with_pressure_delta(
 
     dated = rows.withColumn("_day", F.to_date("time"))
     closing = dated.groupBy("_day").agg(F.max_by(pressure, F.struct(*order)).alias("_closing"))
-    opening = closing.select("_day", F.lag("_closing").over(Window.orderBy("_day")).alias("_opening"))
+    day_before = F.lag("_closing").over(Window.orderBy("_day"))
+    opening = closing.select("_day", day_before.alias("_opening"))
     day = Window.partitionBy("_day").orderBy(*order)
     previous = F.when(F.row_number().over(day) == 1, F.col("_opening"))
     delta = pressure - previous.otherwise(F.lag(pressure).over(day))
@@ -78,9 +79,11 @@ def unique_facts(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
     """Facts with exactly one row per site and hour, and the two files each comes from.
 
     Of tied files the smallest path wins. An hour that it lists twice takes each greatest value.
+    One shuffle by site and hour serves both that merge and the join of the feeds.
     """
     merged = {
         feed: current_readings(stored[feed].timed(), break_ties=True)
+        .repartition("site_id", "time")
         .groupBy("site_id", "time", FILE)
         .agg(*[F.max(measure).alias(measure) for measure in feed.measures])
         for feed in FEEDS

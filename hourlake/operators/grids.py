@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourlake.functions.geo import EARTH_RADIUS, distance
 from hourlake.operators.components import component_roots
+from hourlake.operators.groups import with_group_summary
 from hourlake.operators.neighbours import POINT, nearest
 from hourlake.sources.workspace import Scratch
 
@@ -33,20 +34,17 @@ def group_sites_by_grid_point(metadata: DataFrame, scratch: Scratch) -> DataFram
     """
     point = ["feed", *POINT]
     uses = metadata.select(*point, "site_id").dropna().distinct()
-    smallest = uses.groupBy(*point).agg(F.min("site_id").alias("parent"))
-    links = uses.join(smallest, point).select(F.col("site_id").alias("node"), "parent")
-    roots = component_roots(links.where(F.col("node") != F.col("parent")), scratch)
+    links = with_group_summary(uses, point, "site_id").where("site_id > smallest")
+    roots = component_roots(links.select("site_id", "smallest").toDF("node", "parent"), scratch)
 
-    members = roots.toDF("site_id", "group_id")
-    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_sites"))
-    return (
-        metadata.select("site_id")
-        .distinct()
-        .join(members, "site_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "site_id"))
-        .join(sizes, "group_id", "left")
-        .select("site_id", "group_id", F.coalesce("group_sites", F.lit(1)).alias("group_sites"))
+    members = (
+        metadata.select("site_id", F.col("site_id").alias("group_id"))
+        .unionByName(roots.toDF("site_id", "group_id"))
+        .groupBy("site_id")
+        .agg(F.min("group_id").alias("group_id"))
     )
+    grouped = with_group_summary(members, ["group_id"], "site_id")
+    return grouped.select("site_id", "group_id", F.col("size").alias("group_sites"))
 
 
 def nodes_in_reach(sites: DataFrame, step: float, radius: float) -> DataFrame:

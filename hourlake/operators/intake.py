@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType, VariantType
 from hourlake.feeds import FEEDS, MEASURES, VERSION, Feed
 from hourlake.functions.clock import HOUR, floor_to_hours, parse_time, seconds, seconds_between
 from hourlake.functions.paths import feed_name, file_name, file_version, routed_version
-from hourlake.functions.reshape import evaluated_once, named
+from hourlake.functions.reshape import evaluated_once
 from hourlake.functions.strict_json import json_type, parse_framed, sole_object
 from hourlake.operators.documents import with_document
 
@@ -95,17 +95,17 @@ def salvage_readings(files: DataFrame) -> DataFrame:
         for measure in feed.measures:
             damage.append(is_feed & _is_damaged(F.col("hourly")[measure]))
             numbers = F.transform(_elements(F.col("hourly")[measure]), _number)
-            arrays[measure] = F.when(is_feed, numbers)
-
-    damaged = documents.where(reduce(or_, damage)).withColumns(arrays)
-    positions = F.posexplode(_elements(F.col("hourly.time"))).alias("position", "text")
-    return damaged.select("*", positions).select(
-        "path",
-        "position",
-        "site_id",
-        "feed",
-        parse_time(F.col("text").try_cast("string")).alias("time"),
-        *named({measure: F.get(measure, "position") for measure in MEASURES}),
+            arrays[measure] = F.coalesce(F.when(is_feed, numbers), F.array())
+
+    times = _elements(F.col("hourly.time"))
+    positions = F.posexplode(F.arrays_zip("time", *MEASURES)).alias("position", "reading")
+    return (
+        documents.where(reduce(or_, damage))
+        .withColumns(arrays | {"time": times, "hours": F.array_size(times)})
+        .select("path", "site_id", "feed", "hours", positions)
+        .where(F.col("position") < F.col("hours"))
+        .select("path", "position", "site_id", "feed", "reading.*")
+        .withColumn("time", parse_time(F.col("time").try_cast("string")))
     )
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from hourlake.feeds import FILE, Feed
 from hourlake.functions.reshape import stack_feeds, union_all
+from hourlake.operators.groups import with_group_summary
 from hourlake.operators.versions import StoredFeed
+from hourlake.sources.workspace import Scratch
 
 
 def incomplete_files(stored: Mapping[Feed, StoredFeed], units: DataFrame) -> DataFrame:
@@ -49,21 +51,16 @@ def fingerprints(readings: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def equal_files(prints: DataFrame) -> DataFrame:
-    """Files that hold the same readings as another file of their feed and site.
-
-    Each is joined to its group's summary, so the copies of a group never meet in one task.
-    """
-    content = ["feed", "site_id", "readings", "fingerprint"]
-    groups = prints.groupBy(*content).agg(
-        F.min(FILE).alias("first_file"), F.count("*").alias("copies")
-    )
-    return prints.join(groups.where(F.col("copies") > 1), content).select(
-        "feed", "site_id", FILE, "first_file", "copies", "readings"
+def repeated_files(readings: Mapping[Feed, DataFrame], scratch: Scratch) -> DataFrame:
+    """Files that hold the same readings as another file of their feed and site."""
+    prints = stack_feeds({feed: fingerprints(rows, feed) for feed, rows in readings.items()})
+    content = ["site_id", "feed", "readings", "fingerprint"]
+    grouped = with_group_summary(scratch.save(prints), content, FILE)
+    return grouped.where(F.col("size") > 1).select(
+        "feed",
+        "site_id",
+        FILE,
+        F.col("smallest").alias("first_file"),
+        F.col("size").alias("copies"),
+        "readings",
     )
-
-
-def repeated_files(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
-    """:func:`equal_files` over all feeds."""
-    prints = {feed: fingerprints(tables.readings, feed) for feed, tables in stored.items()}
-    return equal_files(stack_feeds(prints))

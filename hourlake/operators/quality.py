@@ -42,7 +42,9 @@ def neighbour_outliers(
     """
     days = (
         hours.where(F.col(measure).isNotNull())
-        .groupBy(F.col("site_id").alias("neighbour_id"), F.to_date("time").alias("day"))
+        .withColumnRenamed("site_id", "neighbour_id")
+        .repartition("neighbour_id")
+        .groupBy("neighbour_id", F.to_date("time").alias("day"))
         .agg(F.map_from_entries(F.collect_list(F.struct("time", measure))).alias("by_time"))
     )
     oneself = sites.select("site_id", F.col("site_id").alias("neighbour_id"))

@@ -6,12 +6,13 @@ broadcast.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.feeds import FILE, MEASURES, Feed
-from hourlake.functions.clock import seconds
+from hourlake.functions.clock import HOUR, at_hour_zero, seconds
 from hourlake.functions.reshape import named, stack_feeds
+from hourlake.functions.zones import known_zone
 from hourlake.operators.versions import StoredFeed
 
 # How to get from each unit, in lower case, to °C or km/h.
@@ -28,25 +29,26 @@ CONVERSIONS = {
     "wind_speed_10m": TO_KMH,
 }
 
-# IANA zone names that Java does not list, each with a listed zone of the same rules.
-UNLISTED_ZONES = {
-    "EST": "Etc/GMT+5",
-    "GMT+0": "GMT",
-    "GMT-0": "GMT",
-    "HST": "Etc/GMT+10",
-    "MST": "Etc/GMT+7",
-    "ROC": "Asia/Taipei",
-}
+
+def join_files(readings: DataFrame, files: DataFrame) -> DataFrame:
+    """Every reading with the columns of its file's row, which are null if there is none.
+
+    Spark sorts by the first bytes of a key where it can, and all paths begin alike. A hash of the
+    path leads the key, so that the sorts of this join seldom compare whole paths.
+    """
+    left, right = (rows.withColumn("_hash", F.xxhash64(FILE)) for rows in (readings, files))
+    joined = left.join(right, ["_hash", FILE], "left")
+    return joined.select(*readings.columns, *files.drop(FILE).columns)
 
 
 def with_units(readings: DataFrame, units: DataFrame) -> DataFrame:
     """Every reading with its file's unit columns, which are null if the file has no units row."""
-    return readings.join(units, FILE, "left").select(*readings.columns, *units.drop(FILE).columns)
+    return join_files(readings, units)
 
 
 def with_utc(readings: DataFrame, metadata: DataFrame) -> DataFrame:
     """Add the file's offset and ``time_utc``. The one offset holds for all of a file's readings."""
-    joined = readings.join(metadata.select(FILE, "utc_offset_seconds"), FILE, "left")
+    joined = join_files(readings, metadata.select(FILE, "utc_offset_seconds"))
     return joined.withColumn("time_utc", F.col("time") - seconds(F.col("utc_offset_seconds")))
 
 
@@ -74,7 +76,7 @@ def in_standard_units(readings: DataFrame, units: DataFrame) -> DataFrame:
             ]
         )
     all_known = F.least(*[F.coalesce(choice, F.lit(0)) for choice in choices]) > 0
-    return readings.join(units.select(FILE, *named(choices)), FILE, "left").select(
+    return join_files(readings, units.select(FILE, *named(choices))).select(
         FILE, "site_id", "time", *named(converted), all_known.alias("units_known")
     )
 
@@ -82,36 +84,42 @@ def in_standard_units(readings: DataFrame, units: DataFrame) -> DataFrame:
 def shifted_files(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
     """Files whose one UTC offset is not their zone's true offset for some of their readings.
 
-    Files without an offset or without an exact IANA zone name are skipped.
+    Files without an offset or without an exact IANA zone name are skipped. Readings are tallied
+    per file and day before they are shuffled. No zone changes its clocks twice in a day, so only
+    a day whose first or last hour is shifted is looked at hour by hour.
     """
-    instant = F.col("time") - seconds(F.col("utc_offset_seconds"))
-    true_time = F.convert_timezone(F.lit("UTC"), F.col("zone"), instant)
-    audited = {}
-    for feed, (readings, metadata) in stored.items():
-        files = (
-            metadata.select(FILE, "timezone", "utc_offset_seconds", F.col("timezone").alias("zone"))
-            .replace(UNLISTED_ZONES, subset="zone")
-            .join(_listed_zones(metadata.sparkSession), "zone", "left_semi")
-        )
-        audited[feed] = (
-            readings.join(files, FILE)
-            .withColumn("shifted_time", F.when(true_time != F.col("time"), F.col("time")))
-            .groupBy(FILE, "timezone", "utc_offset_seconds")
-            .agg(
-                F.count("time").alias("readings"),
-                F.count("shifted_time").alias("shifted_readings"),
-                F.min("shifted_time").alias("first_shifted"),
-                F.max("shifted_time").alias("last_shifted"),
-            )
+
+    def is_shifted(time: Column) -> Column:
+        instant = time - seconds(F.col("utc_offset_seconds"))
+        return F.convert_timezone(F.lit("UTC"), F.col("zone"), instant) != time
+
+    origin, in_doubt, count = F.col("origin"), F.col("in_doubt"), F.col("count")
+    pieces = F.when(in_doubt, F.col("by_hour")).otherwise(F.array("readings"))
+    time = origin + seconds(F.col("hour") * HOUR)
+    return (
+        stack_feeds({feed: _zoned_days(tables) for feed, tables in stored.items()})
+        .withColumn("in_doubt", is_shifted(origin) | is_shifted(origin + seconds(23 * HOUR)))
+        .select("*", F.posexplode(pieces).alias("hour", "count"))
+        .withColumn("shifted_time", F.when(in_doubt & (count > 0) & is_shifted(time), time))
+        .groupBy("feed", FILE, "timezone", "utc_offset_seconds")
+        .agg(
+            F.sum(count).alias("readings"),
+            F.sum(F.when(F.col("shifted_time").isNotNull(), count)).alias("shifted_readings"),
+            F.min("shifted_time").alias("first_shifted"),
+            F.max("shifted_time").alias("last_shifted"),
         )
-    return stack_feeds(audited).where(F.col("shifted_readings") > 0)
+        .where(F.col("shifted_readings") > 0)
+    )
 
 
-def _listed_zones(spark: SparkSession) -> DataFrame:
-    """The some 600 IANA names that this Spark's Java knows. Any other name would fail the job."""
-    java = spark._jvm.java
-    names = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds())
-    zones = spark.range(0, 1, numPartitions=1).select(
-        F.explode(F.split(F.lit(names), ",")).alias("zone")
+def _zoned_days(stored: StoredFeed) -> DataFrame:
+    """Each file's days with their ``readings`` in all and ``by_hour``, and the file's ``zone``."""
+    tallies = [F.expr(f"count_if(hour = {hour})") for hour in range(24)]
+    days = (
+        stored.timed()
+        .readings.withColumn("hour", F.hour("time"))
+        .groupBy(FILE, at_hour_zero(F.col("time")).alias("origin"))
+        .agg(F.count("*").alias("readings"), F.array(*tallies).alias("by_hour"))
     )
-    return zones.where(~F.col("zone").startswith("SystemV/"))
+    zone = known_zone(stored.metadata.sparkSession, "timezone").alias("zone")
+    return days.join(stored.metadata.select(FILE, "timezone", "utc_offset_seconds", zone), FILE)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.feeds import FEEDS, VERSION, Feed
+from hourlake.feeds import AQ, FEEDS, VERSION, Feed
 from hourlake.functions.clock import parse_date
 from hourlake.operators.coverage import usable_file_days
 from hourlake.operators.versions import StoredFeed
@@ -22,10 +22,17 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"first_day": first, "last_day": last, "problem": problem})
 
 
-def requested_days(validated: DataFrame) -> DataFrame:
-    """One row per valid request and ``day`` of its range, both ends included."""
+def requested_days(validated: DataFrame, readings: DataFrame) -> DataFrame:
+    """One row per valid request and ``day`` of its range, both ends included.
+
+    Days before the first or after the last of all ``readings`` are not listed, so a mistyped year
+    costs nothing.
+    """
+    first = F.greatest("first_day", readings.select(F.to_date(F.min("time"))).scalar())
+    last = F.least("last_day", readings.select(F.to_date(F.max("time"))).scalar())
     valid = validated.where(F.col("problem").isNull())
-    return valid.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+    listed = valid.withColumn("day", F.when(first <= last, F.sequence(first, last)))
+    return listed.withColumn("day", F.explode("day"))
 
 
 def request_outcomes(requests: DataFrame, stored: Mapping[Feed, StoredFeed]) -> DataFrame:
@@ -37,7 +44,7 @@ def request_outcomes(requests: DataFrame, stored: Mapping[Feed, StoredFeed]) ->
     fetched = usable_file_days(stored).groupBy("site_id", "day").agg(*newest)
     validated = validate_requests(requests)
     served = (
-        requested_days(validated)
+        requested_days(validated, stored[AQ].readings)
         .join(fetched, ["site_id", "day"])
         .where((F.col("weather") >= F.col("requested_at")) & (F.col("aq") >= F.col("requested_at")))
         .groupBy("request_id")

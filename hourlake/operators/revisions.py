@@ -2,35 +2,39 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.feeds import FILE, VERSION, Feed
-from hourlake.functions.reshape import aggregate_as_rows, union_all
+from hourlake.functions.reshape import aggregate_as_rows, named, union_all
 from hourlake.operators.readings import CONVERSIONS
-from hourlake.operators.versions import StoredFeed, attach_version
+from hourlake.operators.versions import StoredFeed, claimed_readings, stored_claims
+
+
+def revised_readings(stored: StoredFeed) -> DataFrame:
+    """The versioned readings of the site-days that have more than one version."""
+    day = Window.partitionBy("site_id", "day")
+    is_revised = F.min(VERSION).over(day) < F.max(VERSION).over(day)
+    timed = stored.timed()
+    revised = stored_claims(timed).withColumn("is_revised", is_revised).where("is_revised")
+    return claimed_readings(timed.readings, revised.hint("shuffle_hash"))
 
 
 def first_and_last(stored: StoredFeed, measures: Sequence[str]) -> DataFrame:
     """Per site and revised hour, each measure's ``first_`` and ``last_`` known value.
 
     A version's value is its greatest. Both are null unless two versions have one. The versions are
-    folded before each shuffle, so an hour that was fetched very often costs no more than another.
+    folded before the shuffle, so an hour that was fetched very often costs no more than another.
     """
-    versions = (
-        attach_version(*stored.timed())
-        .where(F.col(VERSION).isNotNull())
-        .groupBy("site_id", "time", VERSION)
-        .agg(*[F.max(measure).alias(measure) for measure in measures])
-    )
-    ends = []
+    ends, values = {}, {}
     for measure in measures:
-        known_at = F.when(F.col(measure).isNotNull(), F.col(VERSION))
-        revised = F.count(measure) > 1
-        ends.append(F.when(revised, F.min_by(measure, known_at)).alias(f"first_{measure}"))
-        ends.append(F.when(revised, F.max_by(measure, known_at)).alias(f"last_{measure}"))
-    hours = versions.groupBy("site_id", "time").agg(*ends)
-    return hours.dropna(how="all", subset=[f"first_{measure}" for measure in measures])
+        value, oldest, newest = F.col(measure), f"first_{measure}", f"last_{measure}"
+        ends[oldest] = F.min(F.when(value.isNotNull(), F.struct(VERSION, -value, value)))
+        ends[newest] = F.max(F.when(value.isNotNull(), F.struct(VERSION, value)))
+        is_revised = F.col(oldest)[VERSION] < F.col(newest)[VERSION]
+        values |= {end: F.when(is_revised, F.col(end)[measure]) for end in (oldest, newest)}
+    hours = revised_readings(stored).groupBy("site_id", "time").agg(*named(ends))
+    return hours.withColumns(values).dropna(how="all", subset=list(values))
 
 
 def revision_errors(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
@@ -52,7 +56,9 @@ def revision_errors(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
     return union_all(reports).where(F.col("hours") > 0)
 
 
-def temperature_corrections(weather: StoredFeed, units: DataFrame, min_pairs: int = 24) -> DataFrame:
+def temperature_corrections(
+    weather: StoredFeed, units: DataFrame, min_pairs: int = 24
+) -> DataFrame:
     """Per site, the least-squares line from the first forecast in °C to the final value."""
     celsius = units.where(F.col("temperature_2m_unit") == "°C")
     in_celsius = weather._replace(metadata=weather.metadata.join(celsius, FILE, "left_semi"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hourlake.comfort import METRICS, PRESSURE_DELTA
 from hourlake.functions.curves import built_in_score, profile_score, profile_slope, score
-from hourlake.functions.reshape import as_rows, values_as_rows
+from hourlake.functions.reshape import as_rows, numbered_values, with_names
 from hourlake.operators.dimensions import broadcast_if_few, site_profiles
 from hourlake.operators.facts import with_pressure_delta
 from hourlake.operators.series import CLOCK, change_over, merge_hours
@@ -50,10 +50,11 @@ def compare_profiles(hours: DataFrame, profiles: DataFrame) -> DataFrame:
     A site's values are counted first, so each curve rates a distinct value once, not every hour.
     """
     counts = (
-        hours.select("site_id", values_as_rows("metric", METRICS))
+        hours.select("site_id", numbered_values("metric", METRICS))
         .where(F.col("value").isNotNull())
         .groupBy("site_id", "metric", "value")
         .agg(F.count("*").alias("hours"))
+        .transform(with_names, "metric", METRICS)
     )
     curves = profiles.select("thresholds_id", as_rows("metric", {m: _slopes(m) for m in METRICS}))
     rise, fall = (F.col("rise_start"), F.col("rise_end")), (F.col("fall_start"), F.col("fall_end"))

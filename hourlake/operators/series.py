@@ -82,41 +82,45 @@ def fill_gaps(
     A missing value is bridged if the known values around it are at most ``max_span_hours`` apart.
     The windows run over the present hours only; each then emits the absent ones that follow it.
     """
-    so_far = site_series().rowsBetween(Window.unboundedPreceding, 0)
-    clock = F.col(CLOCK) + F.col("step") * HOUR
-    was_present = F.col("step") == 0
-    known, anchors, own, bridged = {}, {}, {}, {}
+    series = site_series()
+    so_far = series.rowsBetween(Window.unboundedPreceding, 0)
+    step = F.col("step")
+    known, anchors, lines, values, bridged = {}, {}, {}, {}, []
     for measure in measures:
         value, name = F.col(measure), f"{measure}_known"
+        before, after = f"{measure}_before", f"{measure}_after"
+        level, slope = f"{measure}_level", f"{measure}_slope"
         known[name] = F.when(value.isNotNull(), F.struct(CLOCK, value.alias("value")))
-        anchors[f"{measure}_before"] = F.last(name, ignorenulls=True).over(so_far)
-        anchors[f"{measure}_after"] = F.expr(f"lead({name}) ignore nulls").over(site_series())
-        own[measure] = F.when(was_present, value)
-        between = _interpolate(
-            F.col(f"{measure}_before"), F.col(f"{measure}_after"), clock, max_span_hours * HOUR
-        )
-        bridged[f"{measure}_bridged"] = F.when(own[measure].isNull(), between)
-
-    absent = F.ceil((F.lead(CLOCK).over(site_series()) - F.col(CLOCK)) / HOUR) - 1
+        anchors[before] = F.last(name, ignorenulls=True).over(so_far)
+        anchors[after] = F.expr(f"lead({name}) ignore nulls").over(series)
+        lines[level], lines[slope] = _line(F.col(before), F.col(after), max_span_hours)
+        is_own = (step == 0) & value.isNotNull()
+        values[measure] = F.when(is_own, value).otherwise(F.col(level) + F.col(slope) * step)
+        bridged.append(~is_own & F.col(slope).isNotNull())
+
+    absent = F.ceil((F.lead(CLOCK).over(series) - F.col(CLOCK)) / HOUR) - 1
     grid = (
-        hours.withColumns(known)
+        hours.repartition("site_id")
+        .sortWithinPartitions("site_id", CLOCK)
+        .withColumns(known)
         .withColumns(anchors | {"absent": F.coalesce(absent, F.lit(0))})
+        .withColumns(lines)
         .withColumn("step", F.explode(F.sequence(F.lit(0), "absent")))
-        .withColumns(bridged)
     )
     return grid.select(
         "site_id",
-        (F.col("time") + seconds(F.col("step") * HOUR)).alias("time"),
-        *[F.coalesce(own[measure], f"{measure}_bridged").alias(measure) for measure in measures],
-        was_present.alias("was_present"),
-        sum(F.col(name).isNotNull().cast("int") for name in bridged).alias("filled_measures"),
+        (F.col("time") + seconds(step * HOUR)).alias("time"),
+        *named(values),
+        (step == 0).alias("was_present"),
+        sum(flag.cast("int") for flag in bridged).alias("filled_measures"),
     )
 
 
-def _interpolate(before: Column, after: Column, clock: Column, max_span: int) -> Column:
-    span = after[CLOCK] - before[CLOCK]
-    progress = F.try_divide(clock - before[CLOCK], span)
-    return F.when(span <= max_span, before["value"] + (after["value"] - before["value"]) * progress)
+def _line(before: Column, after: Column, max_span_hours: int) -> tuple[Column, Column]:
+    """The line through two known values: its level at the row's hour and its slope per hour."""
+    span = (after[CLOCK] - before[CLOCK]) / HOUR
+    slope = F.when(span <= max_span_hours, F.try_divide(after["value"] - before["value"], span))
+    return before["value"] + slope * (F.col(CLOCK) - before[CLOCK]) / HOUR, slope
 
 
 def unbroken_runs(hours: DataFrame, label: str, states: Mapping[str, Column]) -> DataFrame:

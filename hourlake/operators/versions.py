@@ -1,17 +1,25 @@
 """Which readings are current: those of the newest file for each site and day.
 
 A newer file replaces the whole day, even hours it lacks. Files tied on their version all stay.
+
+Winners are chosen among *claims*: one row for each file and day, folded on the map side from the
+key columns alone. The metadata join and the ranking therefore see a twenty-fourth of the rows and
+no measures. The readings themselves move once, to meet the winning claims, and because the file
+is part of that join's key, the versions of a much-polled site spread over all tasks.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, datetime
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourlake.feeds import FILE, SITE, VERSION
-from hourlake.operators.days import Days
+from hourlake.feeds import FILE, SITE, VERSION, Feed
+from hourlake.functions.reshape import split_feeds, stack_feeds
+from hourlake.operators.days import Days, on_dates
+
+ROW_VERSION = "row_version"
 
 
 class StoredFeed(NamedTuple):
@@ -24,6 +32,10 @@ class StoredFeed(NamedTuple):
         """The same feed without the readings whose time is null."""
         return self._replace(readings=self.readings.where(F.col("time").isNotNull()))
 
+    def on(self, dates: Iterable[date]) -> Self:
+        """The same feed with only the readings of ``dates``."""
+        return self._replace(readings=on_dates(self.readings, dates))
+
 
 def attach_version(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     """Set each row's version to that of its file; null if the file has no metadata row.
@@ -54,6 +66,33 @@ def newest_per_day(
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
+def claims(readings: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
+    """One row per series, ``day``, file and version that the readings carry themselves, if any."""
+    slot = [*keys, F.to_date("time").alias("day"), FILE]
+    if VERSION not in readings.columns:
+        return readings.select(*slot).distinct()
+    return readings.select(*slot, VERSION).distinct().withColumn(ROW_VERSION, F.col(VERSION))
+
+
+def stored_claims(stored: StoredFeed, keys: Sequence[str] = SITE) -> DataFrame:
+    """The :func:`claims` of a stored feed that have a version."""
+    versioned = attach_version(claims(stored.readings, keys), stored.metadata)
+    return versioned.where(F.col(VERSION).isNotNull())
+
+
+def claimed_readings(
+    readings: DataFrame, chosen: DataFrame, keys: Sequence[str] = SITE
+) -> DataFrame:
+    """The readings behind the ``chosen`` ones of their claims, each with its claim's version."""
+    claim = chosen.toDF(*[f"_claim_{name}" for name in chosen.columns])
+    matches = [F.col(name) == F.col(f"_claim_{name}") for name in (*keys, FILE)]
+    matches.append(F.to_date("time").eqNullSafe(F.col("_claim_day")))
+    if VERSION in readings.columns:
+        matches.append(F.col(VERSION).eqNullSafe(F.col(f"_claim_{ROW_VERSION}")))
+    versioned = readings.join(claim, matches).withColumn(VERSION, F.col(f"_claim_{VERSION}"))
+    return versioned.drop(*claim.columns)
+
+
 def current_readings(
     stored: StoredFeed,
     keys: Sequence[str] = SITE,
@@ -61,17 +100,44 @@ def current_readings(
     break_ties: bool = False,
 ) -> DataFrame:
     """A feed's current readings with their version, ignoring versions after ``as_of`` (UTC)."""
-    versioned = attach_version(stored.readings, stored.metadata)
+    contenders = stored_claims(stored, keys)
     if as_of:
         cutoff = F.lit(as_of.isoformat()).cast("timestamp_ntz")
-        versioned = versioned.where(F.col(VERSION) <= cutoff)
-    return newest_per_day(versioned, keys, break_ties=break_ties)
+        contenders = contenders.where(F.col(VERSION) <= cutoff)
+    winners = newest_per_day(contenders, keys, "day", break_ties)
+    # Claims are unique and few beside their readings, so hashing them is safe and spares a sort.
+    return claimed_readings(stored.readings, winners.hint("shuffle_hash"), keys)
 
 
-def current_on_days(days: Days, stored: StoredFeed, arrived: DataFrame) -> DataFrame:
-    """The current readings of ``days`` once versioned readings have ``arrived`` beside the stored.
+class Contest(NamedTuple):
+    """Some ``days``, for which versioned readings that have just ``arrived`` meet the stored ones.
 
-    Only the stored readings of those days are looked up in the metadata and ranked.
+    Save the :meth:`winners` before asking for their :meth:`readings`. Spark then knows how many
+    they are, and if they are few it picks their readings out of the scan without a shuffle.
     """
-    known = attach_version(days.scan(stored.readings), stored.metadata)
-    return newest_per_day(known.unionByName(days.keep(arrived), allowMissingColumns=True))
+
+    days: Days
+    stored: Mapping[Feed, StoredFeed]
+    arrived: Mapping[Feed, DataFrame]
+
+    def winners(self) -> DataFrame:
+        """The winning claims of each ``feed``. Those of arrived readings have ``is_new`` set."""
+        old = {feed: stored_claims(own.on(self.days.dates)) for feed, own in self.stored.items()}
+        contenders = stack_feeds(old).withColumn("is_new", F.lit(False))
+        if self.arrived:
+            new = stack_feeds({feed: claims(rows) for feed, rows in self.arrived.items()})
+            contenders = contenders.unionByName(
+                new.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+            )
+        return newest_per_day(self.days.keep(contenders, "day"), (*SITE, "feed"), "day")
+
+    def readings(self, winners: DataFrame) -> dict[Feed, DataFrame]:
+        """Each feed's readings behind ``winners``, with their version."""
+        current = {}
+        for feed, won in split_feeds(winners).items():
+            stored = self.stored[feed].on(self.days.dates).readings
+            current[feed] = claimed_readings(stored, won.where("NOT is_new"))
+            if self.arrived:
+                new = claimed_readings(self.arrived[feed], won.where("is_new"))
+                current[feed] = current[feed].unionByName(new)
+        return current

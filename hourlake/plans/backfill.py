@@ -1,20 +1,24 @@
 """The date-range backfill: load refetched days and republish them from their newest version."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake import schemas
 from hourlake.feeds import FEEDS, FILE, VERSION, Feed
-from hourlake.operators.days import Days
+from hourlake.functions.reshape import union_all
+from hourlake.operators.days import Days, on_dates
 from hourlake.operators.documents import to_versioned_readings
 from hourlake.operators.facts import pair_feeds
 from hourlake.operators.requests import requested_days, validate_requests
-from hourlake.operators.versions import StoredFeed, current_on_days
+from hourlake.operators.versions import Contest, StoredFeed
+from hourlake.plans.steps import side_by_side
 from hourlake.sources.day_table import DayTable
 from hourlake.sources.lake import Lake
 from hourlake.sources.table import Table, publish
+from hourlake.sources.workspace import Scratch
 
 
 def backfilled_readings(lake: Lake, feed: Feed) -> Table:
@@ -23,6 +27,11 @@ def backfilled_readings(lake: Lake, feed: Feed) -> Table:
     return Table(lake.spark, path, schemas.versioned_readings(feed))
 
 
+def backfilled_facts(lake: Lake) -> DayTable:
+    """The paired hours of every day that was ever requested, with their versions."""
+    return DayTable(lake.spark, lake.gold("backfilled_facts"), schemas.VERSIONED_HOURS)
+
+
 def run_backfill(
     requests: DataFrame,
     documents: Mapping[Feed, DataFrame],
@@ -37,18 +46,34 @@ def run_backfill(
     """
     validated = validate_requests(requests)
     rejected = validated.where(F.col("problem").isNotNull()).select(*requests.columns, "problem")
-    publish(rejected, lake.silver("rejected_requests"))
-    wanted = Days.of(requested_days(validated), time="day")
+    fetched = {feed: to_versioned_readings(documents[feed], feed) for feed in FEEDS}
+    tables = {feed: backfilled_readings(lake, feed) for feed in FEEDS}
+    known = union_all(
+        rows.select("time")
+        for feed in FEEDS
+        for rows in (stored[feed].readings, fetched[feed], tables[feed].read_if_written())
+    )
+    wanted = Days.of(requested_days(validated, known), time="day")
     covered = Days(publish(wanted.frame, lake.silver("requested_days")))
+    ever_covered = Table(lake.spark, lake.silver("backfilled_days"), covered.frame.schema)
 
-    current = {}
-    for feed in FEEDS:
-        table = backfilled_readings(lake, feed)
-        loaded = Days.of(table.read_if_written(), keys=[FILE])
-        table.append(loaded.drop(covered.keep(to_versioned_readings(documents[feed], feed))))
-        current[feed] = current_on_days(covered, stored[feed], table.read())
+    side_by_side(
+        lake.spark,
+        partial(publish, rejected, lake.silver("rejected_requests")),
+        partial(ever_covered.append, covered.frame.subtract(ever_covered.read_if_written())),
+        *[partial(_load, tables[feed], covered.keep(fetched[feed])) for feed in FEEDS],
+    )
 
-    paired = pair_feeds(current, lineage={VERSION: "version"})
-    facts = DayTable(lake.spark, lake.gold("backfilled_facts"), paired.schema)
-    facts.replace_days(covered, paired)
+    facts, due = backfilled_facts(lake), covered
+    if unfinished := facts.unfinished_dates:
+        due = covered.union(Days(on_dates(ever_covered.read(), unfinished, "day")))
+    contest = Contest(due, stored, {feed: table.read() for feed, table in tables.items()})
+    with Scratch(lake.spark) as scratch:
+        current = contest.readings(scratch.save(contest.winners()))
+        facts.replace_days(due, pair_feeds(current, lineage={VERSION: "version"}))
     return facts.read_days(covered)
+
+
+def _load(table: Table, readings: DataFrame) -> None:
+    """Append the readings of each file and day that the table does not hold yet."""
+    table.append(Days.of(table.read_if_written(), keys=[FILE]).drop(readings))

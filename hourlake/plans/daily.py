@@ -5,28 +5,40 @@ from pyspark.sql import functions as F
 
 from hourlake.feeds import FEEDS
 from hourlake.functions.reshape import union_all
-from hourlake.plans.star import publish_star, publish_thresholds
-from hourlake.sources.files import read_note, write_note
+from hourlake.operators.days import Days
+from hourlake.plans.refresh import republish_days
+from hourlake.plans.star import publish_star, publish_thresholds, publish_times
 from hourlake.sources.lake import Lake
-from hourlake.sources.landing import Landing, LandingTable
+from hourlake.sources.landing import Landing
 from hourlake.streaming.ingest import ingest
+from hourlake.streaming.run import drain_into
 
 
-def run_daily(landing: Landing, output: str, profiles: DataFrame | None = None) -> DataFrame:
+def run_daily(
+    landing: Landing, output: str, profiles: DataFrame | None = None, incremental: bool = False
+) -> DataFrame:
     """Load both feeds' new files into the lake at ``output``, publish, and return the facts.
 
-    The job can be stopped anywhere and run again. Its last step notes which loads the published
-    tables reflect, so a run that finds nothing new leaves them alone.
+    The facts and both dimensions are overwritten. With ``incremental``, only the site-days that
+    gained readings are built again, which gives the same tables at the cost of the weeks touched.
+
+    The job can be stopped anywhere and run again. Publishing is itself a stream over the loaded
+    readings, so it catches up on an interrupted run, and without new readings it does nothing.
     """
     lake = Lake(landing.spark, output)
     ingest(landing, lake)
 
-    sources = [table(feed) for feed in FEEDS for table in (lake.readings, lake.metadata)]
-    loaded = " ".join(str(table.last_batch()) for table in sources)
-    note = f"{lake.facts.path}/_published_batches"
-    if read_note(lake.spark, note) != loaded:
+    def publish_loaded(loaded: DataFrame, _batch_id: int) -> None:
+        if incremental and lake.facts.is_built:
+            republish_days(lake.facts, lake.all_stored(), Days.of(loaded))
+            publish_times(lake.facts.read(), lake)
+        else:
+            publish_star(lake.all_stored(), lake, profiles)
+
+    hours = union_all(lake.readings(feed).stream().select("site_id", "time") for feed in FEEDS)
+    drain_into(hours, lake.checkpoint(lake.facts.path), publish_loaded)
+    if not lake.facts.is_built:
         publish_star(lake.all_stored(), lake, profiles)
-        write_note(lake.spark, note, loaded)
     elif profiles is not None:
         publish_thresholds(profiles, lake)
     return lake.facts.read()
@@ -39,22 +51,3 @@ def rows_per_site(lake: Lake) -> DataFrame:
     tables["fact_rows"] = lake.facts.read()
     marks = union_all(rows.select("site_id", F.lit(1).alias(name)) for name, rows in tables.items())
     return marks.groupBy("site_id").agg(*[F.count(name).alias(name) for name in tables])
-
-
-def rehearse_restart(files: DataFrame, folder: str) -> DataFrame:
-    """Put the daily job through an outage in the empty ``folder``; return :func:`rows_per_site`.
-
-    The first run sees the ``files`` that landed before the last date and stops before publishing.
-    The second finds the rest as well, and the third finds nothing new.
-    """
-    landing = LandingTable(files.sparkSession, f"{folder}/landing")
-    lake = Lake(files.sparkSession, f"{folder}/lake")
-    landed_on = F.to_date("landed_at")
-    is_early = landed_on < files.select(F.max(landed_on)).scalar()
-
-    landing.table.append(files.where(is_early))
-    ingest(landing, lake)
-    landing.table.append(files.where(~is_early))
-    run_daily(landing, lake.root)
-    run_daily(landing, lake.root)
-    return rows_per_site(lake)

@@ -3,18 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourlake.functions.reshape import union_all
 from hourlake.operators.intake import with_verdict
-from hourlake.sources.table import publish
+from hourlake.sources.files import exists
+from hourlake.sources.table import Table, no_rows
 
 
 def quarantine_files(files: DataFrame, output: str) -> DataFrame:
-    """Write ``quarantine`` and ``accepted`` tables under ``output``; return every file's verdict.
+    """Write each file, with text and verdict, to one of two tables; return all verdicts.
 
-    The accepted files are those not in the written quarantine, so each file is parsed once and
-    lands in exactly one table. The accepted table can serve as a ``LandingTable``.
+    The tables are ``table=accepted`` and ``table=quarantine`` under ``output``. One write fills
+    both, so each file is read and parsed once and nothing is shuffled. The accepted table can
+    serve as a ``LandingTable``.
     """
-    faulty = with_verdict(files).where(F.col("verdict") != "ok")
-    quarantined = publish(faulty, f"{output}/quarantine")
-    accepted = publish(files.join(quarantined, "path", "left_anti"), f"{output}/accepted")
-    verdicts = quarantined.unionByName(accepted.withColumn("verdict", F.lit("ok")))
-    return verdicts.select("path", "site_id", "verdict")
+    spark, judged = files.sparkSession, with_verdict(files)
+    destination = F.when(F.col("verdict") == "ok", "accepted").otherwise("quarantine")
+    judged.withColumn("table", destination).write.parquet(output, "overwrite", partitionBy="table")
+
+    names = ("accepted", "quarantine")
+    tables = [Table(spark, f"{output}/table={name}", judged.schema) for name in names]
+    for table in tables:
+        if not exists(spark, table.path):
+            table.append(no_rows(spark, table.schema))
+    return union_all(table.read() for table in tables).select("path", "site_id", "verdict")

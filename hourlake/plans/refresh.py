@@ -1,39 +1,54 @@
-"""Incremental refresh of the published facts, with the same result as a full rebuild."""
+"""Incremental refresh of the published facts, with the same result as a full rebuild.
+
+What to rewrite follows from the inputs alone, not from the state of the table, so a refresh can be
+repeated after a stop at any point.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourlake.feeds import FEEDS, Feed
-from hourlake.functions.reshape import split_feeds, stack_feeds
+from hourlake.feeds import WEATHER, Feed
+from hourlake.functions.reshape import stack_feeds
 from hourlake.operators.days import Days
 from hourlake.operators.documents import to_versioned_readings
 from hourlake.operators.facts import pair_feeds, to_facts
-from hourlake.operators.versions import StoredFeed, current_on_days
+from hourlake.operators.versions import Contest, StoredFeed
 from hourlake.sources.day_table import DayTable
 from hourlake.sources.workspace import Scratch
 
 
-def refresh_facts(
+def merge_documents(
     facts: DayTable, stored: Mapping[Feed, StoredFeed], documents: Mapping[Feed, DataFrame]
 ) -> None:
-    """Merge ``documents`` that are not stored yet into ``facts`` built from the stored readings.
+    """Merge all ``documents`` that are not stored yet into ``facts`` built from stored readings.
 
-    A site-day changes if a document wins it or ties for it. That follows from the inputs alone, not
-    from the state of the table, so the refresh can be repeated after a stop at any point.
+    A site-day changes if a document wins it or ties for it.
     """
-    arrived = {
-        feed: to_versioned_readings(documents[feed], feed).withColumn("is_new", F.lit(True))
-        for feed in FEEDS
-    }
+    arrived = {feed: to_versioned_readings(rows, feed) for feed, rows in documents.items()}
     with Scratch(facts.spark) as scratch:
-        touched = Days(scratch.save(Days.of(stack_feeds(arrived)).frame))
-        current = scratch.save(
-            stack_feeds({f: current_on_days(touched, stored[f], arrived[f]) for f in FEEDS})
-        )
-        changed = Days.of(current.where("is_new"))
-        replace_fact_days(facts, changed, changed.keep(pair_feeds(split_feeds(current))), scratch)
+        touched = _with_unfinished(Days.of(stack_feeds(arrived)), facts, stored)
+        contest = Contest(Days(scratch.save(touched.frame)), stored, arrived)
+        winners = scratch.save(contest.winners())
+        changed = _with_unfinished(Days.of(winners.where("is_new"), time="day"), facts, stored)
+        paired = pair_feeds(contest.readings(changed.keep(winners, "day")))
+        replace_fact_days(facts, changed, paired, scratch)
+
+
+def republish_days(facts: DayTable, stored: Mapping[Feed, StoredFeed], days: Days) -> None:
+    """Bring ``facts`` up to date with stored readings that have gained rows on ``days``."""
+    with Scratch(facts.spark) as scratch:
+        changed = Days(scratch.save(_with_unfinished(days, facts, stored).frame))
+        contest = Contest(changed, stored, arrived={})
+        paired = pair_feeds(contest.readings(scratch.save(contest.winners())))
+        replace_fact_days(facts, changed, paired, scratch)
+
+
+def _with_unfinished(days: Days, facts: DayTable, stored: Mapping[Feed, StoredFeed]) -> Days:
+    """``days`` and all that can have facts in the weeks where an earlier refresh stopped."""
+    dates = facts.unfinished_dates
+    return days.union(Days.of(stored[WEATHER].on(dates).readings)) if dates else days
 
 
 def replace_fact_days(facts: DayTable, changed: Days, paired: DataFrame, scratch: Scratch) -> None:
@@ -43,6 +58,8 @@ def replace_fact_days(facts: DayTable, changed: Days, paired: DataFrame, scratch
     after it needs its own first delta repaired, however far away either is. They are found from
     the table's site and time columns alone; whole rows are read only for those days.
     """
+    if not facts.is_built:
+        raise ValueError(f"Publish the facts at {facts.path} in full before refreshing them")
     sites = changed.frame.select("site_id").distinct()
     published = Days.of(facts.read()).frame.join(sites, "site_id", "left_semi")
     by_day = Window.partitionBy("site_id").orderBy("day")

@@ -24,27 +24,36 @@ class Star(NamedTuple):
 
 
 def publish_facts(stored: Mapping[Feed, StoredFeed], lake: Lake) -> DataFrame:
+    """Overwrite the facts from the stored readings and return them as written."""
     lake.facts.overwrite(hourly_facts(stored))
     return lake.facts.read()
 
 
 def publish_times(rows: DataFrame, lake: Lake) -> DataFrame:
-    return publish(time_dimension(rows), lake.gold("time_dim"))
+    """Overwrite the time dimension with the times of ``rows`` and return it as written."""
+    return publish(time_dimension(rows), lake.times.path)
 
 
 def publish_thresholds(profiles: DataFrame | None, lake: Lake) -> DataFrame:
-    return publish(thresholds_dimension(lake.spark, profiles), lake.gold("thresholds_dim"))
+    """Overwrite the thresholds dimension and return it as written."""
+    return publish(thresholds_dimension(lake.spark, profiles), lake.thresholds.path)
 
 
 def publish_star(
     stored: Mapping[Feed, StoredFeed], lake: Lake, profiles: DataFrame | None = None
 ) -> Star:
-    """Overwrite the facts and both dimensions from the stored readings."""
+    """Overwrite the facts and both dimensions. No fact is published before its profile is."""
+    thresholds = publish_thresholds(profiles, lake)
     facts = publish_facts(stored, lake)
-    return Star(facts, publish_times(facts, lake), publish_thresholds(profiles, lake))
+    return Star(facts, publish_times(facts, lake), thresholds)
 
 
-def refresh_dashboard(stored: Mapping[Feed, StoredFeed], lake: Lake) -> DataFrame:
-    """Publish the star, score it with the curves in its dimension and publish the daily means."""
-    scored = with_profile_scores(join_dimensions(*publish_star(stored, lake)))
+def publish_scorecard(star: Star, lake: Lake) -> DataFrame:
+    """Score the facts with the curves in their dimension and overwrite the daily means."""
+    scored = with_profile_scores(join_dimensions(*star))
     return publish(daily_scorecard(scored), lake.gold("daily_scorecard"))
+
+
+def refresh_dashboard(stored: Mapping[Feed, StoredFeed], lake: Lake) -> DataFrame:
+    """Publish the star from the stored readings, then its scorecard."""
+    return publish_scorecard(publish_star(stored, lake), lake)

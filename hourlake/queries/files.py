@@ -7,6 +7,7 @@ from hourlake.functions.reshape import stack_feeds
 from hourlake.operators import fetches, lineage, readings
 from hourlake.queries.sql_parts import ALL_MEASURES, ALL_METADATA, ALL_READINGS, each
 from hourlake.sources.data_folder import DataFolder
+from hourlake.sources.workspace import Scratch
 
 
 def readings_with_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ WHERE NOT (readings > 0 AND has_metadata AND has_units)"""
 
 def repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that bring nothing new because another file of the site holds the same readings."""
-    return lineage.repeated_files(DataFolder(spark, data_dir).all_stored())
+    return lineage.repeated_files(DataFolder(spark, data_dir).all_readings(), Scratch(spark))
 
 
 REPEATED_FILES_SQL = f"""

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourlake.feeds import AQ, FILE, MEASURES, VERSION, WEATHER
 from hourlake.plans.backfill import run_backfill
-from hourlake.plans.daily import rehearse_restart, run_daily
+from hourlake.plans.daily import rows_per_site, run_daily
+from hourlake.plans.drills import rehearse_next_day, rehearse_restart
 from hourlake.plans.export import export_documents
 from hourlake.plans.maintenance import compact_readings, migrate_versions
-from hourlake.plans.refresh import refresh_facts
+from hourlake.plans.refresh import merge_documents
 from hourlake.plans.star import publish_facts, refresh_dashboard
 from hourlake.queries import sql_parts as sql
 from hourlake.sources.data_folder import DataFolder
@@ -23,10 +24,21 @@ def daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_FACTS_SQL = f"SELECT * FROM {sql.facts(lambda feed: sql.flattened(feed, sql.parsed(feed)))}"
 
 
+def facts_after_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job on two days in a row, the second time replacing only the touched days."""
+    lake = new_lake(spark)
+    rehearse_next_day(DataFolder(spark, data_dir).landing.read(), lake)
+    return lake.facts.read()
+
+
+FACTS_AFTER_NEXT_DAY_SQL = DAILY_FACTS_SQL
+
+
 def counts_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop and resume the daily job, then count each site's files, readings and facts."""
-    files = DataFolder(spark, data_dir).landing.read()
-    return rehearse_restart(files, new_folder(spark, "restart"))
+    lake = new_lake(spark)
+    rehearse_restart(DataFolder(spark, data_dir).landing.read(), lake)
+    return rows_per_site(lake)
 
 
 COUNTS_AFTER_RESTART_SQL = f"""
@@ -63,7 +75,7 @@ def refreshed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     data, lake = DataFolder(spark, data_dir), new_lake(spark)
     stored = data.all_stored()
     publish_facts(stored, lake)
-    refresh_facts(lake.facts, stored, data.all_documents())
+    merge_documents(lake.facts, stored, data.all_documents())
     return lake.facts.read()
 
 

@@ -34,7 +34,7 @@ STREAMED_FACTS_SQL = f"SELECT * FROM {facts(flattened)}"
 
 def feed_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """When both feeds of each site's fetch day had landed, or which one it still waits for."""
-    return track_readiness(DataFolder(spark, data_dir).landing.stream(), new_lake(spark))
+    return track_readiness(DataFolder(spark, data_dir).landing.stream(), new_lake(spark)).read()
 
 
 FEED_READINESS_SQL = f"""

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -41,6 +42,8 @@ LANDED_FILES = schema(
 METADATA = schema(LINEAGE, ENVELOPE, FILE_VERSION)
 HOURS = schema(SITE_ID, TIME, columns(DoubleType(), *MEASURES))
 FACTS = schema(HOURS, columns(DoubleType(), PRESSURE_DELTA), PROFILE_ID)
+VERSIONED_HOURS = schema(HOURS, columns(TimestampNTZType(), "weather_version", "aq_version"))
+TIMES = schema(TIME, columns(DateType(), "day"), columns(IntegerType(), "week", "month", "year"))
 SITES = schema(
     SITE_ID,
     columns(StringType(), "site_name", "district"),

@@ -1,120 +1,125 @@
-"""A date-partitioned Parquet table in which whole days can be replaced."""
+"""Parquet tables partitioned by week, so that a few days can be read or replaced on their own."""
 
 import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourlake.operators.days import Days
-from hourlake.sources.files import list_names, read_note, write_note
-from hourlake.sources.table import Table, no_rows
-from hourlake.sources.workspace import Scratch
+from hourlake.operators.days import Days, dates_around, on_dates
+from hourlake.sources.files import exists, first_data_file, list_names, read_note, write_note
+from hourlake.sources.table import no_rows
 
-PERIOD = "period_start"
-A_MONDAY = date(1970, 1, 5)
+WEEK = "week_start"
+
+
+def _weeks_of(dates: Iterable[date]) -> set[str]:
+    return {str(day - timedelta(day.weekday())) for day in dates}
 
 
 @dataclass(frozen=True)
-class DayTable:
-    """Rows partitioned by the date of column ``time``, ``period_days`` dates to a partition.
-
-    Replacing days rewrites only the partitions that hold them. Overwriting a partition is not
-    atomic and would lose the other sites' rows if it stopped halfway, so the new content is staged
-    first and noted as pending. While the note stands, reads take those partitions from the staged
-    copy, and the next replacement finishes the overwrite. There must be one writer at a time, and
-    ``period_days`` is fixed once the table is written.
-    """
+class WeeklyTable:
+    """Rows in one folder per week of column ``time``. There must be one writer at a time."""
 
     spark: SparkSession
     path: str
     schema: StructType
     time: str = "time"
-    period_days: int = 7
 
     def read(self) -> DataFrame:
         """All rows. A table that does not exist yet has none."""
-        return self._read_periods(None)
+        return self._read(map(self._folder, self._stored_weeks()))
+
+    def read_dates(self, dates: Iterable[date]) -> DataFrame:
+        """The rows on ``dates``, without listing or reading any other week."""
+        weeks = self._stored_weeks() & _weeks_of(dates)
+        return on_dates(self._read(map(self._folder, weeks)), dates, self.time)
 
     def read_days(self, days: Days) -> DataFrame:
-        """The rows on ``days``, without listing or reading any other partition."""
-        return days.keep(self._read_periods(self._periods_of(days.dates)), self.time)
+        return days.keep(self.read_dates(days.dates), self.time)
+
+    def _stored_weeks(self) -> set[str]:
+        names = list_names(self.spark, self.path)
+        return {name.partition("=")[2] for name in names if name.startswith(f"{WEEK}=")}
+
+    def _folder(self, week: str) -> str:
+        return f"{self.path}/{WEEK}={week}"
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        paths = sorted(folders)
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, overwrite_mode: str, **subfolders: int) -> None:
+        placed = rows.select(
+            *self.schema.names,
+            F.trunc(F.to_date(self.time), "week").alias(WEEK),
+            *[F.lit(value).alias(name) for name, value in subfolders.items()],
+        )
+        # Rebalancing splits a large week over many tasks and keeps a small one in one file.
+        writer = placed.hint("rebalance", WEEK).write.partitionBy(WEEK, *subfolders)
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, "overwrite")
+
+
+class BatchLog(WeeklyTable):
+    """Every micro-batch that a stream has delivered. Nothing in it is ever revised."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch and return it as written. A replayed batch replaces itself."""
+        self._write(rows, "dynamic", batch=batch_id)
+        folders = (f"{self._folder(week)}/batch={batch_id}" for week in self._stored_weeks())
+        return self._read(folder for folder in folders if exists(self.spark, folder))
+
+
+class DayTable(WeeklyTable):
+    """Derived rows of which whole days can be replaced, by rewriting the weeks that hold them.
+
+    Overwriting a week is not atomic, and a stop halfway can lose the days that were meant to stay.
+    The weeks are therefore noted before they are rewritten and struck off afterwards. A job that
+    finds :attr:`unfinished_dates` must derive those dates again along with its own days.
+    """
+
+    @property
+    def is_built(self) -> bool:
+        """Whether the table was written in full, so that replacing days can keep it right."""
+        return bool(read_note(self.spark, self._note))
+
+    @property
+    def unfinished_dates(self) -> set[date]:
+        """The dates of the weeks that a stopped replacement may have damaged."""
+        weeks = json.loads(read_note(self.spark, self._note) or "[]")
+        return dates_around(map(date.fromisoformat, weeks), before=0, after=6)
 
     def overwrite(self, rows: DataFrame) -> None:
+        if self.is_built:
+            write_note(self.spark, self._note, "")
         self._write(rows, "static")
+        self._note_unfinished(set())
 
     def replace_days(self, days: Days, rows: DataFrame) -> None:
         """Make ``rows``, which must lie on ``days``, the whole content of those days.
 
         A day without any of ``rows`` is emptied. ``rows`` may be derived from this table.
         """
-        self._finish_pending()
-        periods = self._periods_of(days.dates)
-        if periods & self._stored_periods():
-            content = days.drop(self._read_periods(periods), self.time).unionByName(rows)
-            with Scratch(self.spark, f"{self.path}/_staged") as scratch:
-                staged = scratch.new_path()
-                Table(self.spark, staged, self.schema).append(content)
-                write_note(self.spark, self._note, json.dumps([staged, sorted(periods)]))
-                self._finish_pending()
-        elif periods:
-            self._write(rows, "dynamic")
+        weeks = _weeks_of(days.dates)
+        folders = [self._folder(week) for week in weeks & self._stored_weeks()]
+        old_files = {folder: first_data_file(self.spark, folder) for folder in folders}
+        if weeks:
+            self._note_unfinished(weeks | _weeks_of(self.unfinished_dates))
+            self._write(days.drop(self._read(folders), self.time).unionByName(rows), "dynamic")
+        # A dynamic overwrite passes over the weeks for which it has no rows.
+        for folder, old_file in old_files.items():
+            if old_file and exists(self.spark, old_file):
+                no_rows(self.spark, self.schema).write.parquet(folder, "overwrite")
+        self._note_unfinished(set())
 
     @property
     def _note(self) -> str:
-        return f"{self.path}/_pending"
-
-    @property
-    def _period(self) -> Column:
-        day = F.to_date(self.time)
-        return F.date_sub(day, F.pmod(F.datediff(day, F.lit(A_MONDAY)), self.period_days))
-
-    def _periods_of(self, dates: Iterable[date]) -> set[str]:
-        return {str(day - timedelta((day - A_MONDAY).days % self.period_days)) for day in dates}
+        return f"{self.path}/_unfinished_weeks"
 
-    def _stored_periods(self) -> set[str]:
-        names = list_names(self.spark, self.path)
-        return {name.partition("=")[2] for name in names if name.startswith(f"{PERIOD}=")}
-
-    def _folder(self, period: str) -> str:
-        return f"{self.path}/{PERIOD}={period}"
-
-    def _pending(self) -> tuple[DataFrame | None, set[str]]:
-        """The staged rows of an unfinished replacement and the periods they stand for."""
-        note = read_note(self.spark, self._note)
-        if not note:
-            return None, set()
-        staged, periods = json.loads(note)
-        return Table(self.spark, staged, self.schema).read(), set(periods)
-
-    def _read_periods(self, wanted: set[str] | None) -> DataFrame:
-        staged, pending = self._pending()
-        settled = self._stored_periods() - pending
-        folders = [self._folder(p) for p in sorted(settled if wanted is None else settled & wanted)]
-        reader = self.spark.read.schema(self.schema)
-        rows = reader.parquet(*folders) if folders else no_rows(self.spark, self.schema)
-        if staged is None:
-            return rows
-        if wanted is not None:
-            staged = staged.where(self._period.cast("string").isin(sorted(wanted)))
-        return rows.unionByName(staged)
-
-    def _finish_pending(self) -> None:
-        staged, periods = self._pending()
-        if staged is None:
-            return
-        self._write(staged, "dynamic")
-        filled = staged.select(self._period.cast("string")).distinct().collect()
-        # A dynamic overwrite passes over partitions for which it has no rows.
-        for period in (periods & self._stored_periods()) - {row[0] for row in filled}:
-            no_rows(self.spark, self.schema).write.parquet(self._folder(period), mode="overwrite")
-        write_note(self.spark, self._note, "")
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing splits a large period over many tasks and keeps a small one in one file.
-        placed = rows.select(*self.schema.names, self._period.alias(PERIOD))
-        writer = placed.hint("rebalance", PERIOD).write.partitionBy(PERIOD).mode("overwrite")
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
+    def _note_unfinished(self, weeks: set[str]) -> None:
+        write_note(self.spark, self._note, json.dumps(sorted(weeks)))

@@ -9,6 +9,18 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def first_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one Parquet file directly inside ``folder``, if it has any."""
+    file_system, pattern = locate(spark, f"{folder}/*.parquet")
+    matches = file_system.globStatus(pattern)
+    return f"{folder}/{matches[0].getPath().getName()}" if matches else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, location = locate(spark, folder)

@@ -27,7 +27,8 @@ class Lake:
         return Table(self.spark, self.silver(f"{feed.name}_hourly"), schemas.readings(feed))
 
     def units(self, feed: Feed) -> Table:
-        return Table(self.spark, self.silver(f"{feed.name}_units"), schemas.units(feed.fields))
+        path = self.silver(f"{feed.name}_hourly_units")
+        return Table(self.spark, path, schemas.units(feed.fields))
 
     def metadata(self, feed: Feed) -> Table:
         return Table(self.spark, self.silver(f"{feed.name}_metadata"), schemas.METADATA)
@@ -42,6 +43,27 @@ class Lake:
     def facts(self) -> DayTable:
         return DayTable(self.spark, self.gold("hourly_facts"), schemas.FACTS)
 
+    @property
+    def times(self) -> Table:
+        return Table(self.spark, self.gold("time_dim"), schemas.TIMES)
+
+    @property
+    def thresholds(self) -> Table:
+        return Table(self.spark, self.gold("thresholds_dim"), schemas.PROFILES)
+
+    def register_views(self) -> list[str]:
+        """Offer the eleven tables of the daily job to SQL as ``<layer>_<table>``; return the names.
+
+        The views show the tables as they are now. Register them again after the next run.
+        """
+        per_feed = (self.raw, self.readings, self.units, self.metadata)
+        tables = [table(feed) for table in per_feed for feed in FEEDS]
+        names = []
+        for table in (*tables, self.facts, self.times, self.thresholds):
+            names.append(table.path.removeprefix(f"{self.root}/").replace("/", "_"))
+            table.read().createOrReplaceTempView(names[-1])
+        return names
+
     def silver(self, name: str) -> str:
         return f"{self.root}/silver/{name}"
 

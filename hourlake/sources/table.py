@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from hourlake.sources.files import list_names
+from hourlake.sources.files import exists
 from hourlake.sources.workspace import new_folder
 
 # By default a file stream skips files a week older than its newest one. Late files must count.
@@ -45,8 +45,7 @@ class Table:
 
     def read_if_written(self) -> DataFrame:
         """Like :meth:`read`, but a table that does not exist yet has no rows."""
-        written = list_names(self.spark, self.path)
-        return self.read() if written else no_rows(self.spark, self.schema)
+        return self.read() if exists(self.spark, self.path) else no_rows(self.spark, self.schema)
 
     def append(self, rows: DataFrame) -> None:
         rows.select(*self.schema.names).write.parquet(self.path, mode="append")
@@ -64,20 +63,13 @@ class Table:
 
         A batch is made of whole files, so a table of too few files is first copied into more.
         """
-        files = len(self.read().inputFiles())
-        if files >= batches:
-            return self.stream(ceil(files / batches))
-        pieces = Table(self.spark, new_folder(self.spark, "replay"), self.schema)
-        pieces.append(self.read().repartition(batches))
-        return pieces.stream(files_per_batch=1)
+        table, rows = self, self.read()
+        if len(rows.inputFiles()) < batches:
+            table = Table(self.spark, new_folder(self.spark, "replay"), self.schema)
+            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(table.path)
+        return table.stream(ceil(len(table.read().inputFiles()) / batches))
 
     def appender(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that appends each row of ``stream`` exactly once, across restarts."""
         writer = stream.select(*self.schema.names).writeStream.format("parquet")
         return writer.options(path=self.path, checkpointLocation=checkpoint)
-
-    def last_batch(self) -> int:
-        """The number of the last micro-batch that its appender committed; -1 before the first."""
-        entries = list_names(self.spark, f"{self.path}/_spark_metadata")
-        numbers = (name.removesuffix(".compact") for name in entries)
-        return max((int(number) for number in numbers if number.isdigit()), default=-1)

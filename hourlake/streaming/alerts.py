@@ -4,23 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.comfort import CURVES, PRESSURE_DELTA, REALISTIC_RANGES
-from hourlake.operators.days import Days
-from hourlake.operators.series import CLOCK, change_over, merge_hours
+from hourlake.operators.series import change_over, merge_hours
 from hourlake.sources.day_table import DayTable
 from hourlake.sources.lake import Lake
-from hourlake.sources.table import no_rows
-from hourlake.sources.workspace import Scratch
-from hourlake.streaming.run import drain_into
+from hourlake.streaming.views import DailyView
 
 PRESSURE = "surface_pressure"
 
 
-def pressure_alerts(pressures: DataFrame) -> DataFrame:
+def pressure_alerts(hours: DataFrame) -> DataFrame:
     """The site-days on which realistic pressure fell so far in 24 hours that its slope scores 0."""
     scores_zero = CURVES[PRESSURE_DELTA].pos_slope[0]
     return (
-        merge_hours(pressures, [PRESSURE])
-        .where(F.col(PRESSURE).between(*REALISTIC_RANGES[PRESSURE]))
+        hours.where(F.col(PRESSURE).between(*REALISTIC_RANGES[PRESSURE]))
         .withColumn("change", F.round(change_over(PRESSURE, 24), 2))
         .where(F.col("change") <= scores_zero)
         .groupBy("site_id", F.to_date("time").alias("day"))
@@ -35,21 +31,13 @@ def pressure_alerts(pressures: DataFrame) -> DataFrame:
 def maintain_pressure_alerts(hours: DataFrame, lake: Lake) -> DayTable:
     """Apply a stream of hours to the alerts table. Late rows may add, alter or withdraw alerts.
 
-    Each hour's greatest pressure is kept in a table. A new value affects the alerts of its own day
-    and the next, so only those are worked out again.
+    A new value affects the alerts of its own day and the next, so only those are worked out again.
     """
-    stream = hours.select("site_id", "time", PRESSURE).where(F.col(PRESSURE).isNotNull())
-    pressures = DayTable(lake.spark, lake.silver("hourly_pressure"), stream.schema)
-    layout = pressure_alerts(no_rows(lake.spark, stream.schema)).schema
-    alerts = DayTable(lake.spark, lake.gold("pressure_alerts"), layout, "day")
-
-    def apply(batch: DataFrame, _: Scratch) -> None:
-        days = Days.of(batch)
-        merged = merge_hours(pressures.read_days(days).unionByName(batch), [PRESSURE])
-        pressures.replace_days(days, merged.drop(CLOCK))
-        affected = days.spread(after=1)
-        context = pressures.read_days(days.spread(before=1, after=1))
-        alerts.replace_days(affected, affected.keep(pressure_alerts(context), "day"))
-
-    drain_into(stream, lake.checkpoint(alerts.path), apply)
-    return alerts
+    view = DailyView(
+        "pressure_alerts",
+        fold=lambda rows: merge_hours(rows, [PRESSURE]),
+        derive=pressure_alerts,
+        output_time="day",
+        looks_back=1,
+    )
+    return view.maintain(hours.select("site_id", "time", PRESSURE).dropna(), lake)

@@ -16,7 +16,7 @@ from hourlake.schemas import LINEAGE, columns, schema
 from hourlake.sources.files import read_note, write_note
 from hourlake.sources.lake import Lake
 from hourlake.sources.table import Table
-from hourlake.streaming.run import drain
+from hourlake.streaming.run import drain_into
 
 # Files that use their data as keys have no schema worth storing. The load stops rather than drop any.
 MAX_FIELDS = 10_000
@@ -84,6 +84,5 @@ def ingest_inferred(files: DataFrame, lake: Lake) -> dict[Feed, InferredTable]:
             leaves = [(leaf.steps, leaf.kind) for leaf in found if leaf.feed == feed.name]
             table.write_batch(batch.where(belongs_to(F.col("path"), feed)), leaves, batch_id)
 
-    writer = files.writeStream.option("checkpointLocation", lake.checkpoint(folder))
-    drain(writer.foreachBatch(on_batch))
+    drain_into(files, lake.checkpoint(folder), on_batch)
     return tables

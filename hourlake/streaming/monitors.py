@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.feeds import FEEDS, VERSION
-from hourlake.functions.reshape import named
-from hourlake.operators.days import Days
 from hourlake.operators.intake import arrivals_per_hour, route_files
 from hourlake.sources.day_table import DayTable
 from hourlake.sources.lake import Lake
 from hourlake.sources.table import Table, publish
-from hourlake.sources.workspace import Scratch
-from hourlake.streaming.run import drain, drain_into
+from hourlake.streaming.run import drain
+from hourlake.streaming.views import DailyView
+
+LANDED_AT = {feed.name: f"{feed.name}_landed_at" for feed in FEEDS}
 
 
 def monitor_arrivals(files: DataFrame, lake: Lake) -> DataFrame:
@@ -30,30 +30,33 @@ def monitor_arrivals(files: DataFrame, lake: Lake) -> DataFrame:
     return table.read_if_written()
 
 
-def track_readiness(files: DataFrame, lake: Lake) -> DataFrame:
-    """Note each feed's first landing per site and fetch date; return when both were there.
-
-    The first landings grow with the sites, so they live in a table and not in executor state.
-    Taking a minimum twice changes nothing, which makes a replayed batch harmless.
-    """
-    landed = {
-        f"{feed.name}_landed_at": F.when(F.col("feed") == feed.name, F.col("landed_at"))
-        for feed in FEEDS
-    }
+def track_readiness(files: DataFrame, lake: Lake) -> DayTable:
+    """Apply a stream of landed files to the table of when each site's fetch date had both feeds."""
+    landings = [
+        F.when(F.col("feed") == feed, F.col("landed_at")).alias(column)
+        for feed, column in LANDED_AT.items()
+    ]
     sightings = (
         route_files(files)
         .where(F.col(VERSION).isNotNull())
-        .select("site_id", F.to_date(VERSION).alias("fetch_date"), *named(landed))
+        .select("site_id", F.to_date(VERSION).alias("fetch_date"), *landings)
+    )
+    view = DailyView(
+        "feed_readiness",
+        fold=_first_landings,
+        derive=_with_readiness,
+        input_time="fetch_date",
+        output_time="fetch_date",
     )
-    table = DayTable(lake.spark, lake.silver("first_landings"), sightings.schema, "fetch_date")
+    return view.maintain(sightings, lake)
 
-    def apply(batch: DataFrame, _: Scratch) -> None:
-        days = Days.of(batch, time="fetch_date")
-        pooled = table.read_days(days).unionByName(batch).groupBy("site_id", "fetch_date")
-        table.replace_days(days, pooled.agg(*[F.min(name).alias(name) for name in landed]))
 
-    drain_into(sightings, lake.checkpoint(table.path), apply)
-    missing = F.coalesce(*[F.when(F.isnull(name), f.name) for name, f in zip(landed, FEEDS)])
-    return table.read().withColumns(
-        {"ready_at": F.when(missing.isNull(), F.greatest(*landed)), "waiting_for": missing}
-    )
+def _first_landings(sightings: DataFrame) -> DataFrame:
+    earliest = [F.min(column).alias(column) for column in LANDED_AT.values()]
+    return sightings.groupBy("site_id", "fetch_date").agg(*earliest)
+
+
+def _with_readiness(landings: DataFrame) -> DataFrame:
+    missing = F.coalesce(*[F.when(F.isnull(column), feed) for feed, column in LANDED_AT.items()])
+    ready_at = F.when(missing.isNull(), F.greatest(*LANDED_AT.values()))
+    return landings.withColumns({"ready_at": ready_at, "waiting_for": missing})

@@ -1,60 +1,48 @@
 """Current readings and hourly facts, kept up to date as documents stream in.
 
-A revision may be for any past day, so state held in executors could never be evicted. The written
-tables are the state instead, and a batch rewrites only the partitions of the days it touches.
+A newer file replaces a day, an equal version adds to it and an older one changes nothing.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from hourlake.feeds import FILE, SITE, Feed
+from hourlake.feeds import SITE, Feed
 from hourlake.functions.reshape import split_feeds, stack_feeds
 from hourlake.operators.days import Days
 from hourlake.operators.documents import to_versioned_readings
-from hourlake.operators.facts import pair_feeds
+from hourlake.operators.facts import pair_feeds, to_facts
 from hourlake.operators.versions import newest_per_day
 from hourlake.plans.refresh import replace_fact_days
-from hourlake.sources.day_table import DayTable
+from hourlake.sources.day_table import BatchLog, DayTable
 from hourlake.sources.lake import Lake
 from hourlake.sources.workspace import Scratch
-from hourlake.streaming.run import drain_into
+from hourlake.streaming.views import DailyView
 
 
-def upsert_readings(current: DayTable, arrived: DataFrame, keys: Sequence[str] = SITE) -> Days:
-    """Merge versioned readings into ``current`` and return the site-days they touch.
+def maintain_current_readings(documents: DataFrame, feed: Feed, lake: Lake) -> DayTable:
+    """Upsert a stream of one feed's documents into its current readings, by site and day."""
+    view = DailyView(f"current_{feed.name}", fold=newest_per_day)
+    return view.maintain(to_versioned_readings(documents, feed), lake)
 
-    A newer file replaces the day, an equal version adds to it and an older one changes nothing. A
-    file that is already there replaces itself, which makes a replay harmless.
-    """
-    days = Days.of(arrived)
-    others = current.read_days(days).join(arrived.select(FILE).distinct(), FILE, "left_anti")
-    current.replace_days(days, newest_per_day(others.unionByName(arrived), keys))
-    return days
 
+class FactsView(DailyView):
+    """The facts, in which a day's first delta depends on an earlier day however far away."""
 
-def maintain_current_readings(documents: DataFrame, feed: Feed, lake: Lake) -> DayTable:
-    """Apply a stream of one feed's documents to its table of current readings."""
-    readings = to_versioned_readings(documents, feed)
-    current = DayTable(lake.spark, lake.silver(f"current_{feed.name}"), readings.schema)
-    drain_into(
-        readings, lake.checkpoint(current.path), lambda batch, _: upsert_readings(current, batch)
-    )
-    return current
+    def update(self, table: DayTable, log: BatchLog, touched: Days, scratch: Scratch) -> None:
+        paired = pair_feeds(split_feeds(self.fold(log.read_days(touched))))
+        replace_fact_days(table, touched, paired, scratch)
 
 
 def maintain_facts(documents: Mapping[Feed, DataFrame], lake: Lake) -> DayTable:
-    """Apply a stream of documents per feed to the hourly facts.
+    """Apply a stream of documents per feed to the table ``live_hourly_facts``.
 
-    One feed's day waits in the table of current readings until the other's arrives.
+    One feed's day waits in the log until the other's arrives.
     """
-    readings = stack_feeds({f: to_versioned_readings(docs, f) for f, docs in documents.items()})
-    current = DayTable(lake.spark, lake.silver("current_readings"), readings.schema)
-
-    def apply(batch: DataFrame, scratch: Scratch) -> None:
-        days = upsert_readings(current, batch, ("feed", *SITE))
-        paired = pair_feeds(split_feeds(current.read_days(days)))
-        replace_fact_days(lake.facts, days, paired, scratch)
-
-    drain_into(readings, lake.checkpoint(lake.facts.path), apply)
-    return lake.facts
+    view = FactsView(
+        "live_hourly_facts",
+        fold=lambda readings: newest_per_day(readings, (*SITE, "feed")),
+        derive=lambda current: to_facts(pair_feeds(split_feeds(current))),
+    )
+    readings = {feed: to_versioned_readings(rows, feed) for feed, rows in documents.items()}
+    return view.maintain(stack_feeds(readings), lake)

@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from hourlake.sources.workspace import Scratch
-
 
 def drain(*writers: DataStreamWriter) -> None:
     """Run the streams side by side until each has caught up. If one fails, none is left running."""
@@ -21,16 +19,9 @@ def drain(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
-def drain_into(
-    stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, Scratch], None]
-) -> None:
-    """Call ``apply`` with each micro-batch, computed once, and scratch space for its duration.
+def drain_into(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Call ``apply`` with each waiting micro-batch and its number.
 
     After a failure the last batch comes again, so applying one twice must change nothing.
     """
-
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        with Scratch(stream.sparkSession) as scratch:
-            apply(scratch.save(batch), scratch)
-
-    drain(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch))
+    drain(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))

@@ -2,31 +2,24 @@
 
 from pyspark.sql import DataFrame
 
-from hourlake.operators.days import Days
 from hourlake.operators.district_reports import kpi_tiles
 from hourlake.sources.day_table import DayTable
 from hourlake.sources.lake import Lake
-from hourlake.sources.table import no_rows
-from hourlake.sources.workspace import Scratch
-from hourlake.streaming.run import drain_into
+from hourlake.streaming.views import DailyView
 
 
 def maintain_district_tiles(hours: DataFrame, sites: DataFrame, lake: Lake) -> DayTable:
     """Apply a stream of hours to the tiles table. A repeated row counts once, however late.
 
-    Without a watermark ``dropDuplicates`` would hold every row ever seen in executor state, so the
-    distinct rows are kept in a table. Only the windows that overlap a batch's dates are redone.
+    A tile pools many sites and runs into the next date, so a batch redoes the tiles of all
+    districts that start on its dates or the day before.
     """
-    seen = DayTable(lake.spark, lake.silver("distinct_hours"), hours.schema)
-    layout = kpi_tiles(no_rows(lake.spark, hours.schema), sites).schema
-    tiles = DayTable(lake.spark, lake.gold("district_tiles"), layout, "window_start")
-
-    def apply(batch: DataFrame, _: Scratch) -> None:
-        dates = Days.of(batch, keys=())
-        seen.replace_days(dates, seen.read_days(dates).unionByName(batch).distinct())
-        affected = dates.spread(before=1)
-        context = seen.read_days(dates.spread(before=1, after=1))
-        tiles.replace_days(affected, affected.keep(kpi_tiles(context, sites), "window_start"))
-
-    drain_into(hours, lake.checkpoint(tiles.path), apply)
-    return tiles
+    view = DailyView(
+        "district_tiles",
+        fold=lambda rows: rows.distinct(),
+        derive=lambda rows: kpi_tiles(rows, sites),
+        keys=(),
+        output_time="window_start",
+        looks_ahead=1,
+    )
+    return view.maintain(hours, lake)
