@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 EARTH_RADIUS = 6_371_000.0
 
 
-def distance(latitude: Column, longitude: Column, to_latitude: Column, to_longitude: Column) -> Column:
+def distance(
+    latitude: Column, longitude: Column, to_latitude: Column, to_longitude: Column
+) -> Column:
     """The great-circle distance by the haversine formula, to the nearest whole metre."""
     north = F.sin(F.radians(to_latitude - latitude) / 2)
     east = F.sin(F.radians(to_longitude - longitude) / 2)

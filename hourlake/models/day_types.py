@@ -33,8 +33,9 @@ def label_day_types(
         .where(F.col("hours") >= min_hours)
         .drop("hours")
     )
-    if days.isEmpty():
-        return days.withColumn("day_type", F.lit(None).cast("int"))
+    if not any(days.agg(*[F.min(trait) < F.max(trait) for trait in TRAITS]).first()):
+        # K-means fails unless at least two days differ.
+        return days.withColumn("day_type", F.lit(0))
     stages = [
         VectorAssembler(inputCols=TRAITS, outputCol="means"),
         StandardScaler(inputCol="means", outputCol="features", withMean=True),

@@ -84,7 +84,10 @@ def forecast_poor_air(
         .where(F.col("hours") >= min_hours)
         .withColumns({"day_number": F.unix_date("day"), "is_poor": F.col("poor_share") > 0.5})
     )
-    looks_back = {1: ["poor_share", "mean_level", "last_level", "wind"], 28: ["poor_share", "mean_level"]}
+    looks_back = {
+        1: ["poor_share", "mean_level", "last_level", "wind"],
+        28: ["poor_share", "mean_level"],
+    }
     features = {
         f"{name}_{span}d": F.avg(name).over(_past_days(span))
         for span, names in looks_back.items()

@@ -18,34 +18,24 @@ FEED_DAY = ["feed", "site_id", "day"]
 
 
 def file_days(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
-    """One row per feed, file, site and day, with its version and number of ``readings``.
+    """One row per feed, file, site and day that has a version, with its number of ``readings``.
 
     Bit ``h`` of ``hour_bits`` is set if there is a reading ``h`` hours after ``origin``. That is
-    midnight as a rule; readings that are not on the hour get rows of their own. Version and day
-    are null where the readings have none.
+    midnight as a rule; readings that are not on the hour get rows of their own.
     """
     hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("time"))
     origin = at_hour_zero(F.col("time")).alias("origin")
     folded = {}
-    for feed, (readings, metadata) in stored.items():
+    for feed, tables in stored.items():
+        readings, metadata = tables.timed()
         own_version = [VERSION] if VERSION in readings.columns else []
         days = readings.groupBy(FILE, "site_id", origin, *own_version).agg(
             F.bit_or(hour_bit).alias("hour_bits"), F.count("*").alias("readings")
         )
-        folded[feed] = attach_version(days, metadata)
+        folded[feed] = attach_version(days, metadata).where(F.col(VERSION).isNotNull())
     return stack_feeds(folded).withColumn("day", F.to_date("origin"))
 
 
-def usable_file_days(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
-    """The :func:`file_days` that can compete for a day: those with a version and a day."""
-    timed = {feed: tables.timed() for feed, tables in stored.items()}
-    return file_days(timed).where(F.col(VERSION).isNotNull())
-
-
-def winning_file_days(days: DataFrame) -> DataFrame:
-    return newest_per_day(days.where(F.col("day").isNotNull()), ("site_id", "feed"), time="day")
-
-
 def _times(hour_bits: Column) -> Column:
     """A generator of the times that a row's bits stand for."""
     hours = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda h: F.getbit(hour_bits, h) == 1)
@@ -59,7 +49,7 @@ def _current_hours(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
         is_feed = F.col("feed") == feed.name
         sides[f"{feed.name}_bits"] = F.bit_or(F.when(is_feed, F.col("hour_bits")).otherwise(0))
         sides[f"{feed.name}_version"] = F.max(F.when(is_feed, F.col(VERSION)))
-    winners = winning_file_days(usable_file_days(stored))
+    winners = newest_per_day(file_days(stored), ("site_id", "feed"), time="day")
     return winners.groupBy("site_id", "day", "origin").agg(*named(sides))
 
 
@@ -127,7 +117,7 @@ def version_history(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
     per_file = F.col(FILE).isNotNull()
     # Files and hours are distinct counts along different axes; grouping sets get both in one pass.
     axes = (
-        usable_file_days(stored)
+        file_days(stored)
         .groupingSets([[*version, FILE], [*version, "origin"]], *version, FILE, "origin")
         .agg(F.sum("readings").alias("readings"), F.bit_count(F.bit_or("hour_bits")).alias("hours"))
     )
@@ -151,7 +141,7 @@ def version_history(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
 def lost_hours(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
     """Hours that some version has but the day's winner lacks, with the last file that had them."""
     # Of the versions that hold the same hours only the newest matters, which leaves a few per day.
-    shapes = _last_holder(usable_file_days(stored), [*FEED_DAY, "origin", "hour_bits"])
+    shapes = _last_holder(file_days(stored), [*FEED_DAY, "origin", "hour_bits"])
     day = Window.partitionBy(*FEED_DAY)
     same_minute = Window.partitionBy(*FEED_DAY, "origin")
     winning_bits = F.when(F.col(VERSION) == F.col("winning_version"), F.col("hour_bits"))
@@ -172,26 +162,3 @@ def _last_holder(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.max(VERSION).alias(VERSION), F.min(F.struct(age, FILE))[FILE].alias(FILE)
     )
-
-
-def file_statuses(days: DataFrame) -> DataFrame:
-    """How much of each file is still current, from :func:`file_days`, which it reads twice."""
-    is_usable = F.col(VERSION).isNotNull() & F.col("day").isNotNull()
-    held = days.select(
-        "feed", FILE, "readings", F.when(is_usable, F.col("readings")).alias("usable_readings")
-    )
-    won = winning_file_days(days).select("feed", FILE, F.col("readings").alias("kept_readings"))
-    counts = ["readings", "usable_readings", "kept_readings"]
-    usable, kept = F.col("usable_readings"), F.col("kept_readings")
-    status = (
-        F.when(usable == 0, "unusable")
-        .when(kept == 0, "superseded")
-        .when(kept == usable, "current")
-        .otherwise("mixed")
-    )
-    return (
-        held.unionByName(won, allowMissingColumns=True)
-        .groupBy("feed", FILE)
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
-        .withColumn("status", status)
-    )

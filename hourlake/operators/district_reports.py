@@ -33,7 +33,8 @@ def weekly_trend(scored: DataFrame, sites: DataFrame) -> DataFrame:
         metric: {"site_hours": F.count(name), "mean_score": F.avg(name)}
         for metric, name in zip(METRICS, SCORES)
     }
-    hours = with_district(scored, sites).withColumn("week_start", F.trunc(F.to_date("time"), "week"))
+    monday = F.trunc(F.to_date("time"), "week")
+    hours = with_district(scored, sites).withColumn("week_start", monday)
     weeks = aggregate_as_rows(hours, ["district", "week_start"], "metric", means)
     by_week = Window.partitionBy("district", "metric").orderBy(F.unix_date("week_start"))
     change = F.col("mean_score") - F.max("mean_score").over(by_week.rangeBetween(-7, -7))
@@ -45,7 +46,7 @@ def best_sites(
 ) -> DataFrame:
     """Per district, month and metric, the sites that were most often in the optimum."""
     shares = {
-        m: {"hours": F.count(m), "optimum_share": F.try_divide(F.count_if(in_optimum(m)), F.count(m))}
+        m: {"hours": F.count(m), "optimum_share": F.avg(in_optimum(m).cast("double"))}
         for m in OPTIMA
     }
     monthly = hours.withColumn("month_start", F.trunc(F.to_date("time"), "month"))
@@ -181,7 +182,8 @@ def kpi_tiles(rows: DataFrame, sites: DataFrame) -> DataFrame:
     }
     in_panes = rows.withColumn("pane", floor_to_hours(F.col("time"), TILE_STEP_HOURS))
     panes = aggregate_as_rows(with_district(in_panes, sites), ["district", "pane"], "metric", sums)
-    starts = [F.col("pane") - seconds(back * HOUR) for back in range(0, TILE_HOURS, TILE_STEP_HOURS)]
+    hours_back = range(0, TILE_HOURS, TILE_STEP_HOURS)
+    starts = [F.col("pane") - seconds(back * HOUR) for back in hours_back]
     return (
         panes.where(F.col("readings") > 0)
         .withColumn("window_start", F.explode(F.array(*starts)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hourlake.comfort import BUILT_IN_PROFILE, PRESSURE_DELTA
 from hourlake.feeds import AQ, FEEDS, FILE, MEASURES, SITE, WEATHER, Feed
+from hourlake.operators.readings import in_standard_units
 from hourlake.operators.versions import StoredFeed, current_readings
 
 # Rows that share an hour are ordered by their values, so that a rebuild gives the same deltas.
@@ -75,6 +76,12 @@ def hourly_facts(
     return to_facts(pair_feeds(current, keys), keys)
 
 
+def facts_in_standard_units(stored: Mapping[Feed, StoredFeed], units: DataFrame) -> DataFrame:
+    """The facts in the units that the curves assume. Only current readings are converted."""
+    current = {feed: current_readings(stored[feed].timed()) for feed in FEEDS}
+    return to_facts(pair_feeds(current | {WEATHER: in_standard_units(current[WEATHER], units)}))
+
+
 def unique_facts(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
     """Facts with exactly one row per site and hour, and the two files each comes from.
 

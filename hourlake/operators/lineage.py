@@ -1,11 +1,11 @@
-"""Audits of the stored files: which are incomplete, and which only repeat another."""
+"""Audits of the stored files: which are incomplete, which are superseded and which are repeats."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.feeds import FILE, Feed
+from hourlake.feeds import FILE, VERSION, Feed
 from hourlake.functions.reshape import stack_feeds, union_all
 from hourlake.operators.groups import with_group_summary
 from hourlake.operators.versions import StoredFeed
@@ -30,6 +30,29 @@ def incomplete_files(stored: Mapping[Feed, StoredFeed], units: DataFrame) -> Dat
     return files.where((F.col("readings") == 0) | ~F.col("has_metadata") | ~F.col("has_units"))
 
 
+def file_statuses(claims: DataFrame, winners: DataFrame) -> DataFrame:
+    """How much of each file is still current, from all feeds' claims and the winning ones."""
+    is_usable = F.col(VERSION).isNotNull() & F.col("day").isNotNull()
+    held = claims.select(
+        "feed", FILE, "readings", F.when(is_usable, F.col("readings")).alias("usable_readings")
+    )
+    won = winners.select("feed", FILE, F.col("readings").alias("kept_readings"))
+    counts = ["readings", "usable_readings", "kept_readings"]
+    usable, kept = F.col("usable_readings"), F.col("kept_readings")
+    status = (
+        F.when(usable == 0, "unusable")
+        .when(kept == 0, "superseded")
+        .when(kept == usable, "current")
+        .otherwise("mixed")
+    )
+    return (
+        union_all([held, won])
+        .groupBy("feed", FILE)
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
+        .withColumn("status", status)
+    )
+
+
 def fingerprints(readings: DataFrame, feed: Feed) -> DataFrame:
     """Each file's number of readings and a ``fingerprint`` of their times and values.
 

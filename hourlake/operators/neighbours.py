@@ -59,7 +59,8 @@ def nearest(
 
     target = F.col("target")
     apart = distance(F.col("latitude"), F.col("longitude"), target["latitude"], target["longitude"])
-    closest_first = Window.partitionBy(*POINT).orderBy("distance_m", *[target[c] for c in tie_break])
+    ties = [target[column] for column in tie_break]
+    closest_first = Window.partitionBy(*POINT).orderBy("distance_m", *ties)
     return (
         searches.join(indexed, CELL)
         .select(*POINT, "target", apart.alias("distance_m"))

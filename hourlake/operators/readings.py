@@ -61,9 +61,10 @@ def utc_readings(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
 
 
 def in_standard_units(readings: DataFrame, units: DataFrame) -> DataFrame:
-    """Temperatures in °C and wind in km/h. A value whose unit is unknown becomes null.
+    """The readings with temperatures in °C and wind in km/h, and whether all ``units_known``.
 
-    Unit names are matched once per file, ignoring case and outer spaces.
+    A value whose unit is unknown becomes null. Unit names are matched once per file, ignoring case
+    and outer spaces.
     """
     choices, converted = {}, {}
     for measure, conversions in CONVERSIONS.items():
@@ -76,9 +77,8 @@ def in_standard_units(readings: DataFrame, units: DataFrame) -> DataFrame:
             ]
         )
     all_known = F.least(*[F.coalesce(choice, F.lit(0)) for choice in choices]) > 0
-    return join_files(readings, units.select(FILE, *named(choices))).select(
-        FILE, "site_id", "time", *named(converted), all_known.alias("units_known")
-    )
+    joined = join_files(readings, units.select(FILE, *named(choices)))
+    return joined.withColumns(converted | {"units_known": all_known}).drop(*choices)
 
 
 def shifted_files(stored: Mapping[Feed, StoredFeed]) -> DataFrame:

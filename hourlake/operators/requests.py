@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourlake.feeds import AQ, FEEDS, VERSION, Feed
 from hourlake.functions.clock import parse_date
-from hourlake.operators.coverage import usable_file_days
+from hourlake.operators.coverage import file_days
 from hourlake.operators.versions import StoredFeed
 
 
@@ -41,7 +41,7 @@ def request_outcomes(requests: DataFrame, stored: Mapping[Feed, StoredFeed]) ->
     Requests meet the stored data day by day, so a site with many of both is spread over its days.
     """
     newest = [F.max(F.when(F.col("feed") == f.name, F.col(VERSION))).alias(f.name) for f in FEEDS]
-    fetched = usable_file_days(stored).groupBy("site_id", "day").agg(*newest)
+    fetched = file_days(stored).groupBy("site_id", "day").agg(*newest)
     validated = validate_requests(requests)
     served = (
         requested_days(validated, stored[AQ].readings)

@@ -1,4 +1,4 @@
-"""How far the first forecast of an hour lies from its last revision."""
+"""What revisions change: which days, and by how much against the first forecast."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,9 +6,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.feeds import FILE, VERSION, Feed
-from hourlake.functions.reshape import aggregate_as_rows, named, union_all
+from hourlake.functions.reshape import aggregate_as_rows, named, stack_feeds, union_all
+from hourlake.operators.documents import to_versioned_readings
 from hourlake.operators.readings import CONVERSIONS
-from hourlake.operators.versions import StoredFeed, claimed_readings, stored_claims
+from hourlake.operators.versions import StoredFeed, claimed_readings, claims, stored_claims
+
+
+def document_outcomes(
+    stored: Mapping[Feed, StoredFeed], documents: Mapping[Feed, DataFrame]
+) -> DataFrame:
+    """Per document that is not stored yet, what merging it would do to each of its days.
+
+    A day is outdated if a stored file or another document is newer. Otherwise it is new, or it
+    replaces what is stored, or it ties with that and so would repeat hours in the facts.
+    Documents without a version or without a valid time claim no day and give no row.
+    """
+    feed_day = ["site_id", "feed", "day"]
+    held = (
+        stack_feeds({feed: stored_claims(tables.timed()) for feed, tables in stored.items()})
+        .groupBy(*feed_day)
+        .agg(F.max(VERSION).alias("stored_version"))
+    )
+    offered = {feed: claims(to_versioned_readings(rows, feed)) for feed, rows in documents.items()}
+    day = Window.partitionBy(*feed_day)
+    version, stored_version = F.col(VERSION), F.max("stored_version").over(day)
+    outcome = (
+        F.when(version < F.greatest(F.max(version).over(day), stored_version), "outdated")
+        .when(version > stored_version, "replacing")
+        .when(version == stored_version, "tied")
+        .otherwise("new")
+    )
+    tallies = {
+        f"{name}_days": F.count_if(F.col("outcome") == name)
+        for name in ("new", "replacing", "tied", "outdated")
+    }
+    return (
+        union_all([stack_feeds(offered), held])
+        .withColumn("outcome", outcome)
+        .where(F.col(FILE).isNotNull())
+        .groupBy("feed", FILE, "site_id")
+        .agg(*named(tallies))
+    )
 
 
 def revised_readings(stored: StoredFeed) -> DataFrame:

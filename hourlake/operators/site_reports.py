@@ -26,8 +26,9 @@ def summarize_by_calendar(scored: DataFrame) -> DataFrame:
 
     The hours are summarized once, by day, and all four grains are rolled up from the days.
     """
+    parts = {"hours": F.count, "low": F.min, "total": F.sum, "high": F.max}
     partials = {
-        name: {"hours": F.count(name), "low": F.min(name), "total": F.sum(name), "high": F.max(name)}
+        name: {part: aggregate(name) for part, aggregate in parts.items()}
         for name in MEASURES + SCORES
     }
     dated = scored.withColumn("day", F.to_date("time"))

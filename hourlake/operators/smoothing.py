@@ -5,12 +5,14 @@ Each step is limited relative to the previous result, which no window function c
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from hourlake.comfort import REALISTIC_PRESSURE_CHANGE
 from hourlake.functions.clock import HOUR
 from hourlake.operators.series import CLOCK, site_series
+from hourlake.schemas import SITE_ID, TIME, columns, schema
 
-SMOOTHED = "site_id long, time timestamp_ntz, surface_pressure double, smoothed double, trend double"
+SMOOTHED = schema(SITE_ID, TIME, columns(DoubleType(), "surface_pressure", "smoothed", "trend"))
 
 
 def smooth_pressure(
@@ -31,8 +33,8 @@ def smooth_pressure(
         level = None
         for batch in batches:
             levels, trends = [], []
-            inputs = (batch[name].to_numpy().tolist() for name in ("surface_pressure", "gap", "gain"))
-            for pressure, gap, gain in zip(*inputs):
+            inputs = batch.select(["surface_pressure", "gap", "gain"]).columns
+            for pressure, gap, gain in zip(*(column.to_numpy().tolist() for column in inputs)):
                 if gap:
                     limit = max_change_per_hour * gap
                     step = gain * max(-limit, min(limit, pressure - level))

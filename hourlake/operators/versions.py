@@ -67,11 +67,11 @@ def newest_per_day(
 
 
 def claims(readings: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
-    """One row per series, ``day``, file and version that the readings carry themselves, if any."""
-    slot = [*keys, F.to_date("time").alias("day"), FILE]
-    if VERSION not in readings.columns:
-        return readings.select(*slot).distinct()
-    return readings.select(*slot, VERSION).distinct().withColumn(ROW_VERSION, F.col(VERSION))
+    """The number of ``readings`` per series, ``day``, file and version of their own, if any."""
+    own_version = [VERSION] if VERSION in readings.columns else []
+    slots = readings.groupBy(*keys, F.to_date("time").alias("day"), FILE, *own_version)
+    counted = slots.agg(F.count("*").alias("readings"))
+    return counted.withColumn(ROW_VERSION, F.col(VERSION)) if own_version else counted
 
 
 def stored_claims(stored: StoredFeed, keys: Sequence[str] = SITE) -> DataFrame:

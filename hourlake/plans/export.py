@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from hourlake.feeds import MEASURES
 from hourlake.operators.documents import to_daily_documents
+from hourlake.sources.lake import Lake
 
 
-def export_documents(hours: DataFrame, path: str) -> DataFrame:
+def export_documents(hours: DataFrame, lake: Lake) -> DataFrame:
     """Write a JSON line per site and day of merged hours, a folder per day, and read them back."""
-    documents = to_daily_documents(hours, MEASURES)
+    documents, path = to_daily_documents(hours, MEASURES), lake.gold("daily_documents")
     documents.hint("rebalance", "day").write.partitionBy("day").json(path, mode="overwrite")
-    return hours.sparkSession.read.schema(documents.schema).json(path).select(*documents.columns)
+    return lake.spark.read.schema(documents.schema).json(path).select(*documents.columns)

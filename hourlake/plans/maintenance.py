@@ -1,13 +1,22 @@
 """Jobs that rewrite stored tables into better ones. They never touch their input."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.feeds import FILE, VERSION, Feed
-from hourlake.operators.coverage import file_days, file_statuses
-from hourlake.operators.versions import StoredFeed, current_readings
+from hourlake.feeds import FILE, SITE, VERSION, Feed
+from hourlake.functions.reshape import split_feeds, stack_feeds
+from hourlake.operators.lineage import file_statuses
+from hourlake.operators.versions import (
+    StoredFeed,
+    attach_version,
+    claimed_readings,
+    claims,
+    newest_per_day,
+)
+from hourlake.plans.steps import side_by_side
 from hourlake.sources.lake import Lake
 from hourlake.sources.table import publish
 from hourlake.sources.workspace import Scratch
@@ -34,8 +43,13 @@ def migrate_versions(stored: StoredFeed, feed: Feed, lake: Lake) -> DataFrame:
             "readings": F.coalesce("readings", F.lit(0)),
         }
     )
-    publish(stored.readings.drop(VERSION), lake.silver(f"migrated_{feed.name}_hourly"))
-    return publish(migrated.drop("legacy_version"), lake.silver(f"migrated_{feed.name}_metadata"))
+    prefix = lake.silver(f"migrated_{feed.name}")
+    written, _ = side_by_side(
+        lake.spark,
+        partial(publish, migrated.drop("legacy_version"), f"{prefix}_metadata"),
+        partial(publish, stored.readings.drop(VERSION), f"{prefix}_hourly"),
+    )
+    return written
 
 
 def compact_readings(stored: Mapping[Feed, StoredFeed], lake: Lake) -> DataFrame:
@@ -43,11 +57,16 @@ def compact_readings(stored: Mapping[Feed, StoredFeed], lake: Lake) -> DataFrame
 
     Facts built from the compacted readings equal facts built from all.
     """
-    for feed, tables in stored.items():
-        publish(current_readings(tables.timed()), lake.silver(f"compacted_{feed.name}_hourly"))
+    per_feed = {feed: attach_version(claims(rows), files) for feed, (rows, files) in stored.items()}
     with Scratch(lake.spark) as scratch:
-        days = scratch.save(file_days(stored))
-        statuses = publish(file_statuses(days), lake.silver("file_statuses"))
+        all_claims = scratch.save(stack_feeds(per_feed))
+        winners = newest_per_day(all_claims.dropna(subset="day"), (*SITE, "feed"), "day")
+        winners = scratch.save(winners)
+        tables = {"file_statuses": file_statuses(all_claims, winners)}
+        for feed, won in split_feeds(winners).items():
+            tables[f"compacted_{feed.name}_hourly"] = claimed_readings(stored[feed].readings, won)
+        writes = [partial(publish, rows, lake.silver(name)) for name, rows in tables.items()]
+        statuses, *_ = side_by_side(lake.spark, *writes)
     superseded = statuses.where(F.col("status") == "superseded").select("feed", FILE)
     publish(superseded, lake.silver("superseded_files"))
     return statuses

@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 from hourlake.functions.reshape import union_all
 from hourlake.operators.intake import with_verdict
 from hourlake.sources.files import exists
+from hourlake.sources.lake import Lake
 from hourlake.sources.table import Table, no_rows
 
 
-def quarantine_files(files: DataFrame, output: str) -> DataFrame:
+def quarantine_files(files: DataFrame, lake: Lake) -> DataFrame:
     """Write each file, with text and verdict, to one of two tables; return all verdicts.
 
-    The tables are ``table=accepted`` and ``table=quarantine`` under ``output``. One write fills
-    both, so each file is read and parsed once and nothing is shuffled. The accepted table can
-    serve as a ``LandingTable``.
+    The tables are ``table=accepted`` and ``table=quarantine`` in ``bronze/intake``. One write fills
+    both, so each file is read and parsed once and nothing is shuffled.
     """
-    spark, judged = files.sparkSession, with_verdict(files)
+    spark, folder, judged = lake.spark, lake.bronze("intake"), with_verdict(files)
     destination = F.when(F.col("verdict") == "ok", "accepted").otherwise("quarantine")
-    judged.withColumn("table", destination).write.parquet(output, "overwrite", partitionBy="table")
+    judged.withColumn("table", destination).write.parquet(folder, "overwrite", partitionBy="table")
 
     names = ("accepted", "quarantine")
-    tables = [Table(spark, f"{output}/table={name}", judged.schema) for name in names]
+    tables = [Table(spark, f"{folder}/table={name}", judged.schema) for name in names]
     for table in tables:
         if not exists(spark, table.path):
             table.append(no_rows(spark, table.schema))

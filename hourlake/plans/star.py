@@ -54,6 +54,8 @@ def publish_scorecard(star: Star, lake: Lake) -> DataFrame:
     return publish(daily_scorecard(scored), lake.gold("daily_scorecard"))
 
 
-def refresh_dashboard(stored: Mapping[Feed, StoredFeed], lake: Lake) -> DataFrame:
+def refresh_dashboard(
+    stored: Mapping[Feed, StoredFeed], lake: Lake, profiles: DataFrame | None = None
+) -> DataFrame:
     """Publish the star from the stored readings, then its scorecard."""
-    return publish_scorecard(publish_star(stored, lake), lake)
+    return publish_scorecard(publish_star(stored, lake, profiles), lake)

@@ -131,6 +131,7 @@ COMFORT_SPELLS_SQL = f"""
 SELECT site_id, metric, min(time) AS start_time, max(time) AS end_time, count(*) AS hours,
        row_number() OVER (PARTITION BY site_id, metric ORDER BY hours DESC, start_time) = 1
            AS is_longest
-FROM (SELECT *, time - to_hours(row_number() OVER (PARTITION BY site_id, metric ORDER BY time)) AS run
+FROM (SELECT *, time - to_hours(row_number() OVER (
+                    PARTITION BY site_id, metric ORDER BY time)) AS run
       FROM {sql.against_optimum(sql.HOURS)} WHERE is_optimal)
 GROUP BY site_id, metric, run"""

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourlake.feeds import AQ, WEATHER
+from hourlake.feeds import AQ, FILE, WEATHER
 from hourlake.functions.reshape import stack_feeds
 from hourlake.operators import fetches, lineage, readings
-from hourlake.queries.sql_parts import ALL_MEASURES, ALL_METADATA, ALL_READINGS, each
+from hourlake.queries.sql_parts import ALL_MEASURES, ALL_METADATA, ALL_READINGS, CONVERTED
 from hourlake.sources.data_folder import DataFolder
 from hourlake.sources.workspace import Scratch
 
@@ -36,20 +36,17 @@ FROM {ALL_READINGS} r LEFT JOIN {ALL_METADATA} m USING (feed, _source_file)"""
 def readings_in_standard_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures in °C and wind in km/h, whatever they were fetched in, so the curves apply."""
     data = DataFolder(spark, data_dir)
-    return readings.in_standard_units(data.stored(WEATHER).readings, data.units())
+    converted = readings.in_standard_units(data.stored(WEATHER).readings, data.units())
+    return converted.select(FILE, "site_id", "time", *readings.CONVERSIONS, "units_known")
 
 
 READINGS_IN_STANDARD_UNITS_SQL = f"""
 SELECT _source_file, site_id, time,
-       {each(
-           "CASE upper(trim(@_unit)) WHEN '°C' THEN @ WHEN '°F' THEN (@ - 32) / 1.8 END AS @",
-           ["temperature_2m", "apparent_temperature"],
-       )},
-       wind_speed_10m * CASE lower(trim(wind_speed_10m_unit)) WHEN 'km/h' THEN 1
-           WHEN 'mp/h' THEN 1.609344 WHEN 'm/s' THEN 3.6 WHEN 'kn' THEN 1.852 END AS wind_speed_10m,
+       {CONVERTED},
        coalesce(upper(trim(temperature_2m_unit)) IN ('°C', '°F')
            AND upper(trim(apparent_temperature_unit)) IN ('°C', '°F')
-           AND lower(trim(wind_speed_10m_unit)) IN ('km/h', 'mp/h', 'm/s', 'kn'), false) AS units_known
+           AND lower(trim(wind_speed_10m_unit)) IN ('km/h', 'mp/h', 'm/s', 'kn'),
+           false) AS units_known
 FROM weather_hourly LEFT JOIN file_units USING (_source_file)"""
 
 
@@ -111,8 +108,8 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 FEED_FRESHNESS_SQL = f"""
 WITH fetched AS (
     SELECT feed, site_id, _source_file, source_file_timestamp AS version,
-           nullif(epoch(version - lag(version) OVER (PARTITION BY feed, site_id ORDER BY version)), 0)
-               AS gap
+           nullif(epoch(version - lag(version) OVER (
+               PARTITION BY feed, site_id ORDER BY version)), 0) AS gap
     FROM {ALL_METADATA})
 SELECT site_id, feed, count(_source_file) AS files, files - count(version) AS undated_files,
        max(version) AS newest_version,
@@ -134,8 +131,8 @@ PAIRED_FETCHES_SQL = """
 SELECT w._source_file AS weather_file, w.site_id, w.source_file_timestamp AS weather_version,
        a._source_file AS aq_file,
        trunc(epoch(a.source_file_timestamp - w.source_file_timestamp))::BIGINT AS gap_seconds
-FROM weather_metadata w LEFT JOIN aq_metadata a
-    ON a.site_id = w.site_id AND abs(epoch(a.source_file_timestamp - w.source_file_timestamp)) <= 600
+FROM weather_metadata w LEFT JOIN aq_metadata a ON a.site_id = w.site_id
+    AND abs(epoch(a.source_file_timestamp - w.source_file_timestamp)) <= 600
 WHERE w.source_file_timestamp IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY w._source_file

@@ -55,9 +55,8 @@ RAW_AQ_SQL = f"SELECT * FROM {parsed(AQ)}"
 def raw_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per landed file of either feed, typed by what the files hold rather than a schema."""
     tables = ingest_inferred(DataFolder(spark, data_dir).landing.stream(), new_lake(spark))
-    return stack_feeds(
-        {feed: table.read().withColumnRenamed("document", feed.name) for feed, table in tables.items()}
-    )
+    rows = {feed: tables[feed].read().withColumnRenamed("document", feed.name) for feed in tables}
+    return stack_feeds(rows)
 
 
 def weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,11 @@ from hourlake.plans.star import publish_facts, refresh_dashboard
 from hourlake.queries import sql_parts as sql
 from hourlake.sources.data_folder import DataFolder
 from hourlake.sources.lake import new_lake
-from hourlake.sources.workspace import new_folder
 
 
 def daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job over the landed files and return the facts it published."""
-    return run_daily(DataFolder(spark, data_dir).landing, new_folder(spark, "lake"))
+    return run_daily(DataFolder(spark, data_dir).landing, new_lake(spark).root)
 
 
 DAILY_FACTS_SQL = f"SELECT * FROM {sql.facts(lambda feed: sql.flattened(feed, sql.parsed(feed)))}"
@@ -95,7 +94,8 @@ FROM {sql.facts(sql.versioned)} GROUP BY ALL"""
 
 def migrated_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move old weather readings' versions to the metadata; tell where each file's came from."""
-    migrated = migrate_versions(DataFolder(spark, data_dir).stored(WEATHER), WEATHER, new_lake(spark))
+    weather = DataFolder(spark, data_dir).stored(WEATHER)
+    migrated = migrate_versions(weather, WEATHER, new_lake(spark))
     return migrated.select(FILE, "site_id", VERSION, "origin", "readings")
 
 
@@ -128,7 +128,7 @@ LEFT JOIN (SELECT feed, _source_file, count(*) AS n FROM {sql.CURRENT} GROUP BY
 
 def exported_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history as one JSON document per site and day, and read the arrays back."""
-    written = export_documents(DataFolder(spark, data_dir).hours(), new_folder(spark, "export"))
+    written = export_documents(DataFolder(spark, data_dir).hours(), new_lake(spark))
     return written.select("site_id", "day", "hourly.*")
 
 

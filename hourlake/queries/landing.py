@@ -16,7 +16,7 @@ from hourlake.queries.sql_parts import (
     stamp,
 )
 from hourlake.sources.data_folder import DataFolder
-from hourlake.sources.workspace import new_folder
+from hourlake.sources.lake import new_lake
 
 
 def file_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +57,7 @@ WHERE kind NOT IN ('ARRAY', 'OBJECT', 'NULL') GROUP BY feed, field"""
 
 def file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the landed files into accepted and quarantined ones, and give each one's verdict."""
-    files = DataFolder(spark, data_dir).landing.read()
-    return quarantine_files(files, new_folder(spark, "intake"))
+    return quarantine_files(DataFolder(spark, data_dir).landing.read(), new_lake(spark))
 
 
 def _verdicts_sql(feed: Feed) -> str:
@@ -90,7 +89,8 @@ def _salvaged_sql(feed: Feed) -> str:
     damaged = """json_type(object, '$.hourly.@') IS DISTINCT FROM 'ARRAY'
         OR list_contains(json_type(object, '$.hourly.@[*]'), 'VARCHAR')"""
     number = """CASE WHEN json_type(@) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-        OR regexp_full_match(@ ->> '$', '[-+]?[0-9]+([.][0-9]+)?') THEN (@ ->> '$')::DOUBLE END AS @"""
+        OR regexp_full_match(@ ->> '$', '[-+]?[0-9]+([.][0-9]+)?')
+        THEN (@ ->> '$')::DOUBLE END AS @"""
     return f"""(
     SELECT path, position::INTEGER AS position, site_id, {local_time("(time ->> '$')")} AS time,
            {each(number, feed.measures)}

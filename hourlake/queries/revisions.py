@@ -5,8 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from hourlake.feeds import AQ, WEATHER
 from hourlake.operators import coverage
 from hourlake.operators.requests import request_outcomes
-from hourlake.operators.revisions import revision_errors, temperature_corrections
-from hourlake.queries.sql_parts import CURRENT, USABLE, VALID_REQUESTS, long_form, versioned
+from hourlake.operators.revisions import document_outcomes, revision_errors, temperature_corrections
+from hourlake.queries.sql_parts import (
+    CURRENT,
+    USABLE,
+    VALID_REQUESTS,
+    both_feeds,
+    flattened,
+    long_form,
+    versioned,
+)
 from hourlake.sources.data_folder import DataFolder
 
 
@@ -68,6 +76,27 @@ SELECT request_id, site_id,
 FROM backfill_requests LEFT JOIN judged USING (request_id)"""
 
 
+def pending_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per waiting document, the days that a refresh would add, replace, double or pass over."""
+    data = DataFolder(spark, data_dir)
+    return document_outcomes(data.all_stored(), data.all_documents())
+
+
+PENDING_DOCUMENTS_SQL = f"""
+WITH offered AS (
+    SELECT DISTINCT feed, _source_file, site_id, time::DATE AS day, version
+    FROM {both_feeds(flattened)} WHERE time IS NOT NULL AND version IS NOT NULL),
+held AS (SELECT feed, site_id, day, max(version) AS held FROM {USABLE} GROUP BY ALL),
+best AS (SELECT feed, site_id, day, max(version) AS best FROM offered GROUP BY ALL)
+SELECT feed, _source_file, site_id,
+       count(*) FILTER (version = best AND held IS NULL) AS new_days,
+       count(*) FILTER (version = best AND version > held) AS replacing_days,
+       count(*) FILTER (version = best AND version = held) AS tied_days,
+       count(*) FILTER (version < best OR version < held) AS outdated_days
+FROM offered JOIN best USING (feed, site_id, day) LEFT JOIN held USING (feed, site_id, day)
+GROUP BY ALL"""
+
+
 def day_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version that each site-day has had, with the period in which it was current."""
     return coverage.version_history(DataFolder(spark, data_dir).all_stored())
@@ -91,7 +120,8 @@ SELECT feed, site_id, time, max(version) OVER (PARTITION BY feed, site_id, day)
        version AS last_version, _source_file AS last_file
 FROM {USABLE}
 QUALIFY last_version < winning_version
-    AND row_number() OVER (PARTITION BY feed, site_id, time ORDER BY version DESC, _source_file) = 1"""
+    AND row_number() OVER (
+        PARTITION BY feed, site_id, time ORDER BY version DESC, _source_file) = 1"""
 
 
 def first_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ cells AS (
     ASOF LEFT JOIN known a ON a.site_id = g.site_id AND a.measure = g.measure AND a.time <= g.time
     ASOF LEFT JOIN known b ON b.site_id = g.site_id AND b.measure = g.measure AND b.time > g.time)
 SELECT site_id, time, {each("max(value) FILTER (measure = '@') AS @", MEASURES)},
-       EXISTS (FROM hourly_history h WHERE h.site_id = c.site_id AND h.time = c.time) AS was_present,
+       EXISTS (FROM hourly_history h WHERE h.site_id = c.site_id AND h.time = c.time)
+           AS was_present,
        (count(*) FILTER (bridged))::INTEGER AS filled_measures
 FROM cells c GROUP BY site_id, time"""
 
@@ -89,7 +90,8 @@ def rolling_air(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROLLING_AIR_SQL = f"""
-SELECT site_id, time, avg(pm2_5) OVER one_day AS pm2_5_24h, count(pm2_5) OVER one_day AS pm2_5_hours,
+SELECT site_id, time,
+       avg(pm2_5) OVER one_day AS pm2_5_24h, count(pm2_5) OVER one_day AS pm2_5_hours,
        avg(ozone) OVER eight_hours AS ozone_8h, count(ozone) OVER eight_hours AS ozone_hours
 FROM {HOURS}
 WINDOW one_day AS (PARTITION BY site_id ORDER BY time RANGE INTERVAL 23 HOUR PRECEDING),

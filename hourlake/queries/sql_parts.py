@@ -113,6 +113,11 @@ def facts(readings: Callable[[Feed], str], condition: str = "true") -> str:
 USABLE = f"(SELECT *, time::DATE AS day FROM {both_feeds(versioned)} WHERE time IS NOT NULL)"
 CURRENT = both_feeds(lambda feed: newest(versioned(feed)))
 
+CELSIUS = "CASE upper(trim(@_unit)) WHEN '°C' THEN @ WHEN '°F' THEN (@ - 32) / 1.8 END AS @"
+CONVERTED = f"""{each(CELSIUS, ["temperature_2m", "apparent_temperature"])},
+    wind_speed_10m * CASE lower(trim(wind_speed_10m_unit)) WHEN 'km/h' THEN 1
+        WHEN 'mp/h' THEN 1.609344 WHEN 'm/s' THEN 3.6 WHEN 'kn' THEN 1.852 END AS wind_speed_10m"""
+
 VALID_REQUESTS = """(
     SELECT *, try_strptime(start_date, '%Y-%m-%d')::DATE AS first_day,
               try_strptime(end_date, '%Y-%m-%d')::DATE AS last_day
@@ -138,7 +143,8 @@ BUILT_IN_SLOPES = {
 OPTIMUM_BOUNDS = """(
     FROM (VALUES ('apparent_temperature', 15, 22), ('surface_pressure', 1020, 1030),
                  ('european_aqi', 0, 25), ('cloud_cover', 0, 50),
-                 ('relative_humidity_2m', 40, 60), ('wind_speed_10m', 12, 19)) o(metric, low, high))"""
+                 ('relative_humidity_2m', 40, 60), ('wind_speed_10m', 12, 19))
+        o(metric, low, high))"""
 
 
 def rated(metric: str, value: str) -> str:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hourlake.feeds import AQ, WEATHER, Feed
 from hourlake.operators.coverage import fact_times
 from hourlake.operators.dimensions import wide_view
-from hourlake.operators.facts import hourly_facts, unique_facts
+from hourlake.operators.facts import facts_in_standard_units, hourly_facts, unique_facts
 from hourlake.operators.versions import current_readings, newest_per_day
 from hourlake.plans.star import publish_facts, publish_thresholds, publish_times
-from hourlake.queries.sql_parts import ALL_MEASURES, each, facts, newest, versioned
+from hourlake.queries.sql_parts import ALL_MEASURES, CONVERTED, each, facts, newest, versioned
 from hourlake.sources.data_folder import DataFolder
 from hourlake.sources.lake import new_lake
 
@@ -25,7 +25,8 @@ def newest_by_row_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEWEST_BY_ROW_VERSION_SQL = """
 SELECT * FROM weather_hourly
-QUALIFY source_file_timestamp = max(source_file_timestamp) OVER (PARTITION BY site_id, time::DATE)"""
+QUALIFY source_file_timestamp = max(source_file_timestamp) OVER (
+    PARTITION BY site_id, time::DATE)"""
 
 
 def current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,22 @@ def past_facts(
 PAST_FACTS_SQL = f"""SELECT * FROM {facts(versioned, "version <= '2026-12-01 12:00:00'")}"""
 
 
+def converted_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly facts in °C and km/h, so that sites fetched in other units score rightly."""
+    data = DataFolder(spark, data_dir)
+    return facts_in_standard_units(data.all_stored(), data.units())
+
+
+def _converted_sql(feed: Feed) -> str:
+    if feed != WEATHER:
+        return versioned(feed)
+    return f"""(SELECT * REPLACE ({CONVERTED})
+        FROM {versioned(feed)} LEFT JOIN file_units USING (_source_file))"""
+
+
+CONVERTED_FACTS_SQL = f"SELECT * FROM {facts(_converted_sql)}"
+
+
 def keyed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts with exactly one row per site and hour, for consumers that need a key."""
     return unique_facts(DataFolder(spark, data_dir).all_stored())

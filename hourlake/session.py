@@ -23,4 +23,5 @@ def create_session(
     name: str = "hourlake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session with ``TUNING``, overridden by ``settings``."""
-    return SparkSession.builder.appName(name).config(map=TUNING | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map=TUNING | dict(settings or {})).getOrCreate()

@@ -1,28 +1,45 @@
 """The tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hourlake import schemas
 from hourlake.feeds import FEEDS, MEASURES, WEATHER, Feed
-from hourlake.functions.reshape import stack_feeds
+from hourlake.functions.reshape import stack_feeds, union_all
 from hourlake.operators.series import merge_hours
 from hourlake.operators.versions import StoredFeed
+from hourlake.sources.lake import Lake
 from hourlake.sources.landing import LandingTable
 from hourlake.sources.table import Table
 
 
 @dataclass(frozen=True)
 class DataFolder:
-    """Typed access to the input tables under one folder."""
+    """Typed access to the input tables under one folder.
+
+    The output of the daily job serves as a data folder too. Its normalized tables are then the
+    stored readings, its facts the history and its thresholds dimension the profiles.
+    """
 
     spark: SparkSession
     root: str
 
+    @cached_property
+    def _lake_paths(self) -> dict[str, str]:
+        lake = Lake(self.spark, self.root)
+        if not lake.facts.is_built:
+            return {}
+        paths = {"hourly_history": lake.facts.path, "threshold_profiles": lake.thresholds.path}
+        for feed in FEEDS:
+            paths[f"{feed.name}_hourly"] = lake.readings(feed).path
+            paths[f"{feed.name}_metadata"] = lake.metadata(feed).path
+        return paths
+
     def _table(self, name: str, schema: StructType) -> Table:
-        return Table(self.spark, f"{self.root}/{name}.parquet", schema)
+        return Table(self.spark, self._lake_paths.get(name, f"{self.root}/{name}.parquet"), schema)
 
     @property
     def landing(self) -> LandingTable:
@@ -56,6 +73,8 @@ class DataFolder:
 
     def units(self) -> DataFrame:
         """One row per stored file of either feed."""
+        if self._lake_paths:
+            return union_all(Lake(self.spark, self.root).units(feed).read() for feed in FEEDS)
         return self._table("file_units", schemas.units(("time", *MEASURES))).read()
 
     @property

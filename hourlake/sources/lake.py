@@ -21,7 +21,7 @@ class Lake:
     root: str
 
     def raw(self, feed: Feed) -> Table:
-        return Table(self.spark, f"{self.root}/bronze/{feed.name}", schemas.raw_documents(feed))
+        return Table(self.spark, self.bronze(feed.name), schemas.raw_documents(feed))
 
     def readings(self, feed: Feed) -> Table:
         return Table(self.spark, self.silver(f"{feed.name}_hourly"), schemas.readings(feed))
@@ -64,6 +64,9 @@ class Lake:
             table.read().createOrReplaceTempView(names[-1])
         return names
 
+    def bronze(self, name: str) -> str:
+        return f"{self.root}/bronze/{name}"
+
     def silver(self, name: str) -> str:
         return f"{self.root}/silver/{name}"
 

@@ -41,7 +41,7 @@ class Table:
     schema: StructType
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def read_if_written(self) -> DataFrame:
         """Like :meth:`read`, but a table that does not exist yet has no rows."""
@@ -56,7 +56,8 @@ class Table:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream refuses the path of a single file, but takes a glob that matches only that file.
-        return reader.parquet(re.sub(r"\.parquet$", "[.]parquet", self.path))
+        rows = reader.parquet(re.sub(r"\.parquet$", "[.]parquet", self.path))
+        return rows.select(*self.schema.names)
 
     def replay(self, batches: int) -> DataFrame:
         """Stream the present rows in about ``batches`` micro-batches, for a one-off load.

@@ -18,7 +18,7 @@ from hourlake.sources.lake import Lake
 from hourlake.sources.table import Table
 from hourlake.streaming.run import drain_into
 
-# Files that use their data as keys have no schema worth storing. The load stops rather than drop any.
+# Files that use their data as keys have no schema worth storing, and stop the load.
 MAX_FIELDS = 10_000
 
 
@@ -46,7 +46,7 @@ class InferredTable:
             columns(StringType(), "rescued_text"),
             columns(document, "document") if document.fields else [],
         )
-        return Table(self.spark, self.path, layout).read_if_written().select(*layout.names)
+        return Table(self.spark, self.path, layout).read_if_written()
 
     def write_batch(self, files: DataFrame, leaves: list[tuple[str, str]], batch_id: int) -> None:
         """Widen the table by ``leaves`` and store the files. A replayed batch replaces itself."""
@@ -73,7 +73,7 @@ class InferredTable:
 
 def ingest_inferred(files: DataFrame, lake: Lake) -> dict[Feed, InferredTable]:
     """Append a stream of landed files to each feed's inferred raw table."""
-    folder = f"{lake.root}/bronze/inferred"
+    folder = lake.bronze("inferred")
     tables = {feed: InferredTable(lake.spark, f"{folder}/{feed.name}") for feed in FEEDS}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -1,9 +1,6 @@
 """Comparing results as bags of rows, and finding the SQL that states a query's result."""
 
-import importlib
 import inspect
-import pkgutil
-from collections.abc import Callable
 from math import isclose
 from pathlib import Path
 
@@ -11,22 +8,21 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-import hourlake.queries
+from hourlake.catalog import Query
 
 
-def all_queries() -> list[Callable]:
-    """Every public function of ``(spark, data_dir)`` in ``hourlake.queries``."""
-    found = []
-    for entry in pkgutil.iter_modules(hourlake.queries.__path__, "hourlake.queries."):
-        for name, member in inspect.getmembers(importlib.import_module(entry.name)):
-            if inspect.isfunction(member) and not name.startswith("_"):
-                if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                    found.append(member)
-    return found
+def sql_of(query: Query) -> str | None:
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
 
 
-def sql_of(query: Callable) -> str | None:
-    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples in ascending order, nulls last."""
+    return _sorted_rows(frame.select(*columns or "*").toArrow())
+
+
+def files_in(folder: str) -> dict[Path, int]:
+    """Every Parquet file under a folder, with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:

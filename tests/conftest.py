@@ -1,11 +1,14 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from hourlake.session import create_session
+from hourlake.sources.day_table import WEEK, DayTable
 from hourlake.sources.lake import Lake
 from hourlake.sources.workspace import Scratch
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,8 +33,47 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
+def any_ansi_mode(request, spark):
+    """Run the test with ANSI mode on and off."""
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield
+    spark.conf.unset("spark.sql.ansi.enabled")
+
+
+@pytest.fixture
+def crash_while_rewriting(monkeypatch):
+    """A block in which replacing days stops with the old weeks gone and the new ones not in."""
+    write = DayTable._write
+
+    def lose_weeks(table, rows, overwrite_mode):
+        if overwrite_mode == "static":
+            return write(table, rows, overwrite_mode)
+        for monday in (day for day in table.unfinished_dates if day.weekday() == 0):
+            rows.limit(0).write.parquet(f"{table.path}/{WEEK}={monday}", "overwrite")
+        raise OSError("storage went away")
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="storage went away"):
+            patch.setattr(DayTable, "_write", lose_weeks)
+            yield
+
+    return block
 
 
 @pytest.fixture

@@ -1,17 +1,31 @@
-"""Each query against the plain SQL statement of its result."""
+"""Each query against the plain SQL statement of its result, on sample, odd and empty tables."""
 
 import pytest
 
-from tests.compare import all_queries, assert_same, run_sql, sql_of
+from hourlake.catalog import all_queries
+from tests.compare import assert_same, run_sql, sql_of
 
-STATED_IN_SQL = pytest.mark.parametrize(
-    "query", [query for query in all_queries() if sql_of(query)], ids=lambda query: query.__name__
-)
+QUERIES = all_queries()
+STATED_IN_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
-@STATED_IN_SQL
-def test_on_sample_tables(spark, data_root, query):
-    data_dir = str(data_root / "sf0.01")
-    expected = run_sql(sql_of(query), data_dir)
+def check_against_sql(spark, name: str, data_dir: str) -> None:
+    expected = run_sql(sql_of(QUERIES[name]), data_dir)
     assert expected.num_rows
-    assert_same(query(spark, data_dir), expected)
+    assert_same(QUERIES[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_on_sample_tables(spark, sample_dir, name):
+    check_against_sql(spark, name, sample_dir)
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_on_odd_tables(spark, odd_dir, name):
+    check_against_sql(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    built_in_profiles = 1 if name == "published_thresholds" else 0
+    assert len(QUERIES[name](spark, empty_dir).collect()) == built_in_profiles
