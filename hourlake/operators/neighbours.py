@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hourlake.functions.geo import cartesian, distance
 from hourlake.functions.reshape import named
+from hourlake.operators.groups import join_grouped
 
 POINT = ["latitude", "longitude"]
 AXES = ("x", "y", "z")
@@ -43,7 +44,7 @@ def nearest(
 
     bounded = (
         _in_cubes(_located(points.select(*POINT).distinct()), edges[:-1])
-        .join(crowded, CELL, "left")
+        .transform(join_grouped, crowded, CELL, "left")
         .groupBy(*POINT, *AXES)
         .agg(F.min(F.when(F.col("count").isNotNull(), F.col("edge"))).alias("own_edge"))
     )
@@ -91,7 +92,7 @@ def neighbouring_sites(sites: DataFrame, k: int, radius: float) -> DataFrame:
     neighbour = F.col("target.site_id")
     closest_first = Window.partitionBy("site_id").orderBy("distance_m", "neighbour_id")
     return (
-        placed.join(nearest(placed, placed, k + 1, radius, ["site_id"]), POINT)
+        join_grouped(placed, nearest(placed, placed, k + 1, radius, ["site_id"]), POINT)
         .where(neighbour != F.col("site_id"))
         .withColumn("neighbour_id", neighbour)
         .withColumn("_place", F.row_number().over(closest_first))

@@ -30,10 +30,11 @@ def merge_documents(
     with Scratch(facts.spark) as scratch:
         touched = _with_unfinished(Days.of(stack_feeds(arrived)), facts, stored)
         contest = Contest(Days(scratch.save(touched.frame)), stored, arrived)
-        winners = scratch.save(contest.winners())
-        changed = _with_unfinished(Days.of(winners.where("is_new"), time="day"), facts, stored)
-        paired = pair_feeds(contest.readings(changed.keep(winners, "day")))
-        replace_fact_days(facts, changed, paired, scratch)
+        has_new_winner = F.bool_or("is_new").over(Window.partitionBy("site_id", "day"))
+        is_changed = has_new_winner | F.col("day").isin(facts.unfinished_dates)
+        winners = scratch.save(contest.winners().withColumn("changed", is_changed).where("changed"))
+        paired = pair_feeds(contest.readings(winners))
+        replace_fact_days(facts, Days.of(winners, time="day"), paired, scratch)
 
 
 def republish_days(facts: DayTable, stored: Mapping[Feed, StoredFeed], days: Days) -> None:

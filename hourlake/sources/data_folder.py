@@ -1,7 +1,6 @@
 """The tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +10,7 @@ from hourlake.feeds import FEEDS, MEASURES, WEATHER, Feed
 from hourlake.functions.reshape import stack_feeds, union_all
 from hourlake.operators.series import merge_hours
 from hourlake.operators.versions import StoredFeed
+from hourlake.sources.files import exists
 from hourlake.sources.lake import Lake
 from hourlake.sources.landing import LandingTable
 from hourlake.sources.table import Table
@@ -27,19 +27,15 @@ class DataFolder:
     spark: SparkSession
     root: str
 
-    @cached_property
-    def _lake_paths(self) -> dict[str, str]:
-        lake = Lake(self.spark, self.root)
-        if not lake.facts.is_built:
-            return {}
-        paths = {"hourly_history": lake.facts.path, "threshold_profiles": lake.thresholds.path}
-        for feed in FEEDS:
-            paths[f"{feed.name}_hourly"] = lake.readings(feed).path
-            paths[f"{feed.name}_metadata"] = lake.metadata(feed).path
-        return paths
+    @property
+    def _lake(self) -> Lake:
+        return Lake(self.spark, self.root)
 
-    def _table(self, name: str, schema: StructType) -> Table:
-        return Table(self.spark, self._lake_paths.get(name, f"{self.root}/{name}.parquet"), schema)
+    def _table(self, name: str, schema: StructType, lake_path: str | None = None) -> Table:
+        path = f"{self.root}/{name}.parquet"
+        if lake_path and not exists(self.spark, path) and exists(self.spark, lake_path):
+            path = lake_path
+        return Table(self.spark, path, schema)
 
     @property
     def landing(self) -> LandingTable:
@@ -56,9 +52,10 @@ class DataFolder:
     def stored(self, feed: Feed) -> StoredFeed:
         """A feed's readings and file metadata. Old weather readings carry their own version."""
         layout = schemas.versioned_readings if feed == WEATHER else schemas.readings
+        readings, metadata = self._lake.readings(feed), self._lake.metadata(feed)
         return StoredFeed(
-            self._table(f"{feed.name}_hourly", layout(feed)).read(),
-            self._table(f"{feed.name}_metadata", schemas.METADATA).read(),
+            self._table(f"{feed.name}_hourly", layout(feed), readings.path).read(),
+            self._table(f"{feed.name}_metadata", schemas.METADATA, metadata.path).read(),
         )
 
     def all_stored(self) -> dict[Feed, StoredFeed]:
@@ -73,14 +70,14 @@ class DataFolder:
 
     def units(self) -> DataFrame:
         """One row per stored file of either feed."""
-        if self._lake_paths:
-            return union_all(Lake(self.spark, self.root).units(feed).read() for feed in FEEDS)
+        if exists(self.spark, self._lake.units(WEATHER).path):
+            return union_all(self._lake.units(feed).read() for feed in FEEDS)
         return self._table("file_units", schemas.units(("time", *MEASURES))).read()
 
     @property
     def history(self) -> Table:
         """Past hours with both feeds side by side. A site and hour may occur more than once."""
-        return self._table("hourly_history", schemas.HOURS)
+        return self._table("hourly_history", schemas.HOURS, self._lake.facts.path)
 
     def hours(self) -> DataFrame:
         """The history merged into one row per site and hour."""
@@ -91,7 +88,8 @@ class DataFolder:
 
     def profiles(self) -> DataFrame:
         """The user-defined threshold profiles."""
-        return self._table("threshold_profiles", schemas.PROFILES).read()
+        dimension = self._lake.thresholds
+        return self._table("threshold_profiles", schemas.PROFILES, dimension.path).read()
 
     def requests(self) -> DataFrame:
         """The requests to fetch a date range again, with dates as they were typed."""

@@ -8,7 +8,7 @@ from hourlake.operators.intake import arrivals_per_hour, route_files
 from hourlake.sources.day_table import DayTable
 from hourlake.sources.lake import Lake
 from hourlake.sources.table import Table, publish
-from hourlake.streaming.run import drain
+from hourlake.streaming.run import drain_totals
 from hourlake.streaming.views import DailyView
 
 LANDED_AT = {feed.name: f"{feed.name}_landed_at" for feed in FEEDS}
@@ -22,11 +22,7 @@ def monitor_arrivals(files: DataFrame, lake: Lake) -> DataFrame:
     """
     counts = arrivals_per_hour(files)
     table = Table(lake.spark, lake.gold("arrivals_per_hour"), counts.schema)
-    drain(
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", lake.checkpoint(table.path))
-        .foreachBatch(lambda totals, _: publish(totals, table.path))
-    )
+    drain_totals(counts, lake.checkpoint(table.path), lambda totals: publish(totals, table.path))
     return table.read_if_written()
 
 

@@ -1,10 +1,14 @@
 """Running streams to the end of their waiting input."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = Lock()
+
 
 def drain(*writers: DataStreamWriter) -> None:
     """Run the streams side by side until each has caught up. If one fails, none is left running."""
@@ -25,3 +29,28 @@ def drain_into(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, i
     After a failure the last batch comes again, so applying one twice must change nothing.
     """
     drain(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
+
+
+def drain_totals(
+    totals: DataFrame, checkpoint: str, publish: Callable[[DataFrame], object], stores: int = 4
+) -> None:
+    """Run a streaming aggregation of few groups, and ``publish`` all of them after each batch.
+
+    A stream opens a state store per shuffle partition that its session has when it starts. On a
+    large cluster that would be thousands of empty ones, so the setting is lowered for that moment.
+    """
+    writer = (
+        totals.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda rows, _: publish(rows))
+        .trigger(availableNow=True)
+    )
+    settings = totals.sparkSession.conf
+    with _SETTINGS_LOCK:
+        usual = settings.get(SHUFFLE_PARTITIONS)
+        settings.set(SHUFFLE_PARTITIONS, stores)
+        try:
+            query = writer.start()
+        finally:
+            settings.set(SHUFFLE_PARTITIONS, usual)
+    query.awaitTermination()

@@ -50,7 +50,7 @@ class DailyView:
         def apply(batch: DataFrame, batch_id: int) -> None:
             arrived = log.append(self.fold(batch), batch_id)
             if not table.is_built:
-                table.overwrite(self.derive(self.fold(log.read())))
+                table.overwrite(self.derive(arrived if batch_id == 0 else self.fold(log.read())))
                 return
             if unfinished := table.unfinished_dates:
                 sources = dates_around(unfinished, self.looks_back, self.looks_ahead)

@@ -17,7 +17,6 @@ from hourlake.operators import sketches
 from hourlake.operators.series import merge_hours
 from hourlake.queries import estimates
 from hourlake.queries.series import smoothed_pressure
-from hourlake.sources.data_folder import DataFolder
 from tests.builders import frame, hours_from
 from tests.compare import assert_same
 
@@ -197,12 +196,18 @@ def test_the_air_forecast_beats_the_usual_share_of_poor_days(spark, sample_dir):
     "forecast, columns",
     [(forecast_temperature, ["time", "predicted"]), (forecast_poor_air, ["day", "probability"])],
 )
-def test_forecasts_use_nothing_from_their_own_date_on(spark, odd_dir, scratch, forecast, columns):
+def test_forecasts_use_nothing_from_their_own_date_on(spark, scratch, forecast, columns):
     def predict(rows):
         predicted = forecast(merge_hours(rows), F.lit(date(2026, 12, 1)), scratch)
         return predicted.select("site_id", *columns, F.to_date(columns[0]).alias("date"))
 
-    history = DataFolder(spark, odd_dir).history.read()
+    random = np.random.default_rng(1)
+    rows = [
+        (site, time, *(25 + 10 * np.sin(step / 50 + site) + random.normal(size=len(MEASURES))))
+        for site in range(3)
+        for step, time in enumerate(hours_from("2026-11-01", 35 * 24))
+    ]
+    history = frame(spark, schemas.HOURS, rows)
     honest = predict(history)
     today = honest.agg(F.min("date")).first()[0]
     shift = F.when(F.to_date("time") >= today, 50).otherwise(0)

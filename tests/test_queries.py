@@ -1,31 +1,36 @@
 """Each query against the plain SQL statement of its result, on sample, odd and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from hourlake.catalog import all_queries
+from hourlake.plans.steps import side_by_side
 from tests.compare import assert_same, run_sql, sql_of
 
 QUERIES = all_queries()
-STATED_IN_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
-def check_against_sql(spark, name: str, data_dir: str) -> None:
-    expected = run_sql(sql_of(QUERIES[name]), data_dir)
-    assert expected.num_rows
-    assert_same(QUERIES[name](spark, data_dir), expected)
+@pytest.fixture(scope="module", params=[name for name in QUERIES if sql_of(QUERIES[name])])
+def results(request, spark, sample_dir, odd_dir, empty_dir):
+    """A query's rows and those of its SQL, by kind of data folder."""
+    query = QUERIES[request.param]
 
+    def both(data_dir: str):
+        return query(spark, data_dir).toArrow(), run_sql(sql_of(query), data_dir)
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    check_against_sql(spark, name, sample_dir)
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+    runs = [partial(both, folder) for folder in folders.values()]
+    return dict(zip(folders, side_by_side(spark, *runs)))
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_odd_tables(spark, odd_dir, name):
-    check_against_sql(spark, name, odd_dir)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_the_query_equals_its_sql(results, tables):
+    actual, expected = results[tables]
+    assert expected.num_rows or tables == "empty"
+    assert_same(actual, expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    built_in_profiles = 1 if name == "published_thresholds" else 0
-    assert len(QUERIES[name](spark, empty_dir).collect()) == built_in_profiles
+@pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(QUERIES[name])])
+def test_queries_without_sql_accept_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
