@@ -90,9 +90,8 @@ def unique_facts(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
     """
     merged = {
         feed: current_readings(stored[feed].timed(), break_ties=True)
-        .repartition("site_id", "time")
-        .groupBy("site_id", "time", FILE)
-        .agg(*[F.max(measure).alias(measure) for measure in feed.measures])
+        .groupBy("site_id", "time")
+        .agg(*[F.max(column).alias(column) for column in (FILE, *feed.measures)])
         for feed in FEEDS
     }
     facts = with_pressure_delta(pair_feeds(merged, lineage={FILE: "file"}), order=["time"])
