@@ -2,7 +2,9 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hourlake import schemas
@@ -15,6 +17,7 @@ from hourlake.plans.maintenance import compact_readings, migrate_versions
 from hourlake.plans.quarantine import quarantine_files
 from hourlake.plans.refresh import merge_documents
 from hourlake.plans.star import publish_facts, refresh_dashboard
+from hourlake.queries.star import past_facts
 from hourlake.session import create_session
 from hourlake.sources.data_folder import DataFolder
 from hourlake.sources.lake import Lake
@@ -53,8 +56,8 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the documents of requested days and republish those days."""
     data = DataFolder(spark, args.data)
     if args.request:
-        typed = [(int(site), start, end) for site, start, end in args.request]
-        requests = spark.createDataFrame(typed, "site_id long, start_date string, end_date string")
+        layout = "site_id long, start_date string, end_date string"
+        requests = spark.createDataFrame(args.request, layout)
     else:
         requests = data.requests()
     run_backfill(requests, data.all_documents(), data.all_stored(), Lake(spark, args.output))
@@ -112,12 +115,22 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(all_queries()[args.name](spark, args.data), args)
 
 
+def as_of(spark: SparkSession, args: Namespace) -> None:
+    """Reproduce the facts as they stood at a past moment."""
+    _deliver(past_facts(spark, args.data, args.moment), args)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL over the daily job's tables, such as gold_hourly_facts."""
     Lake(spark, args.data).register_views()
     _deliver(spark.sql(args.statement), args)
 
 
+def site_and_dates(text: str) -> tuple[int, str, str]:
+    site, start, end = text.split(",")
+    return int(site), str(date.fromisoformat(start)), str(date.fromisoformat(end))
+
+
 def _landing(spark: SparkSession, args: Namespace) -> Landing:
     if args.packed:
         return LandingTable(spark, args.landing, args.files_per_batch)
@@ -171,9 +184,9 @@ def build_parser() -> ArgumentParser:
         add(job, *landing, output)
     add(backfill, data, output).add_argument(
         "--request",
-        nargs=3,
+        type=site_and_dates,
         action="append",
-        metavar=("SITE", "START", "END"),
+        metavar="SITE,START,END",
         help="a range of yyyy-MM-dd dates to serve instead of the folder's requests; repeatable",
     )
     add(dashboard, data, output, profiles)
@@ -182,6 +195,7 @@ def build_parser() -> ArgumentParser:
     for job in (follow_documents, follow_hours):
         add(job, data, output, batching)
     add(query, _option("name", choices=all_queries(), metavar="NAME", help="see list"), data, save)
+    add(as_of, data, _option("moment", type=datetime.fromisoformat, help="in UTC"), save)
     add(sql, data, _option("statement"), save)
     commands.add_parser("list", help="Show the ready-made queries.")
     return parser
@@ -192,5 +206,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, function in all_queries().items():
             print(f"{name:30} {summary_of(function)}")
-    else:
+        return
+    try:
         args.job(create_session(f"hourlake {args.command}"), args)
+    except AnalysisException as mistake:
+        raise SystemExit(f"hourlake {args.command}: {mistake.getMessage()}") from None

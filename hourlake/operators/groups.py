@@ -30,8 +30,8 @@ def join_grouped(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to the result of grouping by the same ``keys``.
 
-    Joining on the keys as one struct shuffles the small grouped side afresh. Only then may Spark
-    split the partition of a hot key over many tasks. Null keys match each other.
+    Joining on the keys as one struct shuffles the grouped side afresh. Only then may Spark split
+    the partition of a hot key over many tasks. Null keys match each other.
     """
     left, right = (side.withColumn("_group", F.struct(*keys)) for side in (rows, grouped))
     return left.join(right.drop(*keys), "_group", how).drop("_group")

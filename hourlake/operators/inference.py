@@ -1,7 +1,6 @@
 """The fields and types that landed files really have, found without a declared schema."""
 
 import json
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,23 +103,27 @@ def field_inventory(files: DataFrame) -> DataFrame:
     )
 
 
-def leaves_by_frequency(files: DataFrame) -> DataFrame:
-    """Each feed's ``steps`` and ``kind`` of column, the one that most files have first."""
+def widen_to_fit(schema: StructType, files: DataFrame, max_fields: int) -> tuple[StructType, bool]:
+    """``schema`` with a column for each new field of the files, and whether every field has one.
+
+    No present column changes its type. A field gets none if its name differs from another's only
+    in case, or if it is among the rarest of more than ``max_fields``, as when keys hold data.
+    """
     kind = F.when(F.col("kind").isin("bigint", "double"), "number").otherwise(F.col("kind"))
-    return (
+    commonest = (
         count_leaves(files)
         .withColumn("kind", F.explode("kinds"))
-        .groupBy("feed", "steps", kind.alias("kind"))
+        .groupBy("steps", kind.alias("kind"))
         .agg(F.sum("files").alias("files"))
         .orderBy(F.desc("files"), "steps", "kind")
+        .take(max_fields + 1)
     )
-
-
-def widen(schema: StructType, leaves: Iterable[tuple[str, str]]) -> StructType:
-    """``schema`` plus a column for each new (steps, kind). No present column changes its type."""
-    for steps, kind in leaves:
-        schema = _with_leaf(schema, json.loads(steps), COLUMN_TYPES[kind])
-    return schema
+    too_rare = commonest[-1].files if len(commonest) > max_fields else 0
+    for leaf in commonest:
+        if leaf.files > too_rare:
+            schema = _with_leaf(schema, json.loads(leaf.steps), COLUMN_TYPES[leaf.kind])
+    is_missed = any(_lacks_key(schema, json.loads(leaf.steps)) for leaf in commonest)
+    return schema, not (too_rare or is_missed)
 
 
 def _with_leaf(known: DataType | None, steps: list[str | None], leaf: DataType) -> DataType:
@@ -139,3 +142,12 @@ def _with_leaf(known: DataType | None, steps: list[str | None], leaf: DataType)
             members[step] = _with_leaf(members.get(step), rest, leaf)
         return StructType([StructField(name, member) for name, member in members.items()])
     return known
+
+
+def _lacks_key(known: DataType, steps: list[str | None]) -> bool:
+    """Whether parsing with ``known`` would pass over the leaf without any complaint."""
+    if steps and steps[0] is None and isinstance(known, ArrayType):
+        return _lacks_key(known.elementType, steps[1:])
+    if steps and steps[0] is not None and isinstance(known, StructType):
+        return steps[0] not in known.names or _lacks_key(known[steps[0]].dataType, steps[1:])
+    return False

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourlake.comfort import REALISTIC_PRESSURE_CHANGE, REALISTIC_RANGES
 from hourlake.functions.reshape import evaluated_once, named
+from hourlake.operators.groups import join_grouped
 from hourlake.operators.neighbours import neighbouring_sites
 from hourlake.operators.series import change_over, unbroken_runs
 
@@ -50,7 +51,9 @@ def neighbour_outliers(
     oneself = sites.select("site_id", F.col("site_id").alias("neighbour_id"))
     is_own = F.col("site_id") == F.col("neighbour_id")
     gathered = (
-        days.join(neighbouring_sites(sites, k, radius).unionByName(oneself), "neighbour_id")
+        neighbouring_sites(sites, k, radius)
+        .unionByName(oneself)
+        .transform(join_grouped, days, ["neighbour_id"])
         .groupBy("site_id", "day")
         .agg(
             F.first(F.when(is_own, F.col("by_time")), ignorenulls=True).alias("own"),

@@ -1,28 +1,43 @@
-"""Estimates from mergeable sketches: one pass, a fixed memory per group and almost no shuffle."""
+"""Estimates from mergeable sketches: one pass, a fixed memory per group and almost no shuffle.
+
+There are only a few groups, and a large table yields a sketch of each from a million tasks. These
+are merged in two steps, first per slice of the tasks, so that no task receives them all.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.feeds import FILE, MEASURES, Feed
 from hourlake.functions.reshape import aggregate_as_rows, stack_feeds
 from hourlake.operators.dimensions import with_district
+from hourlake.operators.groups import SLICES
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
-def measure_quantiles(rows: DataFrame, sites: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Quantiles of every measure per district, each off in rank by at most ``n / accuracy``."""
-    fractions = list(QUANTILES.values())
+def _task_slice() -> Column:
+    return (F.spark_partition_id() % SLICES).alias("slice")
+
+
+def measure_quantiles(rows: DataFrame, sites: DataFrame, sketch_size: int = 2048) -> DataFrame:
+    """Quantiles of every measure per district. Each is a value that occurs.
+
+    A quantile's rank is off by less than ``3 * n / sketch_size`` in 99 of 100 cases.
+    """
     summaries = {
-        m: {"n": F.count(m), "quantiles": F.percentile_approx(m, fractions, accuracy)}
-        for m in MEASURES
+        m: {"n": F.count(m), "sketch": F.kll_sketch_agg_double(m, sketch_size)} for m in MEASURES
     }
+    sliced = with_district(rows, sites).select("district", _task_slice(), *MEASURES)
+    merged = F.kll_merge_agg_double("sketch", sketch_size)
+    quantiles = F.kll_sketch_get_quantile_double(merged, F.lit(list(QUANTILES.values())))
     estimates = [F.col("quantiles")[i].alias(name) for i, name in enumerate(QUANTILES)]
     return (
-        aggregate_as_rows(with_district(rows, sites), ["district"], "measure", summaries)
+        aggregate_as_rows(sliced, ["district", "slice"], "measure", summaries)
         .where(F.col("n") > 0)
+        .groupBy("district", "measure")
+        .agg(F.sum("n").alias("n"), quantiles.alias("quantiles"))
         .select("district", "measure", "n", *estimates)
     )
 
@@ -42,7 +57,8 @@ def distinct_counts(readings: Mapping[Feed, DataFrame], precision_bits: int = 15
     months = (
         stack_feeds(readings)
         .where(F.col("time").isNotNull())
-        .groupBy("feed", F.trunc(F.to_date("time"), "month").alias("month"))
+        .select("feed", _task_slice(), FILE, "site_id", "time")
+        .groupBy("feed", "slice", F.trunc(F.to_date("time"), "month").alias("month"))
         .agg(F.count("*").alias("readings"), *sketches)
     )
     periods = F.array(F.substring(F.col("month").cast("string"), 1, 7), F.lit("all"))
@@ -57,22 +73,22 @@ def distinct_counts(readings: Mapping[Feed, DataFrame], precision_bits: int = 15
 
 
 def heavy_sites(
-    readings: Mapping[Feed, DataFrame], min_share: float = 0.015, counters: int = 10_000
+    readings: Mapping[Feed, DataFrame], min_share: float = 0.015, counters: int = 3000
 ) -> DataFrame:
     """The sites that hold about ``min_share`` or more of a feed's readings.
 
     A count is off by at most ``3.5 / counters`` of the feed's readings, however many sites it has.
     """
-    top = F.call_function(
-        "approx_top_k", F.col("site_id"), F.lit(int(2 / min_share)), F.lit(counters)
-    )
-    feeds = stack_feeds(
-        {
-            feed: rows.agg(F.count("*").alias("feed_readings"), top.alias("top"))
-            for feed, rows in readings.items()
-        }
-    )
-    counted = feeds.select(
-        "feed", F.inline("top").alias("site_id", "approx_readings"), "feed_readings"
+    sketch = F.expr(f"approx_top_k_accumulate(site_id, {counters})")
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    top = F.expr(f"approx_top_k_estimate({merged}, {int(2 / min_share)})")
+    return (
+        stack_feeds(readings)
+        .select("feed", _task_slice(), "site_id")
+        .groupBy("feed", "slice")
+        .agg(F.count("*").alias("readings"), sketch.alias("sketch"))
+        .groupBy("feed")
+        .agg(F.sum("readings").alias("feed_readings"), top.alias("top"))
+        .select("feed", F.inline("top").alias("site_id", "approx_readings"), "feed_readings")
+        .where(F.col("approx_readings") >= min_share * F.col("feed_readings"))
     )
-    return counted.where(F.col("approx_readings") >= min_share * F.col("feed_readings"))

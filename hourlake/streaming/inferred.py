@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +12,14 @@ from hourlake.feeds import FEEDS, FILE, Feed
 from hourlake.functions.paths import belongs_to
 from hourlake.functions.reshape import evaluated_once
 from hourlake.functions.strict_json import parse_framed, sole_object
-from hourlake.operators.inference import leaves_by_frequency, widen
+from hourlake.operators.inference import widen_to_fit
+from hourlake.plans.steps import side_by_side
 from hourlake.schemas import LINEAGE, columns, schema
-from hourlake.sources.files import read_note, write_note
+from hourlake.sources.files import list_names, read_note, write_note
 from hourlake.sources.lake import Lake
 from hourlake.sources.table import Table
 from hourlake.streaming.run import drain_into
 
-# Files that use their data as keys have no schema worth storing, and stop the load.
-MAX_FIELDS = 10_000
-
 
 @dataclass(frozen=True)
 class InferredTable:
@@ -28,15 +27,22 @@ class InferredTable:
 
     Fields are only ever added, so earlier files are never rewritten and read as null there. A new
     field takes the type that most files give it. A file that disagrees keeps the fields that do
-    fit, and its whole text in ``rescued_text``, as does a corrupt one.
+    fit, and its whole text in ``rescued_text``. So does a corrupt file, and so do all files of a
+    batch in which some field could not get a column.
     """
 
     spark: SparkSession
     path: str
+    max_fields: int = 10_000
 
-    def document_schema(self) -> StructType:
-        note = read_note(self.spark, f"{self.path}/_schema")
-        return StructType.fromJson(json.loads(note)) if note else StructType()
+    def document_schema(self, before_batch: int | None = None) -> StructType:
+        """The schema as it is now, or as it was before a batch."""
+        batches = map(int, list_names(self.spark, f"{self.path}/_schemas"))
+        earlier = [batch for batch in batches if before_batch is None or batch < before_batch]
+        if not earlier:
+            return StructType()
+        note = read_note(self.spark, f"{self.path}/_schemas/{max(earlier)}")
+        return StructType.fromJson(json.loads(note))
 
     def read(self) -> DataFrame:
         document = self.document_schema()
@@ -48,10 +54,12 @@ class InferredTable:
         )
         return Table(self.spark, self.path, layout).read_if_written()
 
-    def write_batch(self, files: DataFrame, leaves: list[tuple[str, str]], batch_id: int) -> None:
-        """Widen the table by ``leaves`` and store the files. A replayed batch replaces itself."""
-        document = widen(self.document_schema(), leaves)
-        write_note(self.spark, f"{self.path}/_schema", document.json())
+    def write_batch(self, files: DataFrame, batch_id: int) -> None:
+        """Widen the table to fit the files and store them. A replayed batch replaces itself."""
+        known = self.document_schema(before_batch=batch_id)
+        document, has_all_fields = widen_to_fit(known, files, self.max_fields)
+        if document != known:
+            write_note(self.spark, f"{self.path}/_schemas/{batch_id}", document.json())
 
         body, framed = F.col("body"), F.col("framed")
         misfit = sole_object(framed).isNull()
@@ -64,7 +72,7 @@ class InferredTable:
                 F.col("path").alias(FILE),
                 "site_id",
                 "is_corrupt",
-                F.when(misfit, body).alias("rescued_text"),
+                (F.when(misfit, body) if has_all_fields else body).alias("rescued_text"),
                 *([content] if document.fields else []),
             )
         )
@@ -76,13 +84,12 @@ def ingest_inferred(files: DataFrame, lake: Lake) -> dict[Feed, InferredTable]:
     folder = lake.bronze("inferred")
     tables = {feed: InferredTable(lake.spark, f"{folder}/{feed.name}") for feed in FEEDS}
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        found = leaves_by_frequency(batch).take(MAX_FIELDS + 1)
-        if len(found) > MAX_FIELDS:
-            raise ValueError(f"The landed files have more than {MAX_FIELDS} distinct fields")
-        for feed, table in tables.items():
-            leaves = [(leaf.steps, leaf.kind) for leaf in found if leaf.feed == feed.name]
-            table.write_batch(batch.where(belongs_to(F.col("path"), feed)), leaves, batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        writes = [
+            partial(table.write_batch, batch.where(belongs_to(F.col("path"), feed)), batch_id)
+            for feed, table in tables.items()
+        ]
+        side_by_side(lake.spark, *writes)
 
-    drain_into(files, lake.checkpoint(folder), on_batch)
+    drain_into(files, lake.checkpoint(folder), store)
     return tables

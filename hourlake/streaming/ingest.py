@@ -15,18 +15,22 @@ from hourlake.streaming.run import drain
 
 
 def raw_writer(landing: Landing, lake: Lake, feed: Feed) -> DataStreamWriter:
+    """A stream that appends one typed row per new file of the feed to its raw table."""
     return lake.appender(lake.raw(feed), parse_documents(landing.stream(feed), feed))
 
 
 def readings_writer(documents: DataFrame, lake: Lake, feed: Feed) -> DataStreamWriter:
+    """A stream that appends one row per document and hour to the feed's readings."""
     return lake.appender(lake.readings(feed), to_readings(documents, feed))
 
 
 def units_writer(documents: DataFrame, lake: Lake, feed: Feed) -> DataStreamWriter:
+    """A stream that appends one row per document to the feed's units."""
     return lake.appender(lake.units(feed), to_units(documents, feed))
 
 
 def metadata_writer(documents: DataFrame, lake: Lake, feed: Feed) -> DataStreamWriter:
+    """A stream that appends one row per document to the feed's metadata."""
     return lake.appender(lake.metadata(feed), to_metadata(documents, feed))
 
 

@@ -34,7 +34,7 @@ def test_the_daily_jobs_output_serves_sql_queries_and_other_jobs(spark, tmp_path
         ("infer --packed {data}/landing_files.parquet", "bronze/inferred/aq"),
         ("quarantine --packed {data}/landing_files.parquet", "bronze/intake"),
         ("monitor --packed {data}/landing_files.parquet", "gold/feed_readiness"),
-        ("backfill --request 1 2026-01-01 2026-12-31 {data}", "gold/backfilled_facts"),
+        ("backfill --request 1,2026-01-01,2026-12-31 {data}", "gold/backfilled_facts"),
         ("refresh {data}", "gold/hourly_facts"),
         ("dashboard --profiles {data}/threshold_profiles.parquet {data}", "gold/daily_scorecard"),
         ("follow-documents {data}", "gold/live_hourly_facts"),
@@ -58,3 +58,13 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in lines] == list(all_queries())
+
+
+def test_facts_before_the_first_fetch_are_empty(spark, odd_dir, tmp_path):
+    main(["as-of", odd_dir, "2026-01-01T00:00", "--save", f"{tmp_path}/facts"])
+    assert spark.read.parquet(f"{tmp_path}/facts").isEmpty()
+
+
+def test_a_missing_table_is_reported_in_one_line(tmp_path):
+    with pytest.raises(SystemExit, match=r"\Ahourlake query: .*hourly_history.parquet.*\Z"):
+        main(["query", "hourly_scores", str(tmp_path)])

@@ -9,7 +9,7 @@ from hourlake.feeds import AQ, FILE, WEATHER
 from hourlake.operators.inference import field_inventory
 from hourlake.queries.ingestion import raw_inferred, raw_weather
 from hourlake.sources.landing import LandingTable
-from hourlake.streaming import inferred
+from hourlake.streaming.inferred import InferredTable, ingest_inferred
 from tests.builders import add_file, at, landed
 from tests.compare import assert_same, rows_of
 
@@ -22,7 +22,7 @@ def deliver(spark, lake, tmp_path):
     def run(bodies: dict[str, str]):
         files = [(path, 1, at("2026-05-01"), body) for path, body in bodies.items()]
         add_file(landing.path, schemas.LANDED_FILES, files)
-        rows = inferred.ingest_inferred(landing.stream(), lake)[AQ].read().collect()
+        rows = ingest_inferred(landing.stream(), lake)[AQ].read().collect()
         assert len(rows) == len({row[FILE] for row in rows})
         return {row[FILE]: row.asDict(recursive=True) for row in rows}
 
@@ -62,10 +62,15 @@ def test_the_table_widens_across_restarts_and_rescues_what_does_not_fit(deliver)
     assert (rows["aq_3.json"]["rescued_text"], rows["aq_3.json"]["is_corrupt"]) == (misfit, False)
 
 
-def test_files_that_use_data_as_keys_stop_the_load(deliver, monkeypatch):
-    monkeypatch.setattr(inferred, "MAX_FIELDS", 5)
-    with pytest.raises(Exception, match="more than 5 distinct fields"):
-        deliver({"aq_1.json": json.dumps({f"hour {hour}": 1 for hour in range(6)})})
+@pytest.mark.parametrize("odd", [{f"hour {hour}": 1 for hour in range(6)}, {"Ozone": [1]}])
+def test_fields_that_can_get_no_column_survive_as_text(spark, tmp_path, odd):
+    bodies = dict.fromkeys(["aq_1.json", "aq_2.json"], '{"ozone": [1]}')
+    bodies["aq_3.json"] = json.dumps(odd)
+    table = InferredTable(spark, str(tmp_path), max_fields=5)
+    for _ in range(2):
+        table.write_batch(landed(spark, bodies), batch_id=0)
+    assert table.document_schema().simpleString() == "struct<ozone:array<double>>"
+    assert rows_of(table.read(), FILE, "rescued_text") == list(bodies.items())
 
 
 def test_inferred_and_declared_schemas_agree_on_sound_files(spark, odd_dir):
