@@ -29,20 +29,23 @@ def match_grid_points(weather: DataFrame, aq: DataFrame, radius: float = 25_000)
 def group_sites_by_grid_point(metadata: DataFrame, scratch: Scratch) -> DataFrame:
     """Group the sites that share a feed's grid point, directly or through other sites.
 
-    ``metadata`` holds all feeds, told apart by column ``feed``. Each site is linked only to the
-    smallest site of a point, so a point of ``n`` sites gives ``n - 1`` links.
+    ``metadata`` holds all feeds, told apart by column ``feed``. A point's smallest site leads it,
+    and a site's smallest leader is its home. Only the links among leaders are followed, which are
+    far fewer than the sites, and each site then joins the group of its home.
     """
     point = ["feed", *POINT]
-    uses = metadata.select(*point, "site_id").dropna().distinct()
-    links = with_group_summary(uses, point, "site_id").where("site_id > smallest")
-    roots = component_roots(links.select("site_id", "smallest").toDF("node", "parent"), scratch)
-
-    members = (
-        metadata.select("site_id", F.col("site_id").alias("group_id"))
-        .unionByName(roots.toDF("site_id", "group_id"))
+    uses = scratch.save(metadata.select(*point, "site_id").distinct())
+    led = with_group_summary(uses.dropna(), point, "site_id")
+    leaders = led.select("site_id", F.col("smallest").alias("node"))
+    homes = scratch.save(
+        leaders.unionByName(uses.select("site_id", F.col("site_id").alias("node")))
         .groupBy("site_id")
-        .agg(F.min("group_id").alias("group_id"))
+        .agg(F.min("node").alias("home"))
     )
+    links = leaders.join(homes, "site_id").where("node > home").withColumnRenamed("home", "parent")
+    roots = component_roots(links, scratch).toDF("home", "root")
+
+    members = homes.join(roots, "home", "left").withColumn("group_id", F.coalesce("root", "home"))
     grouped = with_group_summary(members, ["group_id"], "site_id")
     return grouped.select("site_id", "group_id", F.col("size").alias("group_sites"))
 

@@ -1,7 +1,7 @@
 """An exact nearest-neighbour join on the sphere that stays near linear where points crowd."""
 
 from collections.abc import Sequence
-from math import ceil, log2, sqrt
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,50 +28,58 @@ def nearest(
 
     One grid as coarse as the radius would pair up all the points of a town. Instead the targets
     are counted in grids of cubes from one metre up, and each point takes the smallest cube that
-    holds ``k`` of them. That cube's diagonal bounds the distance to the point's k-th neighbour, so
-    a crowded point searches a few metres and only a lonely one the whole radius.
+    holds ``k`` of them. Its k-th neighbour is no further than that cube's farthest corner, so a
+    crowded point searches a few metres and only a lonely one the whole radius.
     """
-    # Of the targets at one position, only the first k can be anyone's neighbours.
-    in_place = F.row_number().over(Window.partitionBy(*POINT).orderBy(*tie_break))
-    contenders = (
-        targets.withColumn("_place", in_place)
-        .where(F.col("_place") <= k)
-        .select(*POINT, F.struct(*targets.columns).alias("target"))
-    )
     edges = [2**level for level in range(ceil(log2(radius + TIE_MARGIN)) + 1)]
-    indexed = _in_cubes(_located(contenders).drop(*POINT), edges).drop(*AXES)
-    crowded = indexed.groupBy(*CELL).count().where(F.col("count") >= k)
-
-    bounded = (
-        _in_cubes(_located(points.select(*POINT).distinct()), edges[:-1])
-        .transform(join_grouped, crowded, CELL, "left")
-        .groupBy(*POINT, *AXES)
-        .agg(F.min(F.when(F.col("count").isNotNull(), F.col("edge"))).alias("own_edge"))
-    )
-    searches = bounded.withColumns(
-        {
-            "reach": F.least(F.col("own_edge") * sqrt(3), F.lit(radius)) + TIE_MARGIN,
-            "edge": F.coalesce(F.col("own_edge") * 2, F.lit(edges[-1])),
-        }
-    )
-    for axis in AXES:
-        low, high = _cube(F.col(axis) - F.col("reach")), _cube(F.col(axis) + F.col("reach"))
-        searches = searches.withColumn(f"cell_{axis}", F.explode(F.sequence(low, high)))
+    index = _in_cubes(_contenders(targets, k, tie_break), edges)
+    crowded = index.groupBy(*CELL).count().where(F.col("count") >= k)
+    searches = _cubes_to_search(points, crowded, edges, radius)
 
     target = F.col("target")
+    offsets = [F.col(axis) - F.col(f"target_{axis}") for axis in AXES]
     apart = distance(F.col("latitude"), F.col("longitude"), target["latitude"], target["longitude"])
     ties = [target[column] for column in tie_break]
     closest_first = Window.partitionBy(*POINT).orderBy("distance_m", *ties)
     return (
-        searches.join(indexed, CELL)
+        searches.join(index.withColumnsRenamed({axis: f"target_{axis}" for axis in AXES}), CELL)
+        .where(F.sqrt(sum(offset * offset for offset in offsets)) <= F.col("reach"))
         .select(*POINT, "target", apart.alias("distance_m"))
-        .where(F.col("distance_m") <= radius)
         .withColumn("_place", F.row_number().over(closest_first))
-        .where(F.col("_place") <= k)
+        .where((F.col("_place") <= k) & (F.col("distance_m") <= radius))
         .drop("_place")
     )
 
 
+def _contenders(targets: DataFrame, k: int, tie_break: Sequence[str]) -> DataFrame:
+    """Of the targets at one position, only the first ``k`` can be anyone's neighbours."""
+    in_place = F.row_number().over(Window.partitionBy(*POINT).orderBy(*tie_break))
+    first = _located(targets.withColumn("_place", in_place).where(F.col("_place") <= k))
+    return first.select(*AXES, F.struct(*targets.columns).alias("target"))
+
+
+def _cubes_to_search(
+    points: DataFrame, crowded: DataFrame, edges: list[int], radius: float
+) -> DataFrame:
+    """Each position with its ``reach`` in a straight line, once per cube that lies within it."""
+    own_edge = F.col("own_edge")
+    half = own_edge / 2
+    to_far_side = [half + F.abs(F.pmod(axis, own_edge) - half) for axis in AXES]
+    to_far_corner = F.sqrt(sum(side * side for side in to_far_side))
+    searches = (
+        _in_cubes(_located(points.select(*POINT).distinct()), edges[:-1])
+        .transform(join_grouped, crowded, CELL, "left")
+        .groupBy(*POINT, *AXES)
+        .agg(F.min(F.when(F.col("count").isNotNull(), F.col("edge"))).alias("own_edge"))
+        .withColumn("reach", F.least(to_far_corner, F.lit(radius)) + TIE_MARGIN)
+        .withColumn("edge", F.coalesce(own_edge * 2, F.lit(edges[-1])))
+    )
+    for axis in AXES:
+        low, high = _cube(F.col(axis) - F.col("reach")), _cube(F.col(axis) + F.col("reach"))
+        searches = searches.withColumn(f"cell_{axis}", F.explode(F.sequence(low, high)))
+    return searches
+
+
 def _located(points: DataFrame) -> DataFrame:
     return points.withColumns(cartesian(F.col("latitude"), F.col("longitude")))
 

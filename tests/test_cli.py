@@ -1,5 +1,6 @@
 """The command line, from landed files to results."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -60,6 +61,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == list(all_queries())
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"### `(\w+)`", page)) == sorted(all_queries())
+
+
 def test_facts_before_the_first_fetch_are_empty(spark, odd_dir, tmp_path):
     main(["as-of", odd_dir, "2026-01-01T00:00", "--save", f"{tmp_path}/facts"])
     assert spark.read.parquet(f"{tmp_path}/facts").isEmpty()
