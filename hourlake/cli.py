@@ -169,7 +169,7 @@ def build_parser() -> ArgumentParser:
     output = _option("output", help="the folder for the job's tables and progress")
     batching = _option("--files-per-batch", type=int, help="the most input files per micro-batch")
     profiles = _option("--profiles", help="a Parquet table of user-defined threshold profiles")
-    save = _option("--save", help="a new folder for the whole result, instead of a preview")
+    save = _option("--save", help="a new folder for all rows; without it the first are shown")
     landing = (
         _option("landing", help="the folder tree in which JSON files land"),
         _option("--packed", action="store_true", help="the files are rows of a Parquet table"),

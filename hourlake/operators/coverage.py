@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.feeds import FEEDS, FILE, VERSION, Feed
-from hourlake.functions.clock import HOUR, at_hour_zero, seconds
+from hourlake.functions.clock import HOUR, at_hour_zero, floor_to_hours, seconds
 from hourlake.functions.reshape import named, stack_feeds
+from hourlake.operators.groups import with_sequence
 from hourlake.operators.versions import StoredFeed, attach_version, newest_per_day
 
-FEED_DAY = ["feed", "site_id", "day"]
+FEED_DAY = ["site_id", "day", "feed"]
 
 
 def file_days(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
@@ -111,7 +112,7 @@ def incomplete_ranges(coverage: DataFrame) -> DataFrame:
 def version_history(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
     """Every version of every feed's site-days, with the period in which it was the current one.
 
-    A window holds one row per version of one day, so a much-polled site is spread over its days.
+    A day can be fetched without limit, so its versions are ordered in pieces of one hour.
     """
     version = [*FEED_DAY, VERSION]
     per_file = F.col(FILE).isNotNull()
@@ -126,12 +127,13 @@ def version_history(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
         F.sum(F.when(per_file, F.col("readings"))).alias("readings"),
         F.sum(F.when(~per_file, F.col("hours"))).alias("hours"),
     )
-    oldest_first = Window.partitionBy(*FEED_DAY).orderBy(VERSION)
-    return versions.select(
-        *FEED_DAY,
+    return with_sequence(versions, FEED_DAY, VERSION, floor_to_hours(F.col(VERSION))).select(
+        "feed",
+        "site_id",
+        "day",
         F.col(VERSION).alias("valid_from"),
-        F.lead(VERSION).over(oldest_first).alias("valid_to"),
-        F.row_number().over(oldest_first).alias("revision"),
+        F.col("next").alias("valid_to"),
+        F.col("position").cast("int").alias("revision"),
         "files",
         "readings",
         "hours",
@@ -152,8 +154,14 @@ def lost_hours(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
         .where(F.col("lost_bits") != 0)
         .withColumn("time", _times(F.col("lost_bits")))
     )
-    holders = _last_holder(lost, [*FEED_DAY, "time", "winning_version"]).drop("day")
-    return holders.withColumnsRenamed({VERSION: "last_version", FILE: "last_file"})
+    return _last_holder(lost, [*FEED_DAY, "time", "winning_version"]).select(
+        "feed",
+        "site_id",
+        "time",
+        "winning_version",
+        F.col(VERSION).alias("last_version"),
+        F.col(FILE).alias("last_file"),
+    )
 
 
 def _last_holder(rows: DataFrame, keys: list[str]) -> DataFrame:

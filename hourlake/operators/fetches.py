@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.feeds import FEEDS, FILE, VERSION
-from hourlake.functions.clock import DAY, HOUR, clock_seconds, seconds, seconds_between
+from hourlake.functions.clock import (
+    DAY,
+    HOUR,
+    clock_seconds,
+    floor_to_hours,
+    seconds,
+    seconds_between,
+)
 
 SERIES = ["feed", "site_id"]
 
@@ -104,7 +111,7 @@ def grid_point_periods(metadata: DataFrame) -> DataFrame:
     ``metadata`` holds all feeds, told apart by column ``feed``.
     """
     point = F.col("point")
-    in_day = Window.partitionBy(*SERIES, "day").orderBy(VERSION, FILE)
+    in_hour = Window.partitionBy(*SERIES, "hour").orderBy(VERSION, FILE)
     totals = [
         F.max("elevation").alias("elevation"),
         F.min(VERSION).alias(VERSION),
@@ -112,27 +119,29 @@ def grid_point_periods(metadata: DataFrame) -> DataFrame:
     ]
     pieces = (
         metadata.dropna(subset=[VERSION, "latitude", "longitude"])
-        .withColumns({"day": F.to_date(VERSION), "point": F.struct("latitude", "longitude")})
-        .withColumn("moved", ~point.eqNullSafe(F.lag(point).over(in_day)))
-        .withColumns({"piece": F.count_if("moved").over(in_day), "files": F.lit(1)})
-        .groupBy(*SERIES, "day", "piece", "point")
+        .withColumn("hour", floor_to_hours(F.col(VERSION)))
+        .withColumn("point", F.struct("latitude", "longitude"))
+        .withColumn("moved", ~point.eqNullSafe(F.lag(point).over(in_hour)))
+        .withColumns({"piece": F.count_if("moved").over(in_hour), "files": F.lit(1)})
+        .groupBy(*SERIES, "hour", "piece", "point")
         .agg(*totals)
     )
 
-    # A day's first piece continues the run of the day before unless the point moved in between.
-    by_day = Window.partitionBy(*SERIES).orderBy("day")
-    continues = F.col("opening").eqNullSafe(F.lag("closing").over(by_day))
+    # An hour's first piece continues the run of the hour before unless the point moved in between.
+    by_hour = Window.partitionBy(*SERIES).orderBy("hour")
+    continues = F.col("opening").eqNullSafe(F.lag("closing").over(by_hour))
     offsets = (
-        pieces.groupBy(*SERIES, "day")
+        pieces.groupBy(*SERIES, "hour")
         .agg(
             F.min_by(point, "piece").alias("opening"),
             F.max_by(point, "piece").alias("closing"),
             F.max("piece").alias("pieces"),
         )
         .withColumn("new_runs", F.col("pieces") - continues.cast("int"))
-        .select(*SERIES, "day", (F.sum("new_runs").over(by_day) - F.col("pieces")).alias("offset"))
+        .withColumn("offset", F.sum("new_runs").over(by_hour) - F.col("pieces"))
+        .select(*SERIES, "hour", "offset")
     )
-    numbered = pieces.join(offsets, [*SERIES, "day"]).withColumn(
+    numbered = pieces.join(offsets, [*SERIES, "hour"]).withColumn(
         "run", (F.col("offset") + F.col("piece")).cast("int")
     )
 

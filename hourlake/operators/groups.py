@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICES = 1024
@@ -35,3 +35,23 @@ def join_grouped(
     """
     left, right = (side.withColumn("_group", F.struct(*keys)) for side in (rows, grouped))
     return left.join(right.drop(*keys), "_group", how).drop("_group")
+
+
+def with_sequence(rows: DataFrame, keys: Sequence[str], order: str, piece: Column) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, and the ``next`` value of ``order``.
+
+    ``order`` must be unique within a group, and ``piece`` must cut it into consecutive stretches.
+    Rows are ordered within their piece. Only the first row of each piece meets the other first
+    rows, and it brings back how many rows come before the piece and which value follows it.
+    """
+    in_piece = Window.partitionBy(*keys, "_piece").orderBy(order)
+    whole_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    heads = Window.partitionBy(*keys, F.when(F.col("position") > 1, F.col("_piece"))).orderBy(order)
+    within = {"position": F.row_number().over(in_piece), "_rows": F.count("*").over(whole_piece)}
+    across = {"_end": F.sum("_rows").over(heads), "next": F.lead(order).over(heads)}
+    overall = {
+        "position": F.first("_end").over(in_piece) - F.col("_rows") + F.col("position"),
+        "next": F.coalesce(F.lead(order).over(in_piece), F.first("next").over(in_piece)),
+    }
+    in_pieces = rows.withColumn("_piece", piece).withColumns(within)
+    return in_pieces.withColumns(across).withColumns(overall).drop("_piece", "_rows", "_end")

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.feeds import FILE, VERSION, Feed
 from hourlake.functions.reshape import aggregate_as_rows, named, stack_feeds, union_all
 from hourlake.operators.documents import to_versioned_readings
+from hourlake.operators.groups import join_grouped
 from hourlake.operators.readings import CONVERSIONS
 from hourlake.operators.versions import StoredFeed, claimed_readings, claims, stored_claims
 
@@ -21,19 +22,21 @@ def document_outcomes(
     replaces what is stored, or it ties with that and so would repeat hours in the facts.
     Documents without a version or without a valid time claim no day and give no row.
     """
-    feed_day = ["site_id", "feed", "day"]
-    held = (
-        stack_feeds({feed: stored_claims(tables.timed()) for feed, tables in stored.items()})
+    feed_day = ["site_id", "day", "feed"]
+    held = stack_feeds({feed: stored_claims(tables.timed()) for feed, tables in stored.items()})
+    offered = stack_feeds(
+        {feed: claims(to_versioned_readings(rows, feed)) for feed, rows in documents.items()}
+    )
+    days = (
+        union_all([offered, held.withColumn("stored", F.col(VERSION))])
         .groupBy(*feed_day)
-        .agg(F.max(VERSION).alias("stored_version"))
+        .agg(F.max(VERSION).alias("newest"), F.max("stored").alias("stored"))
     )
-    offered = {feed: claims(to_versioned_readings(rows, feed)) for feed, rows in documents.items()}
-    day = Window.partitionBy(*feed_day)
-    version, stored_version = F.col(VERSION), F.max("stored_version").over(day)
+    version = F.col(VERSION)
     outcome = (
-        F.when(version < F.greatest(F.max(version).over(day), stored_version), "outdated")
-        .when(version > stored_version, "replacing")
-        .when(version == stored_version, "tied")
+        F.when(version < F.col("newest"), "outdated")
+        .when(version > F.col("stored"), "replacing")
+        .when(version == F.col("stored"), "tied")
         .otherwise("new")
     )
     tallies = {
@@ -41,9 +44,8 @@ def document_outcomes(
         for name in ("new", "replacing", "tied", "outdated")
     }
     return (
-        union_all([stack_feeds(offered), held])
+        join_grouped(offered, days, feed_day)
         .withColumn("outcome", outcome)
-        .where(F.col(FILE).isNotNull())
         .groupBy("feed", FILE, "site_id")
         .agg(*named(tallies))
     )
@@ -51,10 +53,11 @@ def document_outcomes(
 
 def revised_readings(stored: StoredFeed) -> DataFrame:
     """The versioned readings of the site-days that have more than one version."""
-    day = Window.partitionBy("site_id", "day")
-    is_revised = F.min(VERSION).over(day) < F.max(VERSION).over(day)
-    timed = stored.timed()
-    revised = stored_claims(timed).withColumn("is_revised", is_revised).where("is_revised")
+    timed, day = stored.timed(), ["site_id", "day"]
+    # The last join implies this filter. Stating it for both uses lets them share one scan.
+    contenders = stored_claims(timed).where(F.col("site_id").isNotNull())
+    days = contenders.groupBy(*day).agg((F.min(VERSION) < F.max(VERSION)).alias("is_revised"))
+    revised = join_grouped(contenders, days.where("is_revised"), day)
     return claimed_readings(timed.readings, revised.hint("shuffle_hash"))
 
 

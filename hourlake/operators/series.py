@@ -18,8 +18,12 @@ CLOCK = "clock"
 
 
 def merge_hours(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One row per site and time with each measure's greatest value, and the time as ``clock``."""
-    hours = rows.groupBy("site_id", "time").agg(*[F.max(m).alias(m) for m in measures])
+    """One row per site and time with each measure's greatest value, and the time as ``clock``.
+
+    Rows without a time belong to no hour and are left out.
+    """
+    timed = rows.where(F.col("time").isNotNull())
+    hours = timed.groupBy("site_id", "time").agg(*[F.max(m).alias(m) for m in measures])
     return hours.withColumn(CLOCK, clock_seconds(F.col("time")))
 
 

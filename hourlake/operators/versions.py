@@ -37,16 +37,17 @@ class StoredFeed(NamedTuple):
         return self._replace(readings=on_dates(self.readings, dates))
 
 
-def attach_version(rows: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Set each row's version to that of its file; null if the file has no metadata row.
+def attach_version(rows: DataFrame, metadata: DataFrame, how: str = "inner") -> DataFrame:
+    """Set each row's version to that of its file.
 
     Rows from before versions moved to the metadata have a version of their own. It counts only
-    where the file's metadata row has none.
+    where the file's metadata row has none. Rows of a file without a metadata row are dropped, or
+    with ``how="left"`` kept without a version.
     """
     files = metadata.select(FILE, F.col(VERSION).alias("_stamp"), F.lit(True).alias("_listed"))
     candidates = ["_stamp", VERSION] if VERSION in rows.columns else ["_stamp"]
     version = F.when(F.col("_listed"), F.coalesce(*candidates))
-    return rows.join(files, FILE, "left").withColumn(VERSION, version).drop("_stamp", "_listed")
+    return rows.join(files, FILE, how).withColumn(VERSION, version).drop("_stamp", "_listed")
 
 
 def newest_per_day(

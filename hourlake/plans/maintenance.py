@@ -57,7 +57,10 @@ def compact_readings(stored: Mapping[Feed, StoredFeed], lake: Lake) -> DataFrame
 
     Facts built from the compacted readings equal facts built from all.
     """
-    per_feed = {feed: attach_version(claims(rows), files) for feed, (rows, files) in stored.items()}
+    per_feed = {
+        feed: attach_version(claims(readings), metadata, how="left")
+        for feed, (readings, metadata) in stored.items()
+    }
     with Scratch(lake.spark) as scratch:
         all_claims = scratch.save(stack_feeds(per_feed))
         winners = newest_per_day(all_claims.dropna(subset="day"), (*SITE, "feed"), "day")

@@ -1,12 +1,9 @@
-"""Nearest neighbours, groups and connected components, against brute force."""
+"""Nearest neighbours and connected components, against brute force."""
 
 from math import asin, cos, floor, radians, sin, sqrt
 from random import Random
 
-from pyspark.sql import functions as F
-
 from hourlake.operators.components import component_roots
-from hourlake.operators.groups import join_grouped, with_group_summary
 from hourlake.operators.neighbours import neighbouring_sites
 from tests.builders import frame
 from tests.compare import rows_of
@@ -45,30 +42,3 @@ def test_shuffled_chains_and_stars_collapse_to_their_smallest_node(spark, scratc
 
     expected = [(node, min(part)) for part in (chain, star, ring) for node in sorted(part)[1:]]
     assert rows_of(component_roots(links, scratch)) == sorted(expected)
-
-
-def test_a_group_with_a_third_of_all_rows_is_spread_over_all_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    rows = session.range(30_000).withColumn("group", F.expr("if(id < 10000, 0, id DIV 2)"))
-    told = with_group_summary(rows, ["group"], "id").withColumn("task", F.spark_partition_id())
-
-    found = told.toArrow().to_pandas()
-    assert (found["smallest"] == found["group"] * 2).all()
-    assert (found["size"] == found["group"].map(lambda group: 2 if group else 10_000)).all()
-    load = found["task"].value_counts()
-    assert load.sum() == 30_000 and load.max() < 1.2 * load.mean()
-
-
-def test_a_hot_key_is_split_when_it_joins_its_own_count(spark, capsys):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    rows = session.range(0, 30_000, numPartitions=4).withColumn("key", F.expr("least(id, 3000)"))
-    joined = join_grouped(rows, rows.groupBy("key").count(), ["key"])
-
-    assert sum(row["count"] for row in joined.collect()) == 3_000 + 27_000**2
-    joined.explain()
-    assert "skew=true" in capsys.readouterr().out

@@ -139,3 +139,10 @@ def test_a_crash_restores_tiles_whose_rows_lie_in_the_next_week(data, lake, cras
     with crash_while_rewriting():
         tiles_after("2026-04-29 00:00")
     assert rows_of(tiles(data, lake), "readings") == [(1,)] * 8
+
+
+def test_the_arrivals_monitor_keeps_few_state_stores(spark, data, lake):
+    add_third_of_odd_tables(data, 0)
+    arrivals(data, lake)
+    assert len(list(Path(lake.root).glob("checkpoints/**/state/0/[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
