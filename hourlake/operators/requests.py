@@ -10,6 +10,9 @@ from hourlake.functions.clock import parse_date
 from hourlake.operators.coverage import file_days
 from hourlake.operators.versions import StoredFeed
 
+# Ranges up to this length are cheaper to list day by day than to hold against the readings.
+USUAL_RANGE_DAYS = 1000
+
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Add the parsed ``first_day`` and ``last_day``, and ``problem``, which is null if valid."""
@@ -25,12 +28,14 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 def requested_days(validated: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per valid request and ``day`` of its range, both ends included.
 
-    Days before the first or after the last of all ``readings`` are not listed, so a mistyped year
-    costs nothing.
+    A mistyped year can ask for millions of days. If any range is unusual, the days before the
+    first and after the last of all ``readings`` are not listed, as nothing can lie on them.
     """
-    first = F.greatest("first_day", readings.select(F.to_date(F.min("time"))).scalar())
-    last = F.least("last_day", readings.select(F.to_date(F.max("time"))).scalar())
     valid = validated.where(F.col("problem").isNull())
+    first, last = F.col("first_day"), F.col("last_day")
+    if not valid.where(F.datediff(last, first) > USUAL_RANGE_DAYS).isEmpty():
+        first = F.greatest(first, readings.select(F.to_date(F.min("time"))).scalar())
+        last = F.least(last, readings.select(F.to_date(F.max("time"))).scalar())
     listed = valid.withColumn("day", F.when(first <= last, F.sequence(first, last)))
     return listed.withColumn("day", F.explode("day"))
 

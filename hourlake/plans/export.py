@@ -10,5 +10,6 @@ from hourlake.sources.lake import Lake
 def export_documents(hours: DataFrame, lake: Lake) -> DataFrame:
     """Write a JSON line per site and day of merged hours, a folder per day, and read them back."""
     documents, path = to_daily_documents(hours, MEASURES), lake.gold("daily_documents")
-    documents.hint("rebalance", "day").write.partitionBy("day").json(path, mode="overwrite")
+    writer = documents.hint("rebalance", "day").write.partitionBy("day")
+    writer.option("partitionOverwriteMode", "static").json(path, "overwrite")
     return lake.spark.read.schema(documents.schema).json(path).select(*documents.columns)

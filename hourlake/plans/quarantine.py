@@ -18,7 +18,8 @@ def quarantine_files(files: DataFrame, lake: Lake) -> DataFrame:
     """
     spark, folder, judged = lake.spark, lake.bronze("intake"), with_verdict(files)
     destination = F.when(F.col("verdict") == "ok", "accepted").otherwise("quarantine")
-    judged.withColumn("table", destination).write.parquet(folder, "overwrite", partitionBy="table")
+    writer = judged.withColumn("table", destination).write.partitionBy("table")
+    writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
 
     names = ("accepted", "quarantine")
     tables = [Table(spark, f"{folder}/table={name}", judged.schema) for name in names]

@@ -1,7 +1,7 @@
 """Parquet tables partitioned by week, so that a few days can be read or replaced on their own."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -33,7 +33,7 @@ class WeeklyTable:
         """All rows. A table that does not exist yet has none."""
         return self._read(map(self._folder, self._stored_weeks()))
 
-    def read_dates(self, dates: Iterable[date]) -> DataFrame:
+    def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The rows on ``dates``, without listing or reading any other week."""
         weeks = self._stored_weeks() & _weeks_of(dates)
         return on_dates(self._read(map(self._folder, weeks)), dates, self.time)
