@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 
 from hourlake.comfort import BUILT_IN_PROFILE, PRESSURE_DELTA
 from hourlake.feeds import AQ, FEEDS, FILE, MEASURES, SITE, WEATHER, Feed
+from hourlake.operators.groups import fold_copies, unfold_copies
 from hourlake.operators.readings import in_standard_units
-from hourlake.operators.versions import StoredFeed, current_readings
+from hourlake.operators.versions import Contest, StoredFeed, current_readings
+from hourlake.sources.workspace import Scratch
 
 # Rows that share an hour are ordered by their values, so that a rebuild gives the same deltas.
 FACT_ORDER = ("time", *MEASURES)
 
+# A site-day usually has 48 current readings. This many could pair up to a million facts.
+CROWDED_DAY = 10_000
+
 
 def pair_feeds(
     readings: Mapping[Feed, DataFrame],
@@ -60,26 +65,49 @@ def with_pressure_delta(
     return dated.join(opening, "_day", "left").select(*rows.columns, delta.alias(PRESSURE_DELTA))
 
 
-def to_facts(paired: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
-    """Complete paired hours with the pressure delta and the key of the thresholds dimension."""
-    return with_pressure_delta(paired, keys).withColumn("thresholds_id", F.lit(BUILT_IN_PROFILE))
+def has_crowded_day(days: DataFrame, keys: Sequence[str] = SITE) -> bool:
+    """Whether tied files or repeated rows pile up ``readings`` on some series' ``day``."""
+    totals = days.groupBy(*keys, "day").agg(F.sum("readings").alias("readings"))
+    return totals.where(F.col("readings") > CROWDED_DAY).count() > 0
+
+
+def to_facts(paired: DataFrame, keys: Sequence[str] = SITE, crowded: bool = False) -> DataFrame:
+    """Complete paired hours with the pressure delta and the key of the thresholds dimension.
+
+    If some day is ``crowded`` with copies, only the distinct rows pass through the site's window.
+    Every further copy follows an equal row, so its delta needs no window. The result is the same
+    either way, but this costs two more shuffles.
+    """
+    if crowded:
+        copies = unfold_copies(with_pressure_delta(fold_copies(paired), keys))
+        pressure = F.col("surface_pressure").try_cast("double")
+        delta = F.when(F.col("copy") == 1, F.col(PRESSURE_DELTA)).otherwise(pressure - pressure)
+        facts = copies.withColumn(PRESSURE_DELTA, delta).drop("copy")
+    else:
+        facts = with_pressure_delta(paired, keys)
+    return facts.withColumn("thresholds_id", F.lit(BUILT_IN_PROFILE))
 
 
 def hourly_facts(
-    stored: Mapping[Feed, StoredFeed], keys: Sequence[str] = SITE, as_of: datetime | None = None
+    stored: Mapping[Feed, StoredFeed],
+    keys: Sequence[str] = SITE,
+    as_of: datetime | None = None,
+    units: DataFrame | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """The facts from stored readings, now or as they stood at ``as_of`` (UTC).
 
-    Each feed picks its newest file for a day on its own. Units are left as they were fetched.
+    Each feed picks its newest file for a day on its own. Values stay as they were fetched, unless
+    the files' ``units`` are given to convert them to °C and km/h. The winning files are worked out
+    at once and saved in ``scratch``, by default a new one, which must outlive the result.
     """
-    current = {feed: current_readings(stored[feed].timed(), keys, as_of) for feed in FEEDS}
-    return to_facts(pair_feeds(current, keys), keys)
-
-
-def facts_in_standard_units(stored: Mapping[Feed, StoredFeed], units: DataFrame) -> DataFrame:
-    """The facts in the units that the curves assume. Only current readings are converted."""
-    current = {feed: current_readings(stored[feed].timed()) for feed in FEEDS}
-    return to_facts(pair_feeds(current | {WEATHER: in_standard_units(current[WEATHER], units)}))
+    contest = Contest(stored, keys=keys, as_of=as_of)
+    winners = contest.winners()
+    winners = (scratch or Scratch(winners.sparkSession)).save(winners)
+    current = contest.readings(winners)
+    if units is not None:
+        current[WEATHER] = in_standard_units(current[WEATHER], units)
+    return to_facts(pair_feeds(current, keys), keys, has_crowded_day(winners, keys))
 
 
 def unique_facts(stored: Mapping[Feed, StoredFeed]) -> DataFrame:

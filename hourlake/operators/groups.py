@@ -1,4 +1,4 @@
-"""Telling each row about its group, even if one group holds a large share of all rows."""
+"""Working with groups of rows, even if one group holds a large share of them all."""
 
 from collections.abc import Sequence
 
@@ -55,3 +55,22 @@ def with_sequence(rows: DataFrame, keys: Sequence[str], order: str, piece: Colum
     }
     in_pieces = rows.withColumn("_piece", piece).withColumns(within)
     return in_pieces.withColumns(across).withColumns(overall).drop("_piece", "_rows", "_end")
+
+
+def fold_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with its number of ``copies``."""
+    counted = rows.groupBy(F.struct(*rows.columns).alias("row")).agg(F.count("*").alias("copies"))
+    return counted.select("row.*", "copies")
+
+
+def unfold_copies(folded: DataFrame, per_piece: int = 10_000) -> DataFrame:
+    """Each row ``copies`` times, numbered from 1 in ``copy``. Many tasks share a row's copies."""
+    start, copies = F.col("_start"), F.col("copies")
+    pieces = folded.withColumn("_start", F.explode(F.sequence(F.lit(1), copies, F.lit(per_piece))))
+    # Pieces are tiny until unfolded. Without a stated number of tasks Spark would merge them.
+    tasks = int(folded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        pieces.repartition(tasks, *pieces.columns)
+        .withColumn("copy", F.explode(F.sequence(start, F.least(start + per_piece - 1, copies))))
+        .drop("_start", "copies")
+    )

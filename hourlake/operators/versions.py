@@ -9,6 +9,7 @@ is part of that join's key, the versions of a much-polled site spread over all t
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 from typing import NamedTuple, Self
 
@@ -16,11 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.feeds import FILE, SITE, VERSION, Feed
-from hourlake.functions.reshape import split_feeds, stack_feeds
+from hourlake.functions.reshape import split_feeds, stack_feeds, union_all
 from hourlake.operators.days import Days, on_dates
 
 ROW_VERSION = "row_version"
 
+# Up to this many saved claims, Spark may find them small enough to broadcast, which leaves the
+# readings unshuffled.
+FEW_CLAIMS = 1_000_000
+
 
 class StoredFeed(NamedTuple):
     """A feed's readings of all versions, and one metadata row per file."""
@@ -75,9 +80,13 @@ def claims(readings: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
     return counted.withColumn(ROW_VERSION, F.col(VERSION)) if own_version else counted
 
 
-def stored_claims(stored: StoredFeed, keys: Sequence[str] = SITE) -> DataFrame:
-    """The :func:`claims` of a stored feed that have a version."""
+def stored_claims(
+    stored: StoredFeed, keys: Sequence[str] = SITE, as_of: datetime | None = None
+) -> DataFrame:
+    """The :func:`claims` of a stored feed that have a version, and none after ``as_of`` (UTC)."""
     versioned = attach_version(claims(stored.readings, keys), stored.metadata)
+    if as_of:
+        return versioned.where(F.col(VERSION) <= F.lit(as_of.isoformat()).cast("timestamp_ntz"))
     return versioned.where(F.col(VERSION).isNotNull())
 
 
@@ -95,50 +104,55 @@ def claimed_readings(
 
 
 def current_readings(
-    stored: StoredFeed,
-    keys: Sequence[str] = SITE,
-    as_of: datetime | None = None,
-    break_ties: bool = False,
+    stored: StoredFeed, keys: Sequence[str] = SITE, break_ties: bool = False
 ) -> DataFrame:
-    """A feed's current readings with their version, ignoring versions after ``as_of`` (UTC)."""
-    contenders = stored_claims(stored, keys)
-    if as_of:
-        cutoff = F.lit(as_of.isoformat()).cast("timestamp_ntz")
-        contenders = contenders.where(F.col(VERSION) <= cutoff)
-    winners = newest_per_day(contenders, keys, "day", break_ties)
-    # Claims are unique and few beside their readings, so hashing them is safe and spares a sort.
-    return claimed_readings(stored.readings, winners.hint("shuffle_hash"), keys)
+    """A feed's current readings with their version."""
+    winners = newest_per_day(stored_claims(stored, keys), keys, "day", break_ties)
+    return claimed_readings(stored.readings, hashed(winners), keys)
 
 
-class Contest(NamedTuple):
-    """Some ``days``, for which versioned readings that have just ``arrived`` meet the stored ones.
+def hashed(chosen: DataFrame) -> DataFrame:
+    """Have claims joined without a sort. That is safe, as they are unique and few per partition."""
+    return chosen.hint("shuffle_hash")
 
-    Save the :meth:`winners` before asking for their :meth:`readings`. Spark then knows how many
-    they are, and if they are few it picks their readings out of the scan without a shuffle.
+
+@dataclass(frozen=True)
+class Contest:
+    """All feeds' stored readings, and any that have just ``arrived``, competing for their days.
+
+    Arrived readings carry their version. With ``days``, only those are decided. The contest has
+    two steps, so that a job can save the :meth:`winners` and see how many they are before it moves
+    any :meth:`readings`.
     """
 
-    days: Days
     stored: Mapping[Feed, StoredFeed]
-    arrived: Mapping[Feed, DataFrame]
+    arrived: Mapping[Feed, DataFrame] | None = None
+    days: Days | None = None
+    keys: Sequence[str] = SITE
+    as_of: datetime | None = None
 
     def winners(self) -> DataFrame:
         """The winning claims of each ``feed``. Those of arrived readings have ``is_new`` set."""
-        old = {feed: stored_claims(own.on(self.days.dates)) for feed, own in self.stored.items()}
+        old = {f: stored_claims(self._contending(f), self.keys, self.as_of) for f in self.stored}
         contenders = stack_feeds(old).withColumn("is_new", F.lit(False))
         if self.arrived:
-            new = stack_feeds({feed: claims(rows) for feed, rows in self.arrived.items()})
-            contenders = contenders.unionByName(
-                new.withColumn("is_new", F.lit(True)), allowMissingColumns=True
-            )
-        return newest_per_day(self.days.keep(contenders, "day"), (*SITE, "feed"), "day")
+            new = stack_feeds({f: claims(rows, self.keys) for f, rows in self.arrived.items()})
+            contenders = union_all([contenders, new.withColumn("is_new", F.lit(True))])
+        if self.days:
+            contenders = self.days.keep(contenders, "day")
+        return newest_per_day(contenders, (*self.keys, "feed"), "day")
 
     def readings(self, winners: DataFrame) -> dict[Feed, DataFrame]:
-        """Each feed's readings behind ``winners``, with their version."""
+        """Each feed's readings behind the saved ``winners``, with their version."""
+        chosen = winners if winners.count() <= FEW_CLAIMS else hashed(winners)
         current = {}
-        for feed, won in split_feeds(winners).items():
-            stored = self.stored[feed].on(self.days.dates).readings
-            current[feed] = claimed_readings(stored, won.where("NOT is_new"))
+        for feed, won in split_feeds(chosen).items():
+            stored = self._contending(feed).readings
+            current[feed] = claimed_readings(stored, won.where("NOT is_new"), self.keys)
             if self.arrived:
-                new = claimed_readings(self.arrived[feed], won.where("is_new"))
+                new = claimed_readings(self.arrived[feed], won.where("is_new"), self.keys)
                 current[feed] = current[feed].unionByName(new)
         return current
+
+    def _contending(self, feed: Feed) -> StoredFeed:
+        return self.stored[feed].on(self.days.dates) if self.days else self.stored[feed].timed()

@@ -67,7 +67,7 @@ def run_backfill(
     facts, due = backfilled_facts(lake), covered
     if unfinished := facts.unfinished_dates:
         due = covered.union(Days(on_dates(ever_covered.read(), unfinished, "day")))
-    contest = Contest(due, stored, {feed: table.read() for feed, table in tables.items()})
+    contest = Contest(stored, {feed: table.read() for feed, table in tables.items()}, due)
     with Scratch(lake.spark) as scratch:
         current = contest.readings(scratch.save(contest.winners()))
         facts.replace_days(due, pair_feeds(current, lineage={VERSION: "version"}))

@@ -13,7 +13,7 @@ from hourlake.feeds import WEATHER, Feed
 from hourlake.functions.reshape import stack_feeds
 from hourlake.operators.days import Days
 from hourlake.operators.documents import to_versioned_readings
-from hourlake.operators.facts import pair_feeds, to_facts
+from hourlake.operators.facts import has_crowded_day, pair_feeds, to_facts
 from hourlake.operators.versions import Contest, StoredFeed
 from hourlake.sources.day_table import DayTable
 from hourlake.sources.workspace import Scratch
@@ -29,21 +29,20 @@ def merge_documents(
     arrived = {feed: to_versioned_readings(rows, feed) for feed, rows in documents.items()}
     with Scratch(facts.spark) as scratch:
         touched = _with_unfinished(Days.of(stack_feeds(arrived)), facts, stored)
-        contest = Contest(Days(scratch.save(touched.frame)), stored, arrived)
+        contest = Contest(stored, arrived, Days(scratch.save(touched.frame)))
         has_new_winner = F.bool_or("is_new").over(Window.partitionBy("site_id", "day"))
         is_changed = has_new_winner | F.col("day").isin(facts.unfinished_dates)
         winners = scratch.save(contest.winners().withColumn("changed", is_changed).where("changed"))
-        paired = pair_feeds(contest.readings(winners))
-        replace_fact_days(facts, Days.of(winners, time="day"), paired, scratch)
+        replace_fact_days(facts, winners, pair_feeds(contest.readings(winners)), scratch)
 
 
 def republish_days(facts: DayTable, stored: Mapping[Feed, StoredFeed], days: Days) -> None:
     """Bring ``facts`` up to date with stored readings that have gained rows on ``days``."""
     with Scratch(facts.spark) as scratch:
         changed = Days(scratch.save(_with_unfinished(days, facts, stored).frame))
-        contest = Contest(changed, stored, arrived={})
-        paired = pair_feeds(contest.readings(scratch.save(contest.winners())))
-        replace_fact_days(facts, changed, paired, scratch)
+        contest = Contest(stored, days=changed)
+        winners = scratch.save(contest.winners())
+        replace_fact_days(facts, winners, pair_feeds(contest.readings(winners)), scratch)
 
 
 def _with_unfinished(days: Days, facts: DayTable, stored: Mapping[Feed, StoredFeed]) -> Days:
@@ -52,8 +51,10 @@ def _with_unfinished(days: Days, facts: DayTable, stored: Mapping[Feed, StoredFe
     return days.union(Days.of(stored[WEATHER].on(dates).readings)) if dates else days
 
 
-def replace_fact_days(facts: DayTable, changed: Days, paired: DataFrame, scratch: Scratch) -> None:
-    """Make ``paired`` hours the content of the ``changed`` site-days and keep all deltas right.
+def replace_fact_days(
+    facts: DayTable, claims: DataFrame, paired: DataFrame, scratch: Scratch
+) -> None:
+    """Make ``paired`` hours the content of the site-days in ``claims`` and keep all deltas right.
 
     A changed day's first delta needs the site's published day before it, and the published day
     after it needs its own first delta repaired, however far away either is. They are found from
@@ -61,24 +62,29 @@ def replace_fact_days(facts: DayTable, changed: Days, paired: DataFrame, scratch
     """
     if not facts.is_built:
         raise ValueError(f"Publish the facts at {facts.path} in full before refreshing them")
-    sites = changed.frame.select("site_id").distinct()
-    published = Days.of(facts.read()).frame.join(sites, "site_id", "left_semi")
+    nearby = scratch.save(_changed_and_adjacent_days(facts.read(), claims))
+    neighbours = Days(nearby.where("NOT is_changed").select("site_id", "day"))
+    rewritten = Days(nearby.where("is_changed OR follows_change").select("site_id", "day"))
+    hours = paired.unionByName(facts.read_days(neighbours).select(*paired.columns))
+    facts.replace_days(rewritten, rewritten.keep(to_facts(hours, crowded=has_crowded_day(nearby))))
+
+
+def _changed_and_adjacent_days(facts: DataFrame, claims: DataFrame) -> DataFrame:
+    published = (
+        facts.groupBy("site_id", F.to_date("time").alias("day"))
+        .agg(F.count("*").alias("readings"), F.lit(False).alias("is_changed"))
+        .join(claims.select("site_id").distinct(), "site_id", "left_semi")
+    )
+    changed = claims.groupBy("site_id", "day").agg(
+        F.sum("readings").alias("readings"), F.lit(True).alias("is_changed")
+    )
     by_day = Window.partitionBy("site_id").orderBy("day")
-    nearby = scratch.save(
-        published.withColumn("is_changed", F.lit(False))
-        .unionByName(changed.frame.withColumn("is_changed", F.lit(True)))
+    return (
+        published.unionByName(changed)
         .repartition("site_id")
         .groupBy("site_id", "day")
-        .agg(F.bool_or("is_changed").alias("is_changed"))
-        .withColumns(
-            {
-                "follows_change": F.lag("is_changed", 1, False).over(by_day),
-                "precedes_change": F.lead("is_changed", 1, False).over(by_day),
-            }
-        )
+        .agg(F.max("readings").alias("readings"), F.bool_or("is_changed").alias("is_changed"))
+        .withColumn("follows_change", F.lag("is_changed", 1, False).over(by_day))
+        .withColumn("precedes_change", F.lead("is_changed", 1, False).over(by_day))
         .where("is_changed OR follows_change OR precedes_change")
     )
-    neighbours = Days(nearby.where("NOT is_changed").select("site_id", "day"))
-    rewritten = Days(nearby.where("is_changed OR follows_change").select("site_id", "day"))
-    context = facts.read_days(neighbours).select(*paired.columns)
-    facts.replace_days(rewritten, rewritten.keep(to_facts(paired.unionByName(context))))

@@ -13,6 +13,7 @@ from hourlake.operators.site_reports import daily_scorecard
 from hourlake.operators.versions import StoredFeed
 from hourlake.sources.lake import Lake
 from hourlake.sources.table import publish
+from hourlake.sources.workspace import Scratch
 
 
 class Star(NamedTuple):
@@ -25,7 +26,8 @@ class Star(NamedTuple):
 
 def publish_facts(stored: Mapping[Feed, StoredFeed], lake: Lake) -> DataFrame:
     """Overwrite the facts from the stored readings and return them as written."""
-    lake.facts.overwrite(hourly_facts(stored))
+    with Scratch(lake.spark) as scratch:
+        lake.facts.overwrite(hourly_facts(stored, scratch=scratch))
     return lake.facts.read()
 
 

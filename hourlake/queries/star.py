@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourlake.feeds import AQ, WEATHER, Feed
 from hourlake.operators.coverage import fact_times
 from hourlake.operators.dimensions import wide_view
-from hourlake.operators.facts import facts_in_standard_units, hourly_facts, unique_facts
+from hourlake.operators.facts import hourly_facts, unique_facts
 from hourlake.operators.versions import current_readings, newest_per_day
 from hourlake.plans.star import publish_facts, publish_thresholds, publish_times
 from hourlake.queries.sql_parts import ALL_MEASURES, CONVERTED, each, facts, newest, versioned
@@ -68,7 +68,7 @@ PAST_FACTS_SQL = f"""SELECT * FROM {facts(versioned, "version <= '2026-12-01 12:
 def converted_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly facts in °C and km/h, so that sites fetched in other units score rightly."""
     data = DataFolder(spark, data_dir)
-    return facts_in_standard_units(data.all_stored(), data.units())
+    return hourly_facts(data.all_stored(), units=data.units())
 
 
 def _converted_sql(feed: Feed) -> str:

@@ -12,7 +12,7 @@ from hourlake.functions.reshape import split_feeds, stack_feeds
 from hourlake.operators.days import Days
 from hourlake.operators.documents import to_versioned_readings
 from hourlake.operators.facts import pair_feeds, to_facts
-from hourlake.operators.versions import newest_per_day
+from hourlake.operators.versions import claims, newest_per_day
 from hourlake.plans.refresh import replace_fact_days
 from hourlake.sources.day_table import BatchLog, DayTable
 from hourlake.sources.lake import Lake
@@ -30,8 +30,9 @@ class FactsView(DailyView):
     """The facts, in which a day's first delta depends on an earlier day however far away."""
 
     def update(self, table: DayTable, log: BatchLog, touched: Days, scratch: Scratch) -> None:
-        paired = pair_feeds(split_feeds(self.fold(log.read_days(touched))))
-        replace_fact_days(table, touched, paired, scratch)
+        logged = log.read_days(touched)
+        paired = pair_feeds(split_feeds(self.fold(logged)))
+        replace_fact_days(table, claims(logged), paired, scratch)
 
 
 def maintain_facts(documents: Mapping[Feed, DataFrame], lake: Lake) -> DayTable:

@@ -16,7 +16,7 @@ def sql_of(query: Query) -> str | None:
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as tuples in ascending order, nulls last."""
+    """The rows as tuples, ordered by the exact columns and then by the floats, nulls last."""
     return _sorted_rows(frame.select(*columns or "*").toArrow())
 
 

@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hourlake import schemas
 from hourlake.comfort import PRESSURE_DELTA
 from hourlake.feeds import AQ, FILE, VERSION, WEATHER
 from hourlake.operators.dimensions import thresholds_dimension, time_dimension
-from hourlake.operators.facts import hourly_facts, unique_facts
+from hourlake.operators.facts import hourly_facts, to_facts, unique_facts
 from hourlake.operators.versions import StoredFeed, current_readings, newest_per_day
 from hourlake.sources.data_folder import DataFolder
 from tests.builders import as_stored, at, document, fetch, frame, hours_from
@@ -79,6 +80,22 @@ def test_tied_files_multiply_unless_a_key_is_wanted(spark):
     assert rows_of(unique_facts(stored), "surface_pressure") == [(1002,)]
 
 
+def test_folding_copies_changes_no_fact(spark, odd_dir):
+    paired = DataFolder(spark, odd_dir).history.read()
+    assert_same(to_facts(paired, crowded=True), to_facts(paired))
+
+
+def test_the_facts_of_a_day_that_was_resent_very_often_come_from_many_tasks(spark):
+    weather, aq = fetch(1, "2026-05-01 00:05", "2026-05-01", 24)
+    weather["hourly"]["surface_pressure"] = list(range(1000, 1024))
+    resent = [weather | {FILE: f"resent/{number}/{weather[FILE]}"} for number in range(500)]
+    facts = hourly_facts(as_stored(spark, [*resent, aq]))
+
+    assert dict(facts.groupBy(PRESSURE_DELTA).count().collect()) == {None: 1, 1: 23, 0: 499 * 24}
+    load = facts.groupBy(F.spark_partition_id()).count()
+    assert load.agg(F.max("count")).first()[0] < 500 * 24 / 2
+
+
 @pytest.mark.parametrize("site", [0, 3])
 def test_one_location_without_keys_gives_that_sites_facts(spark, odd_dir, site):
     stored = DataFolder(spark, odd_dir).all_stored()

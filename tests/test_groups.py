@@ -5,7 +5,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hourlake.feeds import FILE, VERSION
-from hourlake.operators.groups import join_grouped, with_group_summary, with_sequence
+from hourlake.operators.groups import (
+    fold_copies,
+    join_grouped,
+    unfold_copies,
+    with_group_summary,
+    with_sequence,
+)
 from hourlake.operators.versions import StoredFeed, claimed_readings, stored_claims
 from tests.compare import assert_same
 
@@ -62,3 +68,10 @@ def test_the_versions_of_one_site_and_day_are_spread_over_all_tasks(session):
 
     load = matched.select(F.spark_partition_id()).toArrow().to_pandas().value_counts()
     assert load.sum() == 3000 * 24 and load.max() < 1.2 * load.mean()
+
+
+def test_copies_fold_and_unfold_across_pieces(spark):
+    rows = spark.range(27).selectExpr("CASE WHEN id > 5 THEN least(id, 7) END AS value")
+    unfolded = unfold_copies(fold_copies(rows), per_piece=3)
+    numbers = F.row_number().over(Window.partitionBy("value").orderBy("value")).cast("long")
+    assert_same(unfolded, rows.withColumn("copy", numbers))

@@ -32,7 +32,6 @@ SHUFFLES = {
     "current_weather": 6,
     "files_with_wrong_offset": 6,
     "feed_coverage": 9,
-    "past_facts": 15,
     "keyed_facts": 15,
 }
 
@@ -61,6 +60,14 @@ def test_work_stays_partitioned_and_in_the_jvm(large, odd_dir, plan, name, shuff
     assert text.count("Exchange hashpartitioning") == shuffles
 
 
+def test_the_facts_shuffle_no_superseded_reading_while_winners_are_few(spark, large, odd_dir, plan):
+    shuffled_by_file = re.compile(r"Exchange hashpartitioning\(site_id#\d+L, _source_file")
+    assert not shuffled_by_file.search(plan(all_queries()["past_facts"](spark, odd_dir)))
+    text = plan(all_queries()["past_facts"](large, odd_dir))
+    assert len(shuffled_by_file.findall(text)) == 2
+    assert text.count("Exchange") == text.count("Exchange hashpartitioning") == 7
+
+
 def test_versions_are_cut_down_before_their_shuffle(large, odd_dir, plan):
     text = plan(all_queries()["newest_by_row_version"](large, odd_dir))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", text)
