@@ -111,6 +111,17 @@ def current_readings(
     return claimed_readings(stored.readings, hashed(winners), keys)
 
 
+def current_by_row_version(readings: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
+    """The current ones of readings that carry their own version, as in the old table layout.
+
+    That version is a load time, which any number of files can share. Unlike with
+    :func:`newest_per_day`, their tied readings do not meet in one task.
+    """
+    versioned = readings.where(F.col(VERSION).isNotNull())
+    winners = newest_per_day(claims(versioned, keys), keys, "day")
+    return claimed_readings(versioned, hashed(winners), keys)
+
+
 def hashed(chosen: DataFrame) -> DataFrame:
     """Have claims joined without a sort. That is safe, as they are unique and few per partition."""
     return chosen.hint("shuffle_hash")

@@ -8,7 +8,7 @@ from hourlake.feeds import AQ, WEATHER, Feed
 from hourlake.operators.coverage import fact_times
 from hourlake.operators.dimensions import wide_view
 from hourlake.operators.facts import hourly_facts, unique_facts
-from hourlake.operators.versions import current_readings, newest_per_day
+from hourlake.operators.versions import current_by_row_version, current_readings
 from hourlake.plans.star import publish_facts, publish_thresholds, publish_times
 from hourlake.queries.sql_parts import ALL_MEASURES, CONVERTED, each, facts, newest, versioned
 from hourlake.sources.data_folder import DataFolder
@@ -20,7 +20,7 @@ CALENDAR_COLUMNS = """time::DATE AS day, week(time)::INTEGER AS week,
 
 def newest_by_row_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site-day's newest weather readings by their own version, as in the old table layout."""
-    return newest_per_day(DataFolder(spark, data_dir).stored(WEATHER).readings)
+    return current_by_row_version(DataFolder(spark, data_dir).stored(WEATHER).readings)
 
 
 NEWEST_BY_ROW_VERSION_SQL = """

@@ -15,7 +15,6 @@ from tests.builders import at
 SHUFFLES = {
     "file_routes": 0,
     "salvaged_readings": 0,
-    "newest_by_row_version": 1,
     "incomplete_files": 1,
     "hourly_scores": 2,
     "calendar_summary": 2,
@@ -29,6 +28,7 @@ SHUFFLES = {
     "temperature_anomalies": 2,
     "distinct_coverage": 2,
     "readings_with_units": 2,
+    "newest_by_row_version": 4,
     "current_weather": 6,
     "files_with_wrong_offset": 6,
     "feed_coverage": 9,
