@@ -10,7 +10,7 @@ is part of that join's key, the versions of a much-polled site spread over all t
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Window
@@ -83,11 +83,15 @@ def claims(readings: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
 def stored_claims(
     stored: StoredFeed, keys: Sequence[str] = SITE, as_of: datetime | None = None
 ) -> DataFrame:
-    """The :func:`claims` of a stored feed that have a version, and none after ``as_of`` (UTC)."""
+    """The :func:`claims` of a stored feed that have a version, and none after ``as_of``.
+
+    A moment without a time zone is taken as UTC, like the versions.
+    """
     versioned = attach_version(claims(stored.readings, keys), stored.metadata)
-    if as_of:
-        return versioned.where(F.col(VERSION) <= F.lit(as_of.isoformat()).cast("timestamp_ntz"))
-    return versioned.where(F.col(VERSION).isNotNull())
+    if as_of is None:
+        return versioned.where(F.col(VERSION).isNotNull())
+    cutoff = as_of.astimezone(UTC).replace(tzinfo=None) if as_of.tzinfo else as_of
+    return versioned.where(F.col(VERSION) <= F.lit(cutoff.isoformat()).cast("timestamp_ntz"))
 
 
 def claimed_readings(

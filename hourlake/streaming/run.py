@@ -1,12 +1,12 @@
 """Running streams to the end of their waiting input."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = Lock()
 
 
@@ -45,12 +45,19 @@ def drain_totals(
         .foreachBatch(lambda rows, _: publish(rows))
         .trigger(availableNow=True)
     )
-    settings = totals.sparkSession.conf
-    with _SETTINGS_LOCK:
-        usual = settings.get(SHUFFLE_PARTITIONS)
-        settings.set(SHUFFLE_PARTITIONS, stores)
-        try:
-            query = writer.start()
-        finally:
-            settings.set(SHUFFLE_PARTITIONS, usual)
+    with _SETTINGS_LOCK, _setting(totals.sparkSession, "spark.sql.shuffle.partitions", stores):
+        query = writer.start()
     query.awaitTermination()
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

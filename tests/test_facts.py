@@ -60,6 +60,7 @@ def test_a_newer_file_hides_the_whole_day_but_only_its_own_days_and_site(spark):
     ]
     assert hourly_facts(stored, as_of=at("2026-05-02 00:04:59")).count() == 5
     assert hourly_facts(stored, as_of=at("2026-05-02 00:05:00")).count() == 4
+    assert hourly_facts(stored, as_of=at("2026-05-02 02:04:59+02:00")).count() == 5
 
 
 def test_the_delta_spans_hours_that_one_feed_lacks_but_not_null_pressures(spark):

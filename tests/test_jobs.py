@@ -60,6 +60,18 @@ def test_a_refresh_that_stopped_halfway_restores_the_other_days(spark, lake, cra
     assert not lake.facts.unfinished_dates
 
 
+def test_a_refresh_with_a_flood_of_resent_files_equals_a_rebuild(spark, lake):
+    weather, aq = fetch(1, "2026-04-20 00:05", "2026-04-15", 24, pressure=1004)
+    flood = [aq, *[weather | {FILE: f"resent/{number}/{weather[FILE]}"} for number in range(500)]]
+    publish_facts(as_stored(spark, STORED), lake)
+    merge_documents(lake.facts, as_stored(spark, STORED), as_documents(spark, flood))
+    assert rows_of(lake.facts.read().where(f"{PRESSURE_DELTA} != 0"), "time", PRESSURE_DELTA) == [
+        (at("2026-04-15"), 4),
+        (at("2026-05-06"), 3),
+    ]
+    assert_same(lake.facts.read(), hourly_facts(as_stored(spark, STORED + flood)))
+
+
 def test_a_refresh_refuses_facts_that_were_never_built(spark, lake):
     with pytest.raises(ValueError, match="in full"):
         merge_documents(lake.facts, as_stored(spark, STORED), as_documents(spark, ARRIVED))
