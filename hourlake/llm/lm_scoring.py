@@ -26,8 +26,9 @@ from hourlake.llm.staging import save_result
 
 MODELS = ("target", "background")
 DISCOUNT = 0.75
-# A word or bigram seen once says more about its document than about its corpus.
+# A bigram or word that is rarer than this says more about its document than about its corpus.
 MIN_COUNT = 2
+MIN_WORD_COUNT = 5
 # Text per shard of the counts, and per batch that a task counts before it shuffles.
 SHARD_BYTES = 16 << 20
 COUNTED_BYTES = 4 << 20
@@ -98,12 +99,15 @@ def fit_model_pair(
 ) -> ModelPair:
     """Count every word and bigram of every ``text`` in both corpora.
 
-    The vocabulary has the words that make up at least ``word_share`` of the target, hence at most
-    ``1 / word_share``; all others count as one unknown word in both models. Likewise at most
-    ``1 / common_share`` bigrams are sent to every task, which does not change any score. Null
-    texts are empty, repeated rows count each time, and an empty corpus gives a uniform model.
+    The vocabulary has the words that make up at least ``word_share`` of either corpus, hence at
+    most ``2 / word_share``; all others count as one unknown word in both models. The background's
+    words belong in it so that common junk, which the target lacks, does not pass as merely rare.
+    At most ``1 / common_share`` bigrams are sent to every task, which does not change any score.
+
+    Null texts are empty, repeated rows count each time, and an empty corpus gives a uniform model.
     """
-    vocabulary = _vocabulary(target, word_share)
+    words = _common_words(target, word_share).union(_common_words(background, word_share))
+    vocabulary = Vocabulary(words.toArrow()["word"].cast(pa.large_string()).unique().sort())
     texts = target.select("text", F.lit(True).alias("is_target")).union(
         background.select("text", F.lit(False))
     )
@@ -162,11 +166,10 @@ def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _vocabulary(target: DataFrame, word_share: float) -> Vocabulary:
-    counts = target.select(F.explode(words_of("text")).alias("word")).groupBy("word").count()
-    least = F.greatest(word_share * counts.agg(F.sum("count")).scalar(), F.lit(MIN_COUNT))
-    words = counts.where(F.col("count") >= least).select("word").toArrow()["word"]
-    return Vocabulary(words.cast(pa.large_string()).combine_chunks().sort())
+def _common_words(corpus: DataFrame, word_share: float) -> DataFrame:
+    counts = corpus.select(F.explode(words_of("text")).alias("word")).groupBy("word").count()
+    least = F.greatest(word_share * counts.agg(F.sum("count")).scalar(), F.lit(MIN_WORD_COUNT))
+    return counts.where(F.col("count") >= least).select("word")
 
 
 def _count_bigrams(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
