@@ -234,12 +234,12 @@ def _pairs_across_components(placed: DataFrame, similarity: Similarity, steps: S
         F.pmod(F.xxhash64(*cell), "slices").alias("slice"),
         F.struct(*cell, "n_shingles", "rest").alias("other"),
     )
+    both = F.struct(*cell), F.col("other").dropFields("n_shingles", "rest")
     cell_pairs = (
         seekers.join(offers, ["shingle", "slice"])
         .where("other.component = largest OR other.component < component")
         .where(_may_match(similarity))
-        .select(F.struct(*cell).alias("cell"), F.col("other").dropFields("n_shingles", "rest"))
-        .toDF("cell", "other_cell")
+        .select(F.least(*both).alias("cell"), F.greatest(*both).alias("other_cell"))
         .distinct()
     )
     members = placed.select(F.struct(*cell), "doc_id")
