@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -38,7 +39,8 @@ class Recognizer:
 
     ``hint`` is a simple pattern that every text with a match contains; it sorts out the other
     texts at Arrow's speed. ``score`` is that of a confirmed match without context, and
-    ``context`` lists the words that support it, in lower case with blanks between them.
+    ``context`` lists the words that support it, in lower case with blanks between them. One that
+    ``fills_gaps`` reports nothing that earlier recognizers have covered in full.
     """
 
     kind: str
@@ -47,13 +49,15 @@ class Recognizer:
     confirms: Callable[[str], bool]
     score: float
     context: str
+    fills_gaps: bool = False
 
     def find(self, text: str) -> Iterator[Span]:
         """The leftmost matches that do not overlap and are confirmed. None is tried twice."""
         for match in regex.finditer(self.pattern, text):
             if self.confirms(match[0]):
                 start, end = match.span()
-                before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
+                before = text[max(start - CONTEXT_CHARS, 0) : start]
+                after = text[end : end + CONTEXT_CHARS]
                 near = set(regex.findall(r"\p{L}+", f"{before} {after}".lower()))
                 score = self.score + SUPPORT * (not near.isdisjoint(self.context.split()))
                 score -= DOUBT * (not near.isdisjoint(DOUBT_WORDS))
@@ -72,7 +76,7 @@ def is_card_number(text: str) -> bool:
 
 
 def is_iban(text: str) -> bool:
-    """15 to 34 characters that leave 1 modulo 97, with the first four last and A to Z as 10 to 35."""
+    """15 to 34 characters that leave 1 modulo 97, the first four last and A to Z as 10 to 35."""
     compact = text.replace(" ", "")
     number = "".join(str(int(character, 36)) for character in compact[4:] + compact[:4])
     return 15 <= len(compact) <= 34 and int(number) % 97 == 1
@@ -107,6 +111,7 @@ def is_health_number(text: str) -> bool:
     return sum(digit * (10 - place) for place, digit in enumerate(_digits(text))) % 11 == 0
 
 
+_CARD_WORDS = "amex card carte credit debit karte mastercard tarjeta visa"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon telephone téléphone teléfono"
 _ADDRESS_WORDS = "address client host ip login"
 
@@ -125,17 +130,31 @@ CERTAIN = (
         "ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]", is_ipv4, 0.7, _ADDRESS_WORDS
     ),
     Recognizer(
-        "card",
-        r"[0-9](?:[ -]?[0-9])++",
-        r"(?:[0-9][ -]?){13}",
-        is_card_number,
-        0.8,
-        "amex card carte credit debit karte mastercard tarjeta visa",
+        "card", r"[0-9](?:[ -]?[0-9])++", r"(?:[0-9][ -]?){13}", is_card_number, 0.8, _CARD_WORDS
     ),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", is_phone_number, 0.7, _PHONE_WORDS),
 )
 RECOGNIZERS = (
     *CERTAIN,
+    # A card or phone number next to other digits, such as an expiry date, fails above as one run.
+    Recognizer(
+        "card_number",
+        r"\b(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})\b",
+        r"(?:[0-9][ -]?){14}",
+        is_card_number,
+        0.6,
+        _CARD_WORDS,
+        fills_gaps=True,
+    ),
+    Recognizer(
+        "phone_number",
+        r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}\b",
+        r"\+[0-9]",
+        is_phone_number,
+        0.6,
+        _PHONE_WORDS,
+        fills_gaps=True,
+    ),
     Recognizer(
         "iban",
         r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)\b",
@@ -176,6 +195,7 @@ RECOGNIZERS = (
         is_phone_number,
         0.3,
         _PHONE_WORDS,
+        fills_gaps=True,
     ),
 )
 
@@ -228,10 +248,21 @@ def _spans_in(
     found = [[] for _ in range(len(texts))]
     for recognizer in recognizers:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, recognizer.hint)).to_pylist():
-            found[row] += (s for s in recognizer.find(texts[row].as_py()) if s.score >= min_score)
+            text = texts[row].as_py()
+            spans = [span for span in recognizer.find(text) if span.score >= min_score]
+            if recognizer.fills_gaps:
+                spans = _uncovered(spans, found[row], len(text))
+            found[row] += spans
     return found
 
 
+def _uncovered(spans: list[Span], earlier: list[Span], length: int) -> list[Span]:
+    is_covered = np.zeros(length, bool)
+    for span in earlier:
+        is_covered[span.start : span.end] = True
+    return [span for span in spans if not is_covered[span.start : span.end].all()]
+
+
 def _masked(text: str | None, spans: list[Span]) -> str | None:
     if not spans:
         return text
