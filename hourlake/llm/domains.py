@@ -43,7 +43,9 @@ class DomainClassifier:
             F.xxhash64("text").alias("text_hash"),
             words_of("text").alias("words"),
         ).select("doc_id", "text_hash", F.posexplode_outer("words").alias("place", "word"))
-        weighed = listed.join(F.broadcast(self.weights), _feature("word") == F.col("feature"), "left")
+        weighed = listed.withColumn("feature", _feature("word")).join(
+            F.broadcast(self.weights), "feature", "left"
+        )
         places = range(len(self.domains))
         sums = weighed.groupBy("doc_id", "text_hash").agg(
             F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_rows"),
@@ -53,7 +55,10 @@ class DomainClassifier:
         tokens = (F.col("n_words") / F.col("n_rows")).cast("long")
         damping = F.col("n_rows") * F.sqrt(F.greatest(tokens, F.lit(1)))
         logits = F.array(
-            *(F.coalesce(F.col("evidence")[d], F.lit(0.0)) / damping + self.log_priors[d] for d in places)
+            *(
+                F.coalesce(F.col("evidence")[d], F.lit(0.0)) / damping + log_prior
+                for d, log_prior in enumerate(self.log_priors)
+            )
         )
         return sums.select(
             F.struct("doc_id", "text_hash").alias("document"),

@@ -170,7 +170,8 @@ def _prefix_groups(sets: DataFrame, similarity: Similarity, steps: Steps) -> Dat
     prefixes = steps.save(
         ordered.agg(rarest_first.alias("shared"))
         .where(length > 0)
-        .withColumns({"n_shared": F.size("shared"), "prefix": F.slice("shared", 1, length.cast("int"))})
+        .withColumn("n_shared", F.size("shared"))
+        .withColumn("prefix", F.slice("shared", 1, length.cast("int")))
         .drop("shared")
     )
     key = F.unhex(F.md5(F.struct("n_shingles", "prefix").cast("string")))

@@ -1,4 +1,4 @@
-"""The built-in catalog of licence texts: short licences in full, file headers and one-line notices."""
+"""The built-in catalog: short licences in full, file headers and one-line notices."""
 
 from collections.abc import Iterator
 
@@ -105,7 +105,12 @@ _GNU_NAMES = {
     "LGPL": ("GNU Lesser General Public License", ("2.1", "3.0")),
     "AGPL": ("GNU Affero General Public License", ("3.0",)),
 }
-_COMMONS_PARTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_COMMONS_PARTS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _COMMONS_TERMS = {
     "BY": "permissive",
     "BY-SA": "copyleft",

@@ -138,14 +138,18 @@ def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Settle each document's common bigrams, and address the others to their shards."""
         for batch in small_batches(batches, "text", COUNTED_BYTES):
-            doc_ids, (bigrams, lengths) = batch["doc_id"].to_numpy(), vocabulary.bigrams(batch["text"])
+            doc_ids = batch["doc_id"].to_numpy()
+            bigrams, lengths = vocabulary.bigrams(batch["text"])
             owners, places = np.repeat(doc_ids, lengths), pc.index_in(bigrams, common["bigram"])
             rare = places.is_null().to_numpy(zero_copy_only=False)
-            settled = smoothing.losses(owners[~rare], bigrams[~rare], common.take(places.drop_null()))
+            counts = common.take(places.drop_null())
+            settled = smoothing.losses(owners[~rare], bigrams[~rare], counts)
             wordless = pa.table({"doc_id": doc_ids[lengths == 0]})
-            parts = [routed_schema.empty_table(), _by_shard(shards, bigrams[rare], owner=owners[rare])]
+            open_bigrams = _by_shard(shards, bigrams[rare], owner=owners[rare])
+            parts = [routed_schema.empty_table(), open_bigrams]
             for part in (settled, wordless):
-                parts.append(part.append_column("shard", [_shard(part["doc_id"].to_numpy(), shards)]))
+                any_shard = _shard(part["doc_id"].to_numpy(), shards)
+                parts.append(part.append_column("shard", [any_shard]))
             yield from pa.concat_tables(parts, promote_options="default").to_batches()
 
     def look_up(routed: pa.Table, counts: pa.Table) -> pa.Table:
@@ -209,7 +213,8 @@ def _smoothing(counts: DataFrame, size: int) -> Smoothing:
     # One is added so that every word but the start of a text can follow any other.
     preceded = per_word(f"bigram % {size}", "count_if({n} > 0)")[0] + (np.arange(size) != _START)
     unseen = followed == 0
-    return Smoothing(followed + unseen, reserved + unseen, preceded / preceded.sum(1, keepdims=True))
+    continuation = preceded / preceded.sum(axis=1, keepdims=True)
+    return Smoothing(followed + unseen, reserved + unseen, continuation)
 
 
 def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -223,5 +228,6 @@ def _by_shard(shards: int, bigrams: np.ndarray, **beside: np.ndarray) -> pa.Tabl
     order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
     starts = run_starts(shard[order])
     offsets = np.append(starts, len(order))
-    lists = {name: as_lists(v[order], offsets) for name, v in ({"bigram": bigrams} | beside).items()}
+    columns = {"bigram": bigrams} | beside
+    lists = {name: as_lists(values[order], offsets) for name, values in columns.items()}
     return pa.table({"shard": shard[order[starts]]} | lists)

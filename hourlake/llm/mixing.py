@@ -36,7 +36,7 @@ class Mixture:
     converged: bool
 
     def draws(self, seed: int = 0) -> DataFrame:
-        """Per ``document``: ``n_tokens``, ``posterior``, ``rate``, and ``copies`` drawn at that rate.
+        """Per ``document``: ``n_tokens``, ``posterior``, ``rate`` and the ``copies`` drawn at it.
 
         The draw is a hash of the document and ``seed``, so a retried task draws the same.
         """
@@ -86,7 +86,8 @@ def fit_mixture(
             total_tokens = min([size, *limits])
         uniform = float(min(total_tokens / max(size, 1), max_rate))
         wanted = shares * total_tokens if shares.any() else uniform * supply
-        descent = _Descent(table.withColumn("state", _state(F.lit(uniform), F.lit(uniform))), max_rate)
+        start = _state(F.lit(uniform), F.lit(uniform))
+        descent = _Descent(table.withColumn("state", start), max_rate)
         inverse = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True)
         totals = before = uniform * supply
         converged = False

@@ -111,7 +111,7 @@ class ProbedTables:
         return np.concatenate([(s * self.multipliers).sum(axis=2) for s in slots]).astype(np.int64)
 
     def _probe_keys(self, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """Per query the buckets of all tables, by rising squared distance to the crossed borders."""
+        """Per query the buckets of all tables, by rising squared distance to their borders."""
         for part in np.array_split(lift_queries(queries), len(queries) // _QUERIES_AT_ONCE + 1):
             slots, inside = np.divmod(self._positions(part), 1)
             distances = np.concatenate((inside, 1 - inside), axis=2)

@@ -33,7 +33,7 @@ Candidates = Callable[[np.ndarray, np.ndarray], Iterable[np.ndarray]]
 
 @dataclass(frozen=True)
 class _Vectors:
-    """The usable rows of a table, their number, and the greatest dimension and length among them."""
+    """The usable rows of a table, their number, and their greatest dimension and length."""
 
     rows: DataFrame
     count: int

@@ -54,7 +54,8 @@ class MergeTable:
         loose = {letter: len(scores) + ord(letter) for piece in ids for letter in piece}
         symbols = loose | ids
         splits = ((piece[:cut], piece[cut:]) for piece in ids for cut in range(1, len(piece)))
-        merges = [(symbols[a], symbols[b], ids[a + b]) for a, b in splits if {a, b} <= symbols.keys()]
+        known = ((a, b) for a, b in splits if a in symbols and b in symbols)
+        merges = [(symbols[a], symbols[b], ids[a + b]) for a, b in known]
         left, right, results = np.array(merges, np.int32).reshape(-1, 3).T
         ranks = np.unique(-scores, return_inverse=True)[1][results]
         widths = np.ones(len(scores) + 1, np.int64)

@@ -94,7 +94,7 @@ RULES = (
     Rule("capitals", lambda t: 100 * t["n_capitals"] > 30 * t["word_chars"]),
     Rule("word_length", lambda t: ~F.try_divide(t["word_chars"], t["n_words"]).between(2, 15)),
     Rule("few_letters", lambda t: 100 * t["n_letter_words"] < 60 * t["n_words"]),
-    Rule("cut_off_lines", lambda t: 100 * t["n_cut_lines"] > 30 * F.greatest(t["n_lines"], F.lit(5))),
+    Rule("cut_off_lines", lambda t: 10 * t["n_cut_lines"] > 3 * F.greatest(t["n_lines"], F.lit(5))),
 )
 
 

@@ -97,7 +97,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
-def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and the decoded text."""
     model = load_piece_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     docs = read_table(spark, data_dir, "documents")
@@ -116,12 +118,12 @@ def likeness_to_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's family of near copies, at a Jaccard similarity of 0.8 on five-word shingles."""
+    """Each document's family of near copies, at a Jaccard similarity of 0.8 on 5-word shingles."""
     return similar_components(read_table(spark, data_dir, "documents"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page, by ``URL_RULES`` or by its likeness to the URLs that they decide."""
+    """Allow or block each page, by ``URL_RULES`` or by its likeness to the URLs they decide."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return filter_urls(pages, URL_RULES).drop("url")
 

@@ -11,18 +11,20 @@ class Steps(Scratch):
     """Scratch space in the shared folder whose steps give their shuffle space back.
 
     Spark normally keeps shuffle files until a garbage collection finds them unused, so the disk
-    of a long job is the sum of its steps. A saved step needs none of them again, and Spark is
-    told so. Another job that meets the setting meanwhile at worst repeats a shuffle.
+    of a long job is the sum of its steps. A saved step needs none of them again. Only a setting of
+    the session can say so, and it is on for the length of the write. It changes no result: another
+    job of the session that meets it meanwhile at worst repeats a shuffle.
     """
 
     def save(self, frame: DataFrame) -> DataFrame:
         settings = frame.sparkSession.conf
-        before = settings.get(RELEASE_SHUFFLES)
-        settings.set(RELEASE_SHUFFLES, "true")
+        if settings.get(RELEASE_SHUFFLES) == "true":
+            return super().save(frame)
+        settings.set(RELEASE_SHUFFLES, True)
         try:
             return super().save(frame)
         finally:
-            settings.set(RELEASE_SHUFFLES, before)
+            settings.set(RELEASE_SHUFFLES, False)
 
 
 def save_result(frame: DataFrame) -> DataFrame:

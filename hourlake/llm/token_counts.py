@@ -130,7 +130,8 @@ def _matches(pattern: re.Pattern, texts: list[str]) -> tuple[np.ndarray, np.ndar
 
 
 def _listed_sections(listed: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    start, end = (pc.struct_field(listed.flatten(), name).cast("int64") for name in ("start", "end"))
+    spans = listed.flatten()
+    start, end = (pc.struct_field(spans, name).cast("int64") for name in ("start", "end"))
     whole = pc.and_(start.is_valid(), end.is_valid())
     bounds = np.stack([pc.if_else(whole, bound, 0).to_numpy() for bound in (start, end)])
     return bounds, pc.list_value_length(listed).fill_null(0).to_numpy()

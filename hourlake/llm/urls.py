@@ -128,14 +128,16 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return pages.withColumns({"host": ascii_lower(host), "path": path}).withColumns(winner)
 
 
-def fit_url_classifier(labelled: DataFrame, order: int = 4, min_share: float = 2e-5) -> UrlClassifier:
+def fit_url_classifier(
+    labelled: DataFrame, order: int = 4, min_share: float = 2e-5
+) -> UrlClassifier:
     """Learn from all rows that have a ``url`` and say whether it is ``accepted``.
 
     A fifth of the URLs, chosen by hash, is held out of the counts and calibrates the score. A model
     keeps the n-grams that occur twice and end at ``min_share`` of its characters or more, so it has
     at most ``(order + 1) / min_share`` of them however many URLs there are.
     """
-    examples = labelled.select("url", "accepted").where((F.col("url") != "") & F.isnotnull("accepted"))
+    examples = labelled.select("url", "accepted").where("url != '' AND accepted IS NOT NULL")
     is_held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT_ONE_IN)) == 0
     models = {label: MarkovModel({}, {}) for label in (True, False)}
     for label, gram, direct in _kept_grams(examples.where(~is_held_out), order, min_share):
