@@ -6,6 +6,7 @@ field, and reads any value as text where a string is expected.
 
 from functools import reduce
 from operator import and_
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+# A key that no text can know, and so none can forge.
+_END_MARKER = f"end_{uuid4().hex}"
+
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The JSON types that fit a text field, as ``schema_of_variant`` names them. VOID is null.
@@ -29,22 +33,39 @@ TEXT_TYPES = {
 
 
 def parse_framed(text: Column, schema: StructType) -> Column:
-    """Parse ``text`` inside a frame that only closes after it; see :func:`sole_object`."""
-    frame = StructType(
-        [
-            StructField("values", ArrayType(schema)),
-            StructField("closed", BooleanType()),
-            StructField("rejected", StringType()),
-        ]
-    )
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    """Parse ``text`` as the start of a list that a marker ends; see :func:`sole_object`."""
+    marked = StructType([*schema, StructField(_END_MARKER, BooleanType())])
+    frame = StructType().add("values", ArrayType(marked)).add("rejected", StringType())
+    framed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END_MARKER}":true}}]}}'))
     return F.from_json(framed, frame, STANDARD_JSON | {"columnNameOfCorruptRecord": "rejected"})
 
 
 def sole_object(framed: Column) -> Column:
-    """The parsed struct if the text was exactly one object that fits the schema, else null."""
-    sound = framed["rejected"].isNull() & framed["closed"] & (F.array_size(framed["values"]) == 1)
-    return F.when(sound, F.get(framed["values"], 0))
+    """The parsed struct if the text was exactly one object that fits the schema, else null.
+
+    Only then does the marker come second in the list.
+    """
+    sound = framed["rejected"].isNull() & F.get(framed["values"], 1)[_END_MARKER]
+    return F.when(sound, F.get(framed["values"], 0).dropFields(_END_MARKER))
+
+
+def parse_object(text: Column) -> Column:
+    """The text as a variant if it is exactly one JSON object, with no key twice; else null."""
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+
+    def first(values: Column) -> Column:
+        is_sole = F.try_variant_get(values, "$[1]", "string") == _END_MARKER
+        return F.when(is_sole, F.try_variant_get(values, "$[0]", "variant"))
+
+    return F.when(text.rlike(r"\A\s*+\{"), F.transform(F.array(framed), first)[0])
+
+
+def lenient_number(value: Column) -> Column:
+    """A variant's number, or that of a string holding only a plain decimal; else null."""
+    kind = json_type(value)
+    is_decimal = value.try_cast("string").rlike(r"\A[-+]?[0-9]+(\.[0-9]+)?\z")
+    counts = F.when(kind == "STRING", is_decimal).otherwise(kind != "BOOLEAN")
+    return F.when(counts, value.try_cast("double"))
 
 
 def json_type(value: Column) -> Column:

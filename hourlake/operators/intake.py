@@ -11,11 +11,9 @@ from hourlake.feeds import FEEDS, MEASURES, VERSION, Feed
 from hourlake.functions.clock import HOUR, floor_to_hours, parse_time, seconds, seconds_between
 from hourlake.functions.paths import feed_name, file_name, file_version, routed_version
 from hourlake.functions.reshape import evaluated_once
-from hourlake.functions.strict_json import json_type, parse_framed, sole_object
+from hourlake.functions.strict_json import json_type, lenient_number, parse_framed, sole_object
 from hourlake.operators.documents import with_document
 
-PLAIN_DECIMAL = r"\A[-+]?\d+(\.\d+)?\z"
-
 
 def route_files(files: DataFrame) -> DataFrame:
     """Add each file's name, feed and version, and the seconds it took to land after its fetch."""
@@ -94,7 +92,7 @@ def salvage_readings(files: DataFrame) -> DataFrame:
         is_feed = F.col("feed") == feed.name
         for measure in feed.measures:
             damage.append(is_feed & _is_damaged(F.col("hourly")[measure]))
-            numbers = F.transform(_elements(F.col("hourly")[measure]), _number)
+            numbers = F.transform(_elements(F.col("hourly")[measure]), lenient_number)
             arrays[measure] = F.coalesce(F.when(is_feed, numbers), F.array())
 
     times = _elements(F.col("hourly.time"))
@@ -120,10 +118,3 @@ def _is_damaged(array: Column) -> Column:
     return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VARIANT>"), holds_text).otherwise(
         ~kind.startswith("ARRAY")
     )
-
-
-def _number(element: Column) -> Column:
-    kind = json_type(element)
-    is_quoted = (kind == "STRING") & element.try_cast("string").rlike(PLAIN_DECIMAL)
-    is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-    return F.when(is_number | is_quoted, element.try_cast("double"))
