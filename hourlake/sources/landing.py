@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from hourlake import schemas
 from hourlake.feeds import Feed
 from hourlake.functions.clock import at_second_of_day
-from hourlake.functions.paths import belongs_to
+from hourlake.functions.paths import belongs_to, feed_name
+from hourlake.sources.files import locate
 from hourlake.sources.table import ANY_FILE_AGE, Table
 
+# A backlog is worked off in micro-batches of at most this many landed files.
+LANDED_FILES_PER_BATCH = 500_000
+
 
 @dataclass(frozen=True)
 class LandingTable:
@@ -44,23 +48,27 @@ class LandingTable:
 class LandingFolder:
     """A folder tree of files that never change once landed. Spark skips files of zero bytes.
 
-    The first group of ``site_pattern`` finds the site in a file's path. Files without a match
-    belong to site 0, so a flat folder for one location needs no setting.
+    A file belongs to the site of its nearest ``folder`` in ``site_folders``, a table of ``site_id``
+    and paths below this tree. Failing that, the first group of ``site_pattern`` finds the site in
+    its path. Files at the very top belong to site 0, so a flat folder for one location needs no
+    setting; ``only_site`` gives all files to one site. A feed's file whose site is still unknown
+    fails the job, because sites that were mixed up would displace each other's days.
     """
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
     site_pattern: str = r"/site[-_=](\d+)/"
+    site_folders: DataFrame | None = None
+    only_site: int | None = None
 
     def read(self, feed: Feed | None = None) -> DataFrame:
         """The files of ``feed``, or all files, stray ones included."""
         return self._load(self.spark.read, feed)
 
     def stream(self, feed: Feed | None = None) -> DataFrame:
-        reader = self.spark.readStream.options(**ANY_FILE_AGE)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        most = self.files_per_batch or LANDED_FILES_PER_BATCH
+        reader = self.spark.readStream.options(maxFilesPerTrigger=most, **ANY_FILE_AGE)
         return self._load(reader, feed)
 
     def _load(self, reader, feed: Feed | None) -> DataFrame:
@@ -72,14 +80,39 @@ class LandingFolder:
         )
         # The path comes as a URI, in which a plus sign stands for itself.
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        site = F.regexp_extract(path, self.site_pattern, 1).try_cast("long")
         modified = F.unix_seconds(F.col("_metadata.file_modification_time"))
-        return texts.select(
+        files = texts.select(
             path.alias("path"),
-            F.coalesce(site, F.lit(0)).alias("site_id"),
             at_second_of_day(F.lit("1970-01-01"), modified).alias("landed_at"),
             F.col("value").alias("body"),
         )
+        return self._with_site(files).select(*schemas.LANDED_FILES.names)
+
+    def _with_site(self, files: DataFrame) -> DataFrame:
+        if self.only_site is not None:
+            return files.withColumn("site_id", F.lit(self.only_site).cast("long"))
+        file_system, root = locate(self.spark, self.path)
+        top = len(file_system.makeQualified(root).toString().rstrip("/").split("/"))
+        steps = F.split("path", "/")
+        folders = F.slice(steps, top + 1, F.greatest(F.size(steps) - top - 1, F.lit(0)))
+        listed = []
+        if self.site_folders is not None:
+            named = F.array_remove(F.split("folder", "/"), "").alias("folders")
+            sites = self.site_folders.select(named, F.col("site_id").cast("long")).dropna()
+            sites = sites.groupBy("folders").min("site_id")
+            for (depth,) in sorted(sites.select(F.size("folders")).distinct().collect()):
+                level = sites.where(F.size("folders") == depth).toDF(f"in_{depth}", f"id_{depth}")
+                is_inside = F.slice(folders, 1, depth) == F.col(f"in_{depth}")
+                files = files.join(level, is_inside, "left")
+                listed.insert(0, F.col(f"id_{depth}"))
+        advice = "No site is known for %s. Give a table of site folders, a pattern or one site."
+        refusal = F.raise_error(F.format_string(advice, "path"))
+        site = F.coalesce(
+            *listed,
+            F.regexp_extract("path", self.site_pattern, 1).try_cast("long"),
+            F.when(F.size(folders) == 0, 0).when(feed_name(F.col("path")).isNotNull(), refusal),
+        )
+        return files.withColumn("site_id", site)
 
 
 Landing = LandingTable | LandingFolder
