@@ -1,5 +1,7 @@
 """Results of sketches and fitted models. They are judged by their error, not by equality."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourlake.models.day_types import label_day_types
@@ -7,7 +9,7 @@ from hourlake.models.forecasts import forecast_poor_air, forecast_temperature, s
 from hourlake.models.repair import repair_apparent_temperature
 from hourlake.operators import sketches
 from hourlake.sources.data_folder import DataFolder
-from hourlake.sources.workspace import Scratch
+from hourlake.sources.workspace import with_own_scratch
 
 HELD_OUT_DAYS = 21
 
@@ -30,7 +32,7 @@ def heavy_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's days labelled with one of six learned kinds of day."""
-    return label_day_types(DataFolder(spark, data_dir).hours(), Scratch(spark))
+    return with_own_scratch(spark, partial(label_day_types, DataFolder(spark, data_dir).hours()))
 
 
 def repaired_apparent_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +44,11 @@ def poor_air_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of poor air on each day of the last three weeks, as known the evening before."""
     data = DataFolder(spark, data_dir)
     held_out_from = start_of_last_days(data.history.read(), HELD_OUT_DAYS)
-    return forecast_poor_air(data.hours(), held_out_from, Scratch(spark))
+    return with_own_scratch(spark, partial(forecast_poor_air, data.hours(), held_out_from))
 
 
 def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's temperature in the last three weeks, as predicted the evening before."""
     data = DataFolder(spark, data_dir)
     held_out_from = start_of_last_days(data.history.read(), HELD_OUT_DAYS)
-    return forecast_temperature(data.hours(), held_out_from, Scratch(spark))
+    return with_own_scratch(spark, partial(forecast_temperature, data.hours(), held_out_from))

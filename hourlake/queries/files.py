@@ -1,5 +1,7 @@
 """What the stored files state about their readings, and audits of the files and fetches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourlake.feeds import AQ, FILE, WEATHER
@@ -7,7 +9,7 @@ from hourlake.functions.reshape import stack_feeds
 from hourlake.operators import fetches, lineage, readings
 from hourlake.queries.sql_parts import ALL_MEASURES, ALL_METADATA, ALL_READINGS, CONVERTED
 from hourlake.sources.data_folder import DataFolder
-from hourlake.sources.workspace import Scratch
+from hourlake.sources.workspace import with_own_scratch
 
 
 def readings_with_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,8 @@ WHERE NOT (readings > 0 AND has_metadata AND has_units)"""
 
 def repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that bring nothing new because another file of the site holds the same readings."""
-    return lineage.repeated_files(DataFolder(spark, data_dir).all_readings(), Scratch(spark))
+    readings = DataFolder(spark, data_dir).all_readings()
+    return with_own_scratch(spark, partial(lineage.repeated_files, readings))
 
 
 REPEATED_FILES_SQL = f"""

@@ -1,5 +1,7 @@
 """Queries about where sites and grid points lie."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourlake.feeds import AQ, WEATHER
@@ -7,7 +9,7 @@ from hourlake.operators import fetches, grids
 from hourlake.operators.quality import neighbour_outliers
 from hourlake.queries.sql_parts import ALL_METADATA, HOURS, metres
 from hourlake.sources.data_folder import DataFolder
-from hourlake.sources.workspace import Scratch
+from hourlake.sources.workspace import with_own_scratch
 
 
 def grid_point_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ QUALIFY row_number() OVER (
 def site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of sites that share grid points and so are not independent sources."""
     metadata = DataFolder(spark, data_dir).stacked_metadata()
-    return grids.group_sites_by_grid_point(metadata, Scratch(spark))
+    return with_own_scratch(spark, partial(grids.group_sites_by_grid_point, metadata))
 
 
 SITE_GROUPS_SQL = f"""

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_END_OF_NOTE = "\nend of note\n"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object for ``path``."""
@@ -30,22 +32,35 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_note(spark: SparkSession, path: str) -> str:
-    """The text of a small bookkeeping file; empty if it does not exist."""
-    file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return ""
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    """The text of a small bookkeeping file; empty if none was ever written in full."""
+    text = _read_copy(spark, path)
+    return (_read_copy(spark, f"{path}.spare") or "") if text is None else text
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small bookkeeping file, or replace its text."""
+    """Create a small bookkeeping file, or replace its text.
+
+    A note is kept twice, and the copy that a reader would take is replaced last. Wherever the
+    writing stops, the note therefore reads as its old or its new text.
+    """
+    copies = [f"{path}.spare", path]
+    for copy in copies if _read_copy(spark, path) is not None else reversed(copies):
+        file_system, location = locate(spark, copy)
+        stream = file_system.create(location, True)
+        try:
+            stream.write((text + _END_OF_NOTE).encode())
+        finally:
+            stream.close()
+
+
+def _read_copy(spark: SparkSession, path: str) -> str | None:
+    """The text of one copy of a note, if that is complete."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
+    if not file_system.exists(location) or not file_system.getFileStatus(location).getLen():
+        return None
+    stream = file_system.open(location)
     try:
-        stream.write(text.encode())
+        text = bytes(stream.readAllBytes()).decode(errors="replace")
     finally:
         stream.close()
+    return text.removesuffix(_END_OF_NOTE) if text.endswith(_END_OF_NOTE) else None

@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable
 from functools import cache
 from typing import Self
 from uuid import uuid4
@@ -62,3 +63,9 @@ class Scratch:
         if error_type is None:
             file_system, own_folder = locate(self._spark, self._folder)
             file_system.delete(own_folder, True)
+
+
+def with_own_scratch(spark: SparkSession, compute: Callable[[Scratch], DataFrame]) -> DataFrame:
+    """Save what ``compute`` makes of a new scratch folder, and remove all but that result."""
+    with Scratch(spark) as scratch:
+        return Scratch(spark).save(compute(scratch))
