@@ -15,8 +15,8 @@ from hourlake.plans.daily import run_daily
 from hourlake.plans.export import export_documents
 from hourlake.plans.maintenance import compact_readings, migrate_versions
 from hourlake.plans.quarantine import quarantine_files
-from hourlake.plans.refresh import merge_documents
-from hourlake.plans.star import publish_facts, refresh_dashboard
+from hourlake.plans.refresh import merge_documents, start_star
+from hourlake.plans.star import Star, publish_scorecard
 from hourlake.queries.star import past_facts
 from hourlake.session import create_session
 from hourlake.sources.data_folder import DataFolder
@@ -24,7 +24,7 @@ from hourlake.sources.lake import Lake
 from hourlake.sources.landing import Landing, LandingFolder, LandingTable
 from hourlake.sources.table import Table
 from hourlake.streaming.alerts import maintain_pressure_alerts
-from hourlake.streaming.inferred import ingest_inferred
+from hourlake.streaming.inferred import InferredTables
 from hourlake.streaming.monitors import monitor_arrivals, track_readiness
 from hourlake.streaming.revisions import maintain_current_readings, maintain_facts
 from hourlake.streaming.tiles import maintain_district_tiles
@@ -32,22 +32,24 @@ from hourlake.streaming.tiles import maintain_district_tiles
 
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Load newly landed files and publish the facts and both dimensions."""
-    run_daily(_landing(spark, args), args.output, _profiles(spark, args), args.incremental)
+    run_daily(_landing(spark, args), _lake(spark, args), _profiles(spark, args), args.incremental)
 
 
 def infer(spark: SparkSession, args: Namespace) -> None:
-    """Load newly landed files into raw tables whose schema follows the files."""
-    ingest_inferred(_landing(spark, args).stream(), Lake(spark, args.output))
+    """Load newly landed files into raw and normalized tables whose fields follow the files."""
+    tables = InferredTables(_lake(spark, args))
+    tables.ingest(_landing(spark, args).stream())
+    tables.normalize()
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Sort all landed files into an accepted table and a quarantine table."""
-    quarantine_files(_landing(spark, args).read(), Lake(spark, args.output))
+    quarantine_files(_landing(spark, args).read(), _lake(spark, args))
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Update the arrivals per hour and the table of fetch dates that have both feeds."""
-    landing, lake = _landing(spark, args), Lake(spark, args.output)
+    landing, lake = _landing(spark, args), _lake(spark, args)
     monitor_arrivals(landing.stream(), lake)
     track_readiness(landing.stream(), lake)
 
@@ -60,26 +62,29 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
         requests = spark.createDataFrame(args.request, layout)
     else:
         requests = data.requests()
-    run_backfill(requests, data.all_documents(), data.all_stored(), Lake(spark, args.output))
+    run_backfill(requests, data.all_documents(), data.stored_if_any(), _lake(spark, args))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Merge the documents into the published facts, replacing only the days they change."""
-    data, lake = DataFolder(spark, args.data), Lake(spark, args.output)
-    if not lake.facts.is_built:
-        publish_facts(data.all_stored(), lake)
-    merge_documents(lake.facts, data.all_stored(), data.all_documents())
+    """Merge the documents into the published star, replacing only the days they change."""
+    data, lake = DataFolder(spark, args.data), _lake(spark, args)
+    if stored := data.stored_if_any():
+        start_star(stored, lake)
+    if args.change_feed:
+        lake.changes.switch_on()
+    merge_documents(data.all_documents(), lake)
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the star schema from the stored readings and publish the daily scorecard."""
-    stored = DataFolder(spark, args.data).all_stored()
-    refresh_dashboard(stored, Lake(spark, args.output), _profiles(spark, args))
+    """Bring the star schema up to date with the stored readings and publish the scorecard."""
+    lake = _lake(spark, args)
+    start_star(DataFolder(spark, args.data).all_stored(), lake, _profiles(spark, args))
+    publish_scorecard(Star.of(lake), lake)
 
 
 def follow_documents(spark: SparkSession, args: Namespace) -> None:
     """Apply new documents to each feed's current readings and to the live facts."""
-    data, lake = DataFolder(spark, args.data), Lake(spark, args.output)
+    data, lake = DataFolder(spark, args.data), _lake(spark, args)
     streams = {feed: data.documents(feed).stream(args.files_per_batch) for feed in FEEDS}
     for feed in FEEDS:
         maintain_current_readings(streams[feed], feed, lake)
@@ -88,7 +93,7 @@ def follow_documents(spark: SparkSession, args: Namespace) -> None:
 
 def follow_hours(spark: SparkSession, args: Namespace) -> None:
     """Apply new rows of the history to the pressure alerts and the district tiles."""
-    data, lake = DataFolder(spark, args.data), Lake(spark, args.output)
+    data, lake = DataFolder(spark, args.data), _lake(spark, args)
     hours = data.history.stream(args.files_per_batch)
     maintain_pressure_alerts(hours, lake)
     maintain_district_tiles(hours, data.sites(), lake)
@@ -96,18 +101,18 @@ def follow_hours(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Write the readings that are still current and the list of superseded files."""
-    compact_readings(DataFolder(spark, args.data).all_stored(), Lake(spark, args.output))
+    compact_readings(DataFolder(spark, args.data).all_stored(), _lake(spark, args))
 
 
 def migrate(spark: SparkSession, args: Namespace) -> None:
     """Write weather tables in which the version has moved from the readings to the metadata."""
     weather = DataFolder(spark, args.data).stored(WEATHER)
-    migrate_versions(weather, WEATHER, Lake(spark, args.output))
+    migrate_versions(weather, WEATHER, _lake(spark, args))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the history as one JSON document per site and day."""
-    export_documents(DataFolder(spark, args.data).hours(), Lake(spark, args.output))
+    export_documents(DataFolder(spark, args.data).hours(), _lake(spark, args))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -134,7 +139,14 @@ def site_and_dates(text: str) -> tuple[int, str, str]:
 def _landing(spark: SparkSession, args: Namespace) -> Landing:
     if args.packed:
         return LandingTable(spark, args.landing, args.files_per_batch)
-    return LandingFolder(spark, args.landing, args.files_per_batch, args.site_pattern)
+    folders = spark.read.parquet(args.site_folders) if args.site_folders else None
+    return LandingFolder(
+        spark, args.landing, args.files_per_batch, args.site_pattern, folders, args.only_site
+    )
+
+
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    return Lake(spark, args.output, args.site_buckets)
 
 
 def _profiles(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -167,6 +179,7 @@ def build_parser() -> ArgumentParser:
 
     data = _option("data", help="a data folder, or the output folder of the daily job")
     output = _option("output", help="the folder for the job's tables and progress")
+    output.add_argument("--site-buckets", type=int, help="parts that a new folder's weeks have")
     batching = _option("--files-per-batch", type=int, help="the most input files per micro-batch")
     profiles = _option("--profiles", help="a Parquet table of user-defined threshold profiles")
     save = _option("--save", help="a new folder for all rows; without it the first are shown")
@@ -174,6 +187,8 @@ def build_parser() -> ArgumentParser:
         _option("landing", help="the folder tree in which JSON files land"),
         _option("--packed", action="store_true", help="the files are rows of a Parquet table"),
         _option("--site-pattern", default=LandingFolder.site_pattern, help="finds a path's site"),
+        _option("--site-folders", help="a Parquet table of each folder below and its site_id"),
+        _option("--only-site", type=int, help="the site to which all files belong"),
         batching,
     )
 
@@ -190,7 +205,10 @@ def build_parser() -> ArgumentParser:
         help="a range of yyyy-MM-dd dates to serve instead of the folder's requests; repeatable",
     )
     add(dashboard, data, output, profiles)
-    for job in (refresh, compact, migrate, export):
+    add(refresh, data, output).add_argument(
+        "--change-feed", action="store_true", help="record the changes of this and later updates"
+    )
+    for job in (compact, migrate, export):
         add(job, data, output)
     for job in (follow_documents, follow_hours):
         add(job, data, output, batching)

@@ -2,11 +2,10 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
-from functools import cached_property
 from itertools import groupby
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.feeds import SITE
@@ -27,16 +26,21 @@ def dates_around(dates: Iterable[date], before: int, after: int) -> set[date]:
     return {day + timedelta(step) for day in dates for step in range(-before, after + 1)}
 
 
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(buckets))
+
+
 class Days:
-    """A frame of ``day`` and any key columns, usually ``site_id``, read as a set."""
+    """A frame of ``day`` and key columns, usually ``site_id``, read as a set. Null keys match."""
 
     def __init__(self, frame: DataFrame):
         self.frame = frame
+        self._dates_by_buckets: dict[int, list[tuple[date, int]]] = {}
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = SITE, time: str = "time") -> Self:
         """The days on which ``rows`` has a row with a time."""
-        return cls(rows.select(*keys, F.to_date(time).alias("day")).dropna().distinct())
+        return cls(rows.select(*keys, F.to_date(time).alias("day")).dropna(subset="day").distinct())
 
     def union(self, other: Self) -> Self:
         return type(self)(self.frame.unionByName(other.frame).distinct())
@@ -48,10 +52,12 @@ class Days:
         around = F.sequence(F.date_sub("day", before), F.date_add("day", after))
         return type(self)(self.frame.withColumn("day", F.explode(around)).distinct())
 
-    @cached_property
-    def dates(self) -> list[date]:
-        """The distinct dates in order. The calendar bounds their number, not the data's size."""
-        return sorted(row.day for row in self.frame.select("day").distinct().collect())
+    def dates_and_buckets(self, buckets: int) -> list[tuple[date, int]]:
+        """Each date with each hash bucket of its keys. The data's size does not add to these."""
+        if buckets not in self._dates_by_buckets:
+            bucket = bucket_of(self.frame.drop("day").columns, buckets)
+            self._dates_by_buckets[buckets] = self.frame.select("day", bucket).distinct().collect()
+        return self._dates_by_buckets[buckets]
 
     def keep(self, rows: DataFrame, time: str = "time") -> DataFrame:
         """The rows that lie on one of these days."""
@@ -62,6 +68,7 @@ class Days:
         return self._join(rows, time, "left_anti")
 
     def _join(self, rows: DataFrame, time: str, how: str) -> DataFrame:
-        days = self.frame.withColumnRenamed("day", "_day")
-        dated = rows.withColumn("_day", F.to_date(time))
-        return dated.join(days, days.columns, how).select(*rows.columns)
+        days = self.frame.toDF(*[f"_{name}" for name in self.frame.columns])
+        keys = self.frame.drop("day").columns
+        same_keys = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+        return rows.join(days, [*same_keys, F.to_date(time) == F.col("_day")], how)

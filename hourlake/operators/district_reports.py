@@ -171,8 +171,8 @@ def lagged_correlations(
     )
 
 
-def kpi_tiles(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each metric's count, hits of the optimum and mean per district and sliding 24 hours.
+def kpi_tiles(rows: DataFrame) -> DataFrame:
+    """Each metric's count, hits of the optimum and mean per ``district`` and sliding 24 hours.
 
     Rows are summed once per six-hour pane, and each pane then counts towards four windows.
     """
@@ -181,7 +181,7 @@ def kpi_tiles(rows: DataFrame, sites: DataFrame) -> DataFrame:
         for m in OPTIMA
     }
     in_panes = rows.withColumn("pane", floor_to_hours(F.col("time"), TILE_STEP_HOURS))
-    panes = aggregate_as_rows(with_district(in_panes, sites), ["district", "pane"], "metric", sums)
+    panes = aggregate_as_rows(in_panes, ["district", "pane"], "metric", sums)
     hours_back = range(0, TILE_HOURS, TILE_STEP_HOURS)
     starts = [F.col("pane") - seconds(back * HOUR) for back in hours_back]
     return (

@@ -74,15 +74,19 @@ def to_metadata(documents: DataFrame, feed: Feed, keys: Sequence[str] = SITE) ->
     return versioned.select(FILE, *keys, *ENVELOPE.names, VERSION)
 
 
+def to_stamped_readings(documents: DataFrame, feed: Feed) -> DataFrame:
+    """All readings, each with the version in its file's name, if it has one."""
+    stamped = documents.withColumn(VERSION, file_version(F.col(FILE), feed))
+    return to_readings(stamped, feed, (*SITE, VERSION)).select(FILE, *SITE, *feed.fields, VERSION)
+
+
 def to_versioned_readings(documents: DataFrame, feed: Feed) -> DataFrame:
     """The readings that can compete for a day, each with its file's version.
 
     Readings of unstamped files and readings without a valid time are left out.
     """
-    stamped = documents.withColumn(VERSION, file_version(F.col(FILE), feed))
-    readings = to_readings(stamped.where(F.col(VERSION).isNotNull()), feed, (*SITE, VERSION))
-    timed = readings.withColumn("time", evaluated_once(F.col("time")))
-    return timed.where(F.col("time").isNotNull()).select(FILE, *SITE, *feed.fields, VERSION)
+    readings = to_stamped_readings(documents, feed).where(F.col(VERSION).isNotNull())
+    return readings.withColumn("time", evaluated_once(F.col("time"))).where(F.isnotnull("time"))
 
 
 def to_daily_documents(hours: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -10,15 +10,12 @@ from hourlake.comfort import BUILT_IN_PROFILE, PRESSURE_DELTA
 from hourlake.feeds import AQ, FEEDS, FILE, MEASURES, SITE, WEATHER, Feed
 from hourlake.operators.groups import fold_copies, unfold_copies
 from hourlake.operators.readings import in_standard_units
-from hourlake.operators.versions import Contest, StoredFeed, current_readings
+from hourlake.operators.versions import StoredFeed, current_readings, current_readings_per_feed
 from hourlake.sources.workspace import Scratch
 
 # Rows that share an hour are ordered by their values, so that a rebuild gives the same deltas.
 FACT_ORDER = ("time", *MEASURES)
 
-# A site-day usually has 48 current readings. This many could pair up to a million facts.
-CROWDED_DAY = 10_000
-
 
 def pair_feeds(
     readings: Mapping[Feed, DataFrame],
@@ -43,49 +40,68 @@ def pair_feeds(
 
 
 def with_pressure_delta(
-    rows: DataFrame, keys: Sequence[str] = SITE, order: Sequence[str] = FACT_ORDER
+    rows: DataFrame,
+    keys: Sequence[str] = SITE,
+    order: Sequence[str] = FACT_ORDER,
+    previous: str = "surface_pressure",
 ) -> DataFrame:
-    """Add pressure minus the previous row's, however long ago that was; null if either is null.
+    """Add pressure minus ``previous`` of the row before, however long ago; null if either is null.
 
     Resolve versions or merge hours first. A site then has about one row per hour, however often
     it was fetched, and its window is small. Without keys the series is cut into days instead.
     """
-    pressure = F.col("surface_pressure").try_cast("double")
+    pressure, earlier = (F.col(name).try_cast("double") for name in ("surface_pressure", previous))
     if keys:
         series = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumn(PRESSURE_DELTA, pressure - F.lag(pressure).over(series))
+        return rows.withColumn(PRESSURE_DELTA, pressure - F.lag(earlier).over(series))
 
     dated = rows.withColumn("_day", F.to_date("time"))
-    closing = dated.groupBy("_day").agg(F.max_by(pressure, F.struct(*order)).alias("_closing"))
+    closing = dated.groupBy("_day").agg(F.max_by(earlier, F.struct(*order)).alias("_closing"))
     day_before = F.lag("_closing").over(Window.orderBy("_day"))
     opening = closing.select("_day", day_before.alias("_opening"))
     day = Window.partitionBy("_day").orderBy(*order)
-    previous = F.when(F.row_number().over(day) == 1, F.col("_opening"))
-    delta = pressure - previous.otherwise(F.lag(pressure).over(day))
+    carried = F.when(F.row_number().over(day) == 1, F.col("_opening"))
+    delta = pressure - carried.otherwise(F.lag(earlier).over(day))
     return dated.join(opening, "_day", "left").select(*rows.columns, delta.alias(PRESSURE_DELTA))
 
 
-def has_crowded_day(days: DataFrame, keys: Sequence[str] = SITE) -> bool:
-    """Whether tied files or repeated rows pile up ``readings`` on some series' ``day``."""
-    totals = days.groupBy(*keys, "day").agg(F.sum("readings").alias("readings"))
-    return totals.where(F.col("readings") > CROWDED_DAY).count() > 0
-
+def to_facts(current: Mapping[Feed, DataFrame], keys: Sequence[str] = SITE) -> DataFrame:
+    """One fact per weather and air-quality reading of the same hour, with its pressure delta.
 
-def to_facts(paired: DataFrame, keys: Sequence[str] = SITE, crowded: bool = False) -> DataFrame:
-    """Complete paired hours with the pressure delta and the key of the thresholds dimension.
-
-    If some day is ``crowded`` with copies, only the distinct rows pass through the site's window.
-    Every further copy follows an equal row, so its delta needs no window. The result is the same
-    either way, but this costs two more shuffles.
+    Tied files multiply in the pairing, so no window may see its result. The weather measures lead
+    the order of the facts, and so the delta within an hour is known before pairing: only a weather
+    reading's first pair follows another pressure. What an hour needs from the past is the closing
+    pressure of the hour before, and only its first fact passes through the site's window for that.
     """
-    if crowded:
-        copies = unfold_copies(with_pressure_delta(fold_copies(paired), keys))
-        pressure = F.col("surface_pressure").try_cast("double")
-        delta = F.when(F.col("copy") == 1, F.col(PRESSURE_DELTA)).otherwise(pressure - pressure)
-        facts = copies.withColumn(PRESSURE_DELTA, delta).drop("copy")
-    else:
-        facts = with_pressure_delta(paired, keys)
-    return facts.withColumn("thresholds_id", F.lit(BUILT_IN_PROFILE))
+    hour = [*keys, "time"]
+    pressure = F.col("surface_pressure").try_cast("double")
+    in_hour = {feed: Window.partitionBy(*hour).orderBy(*feed.measures) for feed in FEEDS}
+    whole_hour = in_hour[WEATHER].rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Ties are few until they are paired. Without a stated number of tasks Spark would merge them.
+    tasks = int(current[WEATHER].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weather, aq = (
+        fold_copies(current[feed].select(*hour, *feed.measures))
+        .repartition(tasks, *hour)
+        .withColumn(f"{feed.name}_is_first", F.row_number().over(in_hour[feed]) == 1)
+        .withColumnRenamed("copies", f"{feed.name}_copies")
+        for feed in (WEATHER, AQ)
+    )
+    before, closing = F.lag(pressure).over(in_hour[WEATHER]), F.last(pressure).over(whole_hour)
+    pairs = weather.withColumns({"before": before, "closing": closing}).join(aq, hour)
+    pairs = pairs.withColumn("copies", F.col("weather_copies") * F.col("aq_copies"))
+    opens_hour = F.col("weather_is_first") & F.col("aq_is_first")
+    # Asking both branches for the same columns lets them share every shuffle up to here.
+    openers = pairs.where(opens_hour & (F.col("copies") > 0))
+    openers = with_pressure_delta(openers, keys, ["time"], previous="closing")
+    is_first_copy = F.col("copy") == 1
+    previous = F.when(F.col("aq_is_first") & is_first_copy, F.col("before")).otherwise(pressure)
+    others = (
+        unfold_copies(pairs.where(~opens_hour | (F.col("copies") > 1)))
+        .where(~(opens_hour & is_first_copy))
+        .withColumn(PRESSURE_DELTA, pressure - previous)
+    )
+    columns = [*hour, *MEASURES, PRESSURE_DELTA, F.lit(BUILT_IN_PROFILE).alias("thresholds_id")]
+    return openers.select(*columns).union(others.select(*columns))
 
 
 def hourly_facts(
@@ -98,16 +114,13 @@ def hourly_facts(
     """The facts from stored readings, now or as they stood at ``as_of`` (UTC).
 
     Each feed picks its newest file for a day on its own. Values stay as they were fetched, unless
-    the files' ``units`` are given to convert them to °C and km/h. The winning files are worked out
-    at once and saved in ``scratch``, by default a new one, which must outlive the result.
+    the files' ``units`` are given to convert them to °C and km/h. A ``scratch`` takes the winning
+    claims, so that Spark knows their size when it plans the rest, and must outlive the result.
     """
-    contest = Contest(stored, keys=keys, as_of=as_of)
-    winners = contest.winners()
-    winners = (scratch or Scratch(winners.sparkSession)).save(winners)
-    current = contest.readings(winners)
+    current = current_readings_per_feed(stored, keys, as_of, scratch)
     if units is not None:
         current[WEATHER] = in_standard_units(current[WEATHER], units)
-    return to_facts(pair_feeds(current, keys), keys, has_crowded_day(winners, keys))
+    return to_facts(current, keys)
 
 
 def unique_facts(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
@@ -124,3 +137,9 @@ def unique_facts(stored: Mapping[Feed, StoredFeed]) -> DataFrame:
     }
     facts = with_pressure_delta(pair_feeds(merged, lineage={FILE: "file"}), order=["time"])
     return facts.select("site_id", "time", *MEASURES, PRESSURE_DELTA, "weather_file", "aq_file")
+
+
+def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct row whose count differs, with its new count minus its old as ``change``."""
+    signed = old.withColumn("change", F.lit(-1)).unionByName(new.withColumn("change", F.lit(1)))
+    return signed.groupBy(*old.columns).agg(F.sum("change").alias("change")).where("change != 0")

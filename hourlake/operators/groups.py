@@ -59,8 +59,7 @@ def with_sequence(rows: DataFrame, keys: Sequence[str], order: str, piece: Colum
 
 def fold_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, each with its number of ``copies``."""
-    counted = rows.groupBy(F.struct(*rows.columns).alias("row")).agg(F.count("*").alias("copies"))
-    return counted.select("row.*", "copies")
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def unfold_copies(folded: DataFrame, per_piece: int = 10_000) -> DataFrame:

@@ -4,28 +4,16 @@ import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 from hourlake.functions.paths import feed_name
 
-# The column type for each kind of leaf. Whole numbers get doubles, as a fraction may follow.
-COLUMN_TYPES = {"number": DoubleType(), "string": StringType(), "boolean": BooleanType()}
-
 
 def count_leaves(files: DataFrame) -> DataFrame:
     """Count the ``files`` of each feed that have a ``field`` with a given set of leaf ``kinds``.
 
     A leaf is a string, number or boolean at any depth. ``field`` joins its keys with dots and adds
-    ``[]`` per array; ``steps`` is the same path as a JSON list, with null for an array. Bodies that
-    are not one JSON object are skipped. The counts are partial: each Arrow batch gives its own.
+    ``[]`` per array. Bodies that are not one JSON object are skipped. The counts are partial: each
+    Arrow batch gives its own. Python reads the bodies, as Spark forgets how a number is spelled.
     """
 
     # Nested and self-contained, so that executors need not have the package installed.
@@ -38,16 +26,16 @@ def count_leaves(files: DataFrame) -> DataFrame:
         # Objects become tuples of pairs, which keeps repeated keys. int() rejects NaN and Infinity.
         decode = json.JSONDecoder(object_pairs_hook=tuple, parse_constant=int).decode
 
-        def visit(values, field, steps, leaves):
+        def visit(values, field, leaves):
             types = set(map(type, values))
             for leaf_type in types & kind_of.keys():
-                leaves.setdefault(field, (steps, set()))[1].add(kind_of[leaf_type])
+                leaves.setdefault(field[1:], set()).add(kind_of[leaf_type])
             for value in values if types & {tuple, list} else ():
                 if isinstance(value, list):
-                    visit(value, f"{field}[]", (*steps, None), leaves)
+                    visit(value, f"{field}[]", leaves)
                 elif isinstance(value, tuple):
                     for key, member in value:
-                        visit([member], f"{field}.{key}" if steps else key, (*steps, key), leaves)
+                        visit([member], f"{field}.{key}", leaves)
 
         for batch in batches:
             tally = Counter()
@@ -55,28 +43,25 @@ def count_leaves(files: DataFrame) -> DataFrame:
                 leaves = {}
                 try:
                     if isinstance(document := decode(body), tuple):
-                        visit([document], "", (), leaves)
+                        visit([document], "", leaves)
                 except (ValueError, RecursionError):
                     continue
-                for field, (steps, kinds) in leaves.items():
-                    tally[feed, field, steps, frozenset(kinds)] += 1
+                for field, kinds in leaves.items():
+                    tally[feed, field, frozenset(kinds)] += 1
             rows = [
                 {
                     "feed": feed,
                     "field": field.encode(errors="replace").decode(),
-                    "steps": json.dumps(steps),
                     "kinds": list(kinds),
                     "files": files_seen,
                 }
-                for (feed, field, steps, kinds), files_seen in tally.items()
+                for (feed, field, kinds), files_seen in tally.items()
             ]
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
     bodies = files.select(feed_name(F.col("path")).alias("feed"), "body").dropna()
-    return bodies.mapInArrow(
-        count, "feed string, field string, steps string, kinds array<string>, files long"
-    )
+    return bodies.mapInArrow(count, "feed string, field string, kinds array<string>, files long")
 
 
 def field_inventory(files: DataFrame) -> DataFrame:
@@ -101,53 +86,3 @@ def field_inventory(files: DataFrame) -> DataFrame:
             F.sum(with_text).alias("string_files"),
         )
     )
-
-
-def widen_to_fit(schema: StructType, files: DataFrame, max_fields: int) -> tuple[StructType, bool]:
-    """``schema`` with a column for each new field of the files, and whether every field has one.
-
-    No present column changes its type. A field gets none if its name differs from another's only
-    in case, or if it is among the rarest of more than ``max_fields``, as when keys hold data.
-    """
-    kind = F.when(F.col("kind").isin("bigint", "double"), "number").otherwise(F.col("kind"))
-    commonest = (
-        count_leaves(files)
-        .withColumn("kind", F.explode("kinds"))
-        .groupBy("steps", kind.alias("kind"))
-        .agg(F.sum("files").alias("files"))
-        .orderBy(F.desc("files"), "steps", "kind")
-        .take(max_fields + 1)
-    )
-    too_rare = commonest[-1].files if len(commonest) > max_fields else 0
-    for leaf in commonest:
-        if leaf.files > too_rare:
-            schema = _with_leaf(schema, json.loads(leaf.steps), COLUMN_TYPES[leaf.kind])
-    is_missed = any(_lacks_key(schema, json.loads(leaf.steps)) for leaf in commonest)
-    return schema, not (too_rare or is_missed)
-
-
-def _with_leaf(known: DataType | None, steps: list[str | None], leaf: DataType) -> DataType:
-    if not steps:
-        return leaf if known is None else known
-    step, rest = steps[0], steps[1:]
-    if step is None:
-        if known is None:
-            return ArrayType(_with_leaf(None, rest, leaf))
-        if isinstance(known, ArrayType):
-            return ArrayType(_with_leaf(known.elementType, rest, leaf))
-    elif known is None or isinstance(known, StructType):
-        members = {field.name: field.dataType for field in known or ()}
-        # Spark cannot store two names that differ only in case.
-        if step in members or step.lower() not in map(str.lower, members):
-            members[step] = _with_leaf(members.get(step), rest, leaf)
-        return StructType([StructField(name, member) for name, member in members.items()])
-    return known
-
-
-def _lacks_key(known: DataType, steps: list[str | None]) -> bool:
-    """Whether parsing with ``known`` would pass over the leaf without any complaint."""
-    if steps and steps[0] is None and isinstance(known, ArrayType):
-        return _lacks_key(known.elementType, steps[1:])
-    if steps and steps[0] is not None and isinstance(known, StructType):
-        return steps[0] not in known.names or _lacks_key(known[steps[0]].dataType, steps[1:])
-    return False

@@ -2,17 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourlake.feeds import AQ, FEEDS, VERSION, Feed
+from hourlake.feeds import FEEDS, VERSION, Feed
 from hourlake.functions.clock import parse_date
 from hourlake.operators.coverage import file_days
 from hourlake.operators.versions import StoredFeed
 
-# Ranges up to this length are cheaper to list day by day than to hold against the readings.
-USUAL_RANGE_DAYS = 1000
-
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Add the parsed ``first_day`` and ``last_day``, and ``problem``, which is null if valid."""
@@ -25,32 +22,42 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"first_day": first, "last_day": last, "problem": problem})
 
 
-def requested_days(validated: DataFrame, readings: DataFrame) -> DataFrame:
-    """One row per valid request and ``day`` of its range, both ends included.
+def requested_ranges(validated: DataFrame) -> DataFrame:
+    """Each site's valid requests, merged into ranges from ``first_day`` to ``last_day``.
 
-    A mistyped year can ask for millions of days. If any range is unusual, the days before the
-    first and after the last of all ``readings`` are not listed, as nothing can lie on them.
+    Ranges are never listed day by day, as a mistyped year can ask for millions of days.
     """
     valid = validated.where(F.col("problem").isNull())
-    first, last = F.col("first_day"), F.col("last_day")
-    if not valid.where(F.datediff(last, first) > USUAL_RANGE_DAYS).isEmpty():
-        first = F.greatest(first, readings.select(F.to_date(F.min("time"))).scalar())
-        last = F.least(last, readings.select(F.to_date(F.max("time"))).scalar())
-    listed = valid.withColumn("day", F.when(first <= last, F.sequence(first, last)))
-    return listed.withColumn("day", F.explode("day"))
+    longest = valid.groupBy("site_id", "first_day").agg(F.max("last_day").alias("last_day"))
+    by_start = Window.partitionBy("site_id").orderBy("first_day")
+    reach = F.max("last_day").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        longest.withColumn("follows_gap", F.col("first_day") > reach)
+        .withColumn("range", F.count_if("follows_gap").over(by_start))
+        .groupBy("site_id", "range")
+        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+        .drop("range")
+    )
+
+
+def within_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The rows whose ``time`` lies in one of their site's ``ranges``."""
+    wanted = ranges.withColumnRenamed("site_id", "_site")
+    covers = F.expr("site_id = _site AND date(time) BETWEEN first_day AND last_day")
+    return rows.join(wanted, covers, "left_semi")
 
 
 def request_outcomes(requests: DataFrame, stored: Mapping[Feed, StoredFeed]) -> DataFrame:
     """Per request, the days on which both feeds were fetched since it was made.
 
-    Requests meet the stored data day by day, so a site with many of both is spread over its days.
+    A request meets only the days that its site has, however many it asks for.
     """
     newest = [F.max(F.when(F.col("feed") == f.name, F.col(VERSION))).alias(f.name) for f in FEEDS]
     fetched = file_days(stored).groupBy("site_id", "day").agg(*newest)
     validated = validate_requests(requests)
     served = (
-        requested_days(validated, stored[AQ].readings)
-        .join(fetched, ["site_id", "day"])
+        validated.join(fetched, "site_id")
+        .where("day BETWEEN first_day AND last_day")
         .where((F.col("weather") >= F.col("requested_at")) & (F.col("aq") >= F.col("requested_at")))
         .groupBy("request_id")
         .agg(F.count("*").alias("served"))

@@ -10,7 +10,7 @@ from hourlake.functions.reshape import aggregate_as_rows, named, stack_feeds, un
 from hourlake.operators.documents import to_versioned_readings
 from hourlake.operators.groups import join_grouped
 from hourlake.operators.readings import CONVERSIONS
-from hourlake.operators.versions import StoredFeed, claimed_readings, claims, hashed, stored_claims
+from hourlake.operators.versions import StoredFeed, claimed_readings, claims, stored_claims
 
 
 def document_outcomes(
@@ -58,7 +58,7 @@ def revised_readings(stored: StoredFeed) -> DataFrame:
     contenders = stored_claims(timed).where(F.col("site_id").isNotNull())
     days = contenders.groupBy(*day).agg((F.min(VERSION) < F.max(VERSION)).alias("is_revised"))
     revised = join_grouped(contenders, days.where("is_revised"), day)
-    return claimed_readings(timed.readings, hashed(revised))
+    return claimed_readings(timed.readings, revised)
 
 
 def first_and_last(stored: StoredFeed, measures: Sequence[str]) -> DataFrame:

@@ -9,7 +9,6 @@ is part of that join's key, the versions of a much-polled site spread over all t
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from typing import NamedTuple, Self
 
@@ -17,15 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.feeds import FILE, SITE, VERSION, Feed
-from hourlake.functions.reshape import split_feeds, stack_feeds, union_all
-from hourlake.operators.days import Days, on_dates
+from hourlake.functions.reshape import split_feeds, stack_feeds
+from hourlake.operators.days import on_dates
+from hourlake.sources.workspace import Scratch
 
 ROW_VERSION = "row_version"
 
-# Up to this many saved claims, Spark may find them small enough to broadcast, which leaves the
-# readings unshuffled.
-FEW_CLAIMS = 1_000_000
-
 
 class StoredFeed(NamedTuple):
     """A feed's readings of all versions, and one metadata row per file."""
@@ -112,62 +108,32 @@ def current_readings(
 ) -> DataFrame:
     """A feed's current readings with their version."""
     winners = newest_per_day(stored_claims(stored, keys), keys, "day", break_ties)
-    return claimed_readings(stored.readings, hashed(winners), keys)
-
+    return claimed_readings(stored.readings, winners, keys)
 
-def current_by_row_version(readings: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
-    """The current ones of readings that carry their own version, as in the old table layout.
 
-    That version is a load time, which any number of files can share. Unlike with
-    :func:`newest_per_day`, their tied readings do not meet in one task.
-    """
-    versioned = readings.where(F.col(VERSION).isNotNull())
-    winners = newest_per_day(claims(versioned, keys), keys, "day")
-    return claimed_readings(versioned, hashed(winners), keys)
+def current_readings_per_feed(
+    stored: Mapping[Feed, StoredFeed],
+    keys: Sequence[str] = SITE,
+    as_of: datetime | None = None,
+    scratch: Scratch | None = None,
+) -> dict[Feed, DataFrame]:
+    """Each feed's current readings that have a time, by way of winners saved in any ``scratch``."""
+    timed = {feed: tables.timed() for feed, tables in stored.items()}
+    winners = {f: newest_per_day(stored_claims(timed[f], keys, as_of), keys, "day") for f in timed}
+    if scratch:
+        winners = split_feeds(scratch.save(stack_feeds(winners)))
+    return {feed: claimed_readings(timed[feed].readings, winners[feed], keys) for feed in timed}
 
 
-def hashed(chosen: DataFrame) -> DataFrame:
-    """Have claims joined without a sort. That is safe, as they are unique and few per partition."""
-    return chosen.hint("shuffle_hash")
+def winning_claims(readings: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
+    """The claims with each day's greatest version, of readings that carry their own."""
+    return newest_per_day(claims(readings, keys), keys, "day")
 
 
-@dataclass(frozen=True)
-class Contest:
-    """All feeds' stored readings, and any that have just ``arrived``, competing for their days.
+def current_by_row_version(readings: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
+    """The current ones of readings that carry their own version.
 
-    Arrived readings carry their version. With ``days``, only those are decided. The contest has
-    two steps, so that a job can save the :meth:`winners` and see how many they are before it moves
-    any :meth:`readings`.
+    Unlike with :func:`newest_per_day`, the readings of tied files do not meet in one task.
     """
-
-    stored: Mapping[Feed, StoredFeed]
-    arrived: Mapping[Feed, DataFrame] | None = None
-    days: Days | None = None
-    keys: Sequence[str] = SITE
-    as_of: datetime | None = None
-
-    def winners(self) -> DataFrame:
-        """The winning claims of each ``feed``. Those of arrived readings have ``is_new`` set."""
-        old = {f: stored_claims(self._contending(f), self.keys, self.as_of) for f in self.stored}
-        contenders = stack_feeds(old).withColumn("is_new", F.lit(False))
-        if self.arrived:
-            new = stack_feeds({f: claims(rows, self.keys) for f, rows in self.arrived.items()})
-            contenders = union_all([contenders, new.withColumn("is_new", F.lit(True))])
-        if self.days:
-            contenders = self.days.keep(contenders, "day")
-        return newest_per_day(contenders, (*self.keys, "feed"), "day")
-
-    def readings(self, winners: DataFrame) -> dict[Feed, DataFrame]:
-        """Each feed's readings behind the saved ``winners``, with their version."""
-        chosen = winners if winners.count() <= FEW_CLAIMS else hashed(winners)
-        current = {}
-        for feed, won in split_feeds(chosen).items():
-            stored = self._contending(feed).readings
-            current[feed] = claimed_readings(stored, won.where("NOT is_new"), self.keys)
-            if self.arrived:
-                new = claimed_readings(self.arrived[feed], won.where("is_new"), self.keys)
-                current[feed] = current[feed].unionByName(new)
-        return current
-
-    def _contending(self, feed: Feed) -> StoredFeed:
-        return self.stored[feed].on(self.days.dates) if self.days else self.stored[feed].timed()
+    versioned = readings.where(F.col(VERSION).isNotNull())
+    return claimed_readings(versioned, winning_claims(versioned, keys), keys)

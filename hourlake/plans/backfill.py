@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake import schemas
-from hourlake.feeds import FEEDS, FILE, VERSION, Feed
-from hourlake.functions.reshape import union_all
-from hourlake.operators.days import Days, on_dates
-from hourlake.operators.documents import to_versioned_readings
+from hourlake.feeds import FEEDS, VERSION, Feed
+from hourlake.functions.reshape import split_feeds, stack_feeds
+from hourlake.operators.days import Days
 from hourlake.operators.facts import pair_feeds
-from hourlake.operators.requests import requested_days, validate_requests
-from hourlake.operators.versions import Contest, StoredFeed
+from hourlake.operators.requests import requested_ranges, validate_requests, within_ranges
+from hourlake.operators.versions import StoredFeed, attach_version, current_by_row_version
+from hourlake.plans.load import has_adopted, load_documents
+from hourlake.plans.refresh import merge_documents, start_star
 from hourlake.plans.steps import side_by_side
 from hourlake.sources.day_table import DayTable
 from hourlake.sources.lake import Lake
@@ -21,59 +22,66 @@ from hourlake.sources.table import Table, publish
 from hourlake.sources.workspace import Scratch
 
 
-def backfilled_readings(lake: Lake, feed: Feed) -> Table:
-    """Every version that backfills have loaded for a feed."""
-    path = lake.silver(f"backfilled_{feed.name}")
-    return Table(lake.spark, path, schemas.versioned_readings(feed))
+def backfilled_facts(lake: Lake) -> DayTable:
+    """The paired hours of every day that was ever requested, with the versions that served it."""
+    path = lake.gold("backfilled_facts")
+    return DayTable(lake.spark, path, schemas.VERSIONED_HOURS, lake.buckets)
 
 
-def backfilled_facts(lake: Lake) -> DayTable:
-    """The paired hours of every day that was ever requested, with their versions."""
-    return DayTable(lake.spark, lake.gold("backfilled_facts"), schemas.VERSIONED_HOURS)
+def accept_requests(requests: DataFrame, lake: Lake) -> DataFrame:
+    """Set invalid requests aside in ``rejected_requests``; return the others' ranges as written."""
+    validated = validate_requests(requests)
+    rejected = validated.where(F.col("problem").isNotNull()).select(*requests.columns, "problem")
+    return side_by_side(
+        lake.spark,
+        partial(publish, requested_ranges(validated), lake.silver("requested_ranges")),
+        partial(publish, rejected, lake.silver("rejected_requests")),
+    )[0]
 
 
 def run_backfill(
     requests: DataFrame,
     documents: Mapping[Feed, DataFrame],
-    stored: Mapping[Feed, StoredFeed],
+    stored: Mapping[Feed, StoredFeed] | None,
     lake: Lake,
 ) -> DataFrame:
     """Serve ``requests`` of ``site_id``, ``start_date`` and ``end_date``; return their days' facts.
 
-    Invalid requests are set aside in ``rejected_requests``. The documents' readings of requested
-    days are appended to the job's own tables, each file and day once, and compete there with the
-    stored readings, so an older document never displaces a newer day. Other days stay as they are.
-    """
-    validated = validate_requests(requests)
-    rejected = validated.where(F.col("problem").isNotNull()).select(*requests.columns, "problem")
-    fetched = {feed: to_versioned_readings(documents[feed], feed) for feed in FEEDS}
-    tables = {feed: backfilled_readings(lake, feed) for feed in FEEDS}
-    known = union_all(
-        rows.select("time")
-        for feed in FEEDS
-        for rows in (stored[feed].readings, fetched[feed], tables[feed].read_if_written())
-    )
-    wanted = Days.of(requested_days(validated, known), time="day")
-    covered = Days(publish(wanted.frame, lake.silver("requested_days")))
-    ever_covered = Table(lake.spark, lake.silver("backfilled_days"), covered.frame.schema)
+    The documents' readings of requested days join the lake's normalized tables, each file and day
+    once. They compete with all other versions, so an older document never displaces a newer day.
 
-    side_by_side(
-        lake.spark,
-        partial(publish, rejected, lake.silver("rejected_requests")),
-        partial(ever_covered.append, covered.frame.subtract(ever_covered.read_if_written())),
-        *[partial(_load, tables[feed], covered.keep(fetched[feed])) for feed in FEEDS],
-    )
+    A lake with published facts has those days replaced there too, and first adopts any readings
+    ``stored`` outside it. A lake without leaves such readings where they are.
+    """
+    ranges = accept_requests(requests, lake)
+    if not lake.facts.is_built:
+        load_documents(documents, lake, ranges)
+    else:
+        if stored and not has_adopted(lake):
+            start_star(stored, lake)
+        merge_documents(documents, lake, ranges)
 
-    facts, due = backfilled_facts(lake), covered
-    if unfinished := facts.unfinished_dates:
-        due = covered.union(Days(on_dates(ever_covered.read(), unfinished, "day")))
-    contest = Contest(stored, {feed: table.read() for feed, table in tables.items()}, due)
+    ever_requested = Table(lake.spark, lake.silver("backfilled_ranges"), ranges.schema)
+    ever_requested.append(ranges.subtract(ever_requested.read_if_written()))
+    report = backfilled_facts(lake)
+    due = ever_requested.read() if report.unfinished else ranges
+    outside = {} if has_adopted(lake) else stored or {}
     with Scratch(lake.spark) as scratch:
-        current = contest.readings(scratch.save(contest.winners()))
-        facts.replace_days(due, pair_feeds(current, lineage={VERSION: "version"}))
-    return facts.read_days(covered)
+        versions = {feed: _versions_in(due, feed, lake, outside.get(feed)) for feed in FEEDS}
+        contenders = scratch.save(stack_feeds(versions))
+        days = Days(publish(Days.of(contenders).frame, lake.silver("requested_days")))
+        current = {f: current_by_row_version(rows) for f, rows in split_feeds(contenders).items()}
+        report.replace_days(days, pair_feeds(current, lineage={VERSION: "version"}))
+    return within_ranges(report.read_cells(report.cells_of(days)), ranges)
 
 
-def _load(table: Table, readings: DataFrame) -> None:
-    """Append the readings of each file and day that the table does not hold yet."""
-    table.append(Days.of(table.read_if_written(), keys=[FILE]).drop(readings))
+def _versions_in(
+    ranges: DataFrame, feed: Feed, lake: Lake, outside: StoredFeed | None
+) -> DataFrame:
+    """All readings of a feed that lie in ``ranges``, each with its version."""
+    table = lake.readings(feed)
+    readings = within_ranges(table.read_cells(table.cells_in(ranges)), ranges)
+    if outside is None:
+        return readings
+    others = attach_version(within_ranges(outside.readings, ranges), outside.metadata)
+    return readings.unionByName(others)

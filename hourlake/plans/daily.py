@@ -5,43 +5,29 @@ from pyspark.sql import functions as F
 
 from hourlake.feeds import FEEDS
 from hourlake.functions.reshape import union_all
-from hourlake.operators.days import Days
-from hourlake.plans.refresh import republish_days
-from hourlake.plans.star import publish_star, publish_thresholds, publish_times
+from hourlake.plans.refresh import publish_loaded
 from hourlake.sources.lake import Lake
 from hourlake.sources.landing import Landing
 from hourlake.streaming.ingest import ingest
-from hourlake.streaming.run import drain_into
 
 
 def run_daily(
-    landing: Landing, output: str, profiles: DataFrame | None = None, incremental: bool = False
+    landing: Landing,
+    output: str | Lake,
+    profiles: DataFrame | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
     """Load both feeds' new files into the lake at ``output``, publish, and return the facts.
 
-    The facts and both dimensions are overwritten. With ``incremental``, only the site-days that
-    gained readings are built again, which gives the same tables at the cost of the weeks touched.
+    The facts and the time dimension are overwritten from all readings that any job has loaded.
+    With ``incremental``, only the site-days that changed are built again, which gives the same
+    tables. Without ``profiles``, those of earlier runs stay.
 
-    The job can be stopped anywhere and run again. Publishing is itself a stream over the loaded
-    readings, so it catches up on an interrupted run, and without new readings it does nothing.
+    The job can be stopped anywhere and run again. Without new files it changes nothing.
     """
-    lake = Lake(landing.spark, output)
+    lake = Lake(landing.spark, output) if isinstance(output, str) else output
     ingest(landing, lake)
-
-    def publish_loaded(loaded: DataFrame, _batch_id: int) -> None:
-        if incremental and lake.facts.is_built:
-            publish_thresholds(profiles, lake)
-            republish_days(lake.facts, lake.all_stored(), Days.of(loaded))
-            publish_times(lake.facts.read(), lake)
-        else:
-            publish_star(lake.all_stored(), lake, profiles)
-
-    hours = union_all(lake.readings(feed).stream().select("site_id", "time") for feed in FEEDS)
-    drain_into(hours, lake.checkpoint(lake.facts.path), publish_loaded)
-    if not lake.facts.is_built:
-        publish_star(lake.all_stored(), lake, profiles)
-    elif profiles is not None:
-        publish_thresholds(profiles, lake)
+    publish_loaded(lake, profiles, incremental)
     return lake.facts.read()
 
 

@@ -1,13 +1,18 @@
-"""Dry runs of the daily job on real files, to prove its recovery on a given cluster and storage.
+"""Dry runs of the jobs on real input, to prove their recovery on a given cluster and storage.
 
-Each works in an empty folder and delivers the files in two parts: first those that landed before
-the last date, then the rest.
+Each works in a folder of its own and delivers its input in two parts.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourlake.feeds import FILE, Feed
+from hourlake.functions.paths import routed_version
+from hourlake.functions.reshape import union_all
 from hourlake.plans.daily import run_daily
+from hourlake.plans.refresh import merge_documents
 from hourlake.sources.lake import Lake
 from hourlake.sources.landing import LandingTable
 from hourlake.streaming.ingest import ingest
@@ -32,6 +37,15 @@ def rehearse_next_day(files: DataFrame, lake: Lake) -> None:
         run_daily(landing, lake.root, incremental=True)
 
 
+def merge_newest_first(documents: Mapping[Feed, DataFrame], lake: Lake) -> None:
+    """Merge the documents of the last fetch date, and only then all the older ones."""
+    fetched_on = F.to_date(routed_version(F.col(FILE)))
+    paths = union_all(rows.select(FILE) for rows in documents.values())
+    is_newest = fetched_on.eqNullSafe(paths.agg(F.max(fetched_on)).first()[0])
+    for part in (is_newest, ~is_newest):
+        merge_documents({feed: rows.where(part) for feed, rows in documents.items()}, lake)
+
+
 def _split_at_last_date(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     landed_on = F.to_date("landed_at")
     is_earlier = landed_on < files.select(F.max(landed_on)).scalar()

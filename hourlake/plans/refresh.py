@@ -1,90 +1,142 @@
-"""Incremental refresh of the published facts, with the same result as a full rebuild.
+"""Keeping the star equal to a rebuild from the lake's readings, at the cost of the change.
 
-What to rewrite follows from the inputs alone, not from the state of the table, so a refresh can be
-repeated after a stop at any point.
+What to rewrite follows from the backlog and the readings, not from the state of the facts, so an
+update can be repeated after a stop at any point, by the same job or by another.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourlake.feeds import WEATHER, Feed
-from hourlake.functions.reshape import stack_feeds
+from hourlake.feeds import FEEDS, SITE, VERSION, WEATHER, Feed
+from hourlake.functions.reshape import split_feeds, stack_feeds
 from hourlake.operators.days import Days
-from hourlake.operators.documents import to_versioned_readings
-from hourlake.operators.facts import has_crowded_day, pair_feeds, to_facts
-from hourlake.operators.versions import Contest, StoredFeed
-from hourlake.sources.day_table import DayTable
+from hourlake.operators.facts import fact_changes, to_facts
+from hourlake.operators.versions import StoredFeed, claimed_readings, winning_claims
+from hourlake.plans.load import adopt_stored, has_adopted, load_documents
+from hourlake.plans.star import is_one_off, publish_thresholds, publish_times, update_times
+from hourlake.plans.steps import side_by_side
+from hourlake.sources.day_table import IndexedDayTable
+from hourlake.sources.lake import Lake
 from hourlake.sources.workspace import Scratch
 
+ReadingsOn = Callable[[Days], Mapping[Feed, DataFrame]]
+
+
+def start_star(
+    stored: Mapping[Feed, StoredFeed], lake: Lake, profiles: DataFrame | None = None
+) -> None:
+    """Adopt readings stored outside the lake, unless it already has, and publish the star."""
+    finish_update(lake)
+    adopt_stored(stored, lake)
+    publish_loaded(lake, profiles)
+
 
 def merge_documents(
-    facts: DayTable, stored: Mapping[Feed, StoredFeed], documents: Mapping[Feed, DataFrame]
+    documents: Mapping[Feed, DataFrame], lake: Lake, ranges: DataFrame | None = None
 ) -> None:
-    """Merge all ``documents`` that are not stored yet into ``facts`` built from stored readings.
+    """Store new documents, or their days in ``ranges``, and bring the star up to date.
 
-    A site-day changes if a document wins it or ties for it.
+    Documents of earlier runs need not be given again, and change nothing if they are.
     """
-    arrived = {feed: to_versioned_readings(rows, feed) for feed, rows in documents.items()}
-    with Scratch(facts.spark) as scratch:
-        touched = _with_unfinished(Days.of(stack_feeds(arrived)), facts, stored)
-        contest = Contest(stored, arrived, Days(scratch.save(touched.frame)))
-        has_new_winner = F.bool_or("is_new").over(Window.partitionBy("site_id", "day"))
-        is_changed = has_new_winner | F.col("day").isin(facts.unfinished_dates)
-        winners = scratch.save(contest.winners().withColumn("changed", is_changed).where("changed"))
-        replace_fact_days(facts, winners, pair_feeds(contest.readings(winners)), scratch)
+    finish_update(lake)
+    load_documents(documents, lake, ranges)
+    publish_loaded(lake)
 
 
-def republish_days(facts: DayTable, stored: Mapping[Feed, StoredFeed], days: Days) -> None:
-    """Bring ``facts`` up to date with stored readings that have gained rows on ``days``."""
-    with Scratch(facts.spark) as scratch:
-        changed = Days(scratch.save(_with_unfinished(days, facts, stored).frame))
-        contest = Contest(stored, days=changed)
-        winners = scratch.save(contest.winners())
-        replace_fact_days(facts, winners, pair_feeds(contest.readings(winners)), scratch)
+def finish_update(lake: Lake) -> None:
+    """Complete an update that stopped after recording its changes. Call it before any load.
 
+    Those changes would be incomplete if more readings arrived before they are applied.
+    """
+    if lake.changes.last_update == lake.backlog.update > 0:
+        publish_loaded(lake)
 
-def _with_unfinished(days: Days, facts: DayTable, stored: Mapping[Feed, StoredFeed]) -> Days:
-    """``days`` and all that can have facts in the weeks where an earlier refresh stopped."""
-    dates = facts.unfinished_dates
-    return days.union(Days.of(stored[WEATHER].on(dates).readings)) if dates else days
 
+def publish_loaded(lake: Lake, profiles: DataFrame | None = None, incremental: bool = True) -> None:
+    """Publish whatever was loaded since the last update; if nothing was, leave the facts alone.
 
-def replace_fact_days(
-    facts: DayTable, claims: DataFrame, paired: DataFrame, scratch: Scratch
-) -> None:
-    """Make ``paired`` hours the content of the site-days in ``claims`` and keep all deltas right.
+    Without ``incremental`` everything is built anew, except in a lake whose change feed is on.
+    """
+    if is_one_off(lake) and not has_adopted(lake):
+        raise ValueError(f"Adopt the readings behind {lake.facts.path} before updating it")
+    publish_thresholds(profiles, lake)
+    loaded = lake.backlog.read()
+    is_rebuild_wanted = loaded is not None and not (incremental or lake.changes.is_on)
+    if is_rebuild_wanted or not (lake.backlog.update and lake.facts.is_built):
+        rebuild_star(lake)
+        return
+    if not lake.times.is_published:
+        publish_times(lake.facts.read(), lake)
+    if loaded is not None:
+        _update_star(lake, loaded)
+
+
+def rebuild_star(lake: Lake) -> None:
+    """Overwrite the facts and the time dimension from all of the lake's readings."""
+    with Scratch(lake.spark) as scratch:
+        readings = {feed: lake.readings(feed).read() for feed in FEEDS}
+        lake.facts.overwrite(facts_of(readings, scratch))
+    times = partial(publish_times, lake.facts.read(), lake)
+    side_by_side(lake.spark, times, lake.facts.build_index)
+    lake.backlog.close()
+
+
+def _update_star(lake: Lake, loaded: DataFrame) -> None:
+    """Replace the days that a loaded file wins or ties for, and any that a stop has damaged."""
+    facts = lake.facts
+
+    def readings_on(days: Days) -> dict[Feed, DataFrame]:
+        return {feed: lake.readings(feed).read_days(days) for feed in FEEDS}
+
+    winners = _winners(readings_on(Days(loaded.select(*SITE, "day"))))
+    newly_won = winners.join(loaded, ["feed", *SITE, "day", VERSION], "left_semi")
+    changed = Days.of(newly_won, time="day")
+    if unfinished := facts.unfinished:
+        changed = changed.union(Days.of(lake.readings(WEATHER).read_cells(unfinished)))
+    with Scratch(lake.spark) as scratch:
+        days, rows = revise_facts(facts, Days(scratch.save(changed.frame)), readings_on, scratch)
+        if lake.changes.is_on:
+            rows = scratch.save(rows)
+            lake.changes.record(lake.backlog.update, fact_changes(facts.read_days(days), rows))
+        facts.replace_days(days, rows)
+        update_times({day for day, _ in days.dates_and_buckets(facts.buckets)}, lake, scratch)
+    lake.backlog.close()
+
+
+def revise_facts(
+    facts: IndexedDayTable, changed: Days, readings_on: ReadingsOn, scratch: Scratch
+) -> tuple[Days, DataFrame]:
+    """The days to replace in ``facts`` because of the ``changed`` ones, and their new rows.
 
     A changed day's first delta needs the site's published day before it, and the published day
-    after it needs its own first delta repaired, however far away either is. They are found from
-    the table's site and time columns alone; whole rows are read only for those days.
+    after it needs its own first delta repaired, however far away either is. The table's list of
+    days tells which they are.
     """
-    if not facts.is_built:
-        raise ValueError(f"Publish the facts at {facts.path} in full before refreshing them")
-    nearby = scratch.save(_changed_and_adjacent_days(facts.read(), claims))
-    neighbours = Days(nearby.where("NOT is_changed").select("site_id", "day"))
-    rewritten = Days(nearby.where("is_changed OR follows_change").select("site_id", "day"))
-    hours = paired.unionByName(facts.read_days(neighbours).select(*paired.columns))
-    facts.replace_days(rewritten, rewritten.keep(to_facts(hours, crowded=has_crowded_day(nearby))))
-
-
-def _changed_and_adjacent_days(facts: DataFrame, claims: DataFrame) -> DataFrame:
-    published = (
-        facts.groupBy("site_id", F.to_date("time").alias("day"))
-        .agg(F.count("*").alias("readings"), F.lit(False).alias("is_changed"))
-        .join(claims.select("site_id").distinct(), "site_id", "left_semi")
-    )
-    changed = claims.groupBy("site_id", "day").agg(
-        F.sum("readings").alias("readings"), F.lit(True).alias("is_changed")
-    )
-    by_day = Window.partitionBy("site_id").orderBy("day")
-    return (
-        published.unionByName(changed)
-        .repartition("site_id")
-        .groupBy("site_id", "day")
-        .agg(F.max("readings").alias("readings"), F.bool_or("is_changed").alias("is_changed"))
+    published = facts.days_in({cell.bucket for cell in facts.cells_of(changed)})
+    by_day = Window.partitionBy(*SITE).orderBy("day")
+    nearby = scratch.save(
+        published.frame.withColumn("is_changed", F.lit(False))
+        .unionByName(changed.frame.withColumn("is_changed", F.lit(True)))
+        .repartition(*SITE)
+        .groupBy(*SITE, "day")
+        .agg(F.bool_or("is_changed").alias("is_changed"))
         .withColumn("follows_change", F.lag("is_changed", 1, False).over(by_day))
         .withColumn("precedes_change", F.lead("is_changed", 1, False).over(by_day))
         .where("is_changed OR follows_change OR precedes_change")
     )
+    rewritten = Days(nearby.where("is_changed OR follows_change").select(*SITE, "day"))
+    readings = readings_on(Days(nearby.select(*SITE, "day")))
+    return rewritten, rewritten.keep(facts_of(readings, scratch))
+
+
+def facts_of(readings: Mapping[Feed, DataFrame], scratch: Scratch) -> DataFrame:
+    """The facts of readings that carry their own version."""
+    winners = split_feeds(scratch.save(_winners(readings)))
+    return to_facts({feed: claimed_readings(readings[feed], winners[feed]) for feed in FEEDS})
+
+
+def _winners(readings: Mapping[Feed, DataFrame]) -> DataFrame:
+    return stack_feeds({feed: winning_claims(rows) for feed, rows in readings.items()})

@@ -1,16 +1,21 @@
 """Publishing the star schema and the dashboard's scorecard."""
 
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Collection, Mapping
+from datetime import date
+from itertools import product
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
 from hourlake.feeds import Feed
+from hourlake.operators.days import on_dates
 from hourlake.operators.dimensions import join_dimensions, thresholds_dimension, time_dimension
 from hourlake.operators.facts import hourly_facts
 from hourlake.operators.scoring import with_profile_scores
 from hourlake.operators.site_reports import daily_scorecard
 from hourlake.operators.versions import StoredFeed
+from hourlake.sources.day_table import cells_at
+from hourlake.sources.files import read_note, write_note
 from hourlake.sources.lake import Lake
 from hourlake.sources.table import publish
 from hourlake.sources.workspace import Scratch
@@ -23,28 +28,51 @@ class Star(NamedTuple):
     times: DataFrame
     thresholds: DataFrame
 
+    @classmethod
+    def of(cls, lake: Lake) -> Self:
+        return cls(lake.facts.read(), lake.times.read(), lake.thresholds.read())
+
 
 def publish_facts(stored: Mapping[Feed, StoredFeed], lake: Lake) -> DataFrame:
-    """Overwrite the facts from the stored readings and return them as written."""
+    """Overwrite the facts from readings that stay outside the lake; return them as written."""
+    write_note(lake.spark, lake.gold("_one_off"), "yes")
     with Scratch(lake.spark) as scratch:
         lake.facts.overwrite(hourly_facts(stored, scratch=scratch))
     return lake.facts.read()
 
 
+def is_one_off(lake: Lake) -> bool:
+    """Whether facts were published from outside readings, which an update would not see."""
+    return bool(read_note(lake.spark, lake.gold("_one_off")))
+
+
 def publish_times(rows: DataFrame, lake: Lake) -> DataFrame:
     """Overwrite the time dimension with the times of ``rows`` and return it as written."""
     return publish(time_dimension(rows), lake.times.path)
 
 
+def update_times(dates: Collection[date], lake: Lake, scratch: Scratch) -> None:
+    """Make the time dimension follow the facts on ``dates``, reading only those facts' times."""
+    times = lake.times.read()
+    facts = lake.facts.read_cells(cells_at(product(dates, range(lake.buckets))))
+    others = times.subtract(on_dates(times, dates))
+    publish(scratch.save(others.union(time_dimension(on_dates(facts, dates)))), lake.times.path)
+
+
 def publish_thresholds(profiles: DataFrame | None, lake: Lake) -> DataFrame:
-    """Overwrite the thresholds dimension and return it as written."""
+    """Publish ``profiles`` beside the built-in one. Given none, those published before stay."""
+    if profiles is None and lake.thresholds.is_published:
+        return lake.thresholds.read()
     return publish(thresholds_dimension(lake.spark, profiles), lake.thresholds.path)
 
 
 def publish_star(
     stored: Mapping[Feed, StoredFeed], lake: Lake, profiles: DataFrame | None = None
 ) -> Star:
-    """Overwrite the facts and both dimensions. No fact is published before its profile is."""
+    """Overwrite the star from readings that stay outside the lake, for a one-off publication.
+
+    No fact is published before its profile is.
+    """
     thresholds = publish_thresholds(profiles, lake)
     facts = publish_facts(stored, lake)
     return Star(facts, publish_times(facts, lake), thresholds)

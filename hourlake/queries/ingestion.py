@@ -1,15 +1,29 @@
 """Landed files into raw tables, and raw documents into normalized tables, all as streams."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hourlake.feeds import AQ, WEATHER, Feed
+from hourlake.feeds import AQ, FEEDS, FILE, VERSION, WEATHER, Feed
 from hourlake.functions.reshape import stack_feeds
-from hourlake.queries.sql_parts import each, flattened, parsed, stamp
+from hourlake.operators.documents import to_metadata, to_stamped_readings, to_units
+from hourlake.queries.sql_parts import (
+    ROUTED,
+    both_feeds,
+    each,
+    flattened,
+    local_time,
+    parsed,
+    stamp,
+)
 from hourlake.sources.data_folder import DataFolder
-from hourlake.sources.lake import new_lake
-from hourlake.streaming.inferred import ingest_inferred
-from hourlake.streaming.ingest import metadata_writer, raw_writer, readings_writer, units_writer
-from hourlake.streaming.run import drain
+from hourlake.sources.day_table import ReadingsTable
+from hourlake.sources.lake import Lake, new_lake
+from hourlake.sources.table import FileTable
+from hourlake.streaming.inferred import InferredTables
+from hourlake.streaming.ingest import raw_writer
+from hourlake.streaming.run import drain, drain_into
 
 
 def _raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -18,22 +32,28 @@ def _raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return lake.raw(feed).read().drop("corrupt_text")
 
 
-def _readings(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+def _normalized(
+    spark: SparkSession, data_dir: str, feed: Feed, table_of: Callable, flatten: Callable
+) -> ReadingsTable | FileTable:
+    """One normalized table of a new lake, after the feed's documents have streamed into it."""
     lake = new_lake(spark)
-    drain(readings_writer(DataFolder(spark, data_dir).documents(feed).stream(), lake, feed))
-    return lake.readings(feed).read()
+    table = table_of(lake, feed)
+    rows = flatten(DataFolder(spark, data_dir).documents(feed).stream(), feed)
+    drain_into(rows, lake.checkpoint(table.path), lambda batch, _: table.append_new(batch))
+    return table
+
+
+def _readings(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    table = _normalized(spark, data_dir, feed, Lake.readings, to_stamped_readings)
+    return table.read().drop(VERSION)
 
 
 def _units(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = new_lake(spark)
-    drain(units_writer(DataFolder(spark, data_dir).documents(feed).stream(), lake, feed))
-    return lake.units(feed).read()
+    return _normalized(spark, data_dir, feed, Lake.units, to_units).read_if_written()
 
 
 def _metadata(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = new_lake(spark)
-    drain(metadata_writer(DataFolder(spark, data_dir).documents(feed).stream(), lake, feed))
-    return lake.metadata(feed).read()
+    return _normalized(spark, data_dir, feed, Lake.metadata, to_metadata).read_if_written()
 
 
 def raw_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +74,49 @@ RAW_AQ_SQL = f"SELECT * FROM {parsed(AQ)}"
 
 def raw_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per landed file of either feed, typed by what the files hold rather than a schema."""
-    tables = ingest_inferred(DataFolder(spark, data_dir).landing.stream(), new_lake(spark))
-    rows = {feed: tables[feed].read().withColumnRenamed("document", feed.name) for feed in tables}
-    return stack_feeds(rows)
+    tables = InferredTables(new_lake(spark))
+    tables.ingest(DataFolder(spark, data_dir).landing.stream())
+    rows = {feed: tables.typed(feed).withColumnRenamed("document", feed.name) for feed in FEEDS}
+    return stack_feeds(rows).withColumn("content", F.to_json("content"))
+
+
+def all_measures(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Every hourly value of the landed files with its unit, also of measures nobody declared."""
+    tables = InferredTables(new_lake(spark))
+    tables.ingest(DataFolder(spark, data_dir).landing.table.replay(batches))
+    tables.normalize()
+    with_unit = tables.readings.read().join(tables.units.read(), ["feed", FILE, "measure"], "left")
+    return with_unit.select(*tables.readings.schema.names, "unit")
+
+
+def _all_measures_sql(feed: Feed) -> str:
+    has_arrays = each("json_type(object, '$.hourly.@') = 'ARRAY'", feed.fields, " AND ")
+    return f"""(
+    SELECT path, site_id, object, unnest(json_keys(object, '$.hourly')) AS measure,
+           unnest(json_extract(object, '$.hourly.*')) AS items
+    FROM {ROUTED} WHERE feed = '{feed.name}' AND {has_arrays})"""
+
+
+ALL_MEASURES_SQL = f"""
+WITH arrays AS (
+    SELECT feed, path, site_id, measure, json_extract(items, '$[*]') AS items,
+           json_extract_string(object, '$.hourly.time[*]') AS times,
+           json_extract(object, '$.hourly_units.*')[
+               list_position(json_keys(object, '$.hourly_units'), measure)] AS unit,
+           max(json_array_length(items)) OVER (PARTITION BY path)::BIGINT AS longest
+    FROM {both_feeds(_all_measures_sql)} WHERE json_type(items) = 'ARRAY'
+), cells AS (
+    SELECT * EXCLUDE (items, times), unnest(range(longest)) AS position,
+           unnest(items) AS item, unnest(times) AS text
+    FROM arrays WHERE measure != 'time'
+)
+SELECT feed, path AS _source_file, site_id, measure, position::INTEGER AS position,
+       {local_time("text")} AS time,
+       CASE WHEN json_type(item) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              OR regexp_full_match(item ->> '$', '[-+]?[0-9]+([.][0-9]+)?')
+            THEN (item ->> '$')::DOUBLE END AS value,
+       CASE WHEN json_type(unit) = 'VARCHAR' THEN unit ->> '$' END AS unit
+FROM cells"""
 
 
 def weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:

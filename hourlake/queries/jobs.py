@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourlake.feeds import AQ, FILE, MEASURES, VERSION, WEATHER
-from hourlake.plans.backfill import run_backfill
+from hourlake.comfort import CURVES
+from hourlake.feeds import AQ, FEEDS, FILE, MEASURES, VERSION, WEATHER, Feed
+from hourlake.operators.star_reports import daily_means, days_won_by, hourly_totals
+from hourlake.plans.backfill import accept_requests, run_backfill
 from hourlake.plans.daily import rows_per_site, run_daily
-from hourlake.plans.drills import rehearse_next_day, rehearse_restart
+from hourlake.plans.drills import merge_newest_first, rehearse_next_day, rehearse_restart
 from hourlake.plans.export import export_documents
 from hourlake.plans.maintenance import compact_readings, migrate_versions
-from hourlake.plans.refresh import merge_documents
-from hourlake.plans.star import publish_facts, refresh_dashboard
+from hourlake.plans.refresh import merge_documents, start_star
+from hourlake.plans.star import refresh_dashboard
 from hourlake.queries import sql_parts as sql
 from hourlake.sources.data_folder import DataFolder
 from hourlake.sources.lake import new_lake
@@ -69,18 +71,78 @@ WHERE EXISTS (FROM {sql.VALID_REQUESTS} r
               WHERE r.site_id = w.site_id AND w.time::DATE BETWEEN first_day AND last_day)"""
 
 
+def means_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star, serve all backfill requests into it, and return each site's daily means."""
+    data, lake = DataFolder(spark, data_dir), new_lake(spark)
+    start_star(data.all_stored(), lake)
+    documents = data.all_documents()
+    merge_documents(documents, lake, accept_requests(data.requests(), lake))
+    readings = {feed: lake.readings(feed).read() for feed in FEEDS}
+    return daily_means(lake.facts.read(), lake.times.read(), days_won_by(documents, readings))
+
+
+def _with_backfill(feed: Feed) -> str:
+    return f"""(
+        SELECT *, false AS is_new FROM {sql.versioned(feed)} UNION ALL
+        SELECT *, true FROM {sql.flattened(feed)} d WHERE EXISTS (
+            FROM {sql.VALID_REQUESTS} r
+            WHERE r.site_id = d.site_id AND d.time::DATE BETWEEN first_day AND last_day))"""
+
+
+MEANS_AFTER_BACKFILL_SQL = f"""
+SELECT site_id, day, count(*) AS fact_rows, is_backfilled, {sql.each("avg(@) AS @_mean", CURVES)}
+FROM (SELECT *, time::DATE AS day FROM {sql.facts(_with_backfill)})
+JOIN (SELECT site_id, time::DATE AS day, bool_or(is_new) AS is_backfilled
+      FROM {sql.both_feeds(lambda feed: sql.newest(_with_backfill(feed)))} GROUP BY ALL)
+    USING (site_id, day)
+GROUP BY ALL"""
+
+
 def refreshed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish facts from the stored readings, then merge the new documents in day by day."""
     data, lake = DataFolder(spark, data_dir), new_lake(spark)
-    stored = data.all_stored()
-    publish_facts(stored, lake)
-    merge_documents(lake.facts, stored, data.all_documents())
+    start_star(data.all_stored(), lake)
+    merge_documents(data.all_documents(), lake)
     return lake.facts.read()
 
 
 REFRESHED_FACTS_SQL = f"SELECT * FROM {sql.facts(sql.pooled)}"
 
 
+def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that merging the new documents withdraws and adds, for keeping a copy in step."""
+    data, lake = DataFolder(spark, data_dir), new_lake(spark)
+    start_star(data.all_stored(), lake)
+    lake.changes.switch_on()
+    merge_documents(data.all_documents(), lake)
+    return lake.changes.read().drop("update")
+
+
+REFRESH_CHANGES_SQL = f"""
+SELECT * EXCLUDE (sign), sum(sign)::BIGINT AS change
+FROM (SELECT *, 1 AS sign FROM {sql.facts(sql.pooled)}
+      UNION ALL SELECT *, -1 FROM {sql.facts(sql.versioned)})
+GROUP BY ALL HAVING sum(sign) != 0"""
+
+
+def hours_after_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let two refreshes and the daily job take turns on one star; total its facts per hour."""
+    data, lake = DataFolder(spark, data_dir), new_lake(spark)
+    start_star(data.all_stored(), lake, data.profiles())
+    merge_newest_first(data.all_documents(), lake)
+    return hourly_totals(run_daily(data.landing, lake, incremental=True), lake.times.read())
+
+
+def _with_landed(feed: Feed) -> str:
+    return f"(FROM {sql.pooled(feed)} UNION ALL FROM {sql.flattened(feed, sql.parsed(feed))})"
+
+
+HOURS_AFTER_UPKEEP_SQL = f"""
+SELECT time, {sql.CALENDAR_COLUMNS}, count(DISTINCT site_id) AS sites, count(*) AS fact_rows,
+       {sql.each("avg(@) AS @_mean", ["surface_pressure", "european_aqi"])}
+FROM {sql.facts(_with_landed)} GROUP BY ALL"""
+
+
 def dashboard_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema and each site's daily mean score for the seven KPIs."""
     return refresh_dashboard(DataFolder(spark, data_dir).all_stored(), new_lake(spark))

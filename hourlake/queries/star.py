@@ -10,13 +10,18 @@ from hourlake.operators.dimensions import wide_view
 from hourlake.operators.facts import hourly_facts, unique_facts
 from hourlake.operators.versions import current_by_row_version, current_readings
 from hourlake.plans.star import publish_facts, publish_thresholds, publish_times
-from hourlake.queries.sql_parts import ALL_MEASURES, CONVERTED, each, facts, newest, versioned
+from hourlake.queries.sql_parts import (
+    ALL_MEASURES,
+    CALENDAR_COLUMNS,
+    CONVERTED,
+    each,
+    facts,
+    newest,
+    versioned,
+)
 from hourlake.sources.data_folder import DataFolder
 from hourlake.sources.lake import new_lake
 
-CALENDAR_COLUMNS = """time::DATE AS day, week(time)::INTEGER AS week,
-       month(time)::INTEGER AS month, year(time)::INTEGER AS year"""
-
 
 def newest_by_row_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site-day's newest weather readings by their own version, as in the old table layout."""

@@ -9,10 +9,12 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
     TimestampNTZType,
+    VariantType,
 )
 
 from hourlake.comfort import CURVES, PRESSURE_DELTA
@@ -31,6 +33,7 @@ SITE_ID = columns(LongType(), "site_id")
 TIME = columns(TimestampNTZType(), "time")
 LINEAGE = columns(StringType(), FILE) + SITE_ID
 FILE_VERSION = columns(TimestampNTZType(), VERSION)
+FEED = columns(StringType(), "feed")
 PROFILE_ID = columns(StringType(), "thresholds_id")
 
 LANDED_FILES = schema(
@@ -42,6 +45,8 @@ LANDED_FILES = schema(
 METADATA = schema(LINEAGE, ENVELOPE, FILE_VERSION)
 HOURS = schema(SITE_ID, TIME, columns(DoubleType(), *MEASURES))
 FACTS = schema(HOURS, columns(DoubleType(), PRESSURE_DELTA), PROFILE_ID)
+FACT_CHANGES = schema(FACTS, columns(LongType(), "change", "update"))
+LOADED_DAYS = schema(FEED, SITE_ID, columns(DateType(), "day"), FILE_VERSION)
 VERSIONED_HOURS = schema(HOURS, columns(TimestampNTZType(), "weather_version", "aq_version"))
 TIMES = schema(TIME, columns(DateType(), "day"), columns(IntegerType(), "week", "month", "year"))
 SITES = schema(
@@ -58,6 +63,27 @@ REQUESTS = schema(
     columns(TimestampNTZType(), "requested_at"),
 )
 
+# The tables whose fields come from the files.
+VARIANTS = schema(
+    LINEAGE,
+    columns(BooleanType(), "is_corrupt"),
+    columns(StringType(), "corrupt_text"),
+    columns(VariantType(), "content"),
+    columns(StringType(), "shape"),
+)
+MEASURE_READINGS = schema(
+    FEED,
+    LINEAGE,
+    columns(StringType(), "measure"),
+    columns(IntegerType(), "position"),
+    TIME,
+    columns(DoubleType(), "value"),
+)
+MEASURE_UNITS = schema(FEED, columns(StringType(), FILE, "measure", "unit"))
+LOOSE_METADATA = schema(
+    FEED, LINEAGE, columns(MapType(StringType(), StringType()), "envelope"), FILE_VERSION
+)
+
 # The bound columns of the thresholds dimension, in table order, with their built-in values.
 BUILT_IN_BOUNDS = {
     f"{metric}_{bound}": value

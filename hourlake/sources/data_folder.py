@@ -52,15 +52,21 @@ class DataFolder:
     def stored(self, feed: Feed) -> StoredFeed:
         """A feed's readings and file metadata. Old weather readings carry their own version."""
         layout = schemas.versioned_readings if feed == WEATHER else schemas.readings
-        readings, metadata = self._lake.readings(feed), self._lake.metadata(feed)
+        readings, metadata = f"{feed.name}_hourly", f"{feed.name}_metadata"
         return StoredFeed(
-            self._table(f"{feed.name}_hourly", layout(feed), readings.path).read(),
-            self._table(f"{feed.name}_metadata", schemas.METADATA, metadata.path).read(),
+            self._table(readings, layout(feed), self._lake.silver(readings)).read(),
+            self._table(metadata, schemas.METADATA, self._lake.silver(metadata)).read(),
         )
 
     def all_stored(self) -> dict[Feed, StoredFeed]:
         return {feed: self.stored(feed) for feed in FEEDS}
 
+    def stored_if_any(self) -> dict[Feed, StoredFeed] | None:
+        """The stored feeds, or nothing for a folder that only delivers new documents."""
+        name = f"{WEATHER.name}_hourly"
+        path = self._table(name, schemas.readings(WEATHER), self._lake.silver(name)).path
+        return self.all_stored() if exists(self.spark, path) else None
+
     def all_readings(self) -> dict[Feed, DataFrame]:
         return {feed: tables.readings for feed, tables in self.all_stored().items()}
 
@@ -77,7 +83,7 @@ class DataFolder:
     @property
     def history(self) -> Table:
         """Past hours with both feeds side by side. A site and hour may occur more than once."""
-        return self._table("hourly_history", schemas.HOURS, self._lake.facts.path)
+        return self._table("hourly_history", schemas.HOURS, self._lake.gold("hourly_facts"))
 
     def hours(self) -> DataFrame:
         """The history merged into one row per site and hour."""

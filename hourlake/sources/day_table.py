@@ -1,86 +1,145 @@
-"""Parquet tables partitioned by week, so that a few days can be read or replaced on their own."""
+"""Parquet tables cut into cells, so that a few days of a few sites can be read or replaced alone.
+
+A cell is one week of one hash bucket of the sites, and has a folder of its own.
+"""
 
 import json
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import product
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourlake.operators.days import Days, dates_around, on_dates
+from hourlake.feeds import FILE, SITE
+from hourlake.operators.days import Days, bucket_of, dates_around, on_dates
 from hourlake.sources.files import exists, first_data_file, list_names, read_note, write_note
-from hourlake.sources.table import no_rows
+from hourlake.sources.table import no_rows, read_folders
+
+WEEK, BUCKET = "week_start", "bucket"
+# Rows without a time are kept in the week of this date.
+UNDATED = date(1970, 1, 1)
+
+
+class Cell(NamedTuple):
+    monday: date
+    bucket: int
 
-WEEK = "week_start"
 
+def cells_at(dates_and_buckets: Iterable[tuple[date, int]]) -> set[Cell]:
+    return {Cell(day - timedelta(day.weekday()), bucket) for day, bucket in dates_and_buckets}
 
-def _weeks_of(dates: Iterable[date]) -> set[str]:
-    return {str(day - timedelta(day.weekday())) for day in dates}
+
+def cells_around(cells: Iterable[Cell], before: int, after: int) -> set[Cell]:
+    """The cells, and those of their buckets that come within some days of them."""
+    return cells_at(
+        (day, cell.bucket)
+        for cell in cells
+        for day in dates_around([cell.monday], before, 6 + after)
+    )
 
 
 @dataclass(frozen=True)
 class WeeklyTable:
-    """Rows in one folder per week of column ``time``. There must be one writer at a time."""
+    """Rows by the week of ``time`` and the bucket of ``keys``. There is one writer at a time."""
 
     spark: SparkSession
     path: str
     schema: StructType
+    buckets: int = 1
     time: str = "time"
+    keys: Sequence[str] = SITE
 
     def read(self) -> DataFrame:
         """All rows. A table that does not exist yet has none."""
-        return self._read(map(self._folder, self._stored_weeks()))
+        return read_folders(self.spark, self.schema, map(self._week_folder, self.stored_weeks()))
 
-    def read_dates(self, dates: Collection[date]) -> DataFrame:
-        """The rows on ``dates``, without listing or reading any other week."""
-        weeks = self._stored_weeks() & _weeks_of(dates)
-        return on_dates(self._read(map(self._folder, weeks)), dates, self.time)
+    def read_cells(self, cells: Collection[Cell]) -> DataFrame:
+        """The rows of ``cells``, without listing or reading any other."""
+        weeks = self.stored_weeks() & {cell.monday for cell in cells}
+        whole = {w for w in weeks if all(Cell(w, b) in cells for b in range(self.buckets))}
+        parts = [self._folder(cell) for cell in cells if cell.monday in weeks - whole]
+        folders = [*map(self._week_folder, whole), *(f for f in parts if exists(self.spark, f))]
+        return read_folders(self.spark, self.schema, folders)
 
     def read_days(self, days: Days) -> DataFrame:
-        return days.keep(self.read_dates(days.dates), self.time)
+        dates = {day for day, _ in days.dates_and_buckets(self.buckets)}
+        nearby = on_dates(self.read_cells(self.cells_of(days)), dates, self.time)
+        return days.keep(nearby, self.time)
 
-    def _stored_weeks(self) -> set[str]:
-        names = list_names(self.spark, self.path)
-        return {name.partition("=")[2] for name in names if name.startswith(f"{WEEK}=")}
+    def cells_of(self, days: Days) -> set[Cell]:
+        return cells_at(days.dates_and_buckets(self.buckets))
 
-    def _folder(self, week: str) -> str:
-        return f"{self.path}/{WEEK}={week}"
+    def cells_in(self, ranges: DataFrame) -> set[Cell]:
+        """The cells of stored weeks that overlap a site's ``first_day`` to ``last_day``."""
+        mondays = F.lit(sorted(map(str, self.stored_weeks()))).cast("array<date>")
+        weeks = ranges.withColumn("day", F.explode(mondays))
+        overlapping = weeks.where("day <= last_day AND day + 6 >= first_day")
+        return self.cells_of(Days(overlapping.select(*self.keys, "day")))
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = sorted(folders)
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+    def stored_weeks(self) -> set[date]:
+        names = (name.partition("=") for name in list_names(self.spark, self.path))
+        return {date.fromisoformat(value) for column, _, value in names if column == WEEK}
 
-    def _write(self, rows: DataFrame, overwrite_mode: str, **subfolders: int) -> None:
-        placed = rows.select(
+    def _week_folder(self, monday: date) -> str:
+        return f"{self.path}/{WEEK}={monday}"
+
+    def _folder(self, cell: Cell) -> str:
+        return f"{self._week_folder(cell.monday)}/{BUCKET}={cell.bucket}"
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("filed_on", F.coalesce(F.to_date(self.time), F.lit(UNDATED)))
+
+    def _writer(self, rows: DataFrame, **subfolders: int) -> DataFrameWriter:
+        placed = self._dated(rows).select(
             *self.schema.names,
-            F.trunc(F.to_date(self.time), "week").alias(WEEK),
+            F.trunc("filed_on", "week").alias(WEEK),
+            bucket_of(self.keys, self.buckets).alias(BUCKET),
             *[F.lit(value).alias(name) for name, value in subfolders.items()],
         )
-        # Rebalancing splits a large week over many tasks and keeps a small one in one file.
-        writer = placed.hint("rebalance", WEEK).write.partitionBy(WEEK, *subfolders)
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, "overwrite")
+        # Rebalancing splits a large cell over many tasks and keeps a small one in one file.
+        return placed.hint("rebalance", WEEK, BUCKET).write.partitionBy(WEEK, BUCKET, *subfolders)
+
+    def _write(self, rows: DataFrame, overwrite_mode: str, **subfolders: int) -> None:
+        writer = self._writer(rows, **subfolders).option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(self.path, "overwrite")
 
 
 class BatchLog(WeeklyTable):
     """Every micro-batch that a stream has delivered. Nothing in it is ever revised."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch and return it as written. A replayed batch replaces itself."""
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch. A replayed batch replaces itself."""
         self._write(rows, "dynamic", batch=batch_id)
-        folders = (f"{self._folder(week)}/batch={batch_id}" for week in self._stored_weeks())
-        return self._read(folder for folder in folders if exists(self.spark, folder))
+
+
+class ReadingsTable(WeeklyTable):
+    """The readings of all versions, from whichever job loaded them."""
+
+    def append_new(self, readings: DataFrame) -> None:
+        """Append the readings of each file and day that the table does not hold yet.
+
+        A document's readings of one day go to one Parquet file, so after a stop at any point they
+        are stored in full or not at all, and the same call completes the work.
+        """
+        readings = self._dated(readings)
+        if self.stored_weeks():
+            nearby = self.read_cells(self.cells_of(Days.of(readings, self.keys, "filed_on")))
+            held = Days.of(self._dated(nearby), [FILE, *self.keys], "filed_on")
+            readings = held.drop(readings, "filed_on")
+        self._writer(readings).parquet(self.path, "append")
 
 
 class DayTable(WeeklyTable):
-    """Derived rows of which whole days can be replaced, by rewriting the weeks that hold them.
+    """Derived rows of which whole days can be replaced, by rewriting the cells that hold them.
 
-    Overwriting a week is not atomic, and a stop halfway can lose the days that were meant to stay.
-    The weeks are therefore noted before they are rewritten and struck off afterwards. A job that
-    finds :attr:`unfinished_dates` must derive those dates again along with its own days.
+    Overwriting a cell is not atomic, and a stop halfway can lose the days that were meant to stay.
+    The cells are therefore noted before they are rewritten and struck off afterwards. A job that
+    finds :attr:`unfinished` cells must derive all their days again along with its own.
     """
 
     @property
@@ -89,10 +148,10 @@ class DayTable(WeeklyTable):
         return bool(read_note(self.spark, self._note))
 
     @property
-    def unfinished_dates(self) -> set[date]:
-        """The dates of the weeks that a stopped replacement may have damaged."""
-        weeks = json.loads(read_note(self.spark, self._note) or "[]")
-        return dates_around(map(date.fromisoformat, weeks), before=0, after=6)
+    def unfinished(self) -> set[Cell]:
+        """The cells that a stopped replacement may have damaged."""
+        noted = json.loads(read_note(self.spark, self._note) or "[]")
+        return {Cell(date.fromisoformat(monday), bucket) for monday, bucket in noted}
 
     def overwrite(self, rows: DataFrame) -> None:
         if self.is_built:
@@ -105,21 +164,80 @@ class DayTable(WeeklyTable):
 
         A day without any of ``rows`` is emptied. ``rows`` may be derived from this table.
         """
-        weeks = _weeks_of(days.dates)
-        folders = [self._folder(week) for week in weeks & self._stored_weeks()]
-        old_files = {folder: first_data_file(self.spark, folder) for folder in folders}
-        if weeks:
-            self._note_unfinished(weeks | _weeks_of(self.unfinished_dates))
-            self._write(days.drop(self._read(folders), self.time).unionByName(rows), "dynamic")
-        # A dynamic overwrite passes over the weeks for which it has no rows.
-        for folder, old_file in old_files.items():
-            if old_file and exists(self.spark, old_file):
-                no_rows(self.spark, self.schema).write.parquet(folder, "overwrite")
+        if cells := self.cells_of(days):
+            self._note_unfinished(cells | self.unfinished)
+            self._rewrite(cells, days, rows)
         self._note_unfinished(set())
 
+    def _rewrite(self, cells: set[Cell], days: Days, rows: DataFrame) -> None:
+        content = days.drop(self.read_cells(cells), self.time).unionByName(rows)
+        with _emptying_the_rest(self.spark, self.schema, map(self._folder, cells)):
+            self._write(content, "dynamic")
+
     @property
     def _note(self) -> str:
-        return f"{self.path}/_unfinished_weeks"
+        return f"{self.path}/_unfinished_cells"
+
+    def _note_unfinished(self, cells: set[Cell]) -> None:
+        write_note(self.spark, self._note, json.dumps(sorted(cells), default=str))
+
+
+class IndexedDayTable(DayTable):
+    """A table that also lists the days it has, so that a day's neighbours are found without it.
 
-    def _note_unfinished(self, weeks: set[str]) -> None:
-        write_note(self.spark, self._note, json.dumps(sorted(weeks)))
+    The list lies in the table's folder, by bucket, and goes when the table is overwritten.
+    """
+
+    def build_index(self, buckets: Iterable[int] | None = None) -> None:
+        """List the days of ``buckets``, by default all, from the rows themselves."""
+        buckets = set(range(self.buckets) if buckets is None else buckets)
+        rows = self.read_cells({Cell(*cell) for cell in product(self.stored_weeks(), buckets)})
+        self._write_index(Days.of(rows, self.keys, self.time), buckets)
+        write_note(self.spark, f"{self._index}/_complete", "yes")
+
+    def days_in(self, buckets: Iterable[int]) -> Days:
+        """The days with rows in ``buckets``. A missing or damaged list is built first."""
+        if not read_note(self.spark, f"{self._index}/_complete"):
+            self.build_index()
+        elif unfinished := self.unfinished:
+            self.build_index(cell.bucket for cell in unfinished)
+        return self._listed(buckets)
+
+    def _rewrite(self, cells: set[Cell], days: Days, rows: DataFrame) -> None:
+        super()._rewrite(cells, days, rows)
+        buckets = {cell.bucket for cell in cells}
+        kept = Days(days.drop(self._listed(buckets).frame, "day"))
+        written = Days.of(self.read_cells(cells), self.keys, self.time)
+        self._write_index(kept.union(written), buckets)
+
+    @property
+    def _index(self) -> str:
+        return f"{self.path}/_days"
+
+    @property
+    def _index_schema(self) -> StructType:
+        return StructType([self.schema[key] for key in self.keys]).add("day", "date")
+
+    def _listed(self, buckets: Iterable[int]) -> Days:
+        folders = (f"{self._index}/{BUCKET}={bucket}" for bucket in buckets)
+        present = [folder for folder in folders if exists(self.spark, folder)]
+        return Days(read_folders(self.spark, self._index_schema, present))
+
+    def _write_index(self, days: Days, buckets: Iterable[int]) -> None:
+        placed = days.frame.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
+        writer = placed.hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+        folders = (f"{self._index}/{BUCKET}={bucket}" for bucket in buckets)
+        with _emptying_the_rest(self.spark, self._index_schema, folders):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self._index, "overwrite")
+
+
+@contextmanager
+def _emptying_the_rest(
+    spark: SparkSession, schema: StructType, folders: Iterable[str]
+) -> Iterator[None]:
+    """Around a dynamic overwrite, which passes over the ``folders`` for which it has no rows."""
+    old_files = {folder: first_data_file(spark, folder) for folder in folders}
+    yield
+    for folder, old_file in old_files.items():
+        if old_file and exists(spark, old_file):
+            no_rows(spark, schema).write.parquet(folder, "overwrite")

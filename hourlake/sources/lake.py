@@ -1,47 +1,70 @@
 """The layout of a job's output folder: raw, normalized and published tables."""
 
 from dataclasses import dataclass
+from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from hourlake import schemas
-from hourlake.feeds import FEEDS, Feed
-from hourlake.operators.versions import StoredFeed
-from hourlake.sources.day_table import DayTable
-from hourlake.sources.table import Table
+from hourlake.feeds import FEEDS, VERSION, Feed
+from hourlake.sources.day_table import IndexedDayTable, ReadingsTable
+from hourlake.sources.files import read_note, write_note
+from hourlake.sources.table import FileTable, Table
+from hourlake.sources.updates import Backlog, ChangeFeed
 from hourlake.sources.workspace import new_folder
 
+_SETTLING = Lock()
+
 
 @dataclass(frozen=True)
 class Lake:
-    """Tables in ``bronze/``, ``silver/`` and ``gold/``, stream progress in ``checkpoints/``."""
+    """Tables in ``bronze/``, ``silver/`` and ``gold/``, stream progress in ``checkpoints/``.
+
+    An update rewrites whole weeks of the hash buckets that hold its sites. ``site_buckets`` is
+    their number in a new lake, by default one per four cores. A lake keeps its first number.
+    """
 
     spark: SparkSession
     root: str
+    site_buckets: int | None = None
+
+    @cached_property
+    def buckets(self) -> int:
+        note = f"{self.root}/_site_buckets"
+        with _SETTLING:
+            if not read_note(self.spark, note):
+                default = max(self.spark.sparkContext.defaultParallelism // 4, 2)
+                write_note(self.spark, note, str(self.site_buckets or default))
+            return int(read_note(self.spark, note))
 
     def raw(self, feed: Feed) -> Table:
         return Table(self.spark, self.bronze(feed.name), schemas.raw_documents(feed))
 
-    def readings(self, feed: Feed) -> Table:
-        return Table(self.spark, self.silver(f"{feed.name}_hourly"), schemas.readings(feed))
+    def readings(self, feed: Feed) -> ReadingsTable:
+        """Each reading repeats its file's version, which spares updates a look at all metadata."""
+        path = self.silver(f"{feed.name}_hourly")
+        return ReadingsTable(self.spark, path, schemas.versioned_readings(feed), self.buckets)
 
-    def units(self, feed: Feed) -> Table:
+    def units(self, feed: Feed) -> FileTable:
         path = self.silver(f"{feed.name}_hourly_units")
-        return Table(self.spark, path, schemas.units(feed.fields))
+        return FileTable(self.spark, path, schemas.units(feed.fields))
 
-    def metadata(self, feed: Feed) -> Table:
-        return Table(self.spark, self.silver(f"{feed.name}_metadata"), schemas.METADATA)
+    def metadata(self, feed: Feed) -> FileTable:
+        return FileTable(self.spark, self.silver(f"{feed.name}_metadata"), schemas.METADATA)
 
-    def all_stored(self) -> dict[Feed, StoredFeed]:
-        return {
-            feed: StoredFeed(self.readings(feed).read(), self.metadata(feed).read())
-            for feed in FEEDS
-        }
+    @property
+    def backlog(self) -> Backlog:
+        return Backlog(self.spark, self.silver("backlog"))
+
+    @property
+    def facts(self) -> IndexedDayTable:
+        return IndexedDayTable(self.spark, self.gold("hourly_facts"), schemas.FACTS, self.buckets)
 
     @property
-    def facts(self) -> DayTable:
-        return DayTable(self.spark, self.gold("hourly_facts"), schemas.FACTS)
+    def changes(self) -> ChangeFeed:
+        return ChangeFeed(self.spark, self.gold("fact_changes"))
 
     @property
     def times(self) -> Table:
@@ -56,12 +79,14 @@ class Lake:
 
         The views show the tables as they are now. Register them again after the next run.
         """
-        per_feed = (self.raw, self.readings, self.units, self.metadata)
-        tables = [table(feed) for table in per_feed for feed in FEEDS]
-        names = []
-        for table in (*tables, self.facts, self.times, self.thresholds):
-            names.append(table.path.removeprefix(f"{self.root}/").replace("/", "_"))
-            table.read().createOrReplaceTempView(names[-1])
+        views = {table.path: table.read() for table in (self.times, self.thresholds, self.facts)}
+        for feed in FEEDS:
+            views[self.readings(feed).path] = self.readings(feed).read().drop(VERSION)
+            for table in (self.raw(feed), self.units(feed), self.metadata(feed)):
+                views[table.path] = table.read_if_written()
+        names = [path.removeprefix(f"{self.root}/").replace("/", "_") for path in views]
+        for name, rows in zip(names, views.values()):
+            rows.createOrReplaceTempView(name)
         return names
 
     def bronze(self, name: str) -> str:

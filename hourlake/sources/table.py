@@ -1,6 +1,7 @@
 """A Parquet table that can be read and written in batch or as a stream."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from math import ceil
 
@@ -9,12 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from hourlake.feeds import FILE
+from hourlake.functions.paths import routed_version
 from hourlake.sources.files import exists
 from hourlake.sources.workspace import new_folder
 
 # By default a file stream skips files a week older than its newest one. Late files must count.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# A backlog is worked off in micro-batches of at most this many Parquet files.
+FILES_PER_BATCH = 2000
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -22,9 +28,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def read_folders(spark: SparkSession, schema: StructType, folders: Iterable[str]) -> DataFrame:
+    """The rows of all Parquet files at any depth under ``folders``."""
+    if paths := sorted(folders):
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    return no_rows(spark, schema)
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the table at ``path`` and return its rows as written."""
-    rows.write.parquet(path, mode="overwrite")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(path, mode="overwrite")
     return Table(rows.sparkSession, path, rows.schema).read()
 
 
@@ -40,6 +54,11 @@ class Table:
     path: str
     schema: StructType
 
+    @property
+    def is_published(self) -> bool:
+        """Whether the last :func:`publish` of this table ran to its end."""
+        return exists(self.spark, f"{self.path}/_SUCCESS")
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
@@ -53,14 +72,13 @@ class Table:
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of every file that the consuming query has not seen yet."""
         reader = self.spark.readStream.schema(self.schema).options(**ANY_FILE_AGE)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
         # A stream refuses the path of a single file, but takes a glob that matches only that file.
         rows = reader.parquet(re.sub(r"\.parquet$", "[.]parquet", self.path))
         return rows.select(*self.schema.names)
 
     def replay(self, batches: int) -> DataFrame:
-        """Stream the present rows in about ``batches`` micro-batches, for a one-off load.
+        """Stream the present rows in about ``batches`` micro-batches or more, for a one-off load.
 
         A batch is made of whole files, so a table of too few files is first copied into more.
         """
@@ -68,9 +86,25 @@ class Table:
         if len(rows.inputFiles()) < batches:
             table = Table(self.spark, new_folder(self.spark, "replay"), self.schema)
             rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(table.path)
-        return table.stream(ceil(len(table.read().inputFiles()) / batches))
+        return table.stream(min(ceil(len(table.read().inputFiles()) / batches), FILES_PER_BATCH))
 
     def appender(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that appends each row of ``stream`` exactly once, across restarts."""
         writer = stream.select(*self.schema.names).writeStream.format("parquet")
         return writer.options(path=self.path, checkpointLocation=checkpoint)
+
+
+class FileTable(Table):
+    """One row per source file, in a folder per week of the stamp in its name."""
+
+    def append_new(self, rows: DataFrame) -> None:
+        """Append the files that the table does not hold yet, looking only at their weeks."""
+        week = F.trunc(F.to_date(routed_version(F.col(FILE))), "week").cast("string")
+        placed = rows.select(*self.schema.names, F.coalesce(week, F.lit("none")).alias("fetched"))
+        if exists(self.spark, self.path):
+            weeks = placed.select("fetched").distinct().collect()
+            folders = (f"{self.path}/fetched={row.fetched}" for row in weeks)
+            present = [folder for folder in folders if exists(self.spark, folder)]
+            held = read_folders(self.spark, self.schema, present)
+            placed = placed.join(held, FILE, "left_anti")
+        placed.hint("rebalance", "fetched").write.parquet(self.path, "append", "fetched")

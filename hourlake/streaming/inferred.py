@@ -1,95 +1,80 @@
-"""Ingestion without a declared schema, into raw tables that widen as new fields arrive."""
+"""Ingestion without a declared schema: raw tables that widen, and normalized tables in long form.
+
+Each body is stored whole, as a variant, beside a description of its shape. Types are settled only
+when a table is read, from the shapes of all its files. So no field is ever lost, no early file
+fixes a type, and loading never waits for a schema.
+"""
 
-import json
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from hourlake.feeds import FEEDS, FILE, Feed
+from hourlake import schemas
+from hourlake.feeds import FEEDS, Feed
 from hourlake.functions.paths import belongs_to
-from hourlake.functions.reshape import evaluated_once
-from hourlake.functions.strict_json import parse_framed, sole_object
-from hourlake.operators.inference import widen_to_fit
-from hourlake.plans.steps import side_by_side
-from hourlake.schemas import LINEAGE, columns, schema
-from hourlake.sources.files import list_names, read_note, write_note
+from hourlake.functions.reshape import stack_feeds
+from hourlake.operators.variants import (
+    common_schema,
+    parse_variants,
+    to_loose_metadata,
+    to_measure_readings,
+    to_measure_units,
+)
 from hourlake.sources.lake import Lake
 from hourlake.sources.table import Table
-from hourlake.streaming.run import drain_into
+from hourlake.streaming.run import drain
 
 
 @dataclass(frozen=True)
-class InferredTable:
-    """One row per file, its inferred fields in struct ``document``.
-
-    Fields are only ever added, so earlier files are never rewritten and read as null there. A new
-    field takes the type that most files give it. A file that disagrees keeps the fields that do
-    fit, and its whole text in ``rescued_text``. So does a corrupt file, and so do all files of a
-    batch in which some field could not get a column.
-    """
-
-    spark: SparkSession
-    path: str
-    max_fields: int = 10_000
-
-    def document_schema(self, before_batch: int | None = None) -> StructType:
-        """The schema as it is now, or as it was before a batch."""
-        batches = map(int, list_names(self.spark, f"{self.path}/_schemas"))
-        earlier = [batch for batch in batches if before_batch is None or batch < before_batch]
-        if not earlier:
-            return StructType()
-        note = read_note(self.spark, f"{self.path}/_schemas/{max(earlier)}")
-        return StructType.fromJson(json.loads(note))
-
-    def read(self) -> DataFrame:
-        document = self.document_schema()
-        layout = schema(
-            LINEAGE,
-            columns(BooleanType(), "is_corrupt"),
-            columns(StringType(), "rescued_text"),
-            columns(document, "document") if document.fields else [],
-        )
-        return Table(self.spark, self.path, layout).read_if_written()
-
-    def write_batch(self, files: DataFrame, batch_id: int) -> None:
-        """Widen the table to fit the files and store them. A replayed batch replaces itself."""
-        known = self.document_schema(before_batch=batch_id)
-        document, has_all_fields = widen_to_fit(known, files, self.max_fields)
-        if document != known:
-            write_note(self.spark, f"{self.path}/_schemas/{batch_id}", document.json())
-
-        body, framed = F.col("body"), F.col("framed")
-        misfit = sole_object(framed).isNull()
-        no_object = sole_object(parse_framed(body, StructType())).isNull()
-        content = F.when(~F.col("is_corrupt"), F.get(framed["values"], 0)).alias("document")
-        rows = (
-            files.withColumn("framed", evaluated_once(parse_framed(body, document)))
-            .withColumn("is_corrupt", misfit & no_object)
-            .select(
-                F.col("path").alias(FILE),
-                "site_id",
-                "is_corrupt",
-                (F.when(misfit, body) if has_all_fields else body).alias("rescued_text"),
-                *([content] if document.fields else []),
-            )
-        )
-        rows.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
-
-
-def ingest_inferred(files: DataFrame, lake: Lake) -> dict[Feed, InferredTable]:
-    """Append a stream of landed files to each feed's inferred raw table."""
-    folder = lake.bronze("inferred")
-    tables = {feed: InferredTable(lake.spark, f"{folder}/{feed.name}") for feed in FEEDS}
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        writes = [
-            partial(table.write_batch, batch.where(belongs_to(F.col("path"), feed)), batch_id)
-            for feed, table in tables.items()
-        ]
-        side_by_side(lake.spark, *writes)
-
-    drain_into(files, lake.checkpoint(folder), store)
-    return tables
+class InferredTables:
+    """The tables of a lake whose fields come from the files."""
+
+    lake: Lake
+
+    def raw(self, feed: Feed) -> Table:
+        """One row per file. A corrupt one has its text, any other its ``content`` and ``shape``."""
+        return Table(self.lake.spark, self.lake.bronze(f"inferred/{feed.name}"), schemas.VARIANTS)
+
+    def typed(self, feed: Feed) -> DataFrame:
+        """The raw rows with their content also as the struct ``document``, if any has a field.
+
+        A value that does not convert to its field's type is null there, and stays in ``content``.
+        """
+        rows = self.raw(feed).read()
+        if (schema := common_schema(rows)).fields:
+            rows = rows.withColumn("document", F.col("content").try_cast(schema))
+        return rows.drop("shape")
+
+    @property
+    def readings(self) -> Table:
+        return self._normalized("inferred_readings", schemas.MEASURE_READINGS)
+
+    @property
+    def units(self) -> Table:
+        return self._normalized("inferred_units", schemas.MEASURE_UNITS)
+
+    @property
+    def metadata(self) -> Table:
+        return self._normalized("inferred_metadata", schemas.LOOSE_METADATA)
+
+    def ingest(self, files: DataFrame) -> None:
+        """Append a stream of landed files to each feed's raw table."""
+        own = {feed: files.where(belongs_to(F.col("path"), feed)) for feed in FEEDS}
+        drain(*[self.lake.appender(self.raw(feed), parse_variants(own[feed])) for feed in FEEDS])
+
+    def normalize(self) -> None:
+        """Append the new raw rows' readings, units and metadata, whatever measures they have."""
+        writers = []
+        for table, flatten in (
+            (self.readings, to_measure_readings),
+            (self.units, to_measure_units),
+            (self.metadata, to_loose_metadata),
+        ):
+            rows = stack_feeds({feed: flatten(self.raw(feed).stream(), feed) for feed in FEEDS})
+            writers.append(self.lake.appender(table, rows))
+        drain(*writers)
+
+    def _normalized(self, name: str, schema: StructType) -> Table:
+        return Table(self.lake.spark, self.lake.silver(name), schema)

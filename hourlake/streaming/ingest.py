@@ -1,17 +1,20 @@
 """Append-only ingestion: landed files into raw tables, raw tables into normalized ones.
 
-Each table has a stream and a checkpoint of its own, so each receives every row exactly once. There
-is no watermark: a backfill for any past day is as welcome as today's file.
+Spark's file sink writes each raw row exactly once. The normalized tables are shared with other
+jobs and take only what they lack, so a replayed batch adds nothing to them either. There is no
+watermark: a backfill for any past day is as welcome as today's file.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from hourlake.feeds import FEEDS, Feed
-from hourlake.operators.documents import parse_documents, to_metadata, to_readings, to_units
+from hourlake.operators.documents import parse_documents
+from hourlake.plans.load import load_feed
+from hourlake.plans.refresh import finish_update
 from hourlake.sources.lake import Lake
 from hourlake.sources.landing import Landing
-from hourlake.streaming.run import drain
+from hourlake.streaming.run import batch_writer, drain
 
 
 def raw_writer(landing: Landing, lake: Lake, feed: Feed) -> DataStreamWriter:
@@ -19,28 +22,14 @@ def raw_writer(landing: Landing, lake: Lake, feed: Feed) -> DataStreamWriter:
     return lake.appender(lake.raw(feed), parse_documents(landing.stream(feed), feed))
 
 
-def readings_writer(documents: DataFrame, lake: Lake, feed: Feed) -> DataStreamWriter:
-    """A stream that appends one row per document and hour to the feed's readings."""
-    return lake.appender(lake.readings(feed), to_readings(documents, feed))
-
-
-def units_writer(documents: DataFrame, lake: Lake, feed: Feed) -> DataStreamWriter:
-    """A stream that appends one row per document to the feed's units."""
-    return lake.appender(lake.units(feed), to_units(documents, feed))
-
-
-def metadata_writer(documents: DataFrame, lake: Lake, feed: Feed) -> DataStreamWriter:
-    """A stream that appends one row per document to the feed's metadata."""
-    return lake.appender(lake.metadata(feed), to_metadata(documents, feed))
+def normalized_writer(documents: DataFrame, lake: Lake, feed: Feed) -> DataStreamWriter:
+    """A stream that appends each document's readings, metadata and units to the feed's tables."""
+    progress = lake.checkpoint(lake.readings(feed).path)
+    return batch_writer(documents, progress, lambda batch, _: load_feed(batch, feed, lake))
 
 
 def ingest(landing: Landing, lake: Lake) -> None:
     """Bring the two raw and six normalized tables up to date with the landed files."""
+    finish_update(lake)
     drain(*[raw_writer(landing, lake, feed) for feed in FEEDS])
-    drain(
-        *[
-            writer(lake.raw(feed).stream(), lake, feed)
-            for feed in FEEDS
-            for writer in (readings_writer, units_writer, metadata_writer)
-        ]
-    )
+    drain(*[normalized_writer(lake.raw(feed).stream(), lake, feed) for feed in FEEDS])

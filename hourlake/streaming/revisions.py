@@ -1,20 +1,21 @@
 """Current readings and hourly facts, kept up to date as documents stream in.
 
-A newer file replaces a day, an equal version adds to it and an older one changes nothing.
+A newer file replaces a day, an equal version adds to it and an older one changes nothing. As in
+the batch jobs, versions are ranked among claims, so a day's tied readings spread over the tasks.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from hourlake.feeds import SITE, Feed
+from hourlake.feeds import Feed
 from hourlake.functions.reshape import split_feeds, stack_feeds
 from hourlake.operators.days import Days
 from hourlake.operators.documents import to_versioned_readings
-from hourlake.operators.facts import pair_feeds, to_facts
-from hourlake.operators.versions import claims, newest_per_day
-from hourlake.plans.refresh import replace_fact_days
-from hourlake.sources.day_table import BatchLog, DayTable
+from hourlake.operators.facts import to_facts
+from hourlake.operators.versions import current_by_row_version
+from hourlake.plans.refresh import revise_facts
+from hourlake.sources.day_table import BatchLog, DayTable, IndexedDayTable
 from hourlake.sources.lake import Lake
 from hourlake.sources.workspace import Scratch
 from hourlake.streaming.views import DailyView
@@ -22,17 +23,20 @@ from hourlake.streaming.views import DailyView
 
 def maintain_current_readings(documents: DataFrame, feed: Feed, lake: Lake) -> DayTable:
     """Upsert a stream of one feed's documents into its current readings, by site and day."""
-    view = DailyView(f"current_{feed.name}", fold=newest_per_day)
+    view = DailyView(f"current_{feed.name}", derive=current_by_row_version)
     return view.maintain(to_versioned_readings(documents, feed), lake)
 
 
 class FactsView(DailyView):
     """The facts, in which a day's first delta depends on an earlier day however far away."""
 
+    table_type = IndexedDayTable
+
     def update(self, table: DayTable, log: BatchLog, touched: Days, scratch: Scratch) -> None:
-        logged = log.read_days(touched)
-        paired = pair_feeds(split_feeds(self.fold(logged)))
-        replace_fact_days(table, claims(logged), paired, scratch)
+        def readings_on(days: Days) -> dict[Feed, DataFrame]:
+            return split_feeds(log.read_days(days))
+
+        table.replace_days(*revise_facts(table, touched, readings_on, scratch))
 
 
 def maintain_facts(documents: Mapping[Feed, DataFrame], lake: Lake) -> DayTable:
@@ -40,10 +44,10 @@ def maintain_facts(documents: Mapping[Feed, DataFrame], lake: Lake) -> DayTable:
 
     One feed's day waits in the log until the other's arrives.
     """
-    view = FactsView(
-        "live_hourly_facts",
-        fold=lambda readings: newest_per_day(readings, (*SITE, "feed")),
-        derive=lambda current: to_facts(pair_feeds(split_feeds(current))),
-    )
+
+    def derive(logged: DataFrame) -> DataFrame:
+        feeds = split_feeds(logged)
+        return to_facts({feed: current_by_row_version(rows) for feed, rows in feeds.items()})
+
     readings = {feed: to_versioned_readings(rows, feed) for feed, rows in documents.items()}
-    return view.maintain(stack_feeds(readings), lake)
+    return FactsView("live_hourly_facts", derive).maintain(stack_feeds(readings), lake)

@@ -1,14 +1,11 @@
 """Running streams to the end of their waiting input."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-_SETTINGS_LOCK = Lock()
-
 
 def drain(*writers: DataStreamWriter) -> None:
     """Run the streams side by side until each has caught up. If one fails, none is left running."""
@@ -23,12 +20,19 @@ def drain(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
-def drain_into(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Call ``apply`` with each waiting micro-batch and its number.
+def batch_writer(
+    stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A writer that calls ``apply`` with each micro-batch and its number.
 
     After a failure the last batch comes again, so applying one twice must change nothing.
     """
-    drain(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+
+
+def drain_into(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Run a :func:`batch_writer` over all waiting micro-batches."""
+    drain(batch_writer(stream, checkpoint, apply))
 
 
 def drain_totals(
@@ -36,28 +40,22 @@ def drain_totals(
 ) -> None:
     """Run a streaming aggregation of few groups, and ``publish`` all of them after each batch.
 
-    A stream opens a state store per shuffle partition that its session has when it starts. On a
-    large cluster that would be thousands of empty ones, so the setting is lowered for that moment.
+    A stream opens a state store per shuffle partition of its session. On a large cluster that
+    would be thousands of empty ones, so it runs in a session of its own that has only ``stores``.
     """
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda rows, _: publish(rows))
-        .trigger(availableNow=True)
-    )
-    with _SETTINGS_LOCK, _setting(totals.sparkSession, "spark.sql.shuffle.partitions", stores):
-        query = writer.start()
-    query.awaitTermination()
-
-
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    apart = _in_new_session(totals, {"spark.sql.shuffle.partitions": str(stores)})
+    drain(batch_writer(apart, checkpoint, lambda rows, _: publish(rows)).outputMode("complete"))
+
+
+def _in_new_session(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The same rows in a session that differs from theirs only in ``settings``."""
+    spark, name = rows.sparkSession, f"handed_over_{uuid4().hex}"
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    rows.createGlobalTempView(name)
     try:
-        yield
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        spark.catalog.dropGlobalTempView(name)

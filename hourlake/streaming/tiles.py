@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from hourlake.operators.dimensions import with_district
 from hourlake.operators.district_reports import kpi_tiles
 from hourlake.sources.day_table import DayTable
 from hourlake.sources.lake import Lake
@@ -11,15 +12,15 @@ from hourlake.streaming.views import DailyView
 def maintain_district_tiles(hours: DataFrame, sites: DataFrame, lake: Lake) -> DayTable:
     """Apply a stream of hours to the tiles table. A repeated row counts once, however late.
 
-    A tile pools many sites and runs into the next date, so a batch redoes the tiles of all
-    districts that start on its dates or the day before.
+    A row belongs to the district that its site has when it arrives. A tile runs into the next
+    date, so a row redoes that district's tiles that start on its date or the day before.
     """
     view = DailyView(
         "district_tiles",
         fold=lambda rows: rows.distinct(),
-        derive=lambda rows: kpi_tiles(rows, sites),
-        keys=(),
+        derive=kpi_tiles,
+        keys=("district",),
         output_time="window_start",
         looks_ahead=1,
     )
-    return view.maintain(hours, lake)
+    return view.maintain(with_district(hours, sites), lake)

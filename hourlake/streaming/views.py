@@ -7,12 +7,15 @@ the days that the batch touches are derived again and replaced in the published
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from hourlake.feeds import SITE
-from hourlake.operators.days import Days, dates_around
-from hourlake.sources.day_table import BatchLog, DayTable
+from hourlake.functions.reshape import union_all
+from hourlake.operators.days import Days
+from hourlake.plans.steps import side_by_side
+from hourlake.sources.day_table import BatchLog, DayTable, cells_around
 from hourlake.sources.lake import Lake
 from hourlake.sources.table import no_rows
 from hourlake.sources.workspace import Scratch
@@ -23,40 +26,44 @@ from hourlake.streaming.run import drain_into
 class DailyView:
     """The table ``gold/<name>``, kept equal to ``derive(fold(all rows so far))``.
 
-    ``fold`` removes repeats or superseded rows, and must give the same result whether or not parts
-    of its input were folded before. Each batch is folded on its way into the log, so a site that
-    floods the stream weighs no more there than any other.
+    ``fold`` may remove repeats, and must give the same result whether or not parts of its input
+    were folded before. Each batch is folded on its way into the log.
 
     A day of the table, by ``output_time``, may depend only on the rows of the same ``keys`` whose
     ``input_time`` lies from ``looks_back`` days before it to ``looks_ahead`` days after it.
     """
 
     name: str
-    fold: Callable[[DataFrame], DataFrame]
-    derive: Callable[[DataFrame], DataFrame] = lambda folded: folded
+    derive: Callable[[DataFrame], DataFrame]
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
     keys: Sequence[str] = SITE
     input_time: str = "time"
     output_time: str = "time"
     looks_back: int = 0
     looks_ahead: int = 0
 
+    table_type = DayTable
+
     def maintain(self, stream: DataFrame, lake: Lake) -> DayTable:
         """Apply the stream's waiting rows to the table. A replayed batch changes nothing."""
         spark = lake.spark
         folded = self.fold(no_rows(spark, stream.schema))
-        log = BatchLog(spark, lake.silver(f"{self.name}_log"), folded.schema, self.input_time)
-        table = DayTable(spark, lake.gold(self.name), self.derive(folded).schema, self.output_time)
+        log_path, path = lake.silver(f"{self.name}_log"), lake.gold(self.name)
+        layout = self.derive(folded).schema
+        log = BatchLog(spark, log_path, folded.schema, lake.buckets, self.input_time, self.keys)
+        table = self.table_type(spark, path, layout, lake.buckets, self.output_time, self.keys)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            arrived = log.append(self.fold(batch), batch_id)
+            store = partial(log.append, self.fold(batch), batch_id)
             if not table.is_built:
-                table.overwrite(self.derive(arrived if batch_id == 0 else self.fold(log.read())))
+                store()
+                table.overwrite(self.derive(self.fold(log.read())))
                 return
-            if unfinished := table.unfinished_dates:
-                sources = dates_around(unfinished, self.looks_back, self.looks_ahead)
-                arrived = arrived.unionByName(log.read_dates(sources))
+            sources = cells_around(table.unfinished, self.looks_back, self.looks_ahead)
+            damaged = log.read_cells(sources)
+            days = Days.of(union_all([batch, damaged]), self.keys, self.input_time)
             with Scratch(spark) as scratch:
-                touched = scratch.save(Days.of(arrived, self.keys, self.input_time).frame)
+                touched, _ = side_by_side(spark, partial(scratch.save, days.frame), store)
                 self.update(table, log, Days(touched), scratch)
 
         drain_into(stream, lake.checkpoint(log.path), apply)

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourlake.catalog import Query
 
@@ -25,6 +26,12 @@ def files_in(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that come from the busiest task."""
+    loads = [rows for _, rows in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(loads) / sum(loads)
+
+
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from hourlake.session import create_session
-from hourlake.sources.day_table import WEEK, DayTable
+from hourlake.sources.day_table import DayTable
 from hourlake.sources.lake import Lake
 from hourlake.sources.workspace import Scratch
 from tests.odd_tables import odd_tables, write_tables
@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -58,20 +60,20 @@ def any_ansi_mode(request, spark):
 
 @pytest.fixture
 def crash_while_rewriting(monkeypatch):
-    """A block in which replacing days stops with the old weeks gone and the new ones not in."""
+    """A block in which replacing days stops with the old cells gone and the new ones not in."""
     write = DayTable._write
 
-    def lose_weeks(table, rows, overwrite_mode):
+    def lose_cells(table, rows, overwrite_mode):
         if overwrite_mode == "static":
             return write(table, rows, overwrite_mode)
-        for monday in (day for day in table.unfinished_dates if day.weekday() == 0):
-            rows.limit(0).write.parquet(f"{table.path}/{WEEK}={monday}", "overwrite")
+        for cell in table.unfinished:
+            rows.limit(0).write.parquet(table._folder(cell), "overwrite")
         raise OSError("storage went away")
 
     @contextmanager
     def block():
         with monkeypatch.context() as patch, pytest.raises(Exception, match="storage went away"):
-            patch.setattr(DayTable, "_write", lose_weeks)
+            patch.setattr(DayTable, "_write", lose_cells)
             yield
 
     return block
@@ -79,7 +81,7 @@ def crash_while_rewriting(monkeypatch):
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"))
+    return Lake(spark, str(tmp_path / "lake"), site_buckets=2)
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """The daily job on JSON files in a folder: loading once, resuming and updating in place."""
 
 import os
+from dataclasses import replace
 
 import pytest
 
@@ -9,11 +10,13 @@ from hourlake.feeds import FILE, WEATHER
 from hourlake.operators.dimensions import time_dimension
 from hourlake.operators.facts import hourly_facts
 from hourlake.plans.daily import rows_per_site, run_daily
+from hourlake.queries.jobs import DAILY_FACTS_SQL
+from hourlake.sources.data_folder import DataFolder
 from hourlake.sources.landing import LandingFolder
 from hourlake.streaming.ingest import ingest, raw_writer
 from hourlake.streaming.run import drain
 from tests.builders import as_stored, at, fetch, frame, land
-from tests.compare import assert_same, files_in, rows_of
+from tests.compare import assert_same, files_in, rows_of, run_sql
 
 FIRST = [
     *fetch(1, "2026-05-01 00:05", "2026-05-01", 24, pressure=1000),
@@ -83,7 +86,7 @@ def test_a_crash_during_an_update_is_repaired(folder, landing, lake, crash_while
     land(folder, LATER)
     with crash_while_rewriting():
         run_daily(landing, lake.root, incremental=True)
-    assert rows_of(lake.facts.read().groupBy("site_id").count()) == [(2, 24)]
+    assert lake.facts.read().where("site_id = 1").isEmpty()
 
     run_daily(landing, lake.root, incremental=True)
     assert_published(lake, FIRST + LATER)
@@ -110,3 +113,17 @@ def test_a_folder_gives_unescaped_paths_sites_and_utc_arrivals(folder, landing):
         for name, site in sorted(names.items())
     ]
     assert landing.read(WEATHER).count() == 2
+
+
+def test_folders_that_name_no_site_need_a_table_of_sites(spark, sample_dir, folder, landing, lake):
+    sites = set()
+    for file in DataFolder(spark, sample_dir).landing.read().collect():
+        (folder / file.path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / file.path).write_text(file.body)
+        sites.add(("/".join(file.path.split("/")[:2]), file.site_id))
+    with pytest.raises(Exception, match="No site is known for .*/bronze/"):
+        run_daily(landing, lake)
+    assert rows_of(replace(landing, only_site=7).read().select("site_id").distinct()) == [(7,)]
+
+    listed = replace(landing, site_folders=frame(spark, "folder string, site_id long", sites))
+    assert_same(run_daily(listed, lake), run_sql(DAILY_FACTS_SQL, sample_dir))

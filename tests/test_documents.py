@@ -10,6 +10,7 @@ from hourlake.feeds import AQ, ENVELOPE, FILE, MEASURES, VERSION, WEATHER, Feed
 from hourlake.operators.documents import parse_documents, to_metadata, to_readings, to_units
 from hourlake.operators.intake import salvage_readings
 from hourlake.operators.series import CLOCK
+from hourlake.operators.variants import parse_variants
 from hourlake.plans.export import export_documents
 from hourlake.plans.quarantine import quarantine_files
 from hourlake.sources.data_folder import DataFolder
@@ -25,6 +26,13 @@ def aq_body(**arrays) -> str:
     return json.dumps({"hourly": ARRAYS | arrays})
 
 
+# A sound document followed by text that tries to close whatever list it is pasted into.
+FRAME_BREAKERS = [
+    aq_body() + tail
+    for tail in ('],"x":[1', '],"closed":true} <html>', "]}", ",{}]}", "]", ',"x"]')
+]
+
+
 def aq_documents(spark, **arrays):
     return frame(spark, schemas.documents(AQ), [{FILE: NAME, "hourly": ARRAYS | arrays}])
 
@@ -40,6 +48,7 @@ def test_a_body_is_sound_only_as_one_object_of_the_right_types(spark):
     corrupt = [
         *["", " ", "null", "7", "[]", "[{}]", "{} {}", "{},{}", "{}x", "<html></html>"],
         aq_body()[:-3],
+        *FRAME_BREAKERS,
         "{'latitude': 48}",
         '{"latitude": 48,}',
         '{"latitude": NaN}',
@@ -148,3 +157,12 @@ def test_exported_documents_unpack_to_the_same_hours(spark, odd_dir, lake):
     hours = DataFolder(spark, odd_dir).hours()
     written = export_documents(hours, lake).withColumn(FILE, F.lit("export"))
     assert_same(to_readings(written, Feed("all", MEASURES)).drop(FILE), hours.drop(CLOCK))
+
+
+def test_no_text_after_a_document_can_pass_for_the_end_of_the_file(spark, lake):
+    bodies = {f"{number}/{NAME}": body for number, body in enumerate(FRAME_BREAKERS)}
+    quoted = {path: body.replace("1.5", '"1.5"') for path, body in bodies.items()}
+    verdicts = quarantine_files(landed(spark, bodies), lake)
+    assert {row.verdict for row in verdicts.collect()} == {"corrupt"}
+    assert parse_variants(landed(spark, bodies)).where("NOT is_corrupt").isEmpty()
+    assert salvage_readings(landed(spark, quoted)).isEmpty()

@@ -5,17 +5,18 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hourlake import schemas
 from hourlake.comfort import PRESSURE_DELTA
-from hourlake.feeds import AQ, FILE, VERSION, WEATHER
+from hourlake.feeds import AQ, FEEDS, FILE, MEASURES, VERSION, WEATHER
 from hourlake.operators.dimensions import thresholds_dimension, time_dimension
-from hourlake.operators.facts import hourly_facts, to_facts, unique_facts
+from hourlake.operators.facts import hourly_facts, pair_feeds, unique_facts
 from hourlake.operators.versions import StoredFeed, current_readings, newest_per_day
 from hourlake.sources.data_folder import DataFolder
 from tests.builders import as_stored, at, document, fetch, frame, hours_from
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, largest_task_share, rows_of
 
 paths = st.sampled_from("abcde")
 versions = st.none() | st.sampled_from(hours_from("2026-05-01", 3))
@@ -81,9 +82,21 @@ def test_tied_files_multiply_unless_a_key_is_wanted(spark):
     assert rows_of(unique_facts(stored), "surface_pressure") == [(1002,)]
 
 
-def test_folding_copies_changes_no_fact(spark, odd_dir):
-    paired = DataFolder(spark, odd_dir).history.read()
-    assert_same(to_facts(paired, crowded=True), to_facts(paired))
+def test_differing_tied_files_get_the_deltas_of_a_plain_lag_from_many_tasks(spark):
+    def resent(feed, number):
+        values = {feed.measures[0]: number % 7, "surface_pressure": 900 + number, "ozone": number}
+        parsed = document(feed, 1, "2026-05-01 00:05", hours_from("2026-05-01", 24), **values)
+        return parsed | {FILE: f"resent/{number}/{parsed[FILE]}"}
+
+    stored = as_stored(spark, [resent(feed, number) for feed in FEEDS for number in range(210)])
+    facts = hourly_facts(stored)
+    series = Window.partitionBy("site_id").orderBy("time", *MEASURES)
+    before = F.lag("surface_pressure").over(series)
+    paired = pair_feeds({feed: tables.readings for feed, tables in stored.items()})
+    plain = paired.withColumn(PRESSURE_DELTA, F.col("surface_pressure") - before)
+    summary = F.count("*"), F.sum(F.hash(*plain.columns))
+    assert facts.agg(*summary).first() == plain.agg(*summary).first()
+    assert largest_task_share(facts) < 1 / 3
 
 
 def test_the_facts_of_a_day_that_was_resent_very_often_come_from_many_tasks(spark):
@@ -93,8 +106,7 @@ def test_the_facts_of_a_day_that_was_resent_very_often_come_from_many_tasks(spar
     facts = hourly_facts(as_stored(spark, [*resent, aq]))
 
     assert dict(facts.groupBy(PRESSURE_DELTA).count().collect()) == {None: 1, 1: 23, 0: 499 * 24}
-    load = facts.groupBy(F.spark_partition_id()).count()
-    assert load.agg(F.max("count")).first()[0] < 500 * 24 / 2
+    assert largest_task_share(facts) < 1 / 2
 
 
 @pytest.mark.parametrize("site", [0, 3])

@@ -9,26 +9,32 @@ from hourlake.feeds import AQ, FILE, WEATHER
 from hourlake.operators.inference import field_inventory
 from hourlake.queries.ingestion import raw_inferred, raw_weather
 from hourlake.sources.landing import LandingTable
-from hourlake.streaming.inferred import InferredTable, ingest_inferred
+from hourlake.streaming.inferred import InferredTables
 from tests.builders import add_file, at, landed
 from tests.compare import assert_same, rows_of
 
 
 @pytest.fixture
 def deliver(spark, lake, tmp_path):
-    """Land more files, run the ingestion and return the air-quality rows by path."""
-    landing = LandingTable(spark, str(tmp_path / "landing"))
+    """Land more files, run the ingestion and return the tables."""
+    landing, tables = LandingTable(spark, str(tmp_path / "landing")), InferredTables(lake)
 
-    def run(bodies: dict[str, str]):
-        files = [(path, 1, at("2026-05-01"), body) for path, body in bodies.items()]
+    def run(bodies: dict[str, str | dict]) -> InferredTables:
+        texts = {path: b if isinstance(b, str) else json.dumps(b) for path, b in bodies.items()}
+        files = [(path, 1, at("2026-05-01"), text) for path, text in texts.items()]
         add_file(landing.path, schemas.LANDED_FILES, files)
-        rows = ingest_inferred(landing.stream(), lake)[AQ].read().collect()
-        assert len(rows) == len({row[FILE] for row in rows})
-        return {row[FILE]: row.asDict(recursive=True) for row in rows}
+        tables.ingest(landing.stream())
+        return tables
 
     return run
 
 
+def by_path(tables: InferredTables) -> dict[str, dict]:
+    rows = tables.typed(AQ).collect()
+    assert len(rows) == len({row[FILE] for row in rows})
+    return {row[FILE]: row.asDict(recursive=True) for row in rows}
+
+
 def test_each_field_gets_the_narrowest_type_of_its_leaves(spark):
     bodies = {
         "aq_1.json": '{"a": 1, "b": 1, "c": true, "d": [[1], [], [null]], "e": [], "A": 1e0}',
@@ -49,28 +55,51 @@ def test_each_field_gets_the_narrowest_type_of_its_leaves(spark):
     ]
 
 
-def test_the_table_widens_across_restarts_and_rescues_what_does_not_fit(deliver):
-    assert deliver({"aq_0.json": "<html>"})["aq_0.json"]["is_corrupt"]
-    deliver({"aq_1.json": '{"hourly": {"ozone": [1, 2]}}'})
-    misfit = '{"model": "b", "hourly": {"ozone": "none"}}'
-    wider = '{"model": "a", "hourly": {"ozone": [0.5], "dust": [3]}}'
-    rows = deliver({"aq_2.json": wider, "aq_3.json": misfit})
-    assert rows["aq_0.json"]["rescued_text"] == "<html>"
+def test_the_table_widens_across_restarts_and_no_early_file_fixes_a_type(deliver):
+    assert by_path(deliver({"aq_0.json": "<html>"}))["aq_0.json"]["is_corrupt"]
+    deliver({"aq_early.json": {"hourly": "n/a"}})
+    deliver({"aq_1.json": {"hourly": {"ozone": [1, 2]}}})
+    misfit = {"model": "b", "hourly": {"ozone": "none"}}
+    wider = {"model": "a", "hourly": {"ozone": [0.5], "dust": [3]}}
+    rows = by_path(deliver({"aq_2.json": wider, "aq_3.json": misfit}))
+    assert rows["aq_0.json"]["corrupt_text"] == "<html>"
     assert rows["aq_1.json"]["document"]["hourly"] == {"ozone": [1, 2], "dust": None}
-    assert rows["aq_2.json"]["document"] == {"model": "a", "hourly": {"ozone": [0.5], "dust": [3]}}
-    assert rows["aq_3.json"]["document"]["model"] == "b"
-    assert (rows["aq_3.json"]["rescued_text"], rows["aq_3.json"]["is_corrupt"]) == (misfit, False)
+    assert rows["aq_2.json"]["document"] == wider
+    assert rows["aq_3.json"]["document"] == {"model": "b", "hourly": {"ozone": None, "dust": None}}
+    assert rows["aq_3.json"]["content"].toPython() == misfit
+    assert rows["aq_early.json"]["content"].toPython() == {"hourly": "n/a"}
+
+
+def test_a_file_of_very_many_or_strange_keys_costs_no_file_a_field(deliver):
+    sound = {"hourly": {"ozone": [1]}}
+    crowded = {f"hour {hour}": hour for hour in range(10_001)}
+    strange = {"a.b": True, "`": "tick", "OBJECT<x>": [[1]], "": 1, "Hourly": 2, "select": {"1": 1}}
+    bodies = {"aq_1.json": sound, "aq_2.json": sound, "aq_3.json": crowded, "aq_4.json": strange}
+    rows = by_path(deliver(bodies))
+    for path, body in bodies.items():
+        typed = {key: value for key, value in rows[path]["document"].items() if value is not None}
+        assert typed == {key: value for key, value in body.items() if key != "Hourly"}
+        assert rows[path]["content"].toPython() == body
 
 
-@pytest.mark.parametrize("odd", [{f"hour {hour}": 1 for hour in range(6)}, {"Ozone": [1]}])
-def test_fields_that_can_get_no_column_survive_as_text(spark, tmp_path, odd):
-    bodies = dict.fromkeys(["aq_1.json", "aq_2.json"], '{"ozone": [1]}')
-    bodies["aq_3.json"] = json.dumps(odd)
-    table = InferredTable(spark, str(tmp_path), max_fields=5)
+def test_a_measure_that_appears_after_a_restart_arrives_with_its_hours_and_unit(deliver):
+    usual = dict.fromkeys(AQ.measures, []) | {"time": ["2026-05-01T00:00"]}
+    deliver({"aq_1.json": {"hourly": usual | {"dust": "soon"}}}).normalize()
+    later = {"hourly": usual | {"dust": ["-3.5", True, 2]}, "latitude": "north"}
+    later["hourly_units"] = {"dust": "µg", "ozone": 1}
+    tables = deliver({"aq_2.json": later, "aq_3.json": {"hourly": {"dust": [1]}}})
     for _ in range(2):
-        table.write_batch(landed(spark, bodies), batch_id=0)
-    assert table.document_schema().simpleString() == "struct<ozone:array<double>>"
-    assert rows_of(table.read(), FILE, "rescued_text") == list(bodies.items())
+        tables.normalize()
+        dust = tables.readings.read().where("measure = 'dust'")
+        assert rows_of(dust, "position", "time", "value") == [
+            (0, at("2026-05-01"), -3.5),
+            (1, None, None),
+            (2, None, 2),
+        ]
+        assert tables.readings.read().count() == 3 + 4 * 3
+        assert rows_of(tables.units.read()) == [("aq", "aq_2.json", "dust", "µg")]
+        latitudes = rows_of(tables.metadata.read(), "envelope.latitude")
+        assert latitudes == [("north",), (None,), (None,)]
 
 
 def test_inferred_and_declared_schemas_agree_on_sound_files(spark, odd_dir):

@@ -1,17 +1,28 @@
 """What the refresh, the backfill and the maintenance jobs write, also when repeated or stopped."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
+from hourlake import schemas
 from hourlake.comfort import PRESSURE_DELTA
 from hourlake.feeds import FEEDS, FILE, VERSION, WEATHER
+from hourlake.operators.dimensions import time_dimension
 from hourlake.operators.facts import hourly_facts
 from hourlake.operators.revisions import document_outcomes
-from hourlake.plans.backfill import backfilled_facts, backfilled_readings, run_backfill
+from hourlake.plans.backfill import backfilled_facts, run_backfill
+from hourlake.plans.daily import run_daily
+from hourlake.plans.load import load_documents
 from hourlake.plans.maintenance import compact_readings, migrate_versions
-from hourlake.plans.refresh import merge_documents
+from hourlake.plans.refresh import merge_documents, rebuild_star, start_star
 from hourlake.plans.star import publish_facts, publish_scorecard, publish_star
 from hourlake.sources.data_folder import DataFolder
-from tests.builders import as_documents, as_stored, at, document, fetch, frame, hours_from
+from hourlake.sources.lake import Lake
+from hourlake.sources.landing import LandingFolder
+from tests.builders import as_documents, as_stored, at, document, fetch, frame, hours_from, land
 from tests.compare import assert_same, files_in, rows_of
 
 STORED = [
@@ -32,49 +43,127 @@ def requests(spark, *rows):
     return frame(spark, "site_id long, start_date string, end_date string", rows)
 
 
+def assert_star_of(lake, documents):
+    """The facts equal a rebuild from all the documents, and the time dimension follows them."""
+    assert_same(lake.facts.read(), hourly_facts(as_stored(lake.spark, documents)))
+    assert_same(lake.times.read(), time_dimension(lake.facts.read()))
+
+
 def test_a_refresh_empties_days_repairs_distant_deltas_and_leaves_the_rest(spark, lake):
-    stored = as_stored(spark, STORED)
-    publish_facts(stored, lake)
+    start_star(as_stored(spark, STORED), lake)
     untouched = files_in(f"{lake.facts.path}/week_start=2026-03-30")
     for _ in range(2):
-        merge_documents(lake.facts, stored, as_documents(spark, ARRIVED))
+        merge_documents(as_documents(spark, ARRIVED), lake)
         assert rows_of(lake.facts.read().where("hour(time) = 0"), "time", PRESSURE_DELTA) == [
             (at("2026-04-01"), None),
             (at("2026-05-06"), 7),
             (at("2026-05-07"), None),
             (at("2026-05-20"), 5),
         ]
-    assert_same(lake.facts.read(), hourly_facts(as_stored(spark, STORED + ARRIVED)))
+        assert lake.metadata(WEATHER).read().count() == 7
+    assert_star_of(lake, STORED + ARRIVED)
     assert files_in(f"{lake.facts.path}/week_start=2026-03-30") == untouched != {}
 
 
-def test_a_refresh_that_stopped_halfway_restores_the_other_days(spark, lake, crash_while_rewriting):
-    stored, documents = as_stored(spark, STORED), as_documents(spark, ARRIVED)
-    publish_facts(stored, lake)
+def test_merging_one_day_reads_and_rewrites_only_its_own_cell(spark, tmp_path, monkeypatch):
+    lake = Lake(spark, str(tmp_path), site_buckets=8)
+    history = [d for site in range(40) for d in fetch(site, "2026-06-01", "2026-04-06", 8 * 168)]
+    start_star(as_stored(spark, history), lake)
+    week_of_all_sites, before, opened = 40 * 168, files_in(lake.facts.path), set()
+    read_parquet = DataFrameReader.parquet
+
+    def noting(reader, *paths, **options):
+        rows = read_parquet(reader, *paths, **options)
+        opened.update(urlparse(file).path for file in rows.inputFiles())
+        return rows
+
+    def rows_in(files, table):
+        own = [file for file in files if f"{table.path}/" in str(file)]
+        return sum(pq.read_metadata(file).num_rows for file in own)
+
+    revised = fetch(5, "2026-06-02", "2026-04-22", 24, pressure=990)
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", noting)
+        merge_documents(as_documents(spark, revised), lake)
+    assert rows_in(opened, lake.readings(WEATHER)) < week_of_all_sites / 3
+    assert rows_in(files_in(lake.facts.path).keys() - before, lake.facts) < week_of_all_sites / 3
+    weeks = {step for file in opened for step in file.split("/") if step.startswith("week_start=")}
+    assert weeks == {"week_start=2026-04-20"}
+    assert_star_of(lake, history + revised)
+
+
+def test_a_stopped_refresh_is_completed_by_any_other(spark, lake, crash_while_rewriting):
+    neighbours = [d for site in range(3, 7) for d in fetch(site, "2026-04-15", "2026-04-15", 2)]
+    start_star(as_stored(spark, STORED + neighbours), lake)
     with crash_while_rewriting():
-        merge_documents(lake.facts, stored, documents)
-    assert lake.facts.read().where("site_id = 2").isEmpty()
+        merge_documents(as_documents(spark, [EMPTYING]), lake)
+    assert lake.facts.read().where("site_id > 2").count() < 8
 
-    merge_documents(lake.facts, stored, documents)
-    assert_same(lake.facts.read(), hourly_facts(as_stored(spark, STORED + ARRIVED)))
-    assert not lake.facts.unfinished_dates
+    load_documents(as_documents(spark, NEW_DAY), lake)
+    merge_documents(as_documents(spark, OUTDATED), lake)
+    assert_star_of(lake, STORED + neighbours + ARRIVED)
+    assert not lake.facts.unfinished
 
 
 def test_a_refresh_with_a_flood_of_resent_files_equals_a_rebuild(spark, lake):
     weather, aq = fetch(1, "2026-04-20 00:05", "2026-04-15", 24, pressure=1004)
     flood = [aq, *[weather | {FILE: f"resent/{number}/{weather[FILE]}"} for number in range(500)]]
-    publish_facts(as_stored(spark, STORED), lake)
-    merge_documents(lake.facts, as_stored(spark, STORED), as_documents(spark, flood))
+    start_star(as_stored(spark, STORED), lake)
+    merge_documents(as_documents(spark, flood), lake)
     assert rows_of(lake.facts.read().where(f"{PRESSURE_DELTA} != 0"), "time", PRESSURE_DELTA) == [
         (at("2026-04-15"), 4),
         (at("2026-05-06"), 3),
     ]
-    assert_same(lake.facts.read(), hourly_facts(as_stored(spark, STORED + flood)))
+    assert_star_of(lake, STORED + flood)
+
 
+def test_a_refresh_refuses_facts_whose_readings_the_lake_lacks(spark, lake):
+    publish_facts(as_stored(spark, STORED), lake)
+    with pytest.raises(ValueError, match="Adopt the readings"):
+        merge_documents(as_documents(spark, ARRIVED), lake)
+    asked = requests(spark, (2, "2026-05-20", "2026-05-20"))
+    run_backfill(asked, as_documents(spark, NEW_DAY), as_stored(spark, STORED), lake)
+    assert_star_of(lake, STORED + ARRIVED)
+
+
+def test_the_jobs_take_turns_on_one_star_and_forget_nothing(spark, tmp_path, lake):
+    landing = LandingFolder(spark, str(tmp_path / "landing"))
+    land(tmp_path / "landing", STORED)
+    run_daily(landing, lake, frame(spark, schemas.PROFILES, [("mild",)]))
+
+    newer = fetch(1, "2026-05-03 00:05", "2026-04-15", 5, pressure=1003)
+    older = fetch(1, "2026-05-02 00:05", "2026-04-15", 30, pressure=1001)
+    refetched = fetch(2, "2026-05-30 00:05", "2026-05-07 07:00", 3, pressure=980)
+    for documents in (newer, older):
+        merge_documents(as_documents(spark, documents), lake)
+    asked = requests(spark, (2, "2026-05-07", "2026-05-07"))
+    its_own = DataFolder(spark, lake.root).all_stored()
+    run_backfill(asked, as_documents(spark, refetched), its_own, lake)
+    assert_star_of(lake, STORED + newer + older + refetched)
+
+    land(tmp_path / "landing", NEW_DAY)
+    run_daily(landing, lake)
+    assert_star_of(lake, STORED + newer + older + refetched + NEW_DAY)
+    assert rows_of(lake.thresholds.read(), "thresholds_id") == [("mild",), ("trapezoid",)]
+
+
+def test_changes_keep_a_copy_in_step_across_a_stop(spark, lake, scratch, crash_while_rewriting):
+    start_star(as_stored(spark, STORED), lake)
+    copy = scratch.save(lake.facts.read()).withColumn("change", F.lit(1))
+    lake.changes.switch_on()
+    with crash_while_rewriting():
+        merge_documents(as_documents(spark, [EMPTYING]), lake)
+    for _ in range(2):
+        merge_documents(as_documents(spark, ARRIVED), lake)
 
-def test_a_refresh_refuses_facts_that_were_never_built(spark, lake):
-    with pytest.raises(ValueError, match="in full"):
-        merge_documents(lake.facts, as_stored(spark, STORED), as_documents(spark, ARRIVED))
+    changes = lake.changes.read()
+    per_update = changes.groupBy("update", "change").count()
+    assert rows_of(per_update) == [(1, -1, 3), (1, 1, 1), (2, 1, 2)]
+    assert lake.changes.read(after=1).count() == 2
+    applied = copy.union(changes.drop("update")).groupBy(*schemas.FACTS.names).sum("change")
+    assert_same(applied.where("`sum(change)` != 0").drop("sum(change)"), lake.facts.read())
+    rebuild_star(lake)
+    assert_star_of(lake, STORED + ARRIVED)
 
 
 def test_outcomes_tell_beforehand_what_a_refresh_would_do(spark):
@@ -106,7 +195,7 @@ def test_a_backfill_loads_requested_days_once_and_newer_stored_days_stay(spark,
             (at("2026-04-10 08:00"), 48),
             (at("2026-04-15 00:05"), 2),
         ]
-        assert [backfilled_readings(lake, feed).read().count() for feed in FEEDS] == [72, 72]
+        assert [lake.readings(feed).read().count() for feed in FEEDS] == [72, 72]
     problems = rows_of(spark.read.parquet(lake.silver("rejected_requests")), "problem")
     assert problems == [("bad_end_date",), ("bad_start_date",), ("reversed_dates",)]
 
@@ -123,6 +212,19 @@ def test_a_backfill_keeps_earlier_ones_even_across_a_crash(spark, lake, crash_wh
     assert rows_of(backfilled_facts(lake).read().groupBy("site_id").count()) == [(1, 6), (2, 4)]
 
 
+def test_a_mistyped_year_lists_only_days_that_exist_and_affects_no_other_request(spark, tmp_path):
+    stored = as_stored(spark, [*STORED, *fetch(2, "2026-05-01 00:05", "9026-01-01", 1)])
+    usual, mistyped = (1, "2026-04-01", "2026-04-20"), (2, "2026-01-01", "9026-12-31")
+    listed = []
+    for name, asked in (("alone", [usual]), ("together", [usual, mistyped])):
+        lake = Lake(spark, str(tmp_path / name))
+        run_backfill(requests(spark, *asked), as_documents(spark, []), stored, lake)
+        days = rows_of(spark.read.parquet(lake.silver("requested_days")))
+        listed.append([(site, str(day)) for site, day in days])
+    assert listed[0] == [(1, "2026-04-01"), (1, "2026-04-15")]
+    assert listed[1] == [*listed[0], (2, "2026-05-07"), (2, "9026-01-01")]
+
+
 def test_the_scorecard_takes_its_curves_from_the_dimension(spark, lake):
     star = publish_star(as_stored(spark, STORED[:2]), lake)
     assert rows_of(publish_scorecard(star, lake), "fact_rows", "surface_pressure_score") == [(2, 0)]

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from hourlake.catalog import all_queries
 from hourlake.feeds import WEATHER
 from hourlake.operators.dimensions import broadcast_if_few
+from hourlake.operators.facts import hourly_facts
 from hourlake.sources.data_folder import DataFolder
+from hourlake.sources.workspace import Scratch
 from tests.builders import at
 
 # Queries that write nothing, so that one plan shows all their work, and its number of shuffles.
@@ -61,11 +63,17 @@ def test_work_stays_partitioned_and_in_the_jvm(large, odd_dir, plan, name, shuff
 
 
 def test_the_facts_shuffle_no_superseded_reading_while_winners_are_few(spark, large, odd_dir, plan):
-    shuffled_by_file = re.compile(r"Exchange hashpartitioning\(site_id#\d+L, _source_file")
-    assert not shuffled_by_file.search(plan(all_queries()["past_facts"](spark, odd_dir)))
-    text = plan(all_queries()["past_facts"](large, odd_dir))
-    assert len(shuffled_by_file.findall(text)) == 2
-    assert text.count("Exchange") == text.count("Exchange hashpartitioning") == 7
+    def final_plan(session) -> str:
+        with Scratch(session) as scratch:
+            facts = hourly_facts(DataFolder(session, odd_dir).all_stored(), scratch=scratch)
+            facts.collect()
+            return plan(facts).partition("Initial Plan")[0]
+
+    shuffled_by_file = re.compile(r"- Exchange hashpartitioning\(site_id#\d+L, _source_file")
+    assert not shuffled_by_file.search(final_plan(spark))
+    text = final_plan(large)
+    assert len(shuffled_by_file.findall(text)) == 2 and "SinglePartition" not in text
+    assert (text.count("- Exchange"), text.count("- ReusedExchange")) == (10, 2)
 
 
 def test_versions_are_cut_down_before_their_shuffle(large, odd_dir, plan):

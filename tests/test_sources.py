@@ -1,6 +1,5 @@
 """Weekly tables, replayed tables and scratch space."""
 
-from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,6 +8,8 @@ import pytest
 from hourlake import schemas
 from hourlake.operators.days import Days
 from hourlake.sources.day_table import BatchLog, DayTable
+from hourlake.sources.files import read_note, write_note
+from hourlake.sources.lake import Lake
 from hourlake.sources.table import Table
 from hourlake.sources.workspace import Scratch, shared_root
 from hourlake.streaming.run import drain_into
@@ -29,7 +30,8 @@ def test_replacing_days_keeps_other_sites_and_weeks_and_can_empty_a_week(spark,
     table.replace_days(days, frame(spark, LAYOUT, [(1, at("2026-05-04 09:00"))]))
     assert rows_of(table.read()) == [(1, SUNDAY), (1, at("2026-05-04 09:00")), (2, MONDAY)]
     assert files_in(f"{table.path}/week_start=2026-04-27") == first_week
-    assert len(table.read_dates([date(2026, 5, 3)]).inputFiles()) == len(first_week) == 1
+    sunday = table.read_days(Days.of(frame(spark, LAYOUT, [(1, SUNDAY)])))
+    assert len(sunday.inputFiles()) == len(first_week) == 1
 
 
 def test_a_failed_overwrite_leaves_a_table_that_asks_to_be_built(spark, tmp_path):
@@ -44,9 +46,36 @@ def test_a_replayed_batch_replaces_only_itself(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), LAYOUT)
     log.append(frame(spark, LAYOUT, [(1, MONDAY)]), 0)
     for _ in range(2):
-        written = log.append(frame(spark, LAYOUT, [(2, SUNDAY), (2, MONDAY)]), 1)
-        assert rows_of(written) == [(2, SUNDAY), (2, MONDAY)]
-    assert log.read().count() == 3
+        log.append(frame(spark, LAYOUT, [(2, SUNDAY), (2, MONDAY)]), 1)
+        assert rows_of(log.read()) == [(1, MONDAY), (2, SUNDAY), (2, MONDAY)]
+
+
+def test_a_note_survives_any_number_of_stops_while_it_is_written(spark, tmp_path):
+    path = str(tmp_path / "note")
+    write_note(spark, path, "old")
+    # A stop just after the main copy was opened for writing leaves that copy empty.
+    Path(path).write_text("")
+    for _ in range(2):
+        with pytest.raises(TypeError):
+            write_note(spark, path, None)
+        assert read_note(spark, path) == "old"
+    write_note(spark, path, "new")
+    assert read_note(spark, path) == "new"
+
+
+def test_a_lake_keeps_the_number_of_buckets_it_began_with(spark, tmp_path):
+    assert [Lake(spark, str(tmp_path), asked).buckets for asked in (5, 9, None)] == [5, 5, 5]
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hourlake.sources.table.FILES_PER_BATCH", 2)
+    table = Table(spark, str(tmp_path / "table"), LAYOUT)
+    for site in range(9):
+        add_file(table.path, LAYOUT, [(site, MONDAY)])
+    for name, stream in (("stream", table.stream()), ("replay", table.replay(3))):
+        sizes = []
+        drain_into(stream, str(tmp_path / name), lambda batch, _: sizes.append(batch.count()))
+        assert sizes == [2, 2, 2, 2, 1]
 
 
 @pytest.mark.parametrize("files", [1, 6])

@@ -7,17 +7,19 @@ import pytest
 
 from hourlake import schemas
 from hourlake.comfort import PRESSURE_DELTA
-from hourlake.feeds import AQ, FEEDS, WEATHER
+from hourlake.feeds import AQ, FEEDS, FILE, VERSION, WEATHER
 from hourlake.queries import ingestion, streams
 from hourlake.sources.data_folder import DataFolder
+from hourlake.sources.day_table import DayTable
+from hourlake.sources.lake import Lake
 from hourlake.streaming.alerts import maintain_pressure_alerts
-from hourlake.streaming.ingest import readings_writer
+from hourlake.streaming.ingest import normalized_writer
 from hourlake.streaming.monitors import monitor_arrivals, track_readiness
 from hourlake.streaming.revisions import maintain_current_readings, maintain_facts
 from hourlake.streaming.run import drain
 from hourlake.streaming.tiles import maintain_district_tiles
 from tests.builders import add_file, at, document, fetch, hours_from, of_feed
-from tests.compare import assert_same, rows_of, run_sql
+from tests.compare import assert_same, largest_task_share, rows_of, run_sql
 from tests.odd_tables import SCHEMAS, odd_tables
 
 
@@ -46,8 +48,8 @@ def arrivals(data, lake):
 
 
 def aq_readings(data, lake):
-    drain(readings_writer(data.documents(AQ).stream(), lake, AQ))
-    return lake.readings(AQ).read()
+    drain(normalized_writer(data.documents(AQ).stream(), lake, AQ))
+    return lake.readings(AQ).read().drop(VERSION)
 
 
 VIEWS = {
@@ -66,6 +68,24 @@ def data(spark, tmp_path):
     return DataFolder(spark, str(tmp_path / "data"))
 
 
+@pytest.fixture
+def replaced(monkeypatch):
+    """Start a list of what a function makes of the new rows of each replacement of days."""
+    replace_days = DayTable.replace_days
+
+    def watch(measure) -> list:
+        seen = []
+
+        def measured(table, days, rows):
+            seen.append(measure(rows))
+            replace_days(table, days, rows)
+
+        monkeypatch.setattr(DayTable, "replace_days", measured)
+        return seen
+
+    return watch
+
+
 def add_rows(data, table, rows):
     add_file(f"{data.root}/{table}.parquet", SCHEMAS[table], rows)
 
@@ -141,8 +161,32 @@ def test_a_crash_restores_tiles_whose_rows_lie_in_the_next_week(data, lake, cras
     assert rows_of(tiles(data, lake), "readings") == [(1,)] * 8
 
 
-def test_the_arrivals_monitor_keeps_few_state_stores(spark, data, lake):
+def test_a_late_row_recomputes_only_its_own_districts_tiles(data, lake, replaced):
+    add_file(f"{data.root}/sites.parquet", schemas.SITES, [(n, "", f"d{n}") for n in range(6)])
+    for sites, cover in ((range(6), 10), ([4], 20)):
+        rows = [{"site_id": n, "time": at("2026-05-05 12:00"), "cloud_cover": cover} for n in sites]
+        add_rows(data, "hourly_history", rows)
+        districts = replaced(lambda new: {row.district for row in new.collect()})
+        result = tiles(data, lake)
+    assert districts == [{"d4"}]
+    assert rows_of(result.groupBy("mean_value").count()) == [(15, 4), (10, 20)]
+
+
+def test_a_days_tied_readings_spread_over_tasks(spark, data, lake, replaced):
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    weather, _ = fetch(1, "2026-05-01 00:05", "2026-05-01", 24)
+    shares = replaced(largest_task_share)
+    for numbers in (range(1), range(1, 200)):
+        add_rows(data, "weather_docs", [weather | {FILE: f"{n}/{weather[FILE]}"} for n in numbers])
+        current = current_weather(DataFolder(large, data.root), Lake(large, lake.root))
+    assert current.count() == 200 * 24 and max(shares) < 1 / 3
+
+
+def test_the_arrivals_monitor_keeps_few_state_stores(spark, data, lake, monkeypatch):
     add_third_of_odd_tables(data, 0)
+    monkeypatch.setattr(spark.conf, "set", lambda *_: pytest.fail("The caller's session changed"))
     arrivals(data, lake)
     assert len(list(Path(lake.root).glob("checkpoints/**/state/0/[0-9]*"))) == 4
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
