@@ -1,4 +1,4 @@
-"""Multiprobe hashing with p-stable projections, for one shard of vectors.
+"""Multiprobe hashing with p-stable projections.
 
 A hash is the slot into which a Gaussian projection falls (Datar et al., 2004), and a bucket is one
 slot for each hash of a table. A query also visits buckets one slot away in some hashes, first
@@ -12,9 +12,6 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
-import pandas as pd
-
-from hourlake.llm.batches import ranges, run_starts
 
 PROBES_PER_TABLE = 128
 _QUERIES_AT_ONCE = 64
@@ -82,35 +79,20 @@ class ProbedTables:
         most = len(self.shifts) * len(self.crossings)
         trial = replace(self, width=2.5 * max(np.quantile(gaps, 0.9), 0.01), probes=most)
         while True:
-            visits = zip(trial._probe_keys(queries), trial._bucket_keys(neighbours))
+            visits = zip(trial.probe_keys(queries), trial.bucket_keys(neighbours))
             waits = [np.append(np.isin(probed, homes), True).argmax() for probed, homes in visits]
             needed = int(np.quantile(waits, recall, method="higher")) + 1
             if needed <= most:
                 return replace(trial, probes=max(needed, len(self.shifts)))
             trial = replace(trial, width=1.25 * trial.width)
 
-    def candidates(self, vectors: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """Index all ``vectors``, then give per query the rows in any bucket that it visits."""
-        keys = self._bucket_keys(vectors).ravel()
-        order = np.argsort(keys)
-        rows, starts = order // len(self.shifts), run_starts(keys[order])
-        buckets, sizes = pd.Index(keys[order[starts]]), np.diff(starts, append=len(keys))
-        for probed in self._probe_keys(queries):
-            hits = buckets.get_indexer(probed)
-            hits = hits[hits >= 0]
-            is_candidate = np.zeros(len(vectors), bool)
-            is_candidate[rows[ranges(starts[hits], sizes[hits])]] = True
-            yield np.flatnonzero(is_candidate)
-
-    def _positions(self, points: np.ndarray) -> np.ndarray:
-        return np.tensordot(points, self.directions, 1) / self.width + self.shifts
-
-    def _bucket_keys(self, vectors: np.ndarray) -> np.ndarray:
+    def bucket_keys(self, vectors: np.ndarray) -> np.ndarray:
+        """Per vector its bucket in each table."""
         parts = np.array_split(lift_vectors(vectors, self.radius), len(vectors) // 4096 + 1)
         slots = (np.floor(self._positions(part)) for part in parts)
         return np.concatenate([(s * self.multipliers).sum(axis=2) for s in slots]).astype(np.int64)
 
-    def _probe_keys(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+    def probe_keys(self, queries: np.ndarray) -> Iterator[np.ndarray]:
         """Per query the buckets of all tables, by rising squared distance to their borders."""
         for part in np.array_split(lift_queries(queries), len(queries) // _QUERIES_AT_ONCE + 1):
             slots, inside = np.divmod(self._positions(part), 1)
@@ -122,3 +104,6 @@ class ProbedTables:
             keys += (slots * self.multipliers).sum(axis=2, keepdims=True)
             order = np.argsort(costs.reshape(len(part), -1), axis=1)[:, : self.probes]
             yield from np.take_along_axis(keys.reshape(len(part), -1), order, 1).astype(np.int64)
+
+    def _positions(self, points: np.ndarray) -> np.ndarray:
+        return np.tensordot(points, self.directions, 1) / self.width + self.shifts

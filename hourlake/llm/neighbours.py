@@ -1,8 +1,9 @@
 """The vectors of largest inner product with each query, by multiprobe hashing.
 
-Vectors are dealt into shards and queries into blocks, both by a hash of their id, so a crowded
-bucket is spread evenly and no task outgrows its memory. Each block probes each shard's tables and
-reranks the merged candidates exactly. Only a shard's best leave the task.
+Buckets are dealt into cells of bounded size. A vector goes to the cells of its buckets, one per
+table, and a query to the cells of the buckets that it probes. There its candidates from all tables
+are merged and reranked exactly, and only the best leave the task. A bucket with many vectors or
+many visitors has both cut into slices, and each pair of slices meets in a cell of its own.
 
 Both inputs have ``vec_id`` and ``embedding``, and a query never finds the row with its own id. Rows
 without an id, and vectors that are null, zero or hold a null or non-finite component, take no part.
@@ -11,24 +12,24 @@ counts. The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact `
 precision, with ties going to the smaller id. An empty input gives an empty result.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
-from math import ceil, inf
+from itertools import pairwise
+from math import ceil, inf, log2
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourlake.llm.batches import as_lists, offsets_of, ranges, small_batches
 from hourlake.llm.multiprobe import ProbedTables
 from hourlake.llm.staging import Steps, save_result
 
-# A shard holds about this many components, and a block of queries a sixteenth of it.
-SHARD_COMPONENTS = 1 << 22
-
-Candidates = Callable[[np.ndarray, np.ndarray], Iterable[np.ndarray]]
+# A cell holds vectors and queries of about this many components in all. A slice of a bucket, or a
+# block of queries that is compared with all rows, has an eighth of that.
+CELL_COMPONENTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -47,38 +48,37 @@ def approximate_neighbours(
     k: int = 20,
     recall: float = 0.96,
     tuning_queries: int = 200,
-    tables: int = 24,
-    hashes: int = 12,
+    tables: int = 12,
     seed: int = 0,
 ) -> DataFrame:
     """Each query's ``k`` nearest among the vectors in the buckets that it visits.
 
-    At most ``tuning_queries`` queries are first answered by brute force. Their true neighbours set
-    the slot width and the number of probes, so that a share of ``recall`` of them is found. Every
-    vector is indexed and no bucket is cut short. A query whose buckets hold fewer than ``k`` rows
-    is compared with all rows.
+    A table has the more hashes the more vectors there are. At most ``tuning_queries`` queries are
+    first answered by brute force. Their true neighbours set the slot width and the number of
+    probes, so that a share of ``recall`` of them is found. Every vector is indexed and no bucket
+    is cut short. A query whose buckets hold fewer than ``k`` rows is compared with all rows.
     """
     with Steps(vectors.sparkSession) as steps:
         corpus, asked = (_measured(steps.save(_usable(rows))) for rows in (vectors, queries))
         dimensions = max(corpus.dimensions, asked.dimensions)
+        hashes = ceil(0.7 * log2(corpus.count + 2))
         index = ProbedTables.draw(dimensions, corpus.radius, tables, hashes, seed)
-        shuffled = asked.rows.orderBy(F.xxhash64("vec_id", F.lit(seed)), "embedding")
-        sample = _measured(steps.save(shuffled.limit(tuning_queries)))
-        pairs = _true_pairs(corpus, sample, k, steps)
+        shuffled = asked.rows.orderBy(F.xxhash64("vec_id", F.lit(seed)))
+        pairs = _true_pairs(corpus, _measured(steps.save(shuffled.limit(tuning_queries))), k, steps)
         if pairs.num_rows:
             index = index.tuned(*(_matrix(side, dimensions) for side in pairs.columns), recall)
-        found = save_result(_search(corpus, asked, k, index.candidates))
+        found = save_result(_in_probed_buckets(corpus, asked, k, index, steps))
         served = found.where(F.col("rank") == k).select("query_id")
         short = _measured(steps.save(asked.rows.join(served.toDF("vec_id"), "vec_id", "left_anti")))
         if not short.count:
             return found
-        completed = save_result(_search(corpus, short, k, _all_rows))
+        completed = save_result(_among_all_rows(corpus, short, k))
         return found.join(served, "query_id", "left_semi").union(completed)
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """Each query's true ``k`` nearest, comparing blocks of queries with all rows."""
-    return _search(_measured(_usable(vectors)), _measured(_usable(queries)), k, _all_rows)
+    return _among_all_rows(_measured(_usable(vectors)), _measured(_usable(queries)), k)
 
 
 def recall_of(found: DataFrame, exact: DataFrame) -> float:
@@ -92,7 +92,8 @@ def recall_of(found: DataFrame, exact: DataFrame) -> float:
 def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.select(F.col("vec_id").cast("long"), "embedding").where(F.isnotnull("vec_id"))
     finite = F.forall("embedding", lambda component: F.abs(component) < inf)
-    return vectors.where(finite & F.exists("embedding", lambda component: component != 0))
+    sound = vectors.where(finite & F.exists("embedding", lambda component: component != 0))
+    return sound.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _measured(rows: DataFrame) -> _Vectors:
@@ -104,65 +105,114 @@ def _measured(rows: DataFrame) -> _Vectors:
 
 def _true_pairs(corpus: _Vectors, sample: _Vectors, k: int, steps: Steps) -> pa.Table:
     """The vectors of the sampled queries beside those of their true neighbours, ``k`` per query."""
-    exact = steps.save(_search(corpus, sample, k, _all_rows))
+    exact = steps.save(_among_all_rows(corpus, sample, k))
     named = exact.join(sample.rows.toDF("query_id", "query"), "query_id")
-    pairs = corpus.rows.join(F.broadcast(named), "vec_id").groupBy("query_id", "vec_id")
-    return pairs.agg(F.min("query"), F.min("embedding")).drop("query_id", "vec_id").toArrow()
-
+    return corpus.rows.join(F.broadcast(named), "vec_id").select("query", "embedding").toArrow()
 
-def _all_rows(vectors: np.ndarray, queries: np.ndarray) -> Iterable[np.ndarray]:
-    return repeat(np.arange(len(vectors)), len(queries))
 
-
-def _search(corpus: _Vectors, asked: _Vectors, k: int, candidates: Candidates) -> DataFrame:
-    spark = corpus.rows.sparkSession
+def _in_probed_buckets(
+    corpus: _Vectors, asked: _Vectors, k: int, index: ProbedTables, steps: Steps
+) -> DataFrame:
     dimensions = max(corpus.dimensions, asked.dimensions)
-    cores = spark.sparkContext.defaultParallelism
-    shards = max(ceil(corpus.count * dimensions / SHARD_COMPONENTS), cores)
-    blocks = max(ceil(16 * asked.count * dimensions / SHARD_COMPONENTS), 1)
+    homes = steps.save(_with_buckets(corpus.rows, index.bucket_keys, dimensions))
+    probes = steps.save(_with_buckets(asked.rows, index.probe_keys, dimensions))
+
+    def sliced(buckets: DataFrame, side: str) -> DataFrame:
+        slices = F.ceil(8 * F.count("*") * dimensions / CELL_COMPONENTS)
+        return buckets.groupBy("bucket").agg(F.count("*").alias(f"n_{side}"), slices.alias(side))
+
+    visited = steps.save(sliced(homes, "held").join(sliced(probes, "visiting"), "bucket"))
+    moved = visited.agg(F.sum(F.expr("n_held * visiting + n_visiting * held"))).first()[0] or 0
+    cores = corpus.rows.sparkSession.sparkContext.defaultParallelism
+    cells = max(ceil(moved * dimensions / CELL_COMPONENTS), 2 * cores)
+
+    def routed(buckets: DataFrame, rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row once per cell in which its slice of a bucket meets one of the other side."""
+        return (
+            buckets.join(visited, "bucket")
+            .withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .withColumn("cell", F.pmod(F.xxhash64("bucket", "held", "visiting"), F.lit(cells)))
+            .repartition("vec_id")
+            .groupBy("vec_id", "cell")
+            .agg(F.collect_list("bucket").alias("buckets"))
+            .join(rows, "vec_id")
+        )
+
+    held = routed(homes, corpus.rows, "held", "visiting")
+    return _best_in_cells(held, routed(probes, asked.rows, "visiting", "held"), k, dimensions)
+
+
+def _among_all_rows(corpus: _Vectors, asked: _Vectors, k: int) -> DataFrame:
+    """Brute force: a cell for each shard of the vectors and block of the queries, as one bucket."""
+    dimensions = max(corpus.dimensions, asked.dimensions)
+    cores = corpus.rows.sparkSession.sparkContext.defaultParallelism
+    shards = max(ceil(corpus.count * dimensions / CELL_COMPONENTS), cores)
+    blocks = max(ceil(8 * asked.count * dimensions / CELL_COMPONENTS), 1)
 
-    def dealt(rows: DataFrame, parts: int, stride: int, copies: int, copy_stride: int):
+    def dealt(rows: DataFrame, parts: int, stride: int, copies: int, copy_stride: int) -> DataFrame:
         first = F.pmod(F.xxhash64("vec_id"), F.lit(parts)) * stride
         cells = F.sequence(first, first + (copies - 1) * copy_stride, F.lit(copy_stride))
-        return rows.withColumn("cell", F.explode(cells)).groupBy("cell")
+        return rows.withColumn("cell", F.explode(cells)).withColumn("buckets", F.lit([0]))
+
+    vectors = dealt(corpus.rows, shards, blocks, blocks, 1)
+    return _best_in_cells(vectors, dealt(asked.rows, blocks, 1, shards, blocks), k, dimensions)
 
-    def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _best_of_shard(_unique(shard, dimensions), _unique(block, dimensions), k, candidates)
 
-    cells = dealt(corpus.rows, shards, blocks, blocks, 1).cogroup(
-        dealt(asked.rows, blocks, 1, shards, blocks)
-    )
-    best = cells.applyInArrow(search_cell, "query_id long, vec_id long, score double")
+def _with_buckets(
+    rows: DataFrame, keys_of: Callable[[np.ndarray], Iterable[np.ndarray]], dimensions: int
+) -> DataFrame:
+    """One row per ``vec_id`` and ``bucket`` that ``keys_of`` gives for its vector."""
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "embedding", 1024 * dimensions):
+            keys = np.array(list(keys_of(_matrix(batch["embedding"], dimensions))))
+            lists = as_lists(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
+            yield pa.record_batch([batch["vec_id"], lists], ["vec_id", "buckets"])
+
+    listed = rows.mapInArrow(hashed, "vec_id long, buckets array<long>")
+    return listed.select("vec_id", F.explode("buckets").alias("bucket"))
+
+
+def _best_in_cells(vectors: DataFrame, queries: DataFrame, k: int, dimensions: int) -> DataFrame:
+    """Rank for each query the vectors with which it shares one of its ``buckets`` in a ``cell``."""
+
+    def search(held: pa.Table, visiting: pa.Table) -> pa.Table:
+        return _rerank(held.sort_by("vec_id"), visiting, k, dimensions)
+
+    cells = vectors.groupBy("cell").cogroup(queries.groupBy("cell"))
+    # Several tables can offer the same vector. One shuffle serves both merging and ranking.
+    best = cells.applyInArrow(search, "query_id long, vec_id long, score double")
+    merged = best.repartition("query_id").distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = merged.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
-def _matrix(lists: pa.ChunkedArray, dimensions: int) -> np.ndarray:
+def _matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     matrix = np.zeros((len(lists), dimensions))
     filled = np.arange(dimensions) < pc.list_value_length(lists).to_numpy()[:, np.newaxis]
     matrix[filled] = pc.list_flatten(lists).to_numpy()
     return matrix
 
 
-def _unique(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and the smallest vector of each."""
-    ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows["embedding"], dimensions)
-    has_repeats = len(np.unique(ids)) < len(ids)
-    order = np.lexsort(matrix.T[::-1]) if has_repeats else np.arange(len(ids))
-    distinct, firsts = np.unique(ids[order], return_index=True)
-    return distinct, matrix[order[firsts]]
-
-
-def _best_of_shard(
-    shard: tuple[np.ndarray, np.ndarray],
-    block: tuple[np.ndarray, np.ndarray],
-    k: int,
-    candidates: Candidates,
-) -> pa.Table:
-    (ids, vectors), (query_ids, queries) = shard, block
-    found = [(query_ids[:0], ids[:0], np.zeros(0))]
-    offered = candidates(vectors, queries) if len(ids) and len(query_ids) else ()
-    largest = np.abs(vectors).max(initial=0)
+def _candidates(homes: pa.ChunkedArray, probes: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """For each list of ``probes``, the rows whose ``homes`` include one of them, in order."""
+    keys, wanted = (pc.list_flatten(lists).to_numpy() for lists in (homes, probes))
+    order = np.argsort(keys)
+    rows = pc.list_parent_indices(homes).to_numpy()[order]
+    starts, ends = (np.searchsorted(keys[order], wanted, side) for side in ("left", "right"))
+    for first, end in pairwise(offsets_of(pc.list_value_length(probes).to_numpy())):
+        is_candidate = np.zeros(len(homes), bool)
+        is_candidate[rows[ranges(starts[first:end], ends[first:end] - starts[first:end])]] = True
+        yield np.flatnonzero(is_candidate)
+
+
+def _rerank(held: pa.Table, visiting: pa.Table, k: int, dimensions: int) -> pa.Table:
+    ids, query_ids = (side["vec_id"].to_numpy() for side in (held, visiting))
+    vectors, queries = (_matrix(side["embedding"], dimensions) for side in (held, visiting))
+    offered = _candidates(held["buckets"], visiting["buckets"])
+    found, largest = [(query_ids[:0], ids[:0], np.zeros(0))], np.abs(vectors).max(initial=0)
     for query_id, query, rows in zip(query_ids, queries, offered):
         rows = rows[ids[rows] != query_id]
         if len(rows) > k:

@@ -57,14 +57,15 @@ def test_probing_finds_clustered_neighbours_among_few_candidates():
     queries = vectors[::40]
     index = ProbedTables.draw(32, 1.0, tables=4, hashes=12, seed=0)
     index = index.tuned(queries, vectors[1::40], 0.96)
-    offered = list(index.candidates(vectors, queries))
+    homes = index.bucket_keys(vectors)
+    offered = [np.flatnonzero(np.isin(homes, keys).any(1)) for keys in index.probe_keys(queries)]
     assert index.probes > 4
     assert np.mean([40 * n + 2 in rows for n, rows in enumerate(offered)]) >= 0.9
     assert np.mean([len(rows) for rows in offered]) < len(vectors) / 20
 
 
-def test_vectors_of_very_different_lengths_in_many_shards_and_blocks(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_COMPONENTS", 8000)
+def test_vectors_of_very_different_lengths_in_many_cells_and_slices(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_COMPONENTS", 30_000)
     lengths = np.random.default_rng(1).lognormal(0, 1, (4000, 1))
     rows = list(enumerate((clustered(4000) * lengths).astype(np.float32).tolist()))
     vectors = table(spark, rows)
