@@ -28,7 +28,8 @@ def requested_ranges(validated: DataFrame) -> DataFrame:
     Ranges are never listed day by day, as a mistyped year can ask for millions of days.
     """
     valid = validated.where(F.col("problem").isNull())
-    longest = valid.groupBy("site_id", "first_day").agg(F.max("last_day").alias("last_day"))
+    site = F.col("site_id").cast("long").alias("site_id")
+    longest = valid.groupBy(site, "first_day").agg(F.max("last_day").alias("last_day"))
     by_start = Window.partitionBy("site_id").orderBy("first_day")
     reach = F.max("last_day").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -28,13 +28,19 @@ def backfilled_facts(lake: Lake) -> DayTable:
     return DayTable(lake.spark, path, schemas.VERSIONED_HOURS, lake.buckets)
 
 
+def _ever_requested(lake: Lake) -> Table:
+    return Table(lake.spark, lake.silver("backfilled_ranges"), schemas.RANGES)
+
+
 def accept_requests(requests: DataFrame, lake: Lake) -> DataFrame:
     """Set invalid requests aside in ``rejected_requests``; return the others' ranges as written."""
     validated = validate_requests(requests)
     rejected = validated.where(F.col("problem").isNotNull()).select(*requests.columns, "problem")
+    ranges, earlier = requested_ranges(validated), _ever_requested(lake)
     return side_by_side(
         lake.spark,
-        partial(publish, requested_ranges(validated), lake.silver("requested_ranges")),
+        partial(publish, ranges, lake.silver("requested_ranges")),
+        partial(earlier.append, ranges.subtract(earlier.read_if_written())),
         partial(publish, rejected, lake.silver("rejected_requests")),
     )[0]
 
@@ -61,10 +67,8 @@ def run_backfill(
             start_star(stored, lake)
         merge_documents(documents, lake, ranges)
 
-    ever_requested = Table(lake.spark, lake.silver("backfilled_ranges"), ranges.schema)
-    ever_requested.append(ranges.subtract(ever_requested.read_if_written()))
     report = backfilled_facts(lake)
-    due = ever_requested.read() if report.unfinished else ranges
+    due = _ever_requested(lake).read() if report.unfinished else ranges
     outside = {} if has_adopted(lake) else stored or {}
     with Scratch(lake.spark) as scratch:
         versions = {feed: _versions_in(due, feed, lake, outside.get(feed)) for feed in FEEDS}

@@ -14,7 +14,7 @@ from hourlake.feeds import FEEDS, SITE, VERSION, WEATHER, Feed
 from hourlake.functions.reshape import split_feeds, stack_feeds
 from hourlake.operators.days import Days
 from hourlake.operators.facts import fact_changes, to_facts
-from hourlake.operators.versions import StoredFeed, claimed_readings, winning_claims
+from hourlake.operators.versions import StoredFeed, claimed_readings, claims, newest_per_day
 from hourlake.plans.load import adopt_stored, has_adopted, load_documents
 from hourlake.plans.star import is_one_off, publish_thresholds, publish_times, update_times
 from hourlake.plans.steps import side_by_side
@@ -22,7 +22,8 @@ from hourlake.sources.day_table import IndexedDayTable
 from hourlake.sources.lake import Lake
 from hourlake.sources.workspace import Scratch
 
-ReadingsOn = Callable[[Days], Mapping[Feed, DataFrame]]
+ReadingsNear = Callable[[Days], Mapping[Feed, DataFrame]]
+_FEED_SERIES = ("feed", *SITE)
 
 
 def start_star(
@@ -78,7 +79,7 @@ def rebuild_star(lake: Lake) -> None:
     """Overwrite the facts and the time dimension from all of the lake's readings."""
     with Scratch(lake.spark) as scratch:
         readings = {feed: lake.readings(feed).read() for feed in FEEDS}
-        lake.facts.overwrite(facts_of(readings, scratch))
+        lake.facts.overwrite(_facts_of(readings, scratch.save(_winners(readings))))
     times = partial(publish_times, lake.facts.read(), lake)
     side_by_side(lake.spark, times, lake.facts.build_index)
     lake.backlog.close()
@@ -87,17 +88,20 @@ def rebuild_star(lake: Lake) -> None:
 def _update_star(lake: Lake, loaded: DataFrame) -> None:
     """Replace the days that a loaded file wins or ties for, and any that a stop has damaged."""
     facts = lake.facts
+    touched, damaged = Days(loaded.select(*SITE, "day")), None
+    if unfinished := facts.unfinished:
+        damaged = Days.of(lake.readings(WEATHER).read_cells(unfinished))
+        touched = touched.union(damaged)
 
-    def readings_on(days: Days) -> dict[Feed, DataFrame]:
-        return {feed: lake.readings(feed).read_days(days) for feed in FEEDS}
+    def readings_near(days: Days) -> dict[Feed, DataFrame]:
+        return {feed: lake.readings(feed).read_near(days) for feed in FEEDS}
+
+    def changed_by(winners: DataFrame) -> Days:
+        won = Days.of(winners.join(loaded, [*_FEED_SERIES, "day", VERSION], "semi"), time="day")
+        return won.union(damaged) if damaged else won
 
-    winners = _winners(readings_on(Days(loaded.select(*SITE, "day"))))
-    newly_won = winners.join(loaded, ["feed", *SITE, "day", VERSION], "left_semi")
-    changed = Days.of(newly_won, time="day")
-    if unfinished := facts.unfinished:
-        changed = changed.union(Days.of(lake.readings(WEATHER).read_cells(unfinished)))
     with Scratch(lake.spark) as scratch:
-        days, rows = revise_facts(facts, Days(scratch.save(changed.frame)), readings_on, scratch)
+        days, rows = revise_facts(facts, touched, readings_near, scratch, changed_by)
         if lake.changes.is_on:
             rows = scratch.save(rows)
             lake.changes.record(lake.backlog.update, fact_changes(facts.read_days(days), rows))
@@ -107,17 +111,33 @@ def _update_star(lake: Lake, loaded: DataFrame) -> None:
 
 
 def revise_facts(
-    facts: IndexedDayTable, changed: Days, readings_on: ReadingsOn, scratch: Scratch
+    facts: IndexedDayTable,
+    touched: Days,
+    readings_near: ReadingsNear,
+    scratch: Scratch,
+    changed_by: Callable[[DataFrame], Days] | None = None,
 ) -> tuple[Days, DataFrame]:
-    """The days to replace in ``facts`` because of the ``changed`` ones, and their new rows.
+    """The days to replace in ``facts`` now that ``touched`` ones have new readings, and their rows.
 
     A changed day's first delta needs the site's published day before it, and the published day
     after it needs its own first delta repaired, however far away either is. The table's list of
-    days tells which they are.
+    days tells which they are. Given the winning claims, ``changed_by`` may narrow the touched days
+    down to those that really change.
     """
-    published = facts.days_in({cell.bucket for cell in facts.cells_of(changed)})
+    published = facts.days_in({cell.bucket for cell in facts.cells_of(touched)})
+    nearby = scratch.save(_with_neighbours(touched, published))
+    needed = Days(nearby.select(*SITE, "day"))
+    readings = readings_near(needed)
+    winners = scratch.save(_winners(readings, needed))
+    if changed_by:
+        nearby = scratch.save(_with_neighbours(changed_by(winners), published))
+    rewritten = Days(nearby.where("is_changed OR follows_change").select(*SITE, "day"))
+    return rewritten, rewritten.keep(_facts_of(readings, winners))
+
+
+def _with_neighbours(changed: Days, published: Days) -> DataFrame:
     by_day = Window.partitionBy(*SITE).orderBy("day")
-    nearby = scratch.save(
+    return (
         published.frame.withColumn("is_changed", F.lit(False))
         .unionByName(changed.frame.withColumn("is_changed", F.lit(True)))
         .repartition(*SITE)
@@ -127,16 +147,14 @@ def revise_facts(
         .withColumn("precedes_change", F.lead("is_changed", 1, False).over(by_day))
         .where("is_changed OR follows_change OR precedes_change")
     )
-    rewritten = Days(nearby.where("is_changed OR follows_change").select(*SITE, "day"))
-    readings = readings_on(Days(nearby.select(*SITE, "day")))
-    return rewritten, rewritten.keep(facts_of(readings, scratch))
 
 
-def facts_of(readings: Mapping[Feed, DataFrame], scratch: Scratch) -> DataFrame:
-    """The facts of readings that carry their own version."""
-    winners = split_feeds(scratch.save(_winners(readings)))
-    return to_facts({feed: claimed_readings(readings[feed], winners[feed]) for feed in FEEDS})
+def _winners(readings: Mapping[Feed, DataFrame], days: Days | None = None) -> DataFrame:
+    """Each ``feed``'s winning claims, on all days or on ``days``."""
+    contenders = stack_feeds({feed: claims(rows) for feed, rows in readings.items()})
+    return newest_per_day(days.keep(contenders, "day") if days else contenders, _FEED_SERIES, "day")
 
 
-def _winners(readings: Mapping[Feed, DataFrame]) -> DataFrame:
-    return stack_feeds({feed: winning_claims(rows) for feed, rows in readings.items()})
+def _facts_of(readings: Mapping[Feed, DataFrame], winners: DataFrame) -> DataFrame:
+    won = split_feeds(winners)
+    return to_facts({feed: claimed_readings(readings[feed], won[feed]) for feed in FEEDS})

@@ -62,6 +62,7 @@ REQUESTS = schema(
     columns(StringType(), "start_date", "end_date"),
     columns(TimestampNTZType(), "requested_at"),
 )
+RANGES = schema(SITE_ID, columns(DateType(), "first_day", "last_day"))
 
 # The tables whose fields come from the files.
 VARIANTS = schema(

@@ -66,10 +66,13 @@ class WeeklyTable:
         folders = [*map(self._week_folder, whole), *(f for f in parts if exists(self.spark, f))]
         return read_folders(self.spark, self.schema, folders)
 
-    def read_days(self, days: Days) -> DataFrame:
+    def read_near(self, days: Days) -> DataFrame:
+        """The rows on ``days`` and those that a scan cannot tell from them, without any join."""
         dates = {day for day, _ in days.dates_and_buckets(self.buckets)}
-        nearby = on_dates(self.read_cells(self.cells_of(days)), dates, self.time)
-        return days.keep(nearby, self.time)
+        return on_dates(self.read_cells(self.cells_of(days)), dates, self.time)
+
+    def read_days(self, days: Days) -> DataFrame:
+        return days.keep(self.read_near(days), self.time)
 
     def cells_of(self, days: Days) -> set[Cell]:
         return cells_at(days.dates_and_buckets(self.buckets))

@@ -24,7 +24,7 @@ def raw_writer(landing: Landing, lake: Lake, feed: Feed) -> DataStreamWriter:
 
 def normalized_writer(documents: DataFrame, lake: Lake, feed: Feed) -> DataStreamWriter:
     """A stream that appends each document's readings, metadata and units to the feed's tables."""
-    progress = lake.checkpoint(lake.readings(feed).path)
+    progress = lake.checkpoint(lake.silver(feed.name))
     return batch_writer(documents, progress, lambda batch, _: load_feed(batch, feed, lake))
 
 

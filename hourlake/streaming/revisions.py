@@ -33,10 +33,10 @@ class FactsView(DailyView):
     table_type = IndexedDayTable
 
     def update(self, table: DayTable, log: BatchLog, touched: Days, scratch: Scratch) -> None:
-        def readings_on(days: Days) -> dict[Feed, DataFrame]:
-            return split_feeds(log.read_days(days))
+        def readings_near(days: Days) -> dict[Feed, DataFrame]:
+            return split_feeds(log.read_near(days))
 
-        table.replace_days(*revise_facts(table, touched, readings_on, scratch))
+        table.replace_days(*revise_facts(table, touched, readings_near, scratch))
 
 
 def maintain_facts(documents: Mapping[Feed, DataFrame], lake: Lake) -> DayTable:
