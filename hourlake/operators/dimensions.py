@@ -33,9 +33,9 @@ def thresholds_dimension(spark: SparkSession, profiles: DataFrame | None = None)
     return built_in.unionByName(profiles.where(F.col("thresholds_id") != BUILT_IN_PROFILE))
 
 
-def broadcast_if_few(profiles: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark rows about profiles for broadcast once they are counted; more are joined by shuffle."""
-    return F.broadcast(profiles) if profiles.count() <= max_rows else profiles
+def broadcast_if_few(lookup: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark narrow rows for broadcast once they are counted; more are joined by shuffle."""
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
 def join_dimensions(facts: DataFrame, times: DataFrame, thresholds: DataFrame) -> DataFrame:

@@ -79,7 +79,8 @@ class Lake:
 
         The views show the tables as they are now. Register them again after the next run.
         """
-        views = {table.path: table.read() for table in (self.times, self.thresholds, self.facts)}
+        views = {table.path: table.read() for table in (self.times, self.thresholds)}
+        views[self.facts.path] = self.facts.read()
         for feed in FEEDS:
             views[self.readings(feed).path] = self.readings(feed).read().drop(VERSION)
             for table in (self.raw(feed), self.units(feed), self.metadata(feed)):
