@@ -26,26 +26,43 @@ def _characters_in(text: Column, character_class: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
 
 
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key`` with another. The key must lead their sort order."""
+
+    def beside_equals(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(items), beside_equals)
+
+
 def _words_in_repeated_windows(words: Column, width: int = 3) -> Column:
-    """How many words lie in a window of ``width`` words that the text has more than once."""
+    """How many words lie in a window of ``width`` words that the text has more than once.
+
+    Numbers sort much faster than texts, so only windows whose hash recurs are compared as text.
+    """
 
-    def window(start: Column) -> Column:
-        text = F.concat_ws(" ", *(F.get(words, start + step) for step in range(width)))
-        return F.struct(text.alias("text"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(width)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(item: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["text"] for step in (-1, 1))
-            return (item["text"] == before) | (item["text"] == after)
+    def hash_then_start(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled_out(packed: Column) -> Column:
+        start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(width)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - width), window))
-    return F.when(F.size(words) > width, bind(bind(windows, repeated_starts), covered)).otherwise(0)
+    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - width), hash_then_start)
+    suspects = F.transform(_with_twins(hashed, lambda item: F.shiftright(item, 32)), spelled_out)
+    starts = F.sort_array(_with_twins(suspects, lambda item: item["text"])["start"])
+    return F.when(F.size(words) > width, bind(starts, covered)).otherwise(0)
 
 
 # What can be counted in a text, as functions of the text and its words.
