@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from hourlake.llm.batches import as_lists, offsets_of, ranges, run_starts, utf8_of, with_computed
+from hourlake.llm.batches import as_lists, offsets_of, run_starts, utf8_of, with_computed
 
 BLANK_MARK = "▁"
 # A word takes as many rounds as it has merges, so a longer one than this is fed in windows.
