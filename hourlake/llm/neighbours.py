@@ -20,10 +20,11 @@ from math import ceil, inf, log2
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourlake.llm.batches import as_lists, offsets_of, ranges, small_batches
+from hourlake.llm.batches import as_lists, offsets_of, ranges, run_starts, small_batches
+from hourlake.llm.columns import bind
 from hourlake.llm.multiprobe import ProbedTables
 from hourlake.llm.staging import Steps, save_result
 
@@ -181,12 +182,23 @@ def _best_in_cells(vectors: DataFrame, queries: DataFrame, k: int, dimensions: i
         return _rerank(held.sort_by("vec_id"), visiting, k, dimensions)
 
     cells = vectors.groupBy("cell").cogroup(queries.groupBy("cell"))
-    # Several tables can offer the same vector. One shuffle serves both merging and ranking.
-    best = cells.applyInArrow(search, "query_id long, vec_id long, score double")
-    merged = best.repartition("query_id").distinct()
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = merged.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    offers = cells.applyInArrow(search, "query_id long, offer array<struct<cost double, id long>>")
+    # An offer is sorted, so only those led by a query's k best leaders can hold one of its k best.
+    by_leader = Window.partitionBy("query_id").orderBy(F.col("offer")[0])
+    leading = offers.withColumn("place", F.dense_rank().over(by_leader)).where(F.col("place") <= k)
+    pooled = F.sort_array(F.flatten(F.collect_list("offer")))
+
+    def first_distinct(ordered: Column) -> Column:
+        distinct = F.filter(ordered, lambda one, at: ~one.eqNullSafe(F.get(ordered, at - 1)))
+        return F.slice(distinct, 1, k)
+
+    best = leading.groupBy("query_id").agg(bind(pooled, first_distinct).alias("best"))
+    return best.select("query_id", F.posexplode("best").alias("place", "one")).select(
+        "query_id",
+        (F.col("place") + 1).alias("rank"),
+        F.col("one.id").alias("vec_id"),
+        (-F.col("one.cost")).alias("score"),
+    )
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -209,10 +221,11 @@ def _candidates(homes: pa.ChunkedArray, probes: pa.ChunkedArray) -> Iterator[np.
 
 
 def _rerank(held: pa.Table, visiting: pa.Table, k: int, dimensions: int) -> pa.Table:
+    """One offer per query with candidates: its ``k`` best, as negated score and id in order."""
     ids, query_ids = (side["vec_id"].to_numpy() for side in (held, visiting))
     vectors, queries = (_matrix(side["embedding"], dimensions) for side in (held, visiting))
     offered = _candidates(held["buckets"], visiting["buckets"])
-    found, largest = [(query_ids[:0], ids[:0], np.zeros(0))], np.abs(vectors).max(initial=0)
+    found, largest = [(query_ids[:0], np.zeros(0), ids[:0])], np.abs(vectors).max(initial=0)
     for query_id, query, rows in zip(query_ids, queries, offered):
         rows = rows[ids[rows] != query_id]
         if len(rows) > k:
@@ -222,5 +235,8 @@ def _rerank(held: pa.Table, visiting: pa.Table, k: int, dimensions: int) -> pa.T
         # Summing from left to right gives equal vectors equal scores, as a matrix product may not.
         scores = np.cumsum(vectors[rows] * query, axis=1)[:, -1]
         best = np.argsort(-scores, kind="stable")[:k]
-        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+        found.append((np.full(len(best), query_id), -scores[best], ids[rows[best]]))
+    askers, *entries = map(np.concatenate, zip(*found))
+    starts = run_starts(askers)
+    offers = as_lists(pa.StructArray.from_arrays(entries, ["cost", "id"]), [*starts, len(askers)])
+    return pa.table({"query_id": askers[starts], "offer": offers})
