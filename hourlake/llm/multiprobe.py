@@ -14,6 +14,8 @@ from typing import Self
 import numpy as np
 
 PROBES_PER_TABLE = 128
+# Routing a probe through Spark takes about as long as scoring this many candidates.
+PROBE_COST = 50
 _QUERIES_AT_ONCE = 64
 
 
@@ -78,14 +80,25 @@ class ProbedTables:
         gaps = np.linalg.norm(lift_queries(queries) - lift_vectors(neighbours, self.radius), axis=1)
         most = len(self.shifts) * len(self.crossings)
         trial = replace(self, width=2.5 * max(np.quantile(gaps, 0.9), 0.01), probes=most)
+        distinct, askers = np.unique(queries, axis=0, return_inverse=True)
         while True:
-            visits = zip(trial.probe_keys(queries), trial.bucket_keys(neighbours))
-            waits = [np.append(np.isin(probed, homes), True).argmax() for probed, homes in visits]
+            probed = list(trial.probe_keys(distinct))
+            waits = [
+                np.append((probed[asker] == homes[:, np.newaxis]).any(axis=0), True).argmax()
+                for asker, homes in zip(askers, trial.bucket_keys(neighbours))
+            ]
             needed = int(np.quantile(waits, recall, method="higher")) + 1
             if needed <= most:
                 return replace(trial, probes=max(needed, len(self.shifts)))
             trial = replace(trial, width=1.25 * trial.width)
 
+    def cost(self, queries: np.ndarray, sample: np.ndarray, rows: int) -> float:
+        """The work per query, in candidates, among ``rows`` vectors like those in ``sample``."""
+        homes = np.sort(self.bucket_keys(sample), axis=None)
+        probed = np.array(list(self.probe_keys(np.unique(queries, axis=0))))
+        met = np.searchsorted(homes, probed, "right") - np.searchsorted(homes, probed)
+        return PROBE_COST * self.probes + met.sum() / len(probed) * rows / len(sample)
+
     def bucket_keys(self, vectors: np.ndarray) -> np.ndarray:
         """Per vector its bucket in each table."""
         parts = np.array_split(lift_vectors(vectors, self.radius), len(vectors) // 4096 + 1)

@@ -31,6 +31,7 @@ from hourlake.llm.staging import Steps, save_result
 # A cell holds vectors and queries of about this many components in all. A slice of a bucket, or a
 # block of queries that is compared with all rows, has an eighth of that.
 CELL_COMPONENTS = 1 << 22
+HASHES_TO_TRY = (4, 6, 8, 10, 13, 16, 20, 25, 32)
 
 
 @dataclass(frozen=True)
@@ -54,20 +55,24 @@ def approximate_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` nearest among the vectors in the buckets that it visits.
 
-    A table has the more hashes the more vectors there are. At most ``tuning_queries`` queries are
-    first answered by brute force. Their true neighbours set the slot width and the number of
-    probes, so that a share of ``recall`` of them is found. Every vector is indexed and no bucket
-    is cut short. A query whose buckets hold fewer than ``k`` rows is compared with all rows.
+    At most ``tuning_queries`` queries are first answered by brute force. Their true neighbours,
+    and ten other vectors per query, show which number of hashes, slot width and number of probes
+    find a share of ``recall`` most cheaply. Every vector is indexed and no bucket is cut short. A
+    query whose buckets hold fewer than ``k`` rows is compared with all rows.
     """
     with Steps(vectors.sparkSession) as steps:
         corpus, asked = (_measured(steps.save(_usable(rows))) for rows in (vectors, queries))
         dimensions = max(corpus.dimensions, asked.dimensions)
-        hashes = ceil(0.7 * log2(corpus.count + 2))
-        index = ProbedTables.draw(dimensions, corpus.radius, tables, hashes, seed)
-        shuffled = asked.rows.orderBy(F.xxhash64("vec_id", F.lit(seed)))
-        pairs = _true_pairs(corpus, _measured(steps.save(shuffled.limit(tuning_queries))), k, steps)
-        if pairs.num_rows:
-            index = index.tuned(*(_matrix(side, dimensions) for side in pairs.columns), recall)
+        at_random = F.xxhash64("vec_id", F.lit(seed))
+        tried = _measured(steps.save(asked.rows.orderBy(at_random).limit(tuning_queries)))
+        others = corpus.rows.orderBy(at_random.desc()).limit(10 * tuning_queries).toArrow()
+        known = [*_true_pairs(corpus, tried, k, steps).columns, others["embedding"]]
+        index = _cheapest(
+            (ProbedTables.draw(dimensions, corpus.radius, tables, n, seed) for n in HASHES_TO_TRY),
+            *(_matrix(lists, dimensions) for lists in known),
+            corpus.count,
+            recall,
+        )
         found = save_result(_in_probed_buckets(corpus, asked, k, index, steps))
         served = found.where(F.col("rank") == k).select("query_id")
         short = _measured(steps.save(asked.rows.join(served.toDF("vec_id"), "vec_id", "left_anti")))
@@ -111,6 +116,28 @@ def _true_pairs(corpus: _Vectors, sample: _Vectors, k: int, steps: Steps) -> pa.
     return corpus.rows.join(F.broadcast(named), "vec_id").select("query", "embedding").toArrow()
 
 
+def _cheapest(
+    drawn: Iterator[ProbedTables],
+    queries: np.ndarray,
+    neighbours: np.ndarray,
+    sample: np.ndarray,
+    rows: int,
+    recall: float,
+) -> ProbedTables:
+    """Tune ever finer tables until they clearly stop paying, and take the cheapest."""
+    if not len(queries):
+        return next(drawn)
+    best, least = None, inf
+    for tables in drawn:
+        tuned = tables.tuned(queries, neighbours, recall)
+        cost = tuned.cost(queries, sample, rows)
+        if cost < least:
+            best, least = tuned, cost
+        elif cost > 1.25 * least:
+            break
+    return best
+
+
 def _in_probed_buckets(
     corpus: _Vectors, asked: _Vectors, k: int, index: ProbedTables, steps: Steps
 ) -> DataFrame:
@@ -225,13 +252,15 @@ def _rerank(held: pa.Table, visiting: pa.Table, k: int, dimensions: int) -> pa.T
     ids, query_ids = (side["vec_id"].to_numpy() for side in (held, visiting))
     vectors, queries = (_matrix(side["embedding"], dimensions) for side in (held, visiting))
     offered = _candidates(held["buckets"], visiting["buckets"])
-    found, largest = [(query_ids[:0], np.zeros(0), ids[:0])], np.abs(vectors).max(initial=0)
+    found = [(query_ids[:0], np.zeros(0), ids[:0])]
+    coarse = (vectors / (np.abs(vectors).max(initial=0) or 1)).astype(np.float32)
+    # Single precision sorts out all candidates that its rounding cannot bring among the best.
+    slack = 2 * (dimensions + 2) * np.finfo(np.float32).eps
     for query_id, query, rows in zip(query_ids, queries, offered):
         rows = rows[ids[rows] != query_id]
         if len(rows) > k:
-            rough = vectors.take(rows, axis=0) @ query
-            slack = 1e-10 * largest * np.abs(query).sum()
-            rows = rows[~(rough < np.partition(rough, -k)[-k] - slack)]
+            rough = coarse.take(rows, axis=0) @ (query / np.abs(query).sum()).astype(np.float32)
+            rows = rows[rough >= np.partition(rough, -k)[-k] - slack]
         # Summing from left to right gives equal vectors equal scores, as a matrix product may not.
         scores = np.cumsum(vectors[rows] * query, axis=1)[:, -1]
         best = np.argsort(-scores, kind="stable")[:k]
