@@ -14,8 +14,6 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Split a hot join key even where the next step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Every sort and aggregation clears a whole memory page first, by default up to 64 MB.
-    "spark.buffer.pageSize": "4m",
     # Every micro-batch repeats the same few hundred generated classes; keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression slows down building wide plans.
