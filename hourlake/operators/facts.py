@@ -3,14 +3,21 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.comfort import BUILT_IN_PROFILE, PRESSURE_DELTA
 from hourlake.feeds import AQ, FEEDS, FILE, MEASURES, SITE, WEATHER, Feed
-from hourlake.operators.groups import fold_copies, unfold_copies
+from hourlake.functions.reshape import split_feeds, stack_feeds, union_all
+from hourlake.operators.groups import fold_copies, shuffle_tasks, unfold_copies
 from hourlake.operators.readings import in_standard_units
-from hourlake.operators.versions import StoredFeed, current_readings, current_readings_per_feed
+from hourlake.operators.versions import (
+    StoredFeed,
+    claimed_readings,
+    current_readings,
+    stored_claims,
+    winners_of_feeds,
+)
 from hourlake.sources.workspace import Scratch
 
 # Rows that share an hour are ordered by their values, so that a rebuild gives the same deltas.
@@ -65,43 +72,82 @@ def with_pressure_delta(
     return dated.join(opening, "_day", "left").select(*rows.columns, delta.alias(PRESSURE_DELTA))
 
 
-def to_facts(current: Mapping[Feed, DataFrame], keys: Sequence[str] = SITE) -> DataFrame:
+def to_facts(
+    readings: Mapping[Feed, DataFrame], winners: DataFrame, keys: Sequence[str] = SITE
+) -> DataFrame:
     """One fact per weather and air-quality reading of the same hour, with its pressure delta.
 
-    Tied files multiply in the pairing, so no window may see its result. The weather measures lead
-    the order of the facts, and so the delta within an hour is known before pairing: only a weather
-    reading's first pair follows another pressure. What an hour needs from the past is the closing
-    pressure of the hour before, and only its first fact passes through the site's window for that.
+    Only the readings behind ``winners`` count, which come from :func:`winners_of_feeds`.
+
+    Tied readings multiply in the pairing, so no window may see its result. What an hour needs from
+    the past is the closing pressure of the hour before, and only each feed's first reading goes to
+    the site's task for that. On a day without ties that is every reading, and it moves just once.
     """
     hour = [*keys, "time"]
-    pressure = F.col("surface_pressure").try_cast("double")
-    in_hour = {feed: Window.partitionBy(*hour).orderBy(*feed.measures) for feed in FEEDS}
-    whole_hour = in_hour[WEATHER].rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lone, tied = {}, {}
+    for feed, won in split_feeds(winners).items():
+        current = claimed_readings(readings[feed].where("time IS NOT NULL"), won, keys, "has_ties")
+        lone[feed] = current.where("NOT has_ties").selectExpr(*hour, *feed.measures)
+        crowded = current.where("has_ties").selectExpr(*hour, *feed.measures)
+        tied[feed] = _ordered_within_hours(crowded, feed, hour)
+    lone[WEATHER] = lone[WEATHER].withColumn("closing", _pressure())
+    # Asking for the same columns as the pairing does lets both share every shuffle up to here.
+    firsts = union_all(tied.values()).where("is_first AND copies > 0")
+    first = _first_facts([union_all(lone.values()), firsts], keys)
+    further = _further_facts(tied[WEATHER], tied[AQ], hour)
+    columns = [*hour, *MEASURES, PRESSURE_DELTA, f"'{BUILT_IN_PROFILE}' AS thresholds_id"]
+    return first.selectExpr(*columns).union(further.selectExpr(*columns))
+
+
+def _pressure() -> Column:
+    return F.col("surface_pressure").try_cast("double")
+
+
+def _ordered_within_hours(readings: DataFrame, feed: Feed, hour: Sequence[str]) -> DataFrame:
+    """The distinct readings, with their ``copies`` and whether each ``is_first`` in its hour.
+
+    Weather readings also get the pressure ``before`` them in the hour, and its ``closing`` one.
+    """
+    in_hour = Window.partitionBy(*hour).orderBy(*feed.measures)
+    added = {"is_first": F.row_number().over(in_hour) == 1}
+    if feed == WEATHER:
+        whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        added["before"] = F.lag(_pressure()).over(in_hour)
+        added["closing"] = F.last(_pressure()).over(whole_hour)
     # Ties are few until they are paired. Without a stated number of tasks Spark would merge them.
-    tasks = int(current[WEATHER].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    weather, aq = (
-        fold_copies(current[feed].select(*hour, *feed.measures))
-        .repartition(tasks, *hour)
-        .withColumn(f"{feed.name}_is_first", F.row_number().over(in_hour[feed]) == 1)
-        .withColumnRenamed("copies", f"{feed.name}_copies")
-        for feed in (WEATHER, AQ)
-    )
-    before, closing = F.lag(pressure).over(in_hour[WEATHER]), F.last(pressure).over(whole_hour)
-    pairs = weather.withColumns({"before": before, "closing": closing}).join(aq, hour)
-    pairs = pairs.withColumn("copies", F.col("weather_copies") * F.col("aq_copies"))
-    opens_hour = F.col("weather_is_first") & F.col("aq_is_first")
-    # Asking both branches for the same columns lets them share every shuffle up to here.
-    openers = pairs.where(opens_hour & (F.col("copies") > 0))
-    openers = with_pressure_delta(openers, keys, ["time"], previous="closing")
-    is_first_copy = F.col("copy") == 1
-    previous = F.when(F.col("aq_is_first") & is_first_copy, F.col("before")).otherwise(pressure)
-    others = (
+    return fold_copies(readings).repartition(shuffle_tasks(readings), *hour).withColumns(added)
+
+
+def _first_facts(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Each hour's first fact, from ``parts`` that hold at most one reading per feed and hour.
+
+    The two are merged by grouping, which unlike a join can share the shuffle of the site's window.
+    """
+    if keys:
+        # Shuffled one by one, no part waits for another, and their union keeps the partitioning.
+        parts = [rows.repartition(shuffle_tasks(rows), *keys) for rows in parts]
+    by_hour = union_all(parts).groupBy(*keys, "time")
+    values = [F.max(name).alias(name) for name in (*MEASURES, "closing")]
+    merged = by_hour.agg(F.count("*").alias("feeds"), *values).where(F.col("feeds") == len(FEEDS))
+    return with_pressure_delta(merged, keys, ["time"], previous="closing")
+
+
+def _further_facts(weather: DataFrame, aq: DataFrame, hour: Sequence[str]) -> DataFrame:
+    """All facts but the first of each hour, from readings that are ordered within their hours.
+
+    The weather measures lead the order of the facts, and so the delta is known before pairing:
+    only a weather reading's first pair follows another pressure.
+    """
+    partners = aq.withColumnsRenamed({"is_first": "is_first_partner", "copies": "partner_copies"})
+    pairs = weather.join(partners, hour).withColumn("copies", F.expr("copies * partner_copies"))
+    opens_hour = F.col("is_first") & F.col("is_first_partner")
+    is_first_pair = F.col("is_first_partner") & (F.col("copy") == 1)
+    previous = F.when(is_first_pair, F.col("before")).otherwise(_pressure())
+    return (
         unfold_copies(pairs.where(~opens_hour | (F.col("copies") > 1)))
-        .where(~(opens_hour & is_first_copy))
-        .withColumn(PRESSURE_DELTA, pressure - previous)
+        .where(~(F.col("is_first") & is_first_pair))
+        .withColumn(PRESSURE_DELTA, _pressure() - previous)
     )
-    columns = [*hour, *MEASURES, PRESSURE_DELTA, F.lit(BUILT_IN_PROFILE).alias("thresholds_id")]
-    return openers.select(*columns).union(others.select(*columns))
 
 
 def hourly_facts(
@@ -117,10 +163,12 @@ def hourly_facts(
     the files' ``units`` are given to convert them to °C and km/h. A ``scratch`` takes the winning
     claims, so that Spark knows their size when it plans the rest, and must outlive the result.
     """
-    current = current_readings_per_feed(stored, keys, as_of, scratch)
+    contenders = {feed: stored_claims(stored[feed].timed(), keys, as_of) for feed in FEEDS}
+    winners = winners_of_feeds(stack_feeds(contenders), keys)
+    readings = {feed: stored[feed].readings for feed in FEEDS}
     if units is not None:
-        current[WEATHER] = in_standard_units(current[WEATHER], units)
-    return to_facts(current, keys)
+        readings[WEATHER] = in_standard_units(readings[WEATHER], units)
+    return to_facts(readings, scratch.save(winners) if scratch else winners, keys)
 
 
 def unique_facts(stored: Mapping[Feed, StoredFeed]) -> DataFrame:

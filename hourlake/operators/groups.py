@@ -57,6 +57,11 @@ def with_sequence(rows: DataFrame, keys: Sequence[str], order: str, piece: Colum
     return in_pieces.withColumns(across).withColumns(overall).drop("_piece", "_rows", "_end")
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, for shuffles that Spark must not merge."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fold_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, each with its number of ``copies``."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
@@ -67,9 +72,8 @@ def unfold_copies(folded: DataFrame, per_piece: int = 10_000) -> DataFrame:
     start, copies = F.col("_start"), F.col("copies")
     pieces = folded.withColumn("_start", F.explode(F.sequence(F.lit(1), copies, F.lit(per_piece))))
     # Pieces are tiny until unfolded. Without a stated number of tasks Spark would merge them.
-    tasks = int(folded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        pieces.repartition(tasks, *pieces.columns)
+        pieces.repartition(shuffle_tasks(pieces), *pieces.columns)
         .withColumn("copy", F.explode(F.sequence(start, F.least(start + per_piece - 1, copies))))
         .drop("_start", "copies")
     )

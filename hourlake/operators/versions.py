@@ -8,17 +8,15 @@ no measures. The readings themselves move once, to meet the winning claims, and
 is part of that join's key, the versions of a much-polled site spread over all tasks.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourlake.feeds import FILE, SITE, VERSION, Feed
-from hourlake.functions.reshape import split_feeds, stack_feeds
+from hourlake.feeds import FILE, SITE, VERSION, WEATHER
 from hourlake.operators.days import on_dates
-from hourlake.sources.workspace import Scratch
 
 ROW_VERSION = "row_version"
 
@@ -69,10 +67,14 @@ def newest_per_day(
 
 
 def claims(readings: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
-    """The number of ``readings`` per series, ``day``, file and version of their own, if any."""
+    """The number of ``readings`` per series, ``day``, file and version of their own, if any.
+
+    ``hour_bits`` has one bit set for each hour of the day in which they lie.
+    """
     own_version = [VERSION] if VERSION in readings.columns else []
     slots = readings.groupBy(*keys, F.to_date("time").alias("day"), FILE, *own_version)
-    counted = slots.agg(F.count("*").alias("readings"))
+    hour_bits = F.expr("bit_or(shiftleft(1L, hour(time)))").alias("hour_bits")
+    counted = slots.agg(F.count("*").alias("readings"), hour_bits)
     return counted.withColumn(ROW_VERSION, F.col(VERSION)) if own_version else counted
 
 
@@ -91,16 +93,16 @@ def stored_claims(
 
 
 def claimed_readings(
-    readings: DataFrame, chosen: DataFrame, keys: Sequence[str] = SITE
+    readings: DataFrame, chosen: DataFrame, keys: Sequence[str] = SITE, *carried: str
 ) -> DataFrame:
-    """The readings behind the ``chosen`` ones of their claims, each with its claim's version."""
+    """The readings behind the ``chosen`` claims, with their version and ``carried`` columns."""
     claim = chosen.toDF(*[f"_claim_{name}" for name in chosen.columns])
     matches = [F.col(name) == F.col(f"_claim_{name}") for name in (*keys, FILE)]
     matches.append(F.to_date("time").eqNullSafe(F.col("_claim_day")))
     if VERSION in readings.columns:
         matches.append(F.col(VERSION).eqNullSafe(F.col(f"_claim_{ROW_VERSION}")))
-    versioned = readings.join(claim, matches).withColumn(VERSION, F.col(f"_claim_{VERSION}"))
-    return versioned.drop(*claim.columns)
+    taken = {name: F.col(f"_claim_{name}") for name in (VERSION, *carried)}
+    return readings.join(claim, matches).withColumns(taken).drop(*claim.columns)
 
 
 def current_readings(
@@ -111,18 +113,17 @@ def current_readings(
     return claimed_readings(stored.readings, winners, keys)
 
 
-def current_readings_per_feed(
-    stored: Mapping[Feed, StoredFeed],
-    keys: Sequence[str] = SITE,
-    as_of: datetime | None = None,
-    scratch: Scratch | None = None,
-) -> dict[Feed, DataFrame]:
-    """Each feed's current readings that have a time, by way of winners saved in any ``scratch``."""
-    timed = {feed: tables.timed() for feed, tables in stored.items()}
-    winners = {f: newest_per_day(stored_claims(timed[f], keys, as_of), keys, "day") for f in timed}
-    if scratch:
-        winners = split_feeds(scratch.save(stack_feeds(winners)))
-    return {feed: claimed_readings(timed[feed].readings, winners[feed], keys) for feed in timed}
+def winners_of_feeds(contenders: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
+    """Each ``feed``'s winning claims among the stacked claims of both.
+
+    ``has_ties`` marks those of a day on which either feed has two current readings in one hour.
+    """
+    winners = newest_per_day(contenders, ("feed", *keys), "day")
+    day = Window.partitionBy(*keys, "day")
+    bits = F.col("hour_bits")
+    feed_hours = F.when(F.col("feed") == WEATHER.name, bits).otherwise(F.shiftleft(bits, 24))
+    filled = F.bit_count(F.bit_or(feed_hours).over(day))
+    return winners.withColumn("has_ties", F.sum("readings").over(day) > filled)
 
 
 def winning_claims(readings: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:

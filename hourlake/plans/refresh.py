@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.feeds import FEEDS, SITE, VERSION, WEATHER, Feed
-from hourlake.functions.reshape import split_feeds, stack_feeds
+from hourlake.functions.reshape import stack_feeds
 from hourlake.operators.days import Days
 from hourlake.operators.facts import fact_changes, to_facts
-from hourlake.operators.versions import StoredFeed, claimed_readings, claims, newest_per_day
+from hourlake.operators.versions import StoredFeed, claims, winners_of_feeds
 from hourlake.plans.load import adopt_stored, has_adopted, load_documents
 from hourlake.plans.star import is_one_off, publish_thresholds, publish_times, update_times
 from hourlake.plans.steps import side_by_side
@@ -29,10 +29,20 @@ _FEED_SERIES = ("feed", *SITE)
 def start_star(
     stored: Mapping[Feed, StoredFeed], lake: Lake, profiles: DataFrame | None = None
 ) -> None:
-    """Adopt readings stored outside the lake, unless it already has, and publish the star."""
-    finish_update(lake)
-    adopt_stored(stored, lake)
-    publish_loaded(lake, profiles)
+    """Adopt readings stored outside the lake, unless it already has, and publish the star.
+
+    A new lake has no other readings, so its star is built from the originals while they are copied.
+    Should the copy stop halfway, updates are refused until another call has completed it.
+    """
+    if lake.backlog.update or any(lake.readings(feed).stored_weeks() for feed in FEEDS):
+        finish_update(lake)
+        adopt_stored(stored, lake)
+        publish_loaded(lake, profiles)
+        return
+    publish_thresholds(profiles, lake)
+    steps = [partial(step, stored, lake) for step in (publish_facts, adopt_stored)]
+    side_by_side(lake.spark, *steps)
+    _close_build(lake)
 
 
 def merge_documents(
@@ -79,7 +89,12 @@ def rebuild_star(lake: Lake) -> None:
     """Overwrite the facts and the time dimension from all of the lake's readings."""
     with Scratch(lake.spark) as scratch:
         readings = {feed: lake.readings(feed).read() for feed in FEEDS}
-        lake.facts.overwrite(_facts_of(readings, scratch.save(_winners(readings))))
+        lake.facts.overwrite(to_facts(readings, scratch.save(winners_among(readings))))
+    _close_build(lake)
+
+
+def _close_build(lake: Lake) -> None:
+    """Derive the time dimension and the list of days from newly written facts."""
     times = partial(publish_times, lake.facts.read(), lake)
     side_by_side(lake.spark, times, lake.facts.build_index)
     lake.backlog.close()
@@ -128,11 +143,11 @@ def revise_facts(
     nearby = scratch.save(_with_neighbours(touched, published))
     needed = Days(nearby.select(*SITE, "day"))
     readings = readings_near(needed)
-    winners = scratch.save(_winners(readings, needed))
+    winners = scratch.save(winners_among(readings, needed))
     if changed_by:
         nearby = scratch.save(_with_neighbours(changed_by(winners), published))
     rewritten = Days(nearby.where("is_changed OR follows_change").select(*SITE, "day"))
-    return rewritten, rewritten.keep(_facts_of(readings, winners))
+    return rewritten, rewritten.keep(to_facts(readings, winners))
 
 
 def _with_neighbours(changed: Days, published: Days) -> DataFrame:
@@ -149,12 +164,7 @@ def _with_neighbours(changed: Days, published: Days) -> DataFrame:
     )
 
 
-def _winners(readings: Mapping[Feed, DataFrame], days: Days | None = None) -> DataFrame:
-    """Each ``feed``'s winning claims, on all days or on ``days``."""
+def winners_among(readings: Mapping[Feed, DataFrame], days: Days | None = None) -> DataFrame:
+    """Each ``feed``'s winning claims among versioned readings, on all days or on ``days``."""
     contenders = stack_feeds({feed: claims(rows) for feed, rows in readings.items()})
-    return newest_per_day(days.keep(contenders, "day") if days else contenders, _FEED_SERIES, "day")
-
-
-def _facts_of(readings: Mapping[Feed, DataFrame], winners: DataFrame) -> DataFrame:
-    won = split_feeds(winners)
-    return to_facts({feed: claimed_readings(readings[feed], won[feed]) for feed in FEEDS})
+    return winners_of_feeds(days.keep(contenders, "day") if days else contenders)

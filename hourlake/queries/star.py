@@ -21,6 +21,7 @@ from hourlake.queries.sql_parts import (
 )
 from hourlake.sources.data_folder import DataFolder
 from hourlake.sources.lake import new_lake
+from hourlake.sources.workspace import with_own_scratch
 
 
 def newest_by_row_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def past_facts(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 12, 1, 12)
 ) -> DataFrame:
     """The hourly facts as they stood at a past moment (UTC), before all later revisions."""
-    return hourly_facts(DataFolder(spark, data_dir).all_stored(), as_of=as_of)
+    stored = DataFolder(spark, data_dir).all_stored()
+    return with_own_scratch(spark, lambda space: hourly_facts(stored, as_of=as_of, scratch=space))
 
 
 PAST_FACTS_SQL = f"""SELECT * FROM {facts(versioned, "version <= '2026-12-01 12:00:00'")}"""
@@ -73,7 +75,8 @@ PAST_FACTS_SQL = f"""SELECT * FROM {facts(versioned, "version <= '2026-12-01 12:
 def converted_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly facts in °C and km/h, so that sites fetched in other units score rightly."""
     data = DataFolder(spark, data_dir)
-    return hourly_facts(data.all_stored(), units=data.units())
+    stored, units = data.all_stored(), data.units()
+    return with_own_scratch(spark, lambda space: hourly_facts(stored, units=units, scratch=space))
 
 
 def _converted_sql(feed: Feed) -> str:

@@ -14,7 +14,7 @@ from hourlake.operators.days import Days
 from hourlake.operators.documents import to_versioned_readings
 from hourlake.operators.facts import to_facts
 from hourlake.operators.versions import current_by_row_version
-from hourlake.plans.refresh import revise_facts
+from hourlake.plans.refresh import revise_facts, winners_among
 from hourlake.sources.day_table import BatchLog, DayTable, IndexedDayTable
 from hourlake.sources.lake import Lake
 from hourlake.sources.workspace import Scratch
@@ -47,7 +47,7 @@ def maintain_facts(documents: Mapping[Feed, DataFrame], lake: Lake) -> DayTable:
 
     def derive(logged: DataFrame) -> DataFrame:
         feeds = split_feeds(logged)
-        return to_facts({feed: current_by_row_version(rows) for feed, rows in feeds.items()})
+        return to_facts(feeds, winners_among(feeds))
 
     readings = {feed: to_versioned_readings(rows, feed) for feed, rows in documents.items()}
     return FactsView("live_hourly_facts", derive).maintain(stack_feeds(readings), lake)

@@ -1,6 +1,7 @@
 """Choosing each day's version, pairing the feeds and building the dimensions."""
 
 from datetime import date
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -11,9 +12,16 @@ from pyspark.sql import functions as F
 from hourlake import schemas
 from hourlake.comfort import PRESSURE_DELTA
 from hourlake.feeds import AQ, FEEDS, FILE, MEASURES, VERSION, WEATHER
+from hourlake.functions.reshape import stack_feeds
 from hourlake.operators.dimensions import thresholds_dimension, time_dimension
-from hourlake.operators.facts import hourly_facts, pair_feeds, unique_facts
-from hourlake.operators.versions import StoredFeed, current_readings, newest_per_day
+from hourlake.operators.facts import FACT_ORDER, hourly_facts, pair_feeds, unique_facts
+from hourlake.operators.versions import (
+    StoredFeed,
+    current_readings,
+    newest_per_day,
+    stored_claims,
+    winners_of_feeds,
+)
 from hourlake.sources.data_folder import DataFolder
 from tests.builders import as_stored, at, document, fetch, frame, hours_from
 from tests.compare import assert_same, largest_task_share, rows_of
@@ -82,6 +90,45 @@ def test_tied_files_multiply_unless_a_key_is_wanted(spark):
     assert rows_of(unique_facts(stored), "surface_pressure") == [(1002,)]
 
 
+def test_only_days_with_two_current_readings_in_an_hour_have_ties(spark):
+    morning, evening = hours_from("2026-05-01", 2), hours_from("2026-05-01 22:00", 2)
+    aq_files = {
+        1: [("00:05", morning)],
+        2: [("00:05", morning), ("00:01", morning)],
+        3: [("00:05", morning), ("00:05", evening)],
+        4: [("00:05", morning), ("00:05", morning[:1])],
+        5: [("00:05", evening * 2)],
+    }
+    documents = [document(WEATHER, site, "2026-05-01 00:05", morning) for site in aq_files]
+    for site, files in aq_files.items():
+        for number, (stamp, hours) in enumerate(files):
+            parsed = document(AQ, site, f"2026-05-01 {stamp}", hours)
+            documents.append(parsed | {FILE: f"{number}/{parsed[FILE]}"})
+    contenders = {feed: stored_claims(rows) for feed, rows in as_stored(spark, documents).items()}
+    flags = winners_of_feeds(stack_feeds(contenders)).select("site_id", "has_ties").distinct()
+    assert rows_of(flags) == [(1, False), (2, False), (3, False), (4, True), (5, True)]
+
+
+def test_days_with_and_without_ties_in_any_order_get_the_deltas_of_a_plain_lag(spark):
+    chance, stored = Random(0), {}
+    clock = ("00:00", "00:30", "01:00", "23:00")
+    moments = [at(f"2026-05-0{day} {time}") for day in (1, 2, 3, 5) for time in clock]
+    for feed in FEEDS:
+        rows = [
+            ("only", site, time, *chance.choices([None, 1.0, 2.0, 4.0], k=len(feed.measures)))
+            for site in range(60)
+            for time in moments
+            for _ in range(chance.choices(range(4), [6, 16, 1, 1])[0])
+        ]
+        readings = frame(spark, schemas.readings(feed), rows + rows[::40])
+        metadata = frame(spark, f"{FILE} string, {VERSION} timestamp_ntz", [("only", moments[0])])
+        stored[feed] = StoredFeed(readings, metadata)
+    paired = pair_feeds({feed: tables.readings for feed, tables in stored.items()})
+    before = F.lag("surface_pressure").over(Window.partitionBy("site_id").orderBy(*FACT_ORDER))
+    plain = paired.withColumn(PRESSURE_DELTA, F.col("surface_pressure") - before)
+    assert_same(hourly_facts(stored).drop("thresholds_id"), plain)
+
+
 def test_differing_tied_files_get_the_deltas_of_a_plain_lag_from_many_tasks(spark):
     def resent(feed, number):
         values = {feed.measures[0]: number % 7, "surface_pressure": 900 + number, "ozone": number}

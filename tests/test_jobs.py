@@ -20,6 +20,7 @@ from hourlake.plans.maintenance import compact_readings, migrate_versions
 from hourlake.plans.refresh import merge_documents, rebuild_star, start_star
 from hourlake.plans.star import publish_facts, publish_scorecard, publish_star
 from hourlake.sources.data_folder import DataFolder
+from hourlake.sources.day_table import ReadingsTable
 from hourlake.sources.lake import Lake
 from hourlake.sources.landing import LandingFolder
 from tests.builders import as_documents, as_stored, at, document, fetch, frame, hours_from, land
@@ -126,6 +127,23 @@ def test_a_refresh_refuses_facts_whose_readings_the_lake_lacks(spark, lake):
     assert_star_of(lake, STORED + ARRIVED)
 
 
+def test_a_start_whose_copy_stopped_takes_no_update_until_it_is_repeated(spark, lake, monkeypatch):
+    append = ReadingsTable.append_new
+
+    def lose_weather(table, readings):
+        if table == lake.readings(WEATHER):
+            raise OSError("storage went away")
+        append(table, readings)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="storage went away"):
+        patch.setattr(ReadingsTable, "append_new", lose_weather)
+        start_star(as_stored(spark, STORED), lake)
+    with pytest.raises(ValueError, match="Adopt the readings"):
+        merge_documents(as_documents(spark, ARRIVED), lake)
+    start_star(as_stored(spark, STORED), lake)
+    assert_star_of(lake, STORED + ARRIVED)
+
+
 def test_the_jobs_take_turns_on_one_star_and_forget_nothing(spark, tmp_path, lake):
     landing = LandingFolder(spark, str(tmp_path / "landing"))
     land(tmp_path / "landing", STORED)

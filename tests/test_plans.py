@@ -73,7 +73,8 @@ def test_the_facts_shuffle_no_superseded_reading_while_winners_are_few(spark, la
     assert not shuffled_by_file.search(final_plan(spark))
     text = final_plan(large)
     assert len(shuffled_by_file.findall(text)) == 2 and "SinglePartition" not in text
-    assert (text.count("- Exchange"), text.count("- ReusedExchange")) == (10, 2)
+    # Two of all readings, four of winning claims, one of the days without ties, six of the others.
+    assert (text.count("- Exchange"), text.count("- ReusedExchange")) == (13, 4)
 
 
 def test_versions_are_cut_down_before_their_shuffle(large, odd_dir, plan):
