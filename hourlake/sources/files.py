@@ -7,7 +7,8 @@ _END_OF_NOTE = "\nend of note\n"
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Asked for by its full name, the class takes one call to the JVM instead of one per dot.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
