@@ -16,7 +16,13 @@ from hourlake.operators.days import Days
 from hourlake.operators.facts import fact_changes, to_facts
 from hourlake.operators.versions import StoredFeed, claims, winners_of_feeds
 from hourlake.plans.load import adopt_stored, has_adopted, load_documents
-from hourlake.plans.star import is_one_off, publish_thresholds, publish_times, update_times
+from hourlake.plans.star import (
+    is_one_off,
+    publish_facts,
+    publish_thresholds,
+    publish_times,
+    update_times,
+)
 from hourlake.plans.steps import side_by_side
 from hourlake.sources.day_table import IndexedDayTable
 from hourlake.sources.lake import Lake
