@@ -96,13 +96,14 @@ def claimed_readings(
     readings: DataFrame, chosen: DataFrame, keys: Sequence[str] = SITE, *carried: str
 ) -> DataFrame:
     """The readings behind the ``chosen`` claims, with their version and ``carried`` columns."""
-    claim = chosen.toDF(*[f"_claim_{name}" for name in chosen.columns])
-    matches = [F.col(name) == F.col(f"_claim_{name}") for name in (*keys, FILE)]
-    matches.append(F.to_date("time").eqNullSafe(F.col("_claim_day")))
+    matches = [f"`{name}` = `_claim_{name}`" for name in (*keys, FILE)]
+    matches.append("date(time) <=> _claim_day")
     if VERSION in readings.columns:
-        matches.append(F.col(VERSION).eqNullSafe(F.col(f"_claim_{ROW_VERSION}")))
+        matches.append(f"{VERSION} <=> _claim_{ROW_VERSION}")
+    renamed = [f"_claim_{name}" for name in chosen.columns]
+    matched = readings.join(chosen.toDF(*renamed), F.expr(" AND ".join(matches)))
     taken = {name: F.col(f"_claim_{name}") for name in (VERSION, *carried)}
-    return readings.join(claim, matches).withColumns(taken).drop(*claim.columns)
+    return matched.withColumns(taken).drop(*renamed)
 
 
 def current_readings(

@@ -2,17 +2,24 @@
 
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake import schemas
-from hourlake.feeds import FEEDS, VERSION, Feed
-from hourlake.functions.reshape import split_feeds, stack_feeds
+from hourlake.feeds import FEEDS, SITE, VERSION, Feed
+from hourlake.functions.reshape import union_all
 from hourlake.operators.days import Days
 from hourlake.operators.facts import pair_feeds
 from hourlake.operators.requests import requested_ranges, validate_requests, within_ranges
-from hourlake.operators.versions import StoredFeed, attach_version, current_by_row_version
+from hourlake.operators.versions import (
+    StoredFeed,
+    claimed_readings,
+    claims,
+    newest_per_day,
+    stored_claims,
+)
 from hourlake.plans.load import has_adopted, load_documents
 from hourlake.plans.refresh import merge_documents, start_star
 from hourlake.plans.steps import side_by_side
@@ -22,6 +29,14 @@ from hourlake.sources.table import Table, publish
 from hourlake.sources.workspace import Scratch
 
 
+class _Source(NamedTuple):
+    """The requested readings of one table, and their claims."""
+
+    feed: Feed
+    readings: DataFrame
+    claims: DataFrame
+
+
 def backfilled_facts(lake: Lake) -> DayTable:
     """The paired hours of every day that was ever requested, with the versions that served it."""
     path = lake.gold("backfilled_facts")
@@ -71,21 +86,35 @@ def run_backfill(
     due = _ever_requested(lake).read() if report.unfinished else ranges
     outside = {} if has_adopted(lake) else stored or {}
     with Scratch(lake.spark) as scratch:
-        versions = {feed: _versions_in(due, feed, lake, outside.get(feed)) for feed in FEEDS}
-        contenders = scratch.save(stack_feeds(versions))
-        days = Days(publish(Days.of(contenders).frame, lake.silver("requested_days")))
-        current = {f: current_by_row_version(rows) for f, rows in split_feeds(contenders).items()}
+        winners, current = _current_in(due, lake, outside, scratch)
+        days = Days(publish(Days.of(winners, time="day").frame, lake.silver("requested_days")))
         report.replace_days(days, pair_feeds(current, lineage={VERSION: "version"}))
     return within_ranges(report.read_cells(report.cells_of(days)), ranges)
 
 
-def _versions_in(
-    ranges: DataFrame, feed: Feed, lake: Lake, outside: StoredFeed | None
-) -> DataFrame:
-    """All readings of a feed that lie in ``ranges``, each with its version."""
-    table = lake.readings(feed)
-    readings = within_ranges(table.read_cells(table.cells_in(ranges)), ranges)
-    if outside is None:
-        return readings
-    others = attach_version(within_ranges(outside.readings, ranges), outside.metadata)
-    return readings.unionByName(others)
+def _current_in(
+    ranges: DataFrame, lake: Lake, outside: Mapping[Feed, StoredFeed], scratch: Scratch
+) -> tuple[DataFrame, dict[Feed, DataFrame]]:
+    """The winning claims in ``ranges``, and each feed's readings behind them with their version.
+
+    The lake's readings and those ``outside`` it compete as claims, so no loser is ever copied.
+    """
+
+    def in_lake(feed: Feed) -> _Source:
+        table = lake.readings(feed)
+        readings = within_ranges(table.read_cells(table.cells_in(ranges)), ranges)
+        return _Source(feed, readings, claims(readings))
+
+    sources = side_by_side(lake.spark, *[partial(in_lake, feed) for feed in FEEDS])
+    for feed, tables in outside.items():
+        wanted = tables._replace(readings=within_ranges(tables.readings, ranges))
+        sources.append(_Source(feed, wanted.readings, stored_claims(wanted)))
+    contenders = union_all(
+        source.claims.withColumns({"feed": F.lit(source.feed.name), "source": F.lit(number)})
+        for number, source in enumerate(sources)
+    )
+    winners = scratch.save(newest_per_day(contenders, ("feed", *SITE), "day"))
+    current = {feed: [] for feed in FEEDS}
+    for number, (feed, readings, _) in enumerate(sources):
+        current[feed].append(claimed_readings(readings, winners.where(F.col("source") == number)))
+    return winners, {feed: union_all(parts) for feed, parts in current.items()}
