@@ -14,6 +14,8 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Split a hot join key even where the next step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Even a small update writes many folders; let idle cores share them instead of one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A year of weekly folders is listed faster directly than by a job of its own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "54",
     # Every micro-batch repeats the same few hundred generated classes; keep them compiled.
