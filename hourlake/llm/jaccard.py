@@ -24,7 +24,7 @@ from hourlake.llm.columns import spare_name
 from hourlake.llm.shingles import with_shingles
 from hourlake.llm.staging import Steps, save_result
 from hourlake.operators.components import component_roots
-from hourlake.operators.groups import with_group_summary
+from hourlake.operators.groups import join_grouped, with_group_summary
 
 # The groups that hold one shingle in their prefix are dealt out in slices of about this many.
 SLICE_GROUPS = 256
@@ -59,6 +59,20 @@ class SimilarPairs(NamedTuple):
     members: DataFrame
     links: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """The ``members``, each with ``n_links``: how many other documents are similar to it.
+
+        Copies count one by one, yet are never paired: a link weighs as much as its far end has
+        members. A document without words has no links.
+        """
+        sizes = self.members.groupBy("representative").count()
+        ends = self.links.select("doc_id", "other_id")
+        both_ways = ends.union(ends.select("other_id", "doc_id")).toDF("near", "representative")
+        partners = join_grouped(both_ways, sizes, ["representative"]).select("near", "count")
+        others = (F.sum("count") - 1).alias("n_links")
+        totals = sizes.union(partners).groupBy("representative").agg(others)
+        return join_grouped(self.members, totals, ["representative"])
+
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
     """Every link between different sets.

@@ -1,12 +1,19 @@
 """The Jaccard join against a comparison of all pairs."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
 import pytest
 
 from hourlake.llm import jaccard
-from hourlake.llm.jaccard import Similarity, drop_near_copies, similar_components, similar_pairs
+from hourlake.llm.jaccard import (
+    Similarity,
+    SimilarPairs,
+    drop_near_copies,
+    similar_components,
+    similar_pairs,
+)
 from hourlake.llm.queries import near_copy_components
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_extra, with_ids
@@ -59,7 +66,7 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, seed, similarit
     assert rows_of(similar_components(documents(spark, texts), similarity)) == expected
 
 
-def test_every_link_between_different_sets_is_listed_once(spark):
+def test_every_link_between_different_sets_is_listed_once_and_all_are_counted(spark):
     texts = tangled_corpus(4)
     sets, links, _ = by_brute_force(dict(enumerate(texts)))
     first = {n: min(m for m in sets if sets[m] == sets[n]) if sets[n] else n for n in sets}
@@ -70,6 +77,9 @@ def test_every_link_between_different_sets_is_listed_once(spark):
         for a, b in links
         if (first[a], first[b]) == (a, b)
     ]
+    ends = Counter(end for link in links for end in link)
+    assert rows_of(pairs.link_counts(), "doc_id", "n_links") == [(n, ends[n]) for n in sets]
+    assert SimilarPairs(*(table.limit(0) for table in pairs)).link_counts().isEmpty()
 
 
 def test_a_large_family_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
