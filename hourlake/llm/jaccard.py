@@ -28,6 +28,7 @@ from hourlake.operators.groups import join_grouped, with_group_summary
 
 # The groups that hold one shingle in their prefix are dealt out in slices of about this many.
 SLICE_GROUPS = 256
+_CELL = ("group", "component")
 
 
 @dataclass(frozen=True)
@@ -221,47 +222,70 @@ def _pairs_with_hubs(groups: DataFrame, similarity: Similarity, steps: Steps) ->
 
 
 def _pairs_across_components(placed: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
-    """All pairs that pass the prefix filters and lie in different values of ``component``.
+    """All pairs that pass the prefix filters and lie in different values of ``component``."""
+    is_wanted = (F.col("other.turn") < F.col("turn")) & _may_match(similarity)
+    both = F.struct(*_CELL), F.struct(*(f"other.{name}" for name in _CELL))
+    cell_pairs = (
+        _meetings(steps.save(_contested_postings(placed, steps)), is_wanted, steps)
+        .where(is_wanted)
+        .select(F.least(*both).alias("cell"), F.greatest(*both).alias("other_cell"))
+        .distinct()
+    )
+    members = placed.select(F.struct(*_CELL), "doc_id")
+    expanded = cell_pairs.join(members.toDF("cell", "doc_id"), "cell")
+    return expanded.join(members.toDF("other_cell", "other_id"), "other_cell").select(
+        "doc_id", "other_id"
+    )
+
 
-    Per shingle, only the groups outside its largest component look for partners. The pairs within
-    that component, which are nearly all pairs of a hot shingle, are thus never formed.
+def _contested_postings(placed: DataFrame, steps: Steps) -> DataFrame:
+    """The postings of the shingles that several components hold, with a ``turn`` and a ``shelf``.
+
+    A component looks for partners only among those with an earlier turn, and a shingle's largest
+    has the first. A shelf holds sets of one size, and a large component has shelves of its own.
     """
-    cell = ["group", "component"]
+    cells = placed.select(*_CELL).distinct()
+    sized = steps.save(join_grouped(cells, cells.groupBy("component").count(), ["component"]))
+    owner = F.when(F.col("count") > SLICE_GROUPS, F.col("component")).alias("owner")
     leaders = placed.where("doc_id = group").drop("doc_id", "component")
-    postings = _postings(placed.select(*cell).distinct().join(leaders, "group"))
+    shelved = sized.join(leaders, "group").withColumn("shelf", F.struct("n_shingles", owner))
+    postings = _postings(shelved)
     contested = steps.save(
         postings.groupBy("shingle", "component")
         .count()
         .groupBy("shingle")
-        .agg(
-            F.max_by("component", "count").alias("largest"),
-            F.ceil(F.sum("count") / SLICE_GROUPS).alias("slices"),
-            F.count("*").alias("components"),
-        )
+        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
         .where("components > 1")
     )
-    entries = steps.save(postings.join(contested, "shingle"))
-    seekers = entries.where("component != largest").withColumn(
-        "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    turn = F.struct(F.expr("component != largest").alias("seeks"), "component").alias("turn")
+    return postings.join(contested, "shingle").select(
+        "shingle", *_CELL, "n_shingles", "rest", "shelf", turn
     )
-    offers = entries.select(
-        "shingle",
-        F.pmod(F.xxhash64(*cell), "slices").alias("slice"),
-        F.struct(*cell, "n_shingles", "rest").alias("other"),
-    )
-    both = F.struct(*cell), F.col("other").dropFields("n_shingles", "rest")
-    cell_pairs = (
-        seekers.join(offers, ["shingle", "slice"])
-        .where("other.component = largest OR other.component < component")
-        .where(_may_match(similarity))
-        .select(F.least(*both).alias("cell"), F.greatest(*both).alias("other_cell"))
-        .distinct()
+
+
+def _meetings(postings: DataFrame, is_wanted: Column, steps: Steps) -> DataFrame:
+    """Each posting beside every ``other`` on those shelves of its shingle that are worth a visit.
+
+    The filters are first tried on the best values that a shelf has. So two large families that
+    share text without being similar never meet member by member, nor does either meet itself.
+    """
+    shelf = ["shingle", "shelf"]
+    best = F.struct("shelf.n_shingles", F.max("rest").alias("rest"), F.min("turn").alias("turn"))
+    slices = F.ceil(F.count("*") / SLICE_GROUPS).alias("slices")
+    shelves = steps.save(postings.groupBy(*shelf).agg(best.alias("other"), slices))
+    seekers = postings.where("turn.seeks").drop("shelf")
+    visits = (
+        seekers.join(shelves, "shingle")
+        .where(is_wanted)
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .drop("other", "slices")
     )
-    members = placed.select(F.struct(*cell), "doc_id")
-    expanded = cell_pairs.join(members.toDF("cell", "doc_id"), "cell")
-    return expanded.join(members.toDF("other_cell", "other_id"), "other_cell").select(
-        "doc_id", "other_id"
+    offers = postings.join(shelves.drop("other"), shelf).select(
+        *shelf,
+        F.pmod(F.xxhash64(*_CELL), "slices").alias("slice"),
+        F.struct(*_CELL, "n_shingles", "rest", "turn").alias("other"),
     )
+    return visits.join(offers, [*shelf, "slice"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -98,6 +98,31 @@ def test_a_large_family_of_near_copies_is_verified_in_linear_work(spark, monkeyp
     assert sum(verified) < 5 * 1500
 
 
+@pytest.mark.parametrize("own_words", [(30, 30), (11, 42)])
+def test_two_large_families_that_share_text_never_meet_member_by_member(
+    spark, monkeypatch, own_words
+):
+    meet, met = jaccard._meetings, []
+
+    def counting(*arguments):
+        meetings = meet(*arguments)
+        met.append(meetings.count())
+        return meetings
+
+    monkeypatch.setattr(jaccard, "_meetings", counting)
+    template, size = prose(1, 200), 600
+    originals = [template + prose(2 + n, words) for n, words in enumerate(own_words)]
+    # Two members at a time share an ending, so that a family has many different prefixes.
+    texts = [
+        " ".join([*original, f"ending{family}-{n // 2}", f"serial{n}"])
+        for family, original in enumerate(originals)
+        for n in range(size)
+    ]
+    found = similar_components(documents(spark, texts))
+    assert [row.component_id for row in in_order(found)] == [0] * size + [size] * size
+    assert sum(met) < size
+
+
 def test_one_row_of_each_family_stays_whatever_the_ids_and_columns(spark):
     words, long = prose(1, 104), prose(2, 200_000)
     rows = [
