@@ -6,14 +6,17 @@ background's. The lower the score, the more the document is like the target.
 
 The bigram counts grow with the corpora and stay in a table, sharded by a hash of the bigram. Tasks
 count a batch before they shuffle it, and send bigrams in arrays rather than row by row. The
-commonest bigrams, whose number has a fixed bound, go to every task, so none is a hot key.
+commonest bigrams, whose number has a fixed bound, go to every task, so none is a hot key. A task
+holds the counts of one shard at a time, and everything else streams past them.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -32,10 +35,21 @@ MIN_WORD_COUNT = 5
 # Text per shard of the counts, and per batch that a task counts before it shuffles.
 SHARD_BYTES = 16 << 20
 COUNTED_BYTES = 4 << 20
+# A shard's partial counts are added up whenever this many have arrived.
+WAITING_COUNTS = 1 << 20
 _UNKNOWN, _START, _FIRST_WORD = range(3)
 _LOSSES = pa.schema(
     {"doc_id": pa.int64(), "n_tokens": pa.int64()} | dict.fromkeys(MODELS, pa.float64())
 )
+_SEEN = tuple(f"seen_in_{name}" for name in MODELS)
+# What travels to a shard: its counts, bigrams with their owners, or losses that are known already.
+_PARCELS = pa.unify_schemas(
+    [
+        pa.schema({"shard": pa.int64()}),
+        pa.schema(dict.fromkeys(("bigram", "owner", *_SEEN), pa.list_(pa.int64()))),
+        _LOSSES,
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -111,8 +125,7 @@ def fit_model_pair(
     texts = target.select("text", F.lit(True).alias("is_target")).union(
         background.select("text", F.lit(False))
     )
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(ceil(size / SHARD_BYTES), 4 * target.sparkSession.sparkContext.defaultParallelism)
+    shards = max(_shards_for(texts), 4 * target.sparkSession.sparkContext.defaultParallelism)
     counts = save_result(_count_bigrams(texts, vocabulary, shards))
     smoothing = _smoothing(counts, vocabulary.size)
     common_count = max(ceil(common_share * smoothing.followed.sum()), MIN_COUNT)
@@ -124,19 +137,31 @@ def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, both models' loss per word, and ``score``, their difference.
 
     Whole texts are scored. One without words, or a null one, has null losses. Rows that share an
-    id are pooled into one document, and rows without an id are left out.
+    id are pooled into one document, and rows without an id are left out. If ``docs`` are larger
+    than the corpora that the models know, copies of each shard divide the documents among them.
     """
-    vocabulary, smoothing, shards, common = (
-        models.vocabulary,
-        models.smoothing,
-        models.shards,
-        models.common.combine_chunks(),
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
+    copies = max(ceil(_shards_for(texts) / models.shards), 1)
+    parcels = _routed_bigrams(texts, models, copies).unionByName(
+        _routed_counts(models, copies), allowMissingColumns=True
     )
-    lists = dict.fromkeys(("bigram", "owner"), pa.list_(pa.int64()))
-    routed_schema = pa.unify_schemas([pa.schema({"shard": pa.int64()} | lists), _LOSSES])
+    losses = _looked_up(parcels, models.smoothing)
+    tokens = F.coalesce(F.sum("n_tokens"), F.lit(0))
+    per_token = (F.try_divide(F.sum(name), tokens).alias(f"{name}_loss") for name in MODELS)
+    scored = losses.groupBy("doc_id").agg(tokens.alias("n_tokens"), *per_token)
+    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+
+
+def _shards_for(texts: DataFrame) -> int:
+    return ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / SHARD_BYTES)
+
+
+def _routed_bigrams(texts: DataFrame, models: ModelPair, copies: int) -> DataFrame:
+    """Settle each document's common bigrams, and address the others to a copy of their shard."""
+    vocabulary, smoothing, shards = models.vocabulary, models.smoothing, models.shards
+    common = models.common.combine_chunks()
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Settle each document's common bigrams, and address the others to their shards."""
         for batch in small_batches(batches, "text", COUNTED_BYTES):
             doc_ids = batch["doc_id"].to_numpy()
             bigrams, lengths = vocabulary.bigrams(batch["text"])
@@ -145,29 +170,62 @@ def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
             counts = common.take(places.drop_null())
             settled = smoothing.losses(owners[~rare], bigrams[~rare], counts)
             wordless = pa.table({"doc_id": doc_ids[lengths == 0]})
-            open_bigrams = _by_shard(shards, bigrams[rare], owner=owners[rare])
-            parts = [routed_schema.empty_table(), open_bigrams]
+            shard = _shard(bigrams[rare], shards) * copies + _shard(owners[rare], copies)
+            open_bigrams = _by_shard(shard, bigram=bigrams[rare], owner=owners[rare])
+            parts = [_PARCELS.empty_table(), open_bigrams]
             for part in (settled, wordless):
-                any_shard = _shard(part["doc_id"].to_numpy(), shards)
+                any_shard = _shard(part["doc_id"].to_numpy(), shards * copies)
                 parts.append(part.append_column("shard", [any_shard]))
             yield from pa.concat_tables(parts, promote_options="default").to_batches()
 
-    def look_up(routed: pa.Table, counts: pa.Table) -> pa.Table:
-        bigrams, owners = (pc.list_flatten(routed[name]).to_numpy() for name in lists)
-        found = counts.select(MODELS).take(pc.index_in(bigrams, counts["bigram"]))
-        settled = routed.select(_LOSSES.names).filter(routed["doc_id"].is_valid())
-        return pa.concat_tables([settled, smoothing.losses(owners, bigrams, found)])
+    return texts.mapInArrow(route, from_arrow_schema(_PARCELS))
+
+
+def _routed_counts(models: ModelPair, copies: int) -> DataFrame:
+    """The counts that tasks do not have already, once for each copy of their shard."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shard, bigrams, *seen = (column.to_numpy() for column in batch.columns)
+            yield from _by_shard(shard, bigram=bigrams, **dict(zip(_SEEN, seen))).to_batches()
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
-    routed = texts.mapInArrow(route, from_arrow_schema(routed_schema))
     is_rare = F.col("target") + F.col("background") < models.common_count
     rare = models.counts.where(is_rare & (F.greatest(*MODELS) >= MIN_COUNT))
-    shard_pairs = routed.groupBy("shard").cogroup(rare.groupBy("shard"))
-    losses = shard_pairs.applyInArrow(look_up, from_arrow_schema(_LOSSES))
-    tokens = F.coalesce(F.sum("n_tokens"), F.lit(0))
-    per_token = (F.try_divide(F.sum(name), tokens).alias(f"{name}_loss") for name in MODELS)
-    scored = losses.groupBy("doc_id").agg(tokens.alias("n_tokens"), *per_token)
-    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    layout = pa.schema([_PARCELS.field(name) for name in ("shard", "bigram", *_SEEN)])
+    packed = rare.select("shard", "bigram", *MODELS).mapInArrow(pack, from_arrow_schema(layout))
+    first = F.col("shard") * copies
+    return packed.withColumn("shard", F.explode(F.sequence(first, first + copies - 1)))
+
+
+def _looked_up(parcels: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """Partial losses per document. Each shard's counts arrive first, and only they are held."""
+
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in groupby(_runs(batches), lambda part: part["shard"][0].as_py()):
+            held, known = [np.zeros((1 + len(MODELS), 0), np.int64)], None
+            for part in parts:
+                if part[_SEEN[0]][0].is_valid:
+                    held.append(_stacked(part, "bigram", *_SEEN))
+                    continue
+                if known is None:
+                    listed, *seen = np.hstack(held)
+                    known, counts = pd.Index(listed), pa.table(seen, MODELS)
+                bigrams, owners = _stacked(part, "bigram", "owner")
+                places = known.get_indexer(bigrams)
+                found = counts.take(pa.array(places, mask=places < 0))
+                yield from smoothing.losses(owners, bigrams, found).to_batches()
+                yield part.select(_LOSSES.names).filter(part["doc_id"].is_valid())
+
+    ordered = parcels.repartition("shard").sortWithinPartitions("shard", F.isnull(_SEEN[0]))
+    return ordered.mapInArrow(look_up, from_arrow_schema(_LOSSES))
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted parcels into small batches of one shard, either all counts or none."""
+    for batch in small_batches(batches, "bigram"):
+        turns = 2 * batch["shard"].to_numpy() + np.asarray(batch[_SEEN[0]].is_null())
+        for first, end in pairwise([*run_starts(turns), batch.num_rows]):
+            yield batch.slice(first, end - first)
 
 
 def _common_words(corpus: DataFrame, word_share: float) -> DataFrame:
@@ -183,15 +241,19 @@ def _count_bigrams(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> Dat
                 corpus = batch["text"].filter(pc.equal(batch["is_target"], is_target))
                 bigrams, seen = np.unique(vocabulary.bigrams(corpus)[0], return_counts=True)
                 split = {"target": seen * is_target, "background": seen * (not is_target)}
-                yield from _by_shard(shards, bigrams, **split).to_batches()
-
-    def add_up(parts: pa.Table) -> pa.Table:
-        bigrams, *seen = (pc.list_flatten(parts[name]).to_numpy() for name in ("bigram", *MODELS))
-        order = np.argsort(bigrams, kind="stable")
-        starts = run_starts(bigrams[order])
-        shard = pa.repeat(parts["shard"][0], len(starts))
-        sums = (np.add.reduceat(column[order], starts) for column in seen)
-        return pa.table([shard, bigrams[order[starts]], *sums], parts.column_names)
+                yield from _by_shard(_shard(bigrams, shards), bigram=bigrams, **split).to_batches()
+
+    def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A common bigram comes once from every batch of the corpus, so sum along the way."""
+        held, waiting = [], 0
+        for part in parts:
+            if waiting > WAITING_COUNTS:
+                held, waiting = [_summed(held)], 0
+            held.append(_stacked(part, "bigram", *MODELS))
+            waiting += held[-1].shape[1]
+        totals = _summed(held)
+        shard = pa.repeat(part["shard"][0], totals.shape[1])
+        yield pa.record_batch([shard, *totals], ["shard", "bigram", *MODELS])
 
     packed = "shard long, bigram array<long>, target array<long>, background array<long>"
     flat = "shard long, bigram long, target long, background long"
@@ -222,12 +284,24 @@ def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
     return mixed.astype(np.int64) % shards
 
 
-def _by_shard(shards: int, bigrams: np.ndarray, **beside: np.ndarray) -> pa.Table:
-    """One row per shard, with arrays of its bigrams and of the values ``beside`` them."""
-    shard = _shard(bigrams, shards)
-    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+def _by_shard(shard: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row per ``shard``, with an array of its values from each of ``columns``."""
+    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
     starts = run_starts(shard[order])
     offsets = np.append(starts, len(order))
-    columns = {"bigram": bigrams} | beside
     lists = {name: as_lists(values[order], offsets) for name, values in columns.items()}
     return pa.table({"shard": shard[order[starts]]} | lists)
+
+
+def _stacked(batch: pa.RecordBatch, *names: str) -> np.ndarray:
+    """One row per list column in ``names``, with all its values."""
+    return np.stack([batch[name].flatten().to_numpy() for name in names])
+
+
+def _summed(parts: list[np.ndarray]) -> np.ndarray:
+    """Merge stacks of bigrams and their counts into one that has each bigram once."""
+    stack = np.hstack(parts)
+    order = np.argsort(stack[0], kind="stable")
+    starts = run_starts(stack[0][order])
+    sums = (np.add.reduceat(seen[order], starts) for seen in stack[1:])
+    return np.stack([stack[0][order[starts]], *sums])

@@ -6,6 +6,7 @@ from statistics import fmean
 
 import pytest
 
+from hourlake.llm import lm_scoring
 from hourlake.llm.lm_scoring import fit_model_pair, score_documents
 from hourlake.llm.queries import likeness_to_conversations
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_extra, with_ids
@@ -61,6 +62,20 @@ def test_losses_match_plain_models_wherever_the_counts_are_looked_up(spark, comm
     assert max(row.score for row in scored[:30]) < min(row.score for row in scored[30:60])
 
 
+def test_losses_stay_right_when_shards_are_copied_and_arrive_in_many_batches(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    monkeypatch.setattr(lm_scoring, "WAITING_COUNTS", 5)
+    docs = documents(session, CORPUS)
+    models = fit_model_pair(documents(session, TARGET), docs, common_share=1.0)
+    vocabulary = {word.encode() for word in models.vocabulary.words.to_pylist()}
+    target, background = plain_model(TARGET, vocabulary), plain_model(CORPUS, vocabulary)
+
+    monkeypatch.setattr(lm_scoring, "SHARD_BYTES", 10_000 // models.shards)
+    for row, text in zip(in_order(score_documents(docs, models)), CORPUS, strict=True):
+        assert row[1:4] == pytest.approx((len(words(text)), target(text), background(text)))
+
+
 def test_the_vocabulary_is_bounded_by_the_share_of_its_words(spark):
     target, background = documents(spark, ["a a a a b c "] * 9), documents(spark, ["c c d a c"] * 9)
     models = fit_model_pair(target, background, word_share=0.25)
