@@ -245,11 +245,11 @@ def _contested_postings(placed: DataFrame, steps: Steps) -> DataFrame:
     has the first. A shelf holds sets of one size, and a large component has shelves of its own.
     """
     cells = placed.select(*_CELL).distinct()
-    sized = steps.save(join_grouped(cells, cells.groupBy("component").count(), ["component"]))
-    owner = F.when(F.col("count") > SLICE_GROUPS, F.col("component")).alias("owner")
+    sizes = cells.groupBy(F.col("component").alias("owner")).count()
+    large = steps.save(sizes.where(F.col("count") > SLICE_GROUPS).drop("count"))
     leaders = placed.where("doc_id = group").drop("doc_id", "component")
-    shelved = sized.join(leaders, "group").withColumn("shelf", F.struct("n_shingles", owner))
-    postings = _postings(shelved)
+    owned = cells.join(large, F.expr("component = owner"), "left").join(leaders, "group")
+    postings = _postings(owned.withColumn("shelf", F.struct("n_shingles", "owner")))
     contested = steps.save(
         postings.groupBy("shingle", "component")
         .count()
