@@ -4,13 +4,17 @@ A target and a background corpus each give a Kneser-Ney bigram model, over one v
 the same smoothing. A document scores the mean, over its words, of the target's loss minus the
 background's. The lower the score, the more the document is like the target.
 
-The bigram counts grow with the corpora and stay in a table, sharded by a hash of the bigram. Tasks
-count a batch before they shuffle it, and send bigrams in arrays rather than row by row. The
-commonest bigrams, whose number has a fixed bound, go to every task, so none is a hot key. A task
-holds the counts of one shard at a time, and everything else streams past them.
+A word's loss is the sum of three terms: one for backing off from the word before it, one for the
+word as an unseen follower, and one that takes some of that back if their bigram has been seen.
+
+The vocabulary and the terms grow with the corpora and stay in tables. The commonest words and
+bigrams, whose number has a fixed bound, also go to every task, so none is a hot key. Tasks count a
+batch before they shuffle it, and send bigrams in arrays rather than row by row. A task holds the
+terms of one shard at a time, and everything else streams past them.
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from math import ceil
@@ -19,34 +23,46 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hourlake.llm.batches import as_lists, offsets_of, run_starts, small_batches, split_words
+from hourlake.llm.batches import (
+    as_lists,
+    offsets_of,
+    run_starts,
+    small_batches,
+    split_words,
+    with_computed,
+)
 from hourlake.llm.columns import words_of
-from hourlake.llm.staging import save_result
+from hourlake.llm.staging import Steps, save_result
 
 MODELS = ("target", "background")
 DISCOUNT = 0.75
 # A bigram or word that is rarer than this says more about its document than about its corpus.
 MIN_COUNT = 2
 MIN_WORD_COUNT = 5
-# Text per shard of the counts, and per batch that a task counts before it shuffles.
+# Text per shard of the counts, and words per batch that a task counts before it shuffles.
 SHARD_BYTES = 16 << 20
-COUNTED_BYTES = 4 << 20
+COUNTED_WORDS = 640_000
 # A shard's partial counts are added up whenever this many have arrived.
 WAITING_COUNTS = 1 << 20
-_UNKNOWN, _START, _FIRST_WORD = range(3)
+# Rows that hold arrays are large, so their batches for Python are bounded in bytes.
+ARROW_BYTES = 2 << 20
+_ARROW_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A term of a single word is numbered like a bigram that has _ANY in the other place.
+_UNKNOWN, _START, _ANY, _FIRST_WORD = range(4)
 _LOSSES = pa.schema(
     {"doc_id": pa.int64(), "n_tokens": pa.int64()} | dict.fromkeys(MODELS, pa.float64())
 )
-_SEEN = tuple(f"seen_in_{name}" for name in MODELS)
-# What travels to a shard: its counts, bigrams with their owners, or losses that are known already.
+_TERMS = tuple(f"term_in_{name}" for name in MODELS)
+# What travels to a shard: its terms, bigrams with their owners, or losses that are known already.
 _PARCELS = pa.unify_schemas(
     [
         pa.schema({"shard": pa.int64()}),
-        pa.schema(dict.fromkeys(("bigram", "owner", *_SEEN), pa.list_(pa.int64()))),
+        pa.schema(dict.fromkeys(("bigram", "owner"), pa.list_(pa.int64()))),
+        pa.schema(dict.fromkeys(_TERMS, pa.list_(pa.float64()))),
         _LOSSES,
     ]
 )
@@ -54,58 +70,44 @@ _PARCELS = pa.unify_schemas(
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The words that both models know. A bigram is numbered from the ids of its two words."""
+    """What both models know: the common ``words``, in order of id, and a table of each ``rare``
+    ``word`` with its ``id``. All ids are under ``size``, and a bigram is numbered from its two."""
 
     words: pa.Array
+    rare: DataFrame
+    size: int
 
     @property
-    def size(self) -> int:
+    def first_rare(self) -> int:
         return len(self.words) + _FIRST_WORD
 
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bigram that ends at each word, text after text, and their number in each text."""
-        words, lengths = split_words(texts.cast(self.words.type))
-        ids = pc.add(pc.index_in(words, self.words), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
-        before = np.roll(ids, 1).astype(np.int64)
-        before[offsets_of(lengths)[:-1][lengths > 0]] = _START
-        return before * self.size + ids, lengths
-
 
 @dataclass(frozen=True)
 class Smoothing:
-    """Per model and word: how often it is ``followed``, how much of that is ``reserved`` for
-    unseen followers, and its ``continuation`` probability as such a follower."""
+    """Per model and common word: the loss of a ``backoff`` from it to an unseen follower, and its
+    own loss as such a ``continuation``. Each row ends in a zero that stands for all rare words."""
 
-    followed: np.ndarray
-    reserved: np.ndarray
+    backoff: np.ndarray
     continuation: np.ndarray
 
-    def losses(self, doc_ids: np.ndarray, bigrams: np.ndarray, counts: pa.Table) -> pa.Table:
-        """Sum the losses in nats for each run of one document; ``counts`` has a row per bigram."""
-        before, word = np.divmod(bigrams, self.followed.shape[1])
-        starts = run_starts(doc_ids)
-        columns = [doc_ids[starts], np.diff(starts, append=len(doc_ids))]
-        for model, name in enumerate(MODELS):
-            seen = counts[name].fill_null(0).to_numpy()
-            mass = np.where(seen >= MIN_COUNT, seen - DISCOUNT, 0)
-            mass += self.reserved[model, before] * self.continuation[model, word]
-            columns.append(np.add.reduceat(np.log(self.followed[model, before] / mass), starts))
-        return pa.table(columns, schema=_LOSSES)
+    def losses(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        losses = self.backoff.take(before, axis=1, mode="clip")
+        losses += self.continuation.take(word, axis=1, mode="clip")
+        return losses
 
 
 @dataclass(frozen=True)
 class ModelPair:
-    """``counts`` has each ``bigram``, its ``shard`` and its count in ``target`` and ``background``.
+    """``common`` and ``rare`` have each ``bigram``'s term in ``target`` and ``background``.
 
-    ``common`` holds its rows whose two counts add up to ``common_count`` or more.
+    ``rare`` also has the terms of the words that ``smoothing`` lacks. A missing term is zero.
     """
 
     vocabulary: Vocabulary
     smoothing: Smoothing
-    counts: DataFrame
-    shards: int
     common: pa.Table
-    common_count: int
+    rare: DataFrame
+    shards: int
 
 
 def fit_model_pair(
@@ -113,24 +115,23 @@ def fit_model_pair(
 ) -> ModelPair:
     """Count every word and bigram of every ``text`` in both corpora.
 
-    The vocabulary has the words that make up at least ``word_share`` of either corpus, hence at
-    most ``2 / word_share``; all others count as one unknown word in both models. The background's
-    words belong in it so that common junk, which the target lacks, does not pass as merely rare.
-    At most ``1 / common_share`` bigrams are sent to every task, which does not change any score.
+    The vocabulary has every word that either corpus, whatever its size, has ``MIN_WORD_COUNT``
+    times; all others count as one unknown word in both models. The background's words belong in it
+    so that common junk, which the target lacks, does not pass as merely rare. At most
+    ``2 / word_share`` words and ``1 / common_share`` bigrams are sent to every task. The rest is
+    looked up in tables, so neither share changes any score.
 
     Null texts are empty, repeated rows count each time, and an empty corpus gives a uniform model.
     """
-    words = _common_words(target, word_share).union(_common_words(background, word_share))
-    vocabulary = Vocabulary(words.toArrow()["word"].cast(pa.large_string()).unique().sort())
     texts = target.select("text", F.lit(True).alias("is_target")).union(
         background.select("text", F.lit(False))
     )
     shards = max(_shards_for(texts), 4 * target.sparkSession.sparkContext.defaultParallelism)
-    counts = save_result(_count_bigrams(texts, vocabulary, shards))
-    smoothing = _smoothing(counts, vocabulary.size)
-    common_count = max(ceil(common_share * smoothing.followed.sum()), MIN_COUNT)
-    common = counts.where(F.col("target") + F.col("background") >= common_count).drop("shard")
-    return ModelPair(vocabulary, smoothing, counts, shards, common.toArrow(), common_count)
+    with _small_arrow_batches(target.sparkSession), Steps(target.sparkSession) as steps:
+        vocabulary = _vocabulary(steps.save(_known_words(texts)), word_share, shards)
+        encoded = _encoded(texts, "is_target", vocabulary, steps)
+        counts = steps.save(_count_bigrams(encoded, vocabulary.size, shards))
+        return ModelPair(vocabulary, *_terms(counts, vocabulary, common_share, steps), shards)
 
 
 def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
@@ -142,104 +143,197 @@ def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
     copies = max(ceil(_shards_for(texts) / models.shards), 1)
-    parcels = _routed_bigrams(texts, models, copies).unionByName(
-        _routed_counts(models, copies), allowMissingColumns=True
-    )
-    losses = _looked_up(parcels, models.smoothing)
     tokens = F.coalesce(F.sum("n_tokens"), F.lit(0))
     per_token = (F.try_divide(F.sum(name), tokens).alias(f"{name}_loss") for name in MODELS)
-    scored = losses.groupBy("doc_id").agg(tokens.alias("n_tokens"), *per_token)
+    with _small_arrow_batches(docs.sparkSession), Steps(docs.sparkSession) as steps:
+        encoded = _encoded(texts, "doc_id", models.vocabulary, steps)
+        parcels = _routed_bigrams(encoded, models, copies).unionByName(
+            _routed_terms(models, copies), allowMissingColumns=True
+        )
+        losses = _looked_up(parcels)
+        scored = save_result(losses.groupBy("doc_id").agg(tokens.alias("n_tokens"), *per_token))
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+@contextmanager
+def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Only a setting of the session bounds them. It changes no result, and is put back."""
+    before = spark.conf.get(_ARROW_SETTING)
+    spark.conf.set(_ARROW_SETTING, ARROW_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_ARROW_SETTING, before)
+
+
 def _shards_for(texts: DataFrame) -> int:
     return ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / SHARD_BYTES)
 
 
-def _routed_bigrams(texts: DataFrame, models: ModelPair, copies: int) -> DataFrame:
-    """Settle each document's common bigrams, and address the others to a copy of their shard."""
-    vocabulary, smoothing, shards = models.vocabulary, models.smoothing, models.shards
-    common = models.common.combine_chunks()
+def _routed_bigrams(encoded: DataFrame, models: ModelPair, copies: int) -> DataFrame:
+    """Settle each document's common terms, and address the others to a copy of their shard."""
+    size, first_rare = models.vocabulary.size, models.vocabulary.first_rare
+    smoothing, shards, common = models.smoothing, models.shards, models.common.combine_chunks()
+
+    def settle(batch: pa.RecordBatch) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        before, word, lengths = _word_pairs(batch)
+        owners, bigrams = np.repeat(batch["doc_id"].to_numpy(), lengths), before * size + word
+        places = pc.index_in(bigrams, common["bigram"])
+        rare = places.is_null().to_numpy(zero_copy_only=False)
+        losses = smoothing.losses(before, word)
+        for model, name in enumerate(MODELS):
+            losses[model, ~rare] += common[name].take(places.drop_null()).to_numpy()
+        is_open = np.column_stack((rare, before >= first_rare, word >= first_rare))
+        wanted = np.column_stack((bigrams, before * size + _ANY, _ANY * size + word))[is_open]
+        return _per_document(owners, losses, 1), wanted, np.repeat(owners, is_open.sum(axis=1))
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", COUNTED_BYTES):
-            doc_ids = batch["doc_id"].to_numpy()
-            bigrams, lengths = vocabulary.bigrams(batch["text"])
-            owners, places = np.repeat(doc_ids, lengths), pc.index_in(bigrams, common["bigram"])
-            rare = places.is_null().to_numpy(zero_copy_only=False)
-            counts = common.take(places.drop_null())
-            settled = smoothing.losses(owners[~rare], bigrams[~rare], counts)
-            wordless = pa.table({"doc_id": doc_ids[lengths == 0]})
-            shard = _shard(bigrams[rare], shards) * copies + _shard(owners[rare], copies)
-            open_bigrams = _by_shard(shard, bigram=bigrams[rare], owner=owners[rare])
-            parts = [_PARCELS.empty_table(), open_bigrams]
+        for batch in small_batches(batches, "ids", COUNTED_WORDS):
+            settled, bigrams, owners = settle(batch)
+            is_empty = pc.equal(pc.list_value_length(batch["ids"]), 0)
+            wordless = pa.table({"doc_id": batch["doc_id"].filter(is_empty)})
+            shard = _shard(bigrams, shards) * copies + _shard(owners, copies)
+            parts = [_PARCELS.empty_table(), _by_shard(shard, bigram=bigrams, owner=owners)]
             for part in (settled, wordless):
                 any_shard = _shard(part["doc_id"].to_numpy(), shards * copies)
                 parts.append(part.append_column("shard", [any_shard]))
             yield from pa.concat_tables(parts, promote_options="default").to_batches()
 
-    return texts.mapInArrow(route, from_arrow_schema(_PARCELS))
+    return encoded.mapInArrow(route, from_arrow_schema(_PARCELS))
 
 
-def _routed_counts(models: ModelPair, copies: int) -> DataFrame:
-    """The counts that tasks do not have already, once for each copy of their shard."""
+def _routed_terms(models: ModelPair, copies: int) -> DataFrame:
+    """The terms that tasks do not have already, once for each copy of their shard."""
+    shards = models.shards
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shard, bigrams, *seen = (column.to_numpy() for column in batch.columns)
-            yield from _by_shard(shard, bigram=bigrams, **dict(zip(_SEEN, seen))).to_batches()
+            bigrams, *terms = (column.to_numpy() for column in batch.columns)
+            columns = dict(zip(_TERMS, terms))
+            yield from _by_shard(_shard(bigrams, shards), bigram=bigrams, **columns).to_batches()
 
-    is_rare = F.col("target") + F.col("background") < models.common_count
-    rare = models.counts.where(is_rare & (F.greatest(*MODELS) >= MIN_COUNT))
-    layout = pa.schema([_PARCELS.field(name) for name in ("shard", "bigram", *_SEEN)])
-    packed = rare.select("shard", "bigram", *MODELS).mapInArrow(pack, from_arrow_schema(layout))
+    layout = pa.schema([_PARCELS.field(name) for name in ("shard", "bigram", *_TERMS)])
+    packed = models.rare.select("bigram", *MODELS).mapInArrow(pack, from_arrow_schema(layout))
     first = F.col("shard") * copies
     return packed.withColumn("shard", F.explode(F.sequence(first, first + copies - 1)))
 
 
-def _looked_up(parcels: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """Partial losses per document. Each shard's counts arrive first, and only they are held."""
+def _looked_up(parcels: DataFrame) -> DataFrame:
+    """Partial losses per document. Each shard's terms arrive first, and only they are held."""
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in groupby(_runs(batches), lambda part: part["shard"][0].as_py()):
-            held, known = [np.zeros((1 + len(MODELS), 0), np.int64)], None
+            listed, held, known = [np.zeros((1, 0), np.int64)], [], None
             for part in parts:
-                if part[_SEEN[0]][0].is_valid:
-                    held.append(_stacked(part, "bigram", *_SEEN))
+                if part[_TERMS[0]][0].is_valid:
+                    listed.append(_stacked(part, "bigram"))
+                    held.append(_stacked(part, *_TERMS))
                     continue
                 if known is None:
-                    listed, *seen = np.hstack(held)
-                    known, counts = pd.Index(listed), pa.table(seen, MODELS)
+                    known = pd.Index(np.hstack(listed)[0])
+                    # A bigram that is not listed gets the place -1, and thus these zeros.
+                    terms = np.hstack([*held, np.zeros((len(MODELS), 1))])
                 bigrams, owners = _stacked(part, "bigram", "owner")
-                places = known.get_indexer(bigrams)
-                found = counts.take(pa.array(places, mask=places < 0))
-                yield from smoothing.losses(owners, bigrams, found).to_batches()
+                found = terms[:, known.get_indexer(bigrams)]
+                yield from _per_document(owners, found, 0).to_batches()
                 yield part.select(_LOSSES.names).filter(part["doc_id"].is_valid())
 
-    ordered = parcels.repartition("shard").sortWithinPartitions("shard", F.isnull(_SEEN[0]))
+    ordered = parcels.repartition("shard").sortWithinPartitions("shard", F.isnull(_TERMS[0]))
     return ordered.mapInArrow(look_up, from_arrow_schema(_LOSSES))
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted parcels into small batches of one shard, either all counts or none."""
+    """Cut sorted parcels into small batches of one shard, either all terms or none."""
     for batch in small_batches(batches, "bigram"):
-        turns = 2 * batch["shard"].to_numpy() + np.asarray(batch[_SEEN[0]].is_null())
+        turns = 2 * batch["shard"].to_numpy() + np.asarray(batch[_TERMS[0]].is_null())
         for first, end in pairwise([*run_starts(turns), batch.num_rows]):
             yield batch.slice(first, end - first)
 
 
-def _common_words(corpus: DataFrame, word_share: float) -> DataFrame:
-    counts = corpus.select(F.explode(words_of("text")).alias("word")).groupBy("word").count()
-    least = F.greatest(word_share * counts.agg(F.sum("count")).scalar(), F.lit(MIN_WORD_COUNT))
-    return counts.where(F.col("count") >= least).select("word")
+def _per_document(doc_ids: np.ndarray, losses: np.ndarray, tokens_each: int) -> pa.Table:
+    """Sum the ``losses`` in nats, which have a row per model, for each run of one document."""
+    starts = run_starts(doc_ids)
+    tokens = np.diff(starts, append=len(doc_ids)) * tokens_each
+    sums = (np.add.reduceat(row, starts) for row in losses)
+    return pa.table([doc_ids[starts], tokens, *sums], schema=_LOSSES)
+
+
+def _known_words(texts: DataFrame) -> DataFrame:
+    """Each ``word`` of the vocabulary with its count in ``target`` and ``background``."""
+    is_target = F.col("is_target")
+    return (
+        texts.select(is_target, F.explode(words_of("text")).alias("word"))
+        .groupBy("word")
+        .agg(F.count_if(is_target).alias("target"), F.count_if(~is_target).alias("background"))
+        .where(F.greatest(*MODELS) >= MIN_WORD_COUNT)
+    )
+
+
+def _vocabulary(known: DataFrame, word_share: float, shards: int) -> Vocabulary:
+    """Number all ``known`` words. The shards take turns at the ids of the rare ones."""
+    totals = known.agg(*map(F.sum, MODELS)).first()
+    shares = (F.col(name) / (total or 1) for name, total in zip(MODELS, totals))
+    is_common = F.greatest(*shares) >= word_share
+    common = known.where(is_common).select("word").toArrow()["word"]
+    words = common.cast(pa.large_string()).combine_chunks().sort()
+    first_rare = len(words) + _FIRST_WORD
+    shard = F.pmod(F.xxhash64("word"), F.lit(shards))
+    turn = F.row_number().over(Window.partitionBy(shard).orderBy("word")).cast("long") - 1
+    word_id = (first_rare + turn * shards + shard).alias("id")
+    rare = save_result(known.where(~is_common).select("word", word_id))
+    return Vocabulary(words, rare, rare.agg(F.max("id") + 1).first()[0] or first_rare)
+
 
+def _encoded(texts: DataFrame, keep: str, vocabulary: Vocabulary, into: Steps) -> DataFrame:
+    """Each row's ``keep`` and its words' ``ids``, of which all but the common ones are unknown.
+
+    ``found`` has the ``id`` of each rare word, with its ``place`` among those unknown ones.
+    """
+    common = vocabulary.words
+
+    def number(batch: pa.Array) -> list[pa.Array]:
+        words, lengths = split_words(batch.cast(common.type))
+        places, offsets = pc.index_in(words, common), offsets_of(lengths)
+        ids = pc.add(places, _FIRST_WORD).fill_null(_UNKNOWN).cast(pa.int32())
+        others = words.filter(places.is_null()).cast(batch.type)
+        other_offsets = offsets_of(np.asarray(places.is_null()))[offsets]
+        return [as_lists(ids, offsets), as_lists(others, other_offsets)]
+
+    numbered = with_computed(texts, ["text"], number, "ids array<int>, rest array<string>", [keep])
+    with Steps(texts.sparkSession) as steps:
+        # Saving makes both sides of the join see the same row numbers.
+        rows = steps.save(numbered.withColumn("row", F.monotonically_increasing_id()))
+        found = steps.save(
+            rows.select("row", F.posexplode("rest").alias("place", "word"))
+            .join(vocabulary.rare, "word")
+            .select("row", "place", "id")
+            .repartition("row")
+            .groupBy("row")
+            .agg(F.collect_list(F.struct("place", "id")).alias("found"))
+        )
+        return into.save(rows.join(found, "row", "left").select(keep, "ids", "found"))
+
+
+def _word_pairs(encoded: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The id before each word and its own, text after text, and their number in each text."""
+    lengths, n_found = (
+        pc.list_value_length(encoded[name]).fill_null(0).to_numpy() for name in ("ids", "found")
+    )
+    ids, starts = encoded["ids"].flatten().to_numpy().astype(np.int64), offsets_of(lengths)[:-1]
+    unknown = np.flatnonzero(ids == _UNKNOWN)
+    places, rare_ids = (field.to_numpy() for field in encoded["found"].flatten().flatten())
+    ids[unknown[np.repeat(np.searchsorted(unknown, starts), n_found) + places]] = rare_ids
+    before = np.roll(ids, 1)
+    before[starts[lengths > 0]] = _START
+    return before, ids, lengths
 
-def _count_bigrams(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
+
+def _count_bigrams(encoded: DataFrame, size: int, shards: int) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", COUNTED_BYTES):
+        for batch in small_batches(batches, "ids", COUNTED_WORDS):
             for is_target in batch["is_target"].unique().to_pylist():
-                corpus = batch["text"].filter(pc.equal(batch["is_target"], is_target))
-                bigrams, seen = np.unique(vocabulary.bigrams(corpus)[0], return_counts=True)
+                before, word, _ = _word_pairs(batch.filter(pc.equal(batch["is_target"], is_target)))
+                bigrams, seen = np.unique(before * size + word, return_counts=True)
                 split = {"target": seen * is_target, "background": seen * (not is_target)}
                 yield from _by_shard(_shard(bigrams, shards), bigram=bigrams, **split).to_batches()
 
@@ -252,31 +346,69 @@ def _count_bigrams(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> Dat
             held.append(_stacked(part, "bigram", *MODELS))
             waiting += held[-1].shape[1]
         totals = _summed(held)
-        shard = pa.repeat(part["shard"][0], totals.shape[1])
-        yield pa.record_batch([shard, *totals], ["shard", "bigram", *MODELS])
+        rows_each = ARROW_BYTES // (len(totals) * totals.itemsize)
+        yield from pa.table([*totals], ["bigram", *MODELS]).to_batches(rows_each)
 
     packed = "shard long, bigram array<long>, target array<long>, background array<long>"
-    flat = "shard long, bigram long, target long, background long"
-    return texts.mapInArrow(count, packed).groupBy("shard").applyInArrow(add_up, flat)
-
-
-def _smoothing(counts: DataFrame, size: int) -> Smoothing:
-    """Reduce the counts to a few numbers per word of the vocabulary."""
-
-    def per_word(word: str, *sums: str) -> np.ndarray:
-        columns = [F.expr(sql.format(n=name)).cast("double") for sql in sums for name in MODELS]
-        words, *values = counts.groupBy(F.expr(word)).agg(*columns).toArrow().columns
-        dense = np.zeros((len(columns), size))
-        dense[:, words.to_numpy()] = [column.to_numpy() for column in values]
-        return dense.reshape(len(sums), len(MODELS), size)
-
-    held_back = f"sum(if({{n}} >= {MIN_COUNT}, {DISCOUNT}D, {{n}}))"
-    followed, reserved = per_word(f"bigram div {size}", "sum({n})", held_back)
-    # One is added so that every word but the start of a text can follow any other.
-    preceded = per_word(f"bigram % {size}", "count_if({n} > 0)")[0] + (np.arange(size) != _START)
-    unseen = followed == 0
-    continuation = preceded / preceded.sum(axis=1, keepdims=True)
-    return Smoothing(followed + unseen, reserved + unseen, continuation)
+    flat = "bigram long, target long, background long"
+    return encoded.mapInArrow(count, packed).groupBy("shard").applyInArrow(add_up, flat)
+
+
+def _terms(
+    counts: DataFrame, vocabulary: Vocabulary, common_share: float, steps: Steps
+) -> tuple[Smoothing, pa.Table, DataFrame]:
+    """Turn the counts into the terms of common words, of common bigrams, and of all the rest."""
+    size, first_rare = vocabulary.size, vocabulary.first_rare
+    pairs = counts.selectExpr("*", f"bigram div {size} AS before", f"bigram % {size} AS word")
+    held_back = f"sum(if({{n}} >= {MIN_COUNT}, {DISCOUNT}D, {{n}})) AS reserved_{{n}}"
+    starts = steps.save(pairs.groupBy("before").agg(*_each("sum({n}) AS followed_{n}", held_back)))
+    ends = steps.save(pairs.groupBy("word").agg(*_each("count_if({n} > 0) AS preceded_{n}")))
+
+    # One is added so that every word, the unknown one too, can follow any other.
+    totals = ends.agg(
+        *_each(f"coalesce(sum(preceded_{{n}}), 0) + count_if(word != {_UNKNOWN}) + 1")
+    ).first()
+    ends = ends.withColumns(
+        {f"share_{n}": (F.col(f"preceded_{n}") + 1) / total for n, total in zip(MODELS, totals)}
+    )
+    backoff = _each("if(followed_{n} > 0, ln(followed_{n} / reserved_{n}), 0D) AS {n}")
+    continuation = _each("-ln(share_{n}) AS {n}")
+    gain = f"log1p(({{n}} - {DISCOUNT}D) / (reserved_{{n}} * share_{{n}}))"
+    taken_back = _each(f"if({{n}} >= {MIN_COUNT}, -{gain}, 0D) AS {{n}}")
+
+    def dense(sums: DataFrame, key: str, terms: list[Column], unseen: np.ndarray) -> np.ndarray:
+        words, *values = sums.where(F.col(key) < first_rare).select(key, *terms).toArrow().columns
+        losses = np.outer(unseen, np.arange(first_rare + 1) < first_rare)
+        losses[:, words.to_numpy()] = [column.to_numpy() for column in values]
+        return losses
+
+    def joined(rows: DataFrame, sums: DataFrame, key: str) -> DataFrame:
+        """A common word is in too many bigrams for one task, so its sums are broadcast."""
+        is_common = F.col(key) < first_rare
+        common = rows.where(is_common).join(F.broadcast(sums.where(is_common)), key)
+        return common.union(rows.where(~is_common).join(sums.where(~is_common), key))
+
+    smoothing = Smoothing(
+        dense(starts, "before", backoff, np.zeros(len(MODELS))),
+        dense(ends, "word", continuation, np.log(list(totals))),
+    )
+    tokens = sum(starts.agg(*_each("coalesce(sum(followed_{n}), 0)")).first())
+    is_sent = F.col("target") + F.col("background") >= common_share * tokens
+    kept = pairs.where(F.greatest(*MODELS) >= MIN_COUNT).withColumn("is_sent", is_sent)
+    kept = joined(joined(kept, starts, "before"), ends, "word")
+    before, word, unsent = F.col("before"), F.col("word"), F.lit(False)
+    terms = save_result(
+        kept.select("bigram", *taken_back, "is_sent")
+        .union(starts.where(before >= first_rare).select(before * size + _ANY, *backoff, unsent))
+        .union(ends.where(word >= first_rare).select(_ANY * size + word, *continuation, unsent))
+    )
+    common, rare = (terms.where(test).drop("is_sent") for test in ("is_sent", "NOT is_sent"))
+    return smoothing, common.toArrow(), rare
+
+
+def _each(*templates: str) -> list[Column]:
+    """Each SQL expression once per model, whose name takes the place of ``{n}``."""
+    return [F.expr(template.format(n=name)) for template in templates for name in MODELS]
 
 
 def _shard(keys: np.ndarray, shards: int) -> np.ndarray:

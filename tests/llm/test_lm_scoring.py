@@ -76,10 +76,26 @@ def test_losses_stay_right_when_shards_are_copied_and_arrive_in_many_batches(spa
         assert row[1:4] == pytest.approx((len(words(text)), target(text), background(text)))
 
 
-def test_the_vocabulary_is_bounded_by_the_share_of_its_words(spark):
+@pytest.mark.parametrize("word_share", [0.016, 1.0])
+def test_words_under_the_share_keep_their_own_counts_and_bigrams(spark, word_share):
+    corpus = [*CORPUS, *["five times"] * 5, *["aaa four bbb"] * 4]
+    counts = [Counter(word for text in texts for word in words(text)) for texts in (TARGET, corpus)]
+    vocabulary = {word for seen in counts for word, count in seen.items() if count >= 5}
+    target, background = plain_model(TARGET, vocabulary), plain_model(corpus, vocabulary)
+    models = fit_model_pair(documents(spark, TARGET), documents(spark, corpus), word_share, 3e-4)
+
+    texts = [*corpus, "times never five four five times aaa"]
+    scored = in_order(score_documents(documents(spark, texts), models))
+    for row, text in zip(scored, texts, strict=True):
+        assert row[1:4] == pytest.approx((len(words(text)), target(text), background(text)))
+    assert models.vocabulary.rare.count() == len(vocabulary) - len(models.vocabulary.words) > 0
+
+
+def test_the_words_sent_to_every_task_are_bounded_by_their_share(spark):
     target, background = documents(spark, ["a a a a b c "] * 9), documents(spark, ["c c d a c"] * 9)
     models = fit_model_pair(target, background, word_share=0.25)
     assert models.vocabulary.words.to_pylist() == ["a", "c"]
+    assert sorted(row.word for row in models.vocabulary.rare.collect()) == ["b", "d"]
 
 
 def test_repeated_ids_are_pooled_and_missing_ones_left_out(spark):
