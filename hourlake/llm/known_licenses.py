@@ -1,6 +1,7 @@
-"""The built-in catalog: short licences in full, file headers and one-line notices."""
+"""The built-in catalog: licences in full, file headers and one-line notices."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 # Kinds of terms, from the freest to the most restrictive.
 TERMS = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "reserved")
@@ -100,6 +101,16 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
+# The long licences, whose texts are files in ``license_texts``.
+_LONG_TERMS = {
+    "Apache-2.0": "permissive",
+    "GPL-2.0": "copyleft",
+    "GPL-3.0": "copyleft",
+    "LGPL-2.1": "copyleft",
+    "LGPL-3.0": "copyleft",
+    "MPL-2.0": "copyleft",
+}
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 _GNU_NAMES = {
     "GPL": ("GNU General Public License", ("2.0", "3.0")),
     "LGPL": ("GNU Lesser General Public License", ("2.1", "3.0")),
@@ -138,6 +149,13 @@ def known_licenses() -> Iterator[tuple[str, str, str]]:
     yield "MPL-2.0", "copyleft", _MPL_HEADER
     for short, (name, _) in _GNU_NAMES.items():
         yield f"{short}-3.0-or-later", "copyleft", _GNU_HEADER.format(name=name)
+    for license_id, terms in _LONG_TERMS.items():
+        text = (files("hourlake.llm") / "license_texts" / f"{license_id}.txt").read_text("utf-8")
+        yield license_id, terms, text
+        # Copies often leave out the appendix on how to apply the licence.
+        body, end, _ = text.partition(_END_OF_TERMS)
+        if end:
+            yield license_id, terms, body + end
     yield "All-Rights-Reserved", "reserved", "All rights reserved."
     for license_id, terms, *names in _license_names():
         yield license_id, terms, f"SPDX-License-Identifier: {license_id}"

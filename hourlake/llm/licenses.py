@@ -6,6 +6,7 @@ is therefore exact: a licence with one changed word, or a sentence that merely m
 is not reported. All steps are Spark expressions.
 """
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +46,8 @@ _COPYRIGHT_LINE = (
     r"(?:\r?\n[^\p{L}\p{N}\n]*+all rights reserved\b)?"
 )
 _LIST_MARKER = r"(?:[0-9]{1,2}[.)]|[a-z]\))[ \t]"
+# This many characters tell whether a known text may begin at a paragraph.
+_OPENING = 16
 
 
 def built_in_catalog(spark: SparkSession) -> DataFrame:
@@ -66,9 +69,11 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     """The licences of each document, from ``catalog`` or else the built-in one.
 
     ``digest`` is that of the entire canonical text, and ``license`` names the licence that the
-    entire text is. As a notice mostly stands within a longer work, each entire paragraph and line
-    is looked up too. ``licenses`` lists all matches in order of name, and ``terms`` gives the most
-    restrictive among them; terms that the built-in catalog lacks count as the most restrictive.
+    entire text is. As a licence mostly stands within a longer work, each entire line, paragraph and
+    run of consecutive paragraphs is looked up too. A run within a longer matching run, such as the
+    sample header in the GPL's appendix, is part of that licence and no match of its own.
+    ``licenses`` lists all matches in order of name, and ``terms`` gives the most restrictive among
+    them; terms that the built-in catalog lacks count as the most restrictive.
 
     There is one row per distinct ``doc_id`` and canonical text, so repeated rows fold into one,
     and a null id is an id like any other. Null, empty and unmatched texts have no licences. If
@@ -76,27 +81,103 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     """
     catalog = built_in_catalog(docs.sparkSession) if catalog is None else catalog
     known = catalog.select("license", "terms", _digest(canonical_lines("text")).alias("passage"))
-    digests = docs.select("doc_id", bind(canonical_lines("text"), _passage_digests).alias("all"))
-    passages = digests.select(
-        "doc_id", F.col("all")[0].alias("digest"), F.explode_outer("all").alias("passage")
+    lengths = _lengths_by_opening(catalog)
+    listed = bind(canonical_lines("text"), lambda lines: _passages(lines, lengths))
+    passages = docs.select("doc_id", listed.alias("all")).select(
+        "doc_id", F.col("all")[0]["passage"].alias("digest"), F.inline_outer("all")
     )
-    rank = F.array_position(F.lit(list(reversed(TERMS))), F.col("terms"))
-    return (
-        passages.join(broadcast_if_few(known), "passage", "left")
+    marked = broadcast_if_few(known.withColumn("is_known", F.lit(True)))
+    match = F.when(F.col("is_known"), F.struct("license", "terms", "first", "last"))
+    matched = (
+        passages.join(marked, "passage", "left")
         .groupBy("doc_id", "digest")
         .agg(
             F.min(F.when(F.col("passage") == F.col("digest"), F.col("license"))).alias("license"),
-            F.sort_array(F.collect_set("license")).alias("licenses"),
-            F.min(F.when(rank.isNotNull(), F.struct(rank, "terms")))["terms"].alias("terms"),
+            bind(F.collect_set(match), _outermost).alias("matches"),
         )
     )
+    order = F.lit(list(reversed(TERMS)))
+    ranked = F.transform(
+        F.array_compact("matches.terms"),
+        lambda terms: F.struct(F.array_position(order, terms).alias("rank"), terms.alias("terms")),
+    )
+    licenses = F.sort_array(F.array_distinct(F.array_compact("matches.license")))
+    summary = {"licenses": licenses, "terms": F.array_min(ranked)["terms"]}
+    return matched.withColumns(summary).drop("matches")
 
 
 def _digest(lines: Column) -> Column:
     return F.sha2(F.when(lines.rlike("[^\n]"), F.replace(lines, F.lit("\n"))), 256)
 
 
-def _passage_digests(lines: Column) -> Column:
-    """The digest of the entire text, then those of its other distinct paragraphs and lines."""
-    passages = F.concat(F.array(lines), F.split(lines, "\n\n"), F.split(lines, "\n"))
-    return F.transform(F.array_distinct(passages), _digest)
+def _lengths_by_opening(catalog: DataFrame) -> dict[str, list[int]]:
+    """The lengths of the canonical texts, by as many first characters as all of them have."""
+    text = F.replace(canonical_lines("text"), F.lit("\n"))
+    shapes = catalog.select(F.left(text, F.lit(_OPENING)), F.length(text)).distinct().collect()
+    width = min((len(opening) for opening, length in shapes if length), default=0)
+    lengths: dict[str, set[int]] = {}
+    for opening, length in shapes:
+        if length:
+            lengths.setdefault(opening[:width], set()).add(length)
+    return {opening: sorted(found) for opening, found in lengths.items()}
+
+
+def _passage(lines: Column, first: Column, last: Column) -> Column:
+    return F.struct(_digest(lines).alias("passage"), first.alias("first"), last.alias("last"))
+
+
+def _passages(lines: Column, lengths: dict[str, list[int]]) -> Column:
+    """The entire text, its other distinct paragraphs and lines, then its runs of paragraphs."""
+    nowhere = F.lit(None).cast("int")
+
+    def listed(paragraphs: Column) -> Column:
+        single = F.array_distinct(F.concat(F.array(lines), paragraphs, F.split(lines, "\n")))
+        filled = F.array_remove(F.transform(paragraphs, lambda p: F.replace(p, F.lit("\n"))), "")
+        return F.concat(
+            F.transform(single, lambda text: _passage(text, nowhere, nowhere)),
+            bind(filled, lambda bound: _runs(bound, lengths)),
+        )
+
+    return bind(F.split(lines, "\n\n"), listed)
+
+
+def _runs(paragraphs: Column, lengths: dict[str, list[int]]) -> Column:
+    """Each run of several paragraphs with the opening and length of a known text.
+
+    No other run can match, and digesting them all would be cubic in the number of paragraphs.
+    """
+    width = max(map(len, lengths), default=1)
+    by_opening = F.from_json(F.lit(json.dumps(lengths)), "map<string, array<int>>")
+
+    def ending_at(first: Column, wanted: Column) -> Column:
+        def extend(run: Column, paragraph: Column) -> Column:
+            size, count = run["size"] + F.length(paragraph), run["count"] + 1
+            fits = (count > 1) & F.array_contains(wanted, size)
+            counts = F.when(fits, F.array_append(run["counts"], count)).otherwise(run["counts"])
+            return F.struct(size.alias("size"), count.alias("count"), counts.alias("counts"))
+
+        def passage(count: Column) -> Column:
+            text = F.array_join(F.slice(paragraphs, first, count), "")
+            return _passage(text, first, first + count - 1)
+
+        # No paragraph is empty, so a run has at most as many of them as it has characters.
+        following = F.slice(paragraphs, first, F.array_max(wanted))
+        empty = F.expr("named_struct('size', 0, 'count', 0, 'counts', cast(array() AS array<int>))")
+        return F.transform(F.aggregate(following, empty, extend)["counts"], passage)
+
+    def starting_at(paragraph: Column, place: Column) -> Column:
+        needed = F.when(F.length(paragraph) < width, width).otherwise(1)
+        opening = F.left(F.array_join(F.slice(paragraphs, place + 1, needed), ""), F.lit(width))
+        return F.when(opening.isin(*lengths), ending_at(place + 1, by_opening[opening]))
+
+    return F.flatten(F.array_compact(F.transform(paragraphs, starting_at)))
+
+
+def _outermost(matches: Column) -> Column:
+    """Leave out the runs that lie within a longer one."""
+
+    def holds(outer: Column, inner: Column) -> Column:
+        before, after = inner["first"] - outer["first"], outer["last"] - inner["last"]
+        return F.coalesce((before >= 0) & (after >= 0) & (before + after > 0), F.lit(False))
+
+    return F.filter(matches, lambda inner: ~F.exists(matches, lambda outer: holds(outer, inner)))

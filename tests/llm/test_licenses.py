@@ -1,6 +1,7 @@
 """Licence lookups. The holders and the house licences are made up for the test."""
 
 import re
+from importlib.resources import files
 from textwrap import fill, indent
 
 import pytest
@@ -66,6 +67,24 @@ def test_notices_within_a_long_text_give_the_most_restrictive_terms(spark):
     assert row[2:] == (None, ["CC-BY-NC-4.0", "MIT", "MPL-2.0"], "non_commercial")
 
 
+def test_long_licences_are_known_in_full(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    folder = files("hourlake.llm") / "license_texts"
+    rows = scanned(spark, [(folder / f"{name}.txt").read_text("utf-8") for name in names])
+    assert [(row.license, row.licenses) for row in rows] == [(name, [name]) for name in names]
+
+
+def test_licences_of_several_paragraphs_are_found_within_a_longer_text(spark):
+    body = "\n\n".join(prose(2, 300))
+    cases = {f"{indent(text, '# ', bool)}\n\n{body}": [name] for name, text in FULL_TEXTS.items()}
+    word_by_word = "\n\n".join(FULL_TEXTS["MIT"].split())
+    cases[f"{body}\n\n{word_by_word}\n\n\n{body}"] = ["MIT"]
+    both = ["GPL-3.0", "GPL-3.0-or-later"]
+    cases["\n\n".join(FULL_TEXTS[name] for name in both)] = both
+    cases[f"{FULL_TEXTS['MIT'].replace('sell', 'lend')}\n{body}"] = []
+    assert [row[2:4] for row in scanned(spark, cases)] == [(None, one) for one in cases.values()]
+
+
 def test_a_catalog_of_ones_own_may_have_ties_and_gaps(spark):
     entries = [("B", "permissive", "Do as you like"), ("A", "house", "do as you like!"), ("C",)]
     catalog = frame(spark, "license string, terms string, text string", entries)
