@@ -1,12 +1,12 @@
 """Filtering URLs by rules and, where no rule speaks, by a character language-model ratio.
 
 Accepted and rejected URLs each give a Markov model with Witten-Bell smoothing. Its order varies: a
-long context is kept only where it is common. A URL scores the difference of its log-likelihoods
+long context is kept wherever it is repeated. A URL scores the difference of its log-likelihoods
 per character, and a logistic curve fitted on held-out URLs turns that into a probability.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import log
 from typing import NamedTuple
 
@@ -16,12 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.llm.batches import with_computed
-from hourlake.llm.columns import ascii_lower, or_empty
-from hourlake.llm.staging import Steps
+from hourlake.llm.columns import ascii_lower, or_empty, spare_name
+from hourlake.llm.staging import Steps, save_result
+from hourlake.operators.dimensions import broadcast_if_few
 
 _BEGIN, _END = "\x02", "\x03"
 _UNSEEN_CHARACTER = 1 / 256
 HELD_OUT_ONE_IN = 5
+MIN_COUNT = 2
+# Models with more n-grams than this stay in a table, which does not change any score.
+MAX_SENT_GRAMS = 1_000_000
 
 
 class UrlRule(NamedTuple):
@@ -51,13 +55,17 @@ class MarkovModel:
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    """The two models, of at most ``order`` characters of context, and the calibration curve."""
+    """The two models, of at most ``order`` characters of context, and the calibration curve.
+
+    Models too large to send to every task are empty here, and ``table`` has their n-grams instead.
+    """
 
     accepted: MarkovModel
     rejected: MarkovModel
     order: int
     slope: float = 1.0
     intercept: float = 0.0
+    table: DataFrame | None = None
 
     def score(self, pages: DataFrame, url: str = "url") -> DataFrame:
         """Add ``log_ratio``, per character and positive for acceptable URLs, and ``p_allow``.
@@ -65,24 +73,28 @@ class UrlClassifier:
         Both are null for a null or empty URL, and for every URL if either model had nothing to
         learn from. ``p_allow`` assumes that both kinds of URL are equally common.
         """
+        accepted, rejected, order = self.accepted, self.rejected, self.order
 
         def log_ratios(urls: pa.Array) -> list[pa.Array]:
             ratios: dict[str, float] = {}
 
             def mean_ratio(address: str) -> float:
-                padded = _BEGIN * self.order + address + _END
-                grams = [padded[at : at + self.order + 1] for at in range(len(address) + 1)]
+                padded = _BEGIN * order + address + _END
+                grams = [padded[at : at + order + 1] for at in range(len(address) + 1)]
                 for gram in set(grams).difference(ratios):
-                    ratios[gram] = self.accepted.log_probability(gram)
-                    ratios[gram] -= self.rejected.log_probability(gram)
+                    ratios[gram] = accepted.log_probability(gram)
+                    ratios[gram] -= rejected.log_probability(gram)
                 return sum(map(ratios.get, grams)) / len(grams)
 
-            is_trained = self.accepted.direct and self.rejected.direct
+            is_trained = accepted.direct and rejected.direct
             means = [mean_ratio(one) if one and is_trained else None for one in urls.to_pylist()]
             return [pa.array(means, pa.float64())]
 
         odds_against = F.exp(-self.slope * F.col("log_ratio") - self.intercept)
-        scored = with_computed(pages, [url], log_ratios, "log_ratio double")
+        if self.table is None:
+            scored = with_computed(pages, [url], log_ratios, "log_ratio double")
+        else:
+            scored = _with_joined_ratios(pages, url, self.table, order)
         return scored.withColumn("p_allow", 1 / (1 + odds_against))
 
 
@@ -95,8 +107,9 @@ def filter_urls(
     """Give every row's ``url`` a ``verdict``: its rule's, or else the classifier's.
 
     Without a ``classifier``, one is fitted to the URLs that the rules decide. A URL that it cannot
-    score, such as a null one, is allowed. No row is dropped, repeated or shuffled. The columns of
-    :func:`apply_rules` and :meth:`UrlClassifier.score` are added, replacing any of the same name.
+    score, such as a null one, is allowed. No row is dropped or repeated, and none is shuffled while
+    the models have at most ``MAX_SENT_GRAMS`` n-grams. The columns of :func:`apply_rules` and
+    :meth:`UrlClassifier.score` are added, replacing any of the same name.
     """
     ruled = apply_rules(pages, rules)
     if classifier is None:
@@ -128,33 +141,67 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return pages.withColumns({"host": ascii_lower(host), "path": path}).withColumns(winner)
 
 
-def fit_url_classifier(
-    labelled: DataFrame, order: int = 4, min_share: float = 2e-5
-) -> UrlClassifier:
+def fit_url_classifier(labelled: DataFrame, order: int = 4, min_share: float = 0) -> UrlClassifier:
     """Learn from all rows that have a ``url`` and say whether it is ``accepted``.
 
     A fifth of the URLs, chosen by hash, is held out of the counts and calibrates the score. A model
-    keeps the n-grams that occur twice and end at ``min_share`` of its characters or more, so it has
-    at most ``(order + 1) / min_share`` of them however many URLs there are.
+    keeps every n-gram that occurs ``MIN_COUNT`` times, however many URLs there are. For a smaller
+    and coarser one, of at most ``(order + 1) / min_share`` n-grams, pass the ``min_share`` of its
+    characters at which an n-gram must end.
     """
     examples = labelled.select("url", "accepted").where("url != '' AND accepted IS NOT NULL")
     is_held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT_ONE_IN)) == 0
     models = {label: MarkovModel({}, {}) for label in (True, False)}
-    for label, gram, direct in _kept_grams(examples.where(~is_held_out), order, min_share):
-        models[label].direct[gram] = direct
-        models[label].escape[gram[:-1]] = models[label].escape.get(gram[:-1], 1.0) - direct
-    held_out = UrlClassifier(models[True], models[False], order).score(examples.where(is_held_out))
+    kept, table = _kept_grams(examples.where(~is_held_out), order, min_share), None
+    sizes = dict(kept.groupBy("accepted").count().collect())
+    if sum(sizes.values()) <= MAX_SENT_GRAMS:
+        for label, gram, direct in zip(*kept.toArrow().sort_by("gram").to_pydict().values()):
+            models[label].direct[gram] = direct
+            models[label].escape[gram[:-1]] = models[label].escape.get(gram[:-1], 1.0) - direct
+    elif len(sizes) == len(models):
+        table = kept
+    classifier = UrlClassifier(models[True], models[False], order, table=table)
+    held_out = classifier.score(examples.where(is_held_out))
     # Ratios lie within some tens of nats, so rounded ones make a histogram of bounded size.
     histogram = held_out.groupBy(F.round("log_ratio", 3).alias("ratio"), "accepted").count()
     curve = _logistic_curve(np.array(sorted(histogram.dropna().collect()), float).reshape(-1, 3))
-    return UrlClassifier(models[True], models[False], order, *curve)
+    return replace(classifier, slope=curve[0], intercept=curve[1])
 
 
-def _kept_grams(examples: DataFrame, order: int, min_share: float) -> list[tuple[bool, str, float]]:
-    """The label, text and direct probability of each n-gram that is common enough."""
+def _windows(order: int) -> Column:
+    """A row for each character of ``url`` and for its end, with the ``order`` before it."""
     padded = F.concat(F.lit(_BEGIN * order), "url", F.lit(_END))
     windows = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
-    longest = examples.select("accepted", F.explode(windows).alias("window"))
+    return F.explode(windows).alias("window")
+
+
+def _with_joined_ratios(pages: DataFrame, url: str, grams: DataFrame, order: int) -> DataFrame:
+    """Add ``log_ratio`` from a table of n-grams, working out each distinct window once."""
+    urls = pages.select(F.col(url).alias("url")).where("url != ''").distinct()
+    windows = urls.select("url", _windows(order))
+    labels = F.explode(F.lit([True, False])).alias("accepted")
+    chances = windows.select("window").distinct().select("window", labels)
+    chances = chances.withColumn("p", F.lit(_UNSEEN_CHARACTER))
+    for size in range(1, order + 2):
+        level, context = grams.where(F.length("gram") == size), F.left("gram", F.lit(size - 1))
+        used = level.groupBy("accepted", context.alias("context")).agg(F.expr("sum(direct) used"))
+        chances = (
+            chances.withColumn("gram", F.right("window", F.lit(size)))
+            .withColumn("context", context)
+            .join(broadcast_if_few(level), ["accepted", "gram"], "left")
+            .join(broadcast_if_few(used), ["accepted", "context"], "left")
+            .selectExpr("window", "accepted", "p * (1 - nvl(used, 0)) + nvl(direct, 0) AS p")
+        )
+    ratios = chances.groupBy("window").agg(F.expr("sum(if(accepted, ln(p), -ln(p))) AS ratio"))
+    key = spare_name(pages, "address")
+    per_url = windows.join(ratios, "window").groupBy(F.col("url").alias(key))
+    means = per_url.agg(F.avg("ratio").alias("log_ratio"))
+    return pages.drop("log_ratio").join(means, F.col(url) == F.col(key), "left").drop(key)
+
+
+def _kept_grams(examples: DataFrame, order: int, min_share: float) -> DataFrame:
+    """The label, text and direct probability of each n-gram that is common enough."""
+    longest = examples.select("accepted", _windows(order))
     endings = F.array(*(F.right("window", F.lit(size)) for size in range(1, order + 2)))
     with Steps(examples.sparkSession) as steps:
         grams = steps.save(
@@ -169,8 +216,8 @@ def _kept_grams(examples: DataFrame, order: int, min_share: float) -> list[tuple
         # A context has one row per character that follows it, so its window stays small.
         context = Window.partitionBy("accepted", F.left("gram", F.length("gram") - 1))
         direct = F.col("seen") / F.sum(F.col("seen") + 1).over(context)
-        is_common = F.col("seen") >= F.greatest(min_share * characters, F.lit(2))
-        return sorted(grams.withColumn("direct", direct).where(is_common).drop("seen").collect())
+        is_common = F.col("seen") >= F.greatest(min_share * characters, F.lit(MIN_COUNT))
+        return save_result(grams.withColumn("direct", direct).where(is_common).drop("seen"))
 
 
 def _logistic_curve(histogram: np.ndarray) -> tuple[float, float]:

@@ -91,6 +91,27 @@ def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
         assert total == pytest.approx(1)
 
 
+def test_a_host_that_is_rare_in_a_large_class_keeps_its_n_grams(spark):
+    rows = [(url, True) for url in addresses(SOUND, 200, 1)]
+    rows += [(url, False) for url in addresses(SHADY, 20_000, 2)]
+    rows += [(f"https://qzqvwq.test/{n}", False) for n in range(8)]
+    assert "qzqvw" in fit_url_classifier(labelled(spark, rows)).rejected.direct
+
+
+def test_models_that_stay_in_a_table_give_the_same_scores(spark, monkeypatch):
+    rows = [(url, True) for url in addresses(SOUND, 60, 1)] + [("🙂🙂é", True)] * 2
+    examples = labelled(spark, rows + [(url, False) for url in addresses(SHADY, 60, 2)])
+    urls = pages(spark, [*addresses(SOUND + SHADY, 10, 3), "x", "x", "🙂é", "", None])
+    urls = with_extra(urls, "address", "log_ratio", "window")
+    expected = in_order(fit_url_classifier(examples).score(urls), "page_id")
+
+    monkeypatch.setattr("hourlake.llm.urls.MAX_SENT_GRAMS", 10)
+    classifier = fit_url_classifier(examples)
+    assert not classifier.accepted.direct and not classifier.rejected.direct
+    for row, other in zip(in_order(classifier.score(urls), "page_id"), expected, strict=True):
+        assert row.asDict() == pytest.approx(other.asDict())
+
+
 def test_urls_without_a_rule_are_judged_by_their_likeness_to_the_others(spark):
     rules = [UrlRule("allow", "one", "/"), UrlRule("block", "two", "/")]
     unruled = addresses(SOUND, 100, 3) + addresses(SHADY, 100, 4)
