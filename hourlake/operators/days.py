@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
+from functools import cached_property
 from itertools import groupby
 from typing import Self
 
@@ -9,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.feeds import SITE
+from hourlake.operators.screens import split_by_screen
+from hourlake.operators.sizing import fits_broadcast
 
 
 def on_dates(rows: DataFrame, dates: Iterable[date], time: str = "time") -> DataFrame:
@@ -56,19 +59,42 @@ class Days:
         """Each date with each hash bucket of its keys. The data's size does not add to these."""
         if buckets not in self._dates_by_buckets:
             bucket = bucket_of(self.frame.drop("day").columns, buckets)
-            self._dates_by_buckets[buckets] = self.frame.select("day", bucket).distinct().collect()
+            counts = self.frame.groupBy("day", bucket).count().collect()
+            self._dates_by_buckets[buckets] = [(day, number) for day, number, _ in counts]
+            self.size = sum(days for *_, days in counts)
         return self._dates_by_buckets[buckets]
 
+    def narrow(self, rows: DataFrame, time: str = "time") -> DataFrame:
+        """The rows that lie on one of these days and perhaps a few others, without a shuffle."""
+        return self.keep(rows, time) if self._are_few else self._split(rows, time)[0]
+
     def keep(self, rows: DataFrame, time: str = "time") -> DataFrame:
         """The rows that lie on one of these days."""
-        return self._join(rows, time, "left_semi")
+        return self._join(rows if self._are_few else self.narrow(rows, time), time, "left_semi")
 
     def drop(self, rows: DataFrame, time: str = "time") -> DataFrame:
-        """The rows that lie on none of these days."""
-        return self._join(rows, time, "left_anti")
+        """The rows that lie on none of these days. Nearly all of them stay in their tasks."""
+        if self._are_few:
+            return self._join(rows, time, "left_anti")
+        doubtful, outside = self._split(rows, time)
+        return outside.union(self._join(doubtful, time, "left_anti"))
+
+    @cached_property
+    def size(self) -> int:
+        """The number of days, counted once."""
+        return self.frame.count()
+
+    @property
+    def _are_few(self) -> bool:
+        return fits_broadcast(self.frame, self.size)
+
+    def _split(self, rows: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
+        keys = self.frame.drop("day").columns
+        return split_by_screen(rows, [*keys, F.to_date(time)], self.frame.select(*keys, "day"))
 
     def _join(self, rows: DataFrame, time: str, how: str) -> DataFrame:
         days = self.frame.toDF(*[f"_{name}" for name in self.frame.columns])
         keys = self.frame.drop("day").columns
         same_keys = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+        days = F.broadcast(days) if self._are_few else days
         return rows.join(days, [*same_keys, F.to_date(time) == F.col("_day")], how)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,12 +12,14 @@ from hourlake.feeds import AQ, FEEDS, FILE, MEASURES, SITE, WEATHER, Feed
 from hourlake.functions.reshape import split_feeds, stack_feeds, union_all
 from hourlake.operators.groups import fold_copies, shuffle_tasks, unfold_copies
 from hourlake.operators.readings import in_standard_units
+from hourlake.operators.sizing import fits_broadcast, tasks_for
 from hourlake.operators.versions import (
     StoredFeed,
     claimed_readings,
     current_readings,
     stored_claims,
     winners_of_feeds,
+    winning_readings,
 )
 from hourlake.sources.workspace import Scratch
 
@@ -73,7 +76,12 @@ def with_pressure_delta(
 
 
 def to_facts(
-    readings: Mapping[Feed, DataFrame], winners: DataFrame, keys: Sequence[str] = SITE
+    readings: Mapping[Feed, DataFrame],
+    winners: DataFrame,
+    keys: Sequence[str] = SITE,
+    units: DataFrame | None = None,
+    is_saved: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """One fact per weather and air-quality reading of the same hour, with its pressure delta.
 
@@ -82,19 +90,36 @@ def to_facts(
     Tied readings multiply in the pairing, so no window may see its result. What an hour needs from
     the past is the closing pressure of the hour before, and only each feed's first reading goes to
     the site's task for that. On a day without ties that is every reading, and it moves just once.
+
+    If ``winners`` ``is_saved`` it is counted, and the plan is sized to it. With ``buckets``, each
+    task ends up with one bucket of sites or a few weeks, and can write them without a shuffle.
     """
     hour = [*keys, "time"]
+    tasks, are_many = shuffle_tasks(winners), False
+    if is_saved:
+        claims, rows = winners.agg(F.count("*"), F.sum("readings")).first()
+        tasks, are_many = tasks_for(winners, rows or 0), not fits_broadcast(winners, claims)
     lone, tied = {}, {}
     for feed, won in split_feeds(winners).items():
-        current = claimed_readings(readings[feed].where("time IS NOT NULL"), won, keys, "has_ties")
+        timed = readings[feed].where("time IS NOT NULL")
+        if are_many:
+            current = winning_readings(timed, won, keys)
+        else:
+            current = claimed_readings(timed, won, keys, "has_ties")
+        if feed == WEATHER and units is not None:
+            current = in_standard_units(current, units)
         lone[feed] = current.where("NOT has_ties").selectExpr(*hour, *feed.measures)
         crowded = current.where("has_ties").selectExpr(*hour, *feed.measures)
         tied[feed] = _ordered_within_hours(crowded, feed, hour)
-    lone[WEATHER] = lone[WEATHER].withColumn("closing", _pressure())
     # Asking for the same columns as the pairing does lets both share every shuffle up to here.
     firsts = union_all(tied.values()).where("is_first AND copies > 0")
-    first = _first_facts([union_all(lone.values()), firsts], keys)
     further = _further_facts(tied[WEATHER], tied[AQ], hour)
+    if buckets:
+        # Tasks and buckets come from the same hash of the site.
+        tasks = ceil(tasks / buckets) * buckets
+        further = further.withColumn("_week", F.trunc(F.to_date("time"), "week"))
+        further = further.hint("rebalance", "_week")
+    first = _first_facts([lone[WEATHER], lone[AQ], firsts], keys, tasks)
     columns = [*hour, *MEASURES, PRESSURE_DELTA, f"'{BUILT_IN_PROFILE}' AS thresholds_id"]
     return first.selectExpr(*columns).union(further.selectExpr(*columns))
 
@@ -118,15 +143,17 @@ def _ordered_within_hours(readings: DataFrame, feed: Feed, hour: Sequence[str])
     return fold_copies(readings).repartition(shuffle_tasks(readings), *hour).withColumns(added)
 
 
-def _first_facts(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+def _first_facts(parts: Sequence[DataFrame], keys: Sequence[str], tasks: int) -> DataFrame:
     """Each hour's first fact, from ``parts`` that hold at most one reading per feed and hour.
 
     The two are merged by grouping, which unlike a join can share the shuffle of the site's window.
+    The first part is the weather without ties, where a reading closes its own hour.
     """
     if keys:
         # Shuffled one by one, no part waits for another, and their union keeps the partitioning.
-        parts = [rows.repartition(shuffle_tasks(rows), *keys) for rows in parts]
-    by_hour = union_all(parts).groupBy(*keys, "time")
+        parts = [rows.repartition(tasks, *keys) for rows in parts]
+    weather = parts[0].withColumn("closing", _pressure())
+    by_hour = union_all([weather, *parts[1:]]).groupBy(*keys, "time")
     values = [F.max(name).alias(name) for name in (*MEASURES, "closing")]
     merged = by_hour.agg(F.count("*").alias("feeds"), *values).where(F.col("feeds") == len(FEEDS))
     return with_pressure_delta(merged, keys, ["time"], previous="closing")
@@ -156,19 +183,20 @@ def hourly_facts(
     as_of: datetime | None = None,
     units: DataFrame | None = None,
     scratch: Scratch | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """The facts from stored readings, now or as they stood at ``as_of`` (UTC).
 
     Each feed picks its newest file for a day on its own. Values stay as they were fetched, unless
     the files' ``units`` are given to convert them to °C and km/h. A ``scratch`` takes the winning
     claims, so that Spark knows their size when it plans the rest, and must outlive the result.
+    ``buckets`` is the number of site buckets of the table that the facts are meant for.
     """
     contenders = {feed: stored_claims(stored[feed].timed(), keys, as_of) for feed in FEEDS}
     winners = winners_of_feeds(stack_feeds(contenders), keys)
     readings = {feed: stored[feed].readings for feed in FEEDS}
-    if units is not None:
-        readings[WEATHER] = in_standard_units(readings[WEATHER], units)
-    return to_facts(readings, scratch.save(winners) if scratch else winners, keys)
+    winners = scratch.save(winners) if scratch else winners
+    return to_facts(readings, winners, keys, units, is_saved=bool(scratch), buckets=buckets)
 
 
 def unique_facts(stored: Mapping[Feed, StoredFeed]) -> DataFrame:

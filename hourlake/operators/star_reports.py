@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourlake.comfort import CURVES
 from hourlake.feeds import FILE, Feed
+from hourlake.functions.clock import HOUR, at_hour_zero, seconds
 from hourlake.functions.reshape import union_all
 from hourlake.operators.days import Days
 from hourlake.operators.versions import winning_claims
@@ -31,10 +32,23 @@ def daily_means(facts: DataFrame, times: DataFrame, backfilled: Days) -> DataFra
 
 
 def hourly_totals(facts: DataFrame, times: DataFrame) -> DataFrame:
-    """Every row of the time dimension, with its sites, facts, and mean pressure and air quality."""
+    """Every row of the time dimension, with its sites, facts, and mean pressure and air quality.
+
+    A distinct count would shuffle every fact. Sites are counted from one row per site and day
+    instead, which has a bit for each of its hours.
+    """
+    days = facts.where("site_id IS NOT NULL").withColumn("origin", at_hour_zero(F.col("time")))
+    sites = (
+        days.groupBy("site_id", "origin")
+        .agg(F.expr("bit_or(shiftleft(1, hour(time)))").alias("hour_bits"))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .where(F.getbit("hour_bits", F.col("hour")) == 1)
+        .groupBy((F.col("origin") + seconds(F.col("hour") * HOUR)).alias("time"))
+        .agg(F.count("*").alias("sites"))
+    )
     totals = facts.groupBy("time").agg(
-        F.count_distinct("site_id").alias("sites"),
         F.count("*").alias("fact_rows"),
         *[F.avg(name).alias(f"{name}_mean") for name in ("surface_pressure", "european_aqi")],
     )
-    return times.join(totals, "time", "left").fillna(0, ["sites", "fact_rows"])
+    joined = times.join(sites, "time", "left").join(totals, "time", "left")
+    return joined.fillna(0, ["sites", "fact_rows"])

@@ -12,11 +12,14 @@ from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.feeds import FILE, SITE, VERSION, WEATHER
+from hourlake.functions.reshape import union_all
 from hourlake.operators.days import on_dates
+from hourlake.operators.screens import KEY, key_like, with_screens
+from hourlake.operators.sizing import HELD_ROW_BYTES, fits_broadcast, tasks_for
 
 ROW_VERSION = "row_version"
 
@@ -43,10 +46,36 @@ def attach_version(rows: DataFrame, metadata: DataFrame, how: str = "inner") ->
     where the file's metadata row has none. Rows of a file without a metadata row are dropped, or
     with ``how="left"`` kept without a version.
     """
-    files = metadata.select(FILE, F.col(VERSION).alias("_stamp"), F.lit(True).alias("_listed"))
+    return _settle_version(rows.join(_stamps(metadata), FILE, how))
+
+
+def group_with_version(rows: DataFrame, metadata: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Like a left :func:`attach_version`, in the one shuffle that brings ``groups`` together.
+
+    Each file's version is sent to the groups in which it has rows, and meets them there. A large
+    group is cut between files, so no task grows with it.
+    """
+    places = rows.select(*groups, FILE).distinct().join(_stamps(metadata).hint("merge"), FILE)
+    stamps = places.select(*groups, FILE, F.struct("_stamp", "_listed").alias("_file"))
+    place = [*groups, "_hash"]
+    return _settle_version(
+        union_all([rows, stamps])
+        .withColumn("_hash", F.hash(FILE))
+        .repartitionByRange(tasks_for(rows, rows.count(), HELD_ROW_BYTES), *place)
+        .withColumn("_files", F.collect_list("_file").over(Window.partitionBy(*place, FILE)))
+        .where(F.col("_file").isNull())
+        .select(*rows.columns, F.inline_outer("_files"))
+    )
+
+
+def _stamps(metadata: DataFrame) -> DataFrame:
+    return metadata.select(FILE, F.col(VERSION).alias("_stamp"), F.lit(True).alias("_listed"))
+
+
+def _settle_version(rows: DataFrame) -> DataFrame:
     candidates = ["_stamp", VERSION] if VERSION in rows.columns else ["_stamp"]
     version = F.when(F.col("_listed"), F.coalesce(*candidates))
-    return rows.join(files, FILE, how).withColumn(VERSION, version).drop("_stamp", "_listed")
+    return rows.withColumn(VERSION, version).drop("_stamp", "_listed")
 
 
 def newest_per_day(
@@ -106,6 +135,35 @@ def claimed_readings(
     return matched.withColumns(taken).drop(*renamed)
 
 
+def winning_readings(
+    readings: DataFrame, winners: DataFrame, keys: Sequence[str] = SITE
+) -> DataFrame:
+    """The readings behind one feed's many :func:`winners_of_feeds`, with ``has_ties``.
+
+    Every reading is behind some claim. So one that no losing or tied claim can own has won, and
+    one that no winner can own has lost, and neither needs to move. Only the rest are joined.
+    """
+    key, claim = _claim_key(readings, keys)
+    won = winners.select(key_like(claim, readings.select(*key)), "readings", "has_ties")
+    present = readings.select(F.xxhash64(*key).alias(KEY), F.lit(1).alias("readings"))
+    settled = won.where("NOT has_ties").select(KEY, -F.col("readings"))
+    balance = present.union(settled).groupBy(KEY).agg(F.sum("readings").alias("unsettled"))
+    marked = with_screens(readings, key, _may_win=won, _in_doubt=balance.where("unsettled != 0"))
+    certain = marked.where("_may_win AND NOT _in_doubt").withColumn("has_ties", F.lit(False))
+    doubtful = marked.where("_may_win AND _in_doubt")
+    joined = claimed_readings(doubtful, winners.hint("merge"), keys, "has_ties")
+    columns = [*readings.drop(VERSION).columns, "has_ties"]
+    return certain.select(columns).union(joined.select(columns))
+
+
+def _claim_key(readings: DataFrame, keys: Sequence[str]) -> tuple[list[Column], list[str]]:
+    """What ties a reading to its claim: as columns of the readings, and by name in the claims."""
+    key = {name: F.col(name) for name in (*keys, FILE)} | {"day": F.to_date("time")}
+    if VERSION in readings.columns:
+        key[ROW_VERSION] = F.col(VERSION)
+    return list(key.values()), list(key)
+
+
 def current_readings(
     stored: StoredFeed, keys: Sequence[str] = SITE, break_ties: bool = False
 ) -> DataFrame:

@@ -8,11 +8,13 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourlake.feeds import FILE, Feed
 from hourlake.operators.documents import to_metadata, to_stamped_readings, to_units
 from hourlake.operators.requests import within_ranges
-from hourlake.operators.versions import StoredFeed, attach_version
+from hourlake.operators.sizing import fits_broadcast
+from hourlake.operators.versions import StoredFeed, attach_version, claims
 from hourlake.plans.steps import side_by_side
 from hourlake.sources.files import read_note, write_note
 from hourlake.sources.lake import Lake
@@ -57,13 +59,21 @@ def adopt_stored(stored: Mapping[Feed, StoredFeed], lake: Lake) -> None:
         return
     steps = []
     for feed, (readings, metadata) in stored.items():
-        versioned = attach_version(readings, metadata, "left")
-        steps.append(partial(_store_readings, versioned, feed, lake))
+        steps.append(partial(_adopt_readings, readings, metadata, feed, lake))
         steps.append(partial(lake.metadata(feed).append_new, metadata))
     side_by_side(lake.spark, *steps)
     write_note(lake.spark, lake.silver("_adopted"), "yes")
 
 
+def _adopt_readings(readings: DataFrame, metadata: DataFrame, feed: Feed, lake: Lake) -> None:
+    if fits_broadcast(metadata, metadata.count()):
+        _store_readings(attach_version(readings, F.broadcast(metadata), "left"), feed, lake)
+        return
+    days = claims(readings).withColumnRenamed("day", "time")
+    lake.backlog.add(attach_version(days, metadata), feed)
+    lake.readings(feed).append_with_versions(readings, metadata)
+
+
 def _store_readings(readings: DataFrame, feed: Feed, lake: Lake) -> None:
     lake.backlog.add(readings, feed)
     lake.readings(feed).append_new(readings)

@@ -95,7 +95,8 @@ def rebuild_star(lake: Lake) -> None:
     """Overwrite the facts and the time dimension from all of the lake's readings."""
     with Scratch(lake.spark) as scratch:
         readings = {feed: lake.readings(feed).read() for feed in FEEDS}
-        lake.facts.overwrite(to_facts(readings, scratch.save(winners_among(readings))))
+        winners = scratch.save(winners_among(readings))
+        lake.facts.overwrite(to_facts(readings, winners, is_saved=True, buckets=lake.buckets))
     _close_build(lake)
 
 
@@ -148,12 +149,14 @@ def revise_facts(
     published = facts.days_in({cell.bucket for cell in facts.cells_of(touched)})
     nearby = scratch.save(_with_neighbours(touched, published))
     needed = Days(nearby.select(*SITE, "day"))
-    readings = readings_near(needed)
+    readings = {feed: needed.narrow(rows) for feed, rows in readings_near(needed).items()}
     winners = scratch.save(winners_among(readings, needed))
     if changed_by:
         nearby = scratch.save(_with_neighbours(changed_by(winners), published))
     rewritten = Days(nearby.where("is_changed OR follows_change").select(*SITE, "day"))
-    return rewritten, rewritten.keep(to_facts(readings, winners))
+    rows = to_facts(readings, winners, is_saved=True, buckets=facts.buckets)
+    # Dropping the days that only lent their pressure leaves the others grouped as they are.
+    return rewritten, Days(needed.frame.subtract(rewritten.frame)).drop(rows)
 
 
 def _with_neighbours(changed: Days, published: Days) -> DataFrame:

@@ -37,7 +37,7 @@ def publish_facts(stored: Mapping[Feed, StoredFeed], lake: Lake) -> DataFrame:
     """Overwrite the facts from readings that stay outside the lake; return them as written."""
     write_note(lake.spark, lake.gold("_one_off"), "yes")
     with Scratch(lake.spark) as scratch:
-        lake.facts.overwrite(hourly_facts(stored, scratch=scratch))
+        lake.facts.overwrite(hourly_facts(stored, scratch=scratch, buckets=lake.buckets))
     return lake.facts.read()
 
 

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourlake.feeds import FILE, SITE
+from hourlake.feeds import FILE, SITE, VERSION
 from hourlake.operators.days import Days, bucket_of, dates_around, on_dates
+from hourlake.operators.screens import split_by_screen
+from hourlake.operators.versions import group_with_version
 from hourlake.sources.files import exists, first_data_file, list_names, read_note, write_note
 from hourlake.sources.table import no_rows, read_folders
 
@@ -45,7 +47,10 @@ def cells_around(cells: Iterable[Cell], before: int, after: int) -> set[Cell]:
 
 @dataclass(frozen=True)
 class WeeklyTable:
-    """Rows by the week of ``time`` and the bucket of ``keys``. There is one writer at a time."""
+    """Rows by the week of ``time`` and the bucket of ``keys``. There is one writer at a time.
+
+    New rows are shuffled to their cells, unless they ``arrive_grouped`` with few cells in a task.
+    """
 
     spark: SparkSession
     path: str
@@ -53,6 +58,7 @@ class WeeklyTable:
     buckets: int = 1
     time: str = "time"
     keys: Sequence[str] = SITE
+    arrive_grouped: bool = False
 
     def read(self) -> DataFrame:
         """All rows. A table that does not exist yet has none."""
@@ -97,15 +103,21 @@ class WeeklyTable:
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("filed_on", F.coalesce(F.to_date(self.time), F.lit(UNDATED)))
 
-    def _writer(self, rows: DataFrame, **subfolders: int) -> DataFrameWriter:
-        placed = self._dated(rows).select(
+    def _with_cell(self, rows: DataFrame) -> DataFrame:
+        return self._dated(rows).select(
             *self.schema.names,
             F.trunc("filed_on", "week").alias(WEEK),
             bucket_of(self.keys, self.buckets).alias(BUCKET),
-            *[F.lit(value).alias(name) for name, value in subfolders.items()],
         )
+
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        placed = self._with_cell(rows)
         # Rebalancing splits a large cell over many tasks and keeps a small one in one file.
-        return placed.hint("rebalance", WEEK, BUCKET).write.partitionBy(WEEK, BUCKET, *subfolders)
+        return placed if self.arrive_grouped else placed.hint("rebalance", WEEK, BUCKET)
+
+    def _writer(self, placed: DataFrame, **subfolders: int) -> DataFrameWriter:
+        placed = placed.withColumns({name: F.lit(value) for name, value in subfolders.items()})
+        return placed.write.partitionBy(WEEK, BUCKET, *subfolders).option("compression", "zstd")
 
     def _write(self, rows: DataFrame, overwrite_mode: str, **subfolders: int) -> None:
         writer = self._writer(rows, **subfolders).option("partitionOverwriteMode", overwrite_mode)
@@ -117,7 +129,7 @@ class BatchLog(WeeklyTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. A replayed batch replaces itself."""
-        self._write(rows, "dynamic", batch=batch_id)
+        self._write(self._grouped(rows), "dynamic", batch=batch_id)
 
 
 class ReadingsTable(WeeklyTable):
@@ -129,12 +141,24 @@ class ReadingsTable(WeeklyTable):
         A document's readings of one day go to one Parquet file, so after a stop at any point they
         are stored in full or not at all, and the same call completes the work.
         """
+        self._writer(self._grouped(self._not_held(readings))).parquet(self.path, "append")
+
+    def append_with_versions(self, readings: DataFrame, metadata: DataFrame) -> None:
+        """Like :meth:`append_new`; each reading meets its file's version on the way to its cell."""
+        if VERSION not in readings.columns:
+            readings = readings.withColumn(VERSION, F.lit(None).cast(self.schema[VERSION].dataType))
+        placed = self._with_cell(self._not_held(readings))
+        versioned = group_with_version(placed, metadata, [WEEK, BUCKET])
+        self._writer(versioned).parquet(self.path, "append")
+
+    def _not_held(self, readings: DataFrame) -> DataFrame:
+        if not self.stored_weeks():
+            return readings
         readings = self._dated(readings)
-        if self.stored_weeks():
-            nearby = self.read_cells(self.cells_of(Days.of(readings, self.keys, "filed_on")))
-            held = Days.of(self._dated(nearby), [FILE, *self.keys], "filed_on")
-            readings = held.drop(readings, "filed_on")
-        self._writer(readings).parquet(self.path, "append")
+        nearby = self.read_cells(self.cells_of(Days.of(readings, self.keys, "filed_on")))
+        of_these_files, _ = split_by_screen(nearby, [FILE], readings.select(FILE))
+        held = Days.of(self._dated(of_these_files), [FILE, *self.keys], "filed_on")
+        return held.drop(readings, "filed_on") if held.size else readings
 
 
 class DayTable(WeeklyTable):
@@ -159,7 +183,7 @@ class DayTable(WeeklyTable):
     def overwrite(self, rows: DataFrame) -> None:
         if self.is_built:
             write_note(self.spark, self._note, "")
-        self._write(rows, "static")
+        self._write(self._grouped(rows), "static")
         self._note_unfinished(set())
 
     def replace_days(self, days: Days, rows: DataFrame) -> None:
@@ -173,7 +197,9 @@ class DayTable(WeeklyTable):
         self._note_unfinished(set())
 
     def _rewrite(self, cells: set[Cell], days: Days, rows: DataFrame) -> None:
-        content = days.drop(self.read_cells(cells), self.time).unionByName(rows)
+        # The days that stay are read from files of one cell each, so they need no shuffle.
+        staying = self._with_cell(days.drop(self.read_cells(cells), self.time))
+        content = staying.unionByName(self._grouped(rows))
         with _emptying_the_rest(self.spark, self.schema, map(self._folder, cells)):
             self._write(content, "dynamic")
 

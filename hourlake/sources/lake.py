@@ -60,7 +60,8 @@ class Lake:
 
     @property
     def facts(self) -> IndexedDayTable:
-        return IndexedDayTable(self.spark, self.gold("hourly_facts"), schemas.FACTS, self.buckets)
+        path = self.gold("hourly_facts")
+        return IndexedDayTable(self.spark, path, schemas.FACTS, self.buckets, arrive_grouped=True)
 
     @property
     def changes(self) -> ChangeFeed:

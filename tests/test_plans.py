@@ -73,8 +73,8 @@ def test_the_facts_shuffle_no_superseded_reading_while_winners_are_few(spark, la
     assert not shuffled_by_file.search(final_plan(spark))
     text = final_plan(large)
     assert len(shuffled_by_file.findall(text)) == 2 and "SinglePartition" not in text
-    # Two of all readings, four of winning claims, one of the days without ties, six of the others.
-    assert (text.count("- Exchange"), text.count("- ReusedExchange")) == (13, 4)
+    # Two of doubtful readings, two of the days without ties, the rest of claims, screens and ties.
+    assert (text.count("- Exchange"), text.count("- ReusedExchange")) == (20, 7)
 
 
 def test_versions_are_cut_down_before_their_shuffle(large, odd_dir, plan):
