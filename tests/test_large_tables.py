@@ -113,3 +113,13 @@ def test_sites_are_counted_per_hour_without_shuffling_every_fact(large):
     assert shuffled_rows(totals, "site_id") < 100
     counts = totals.groupBy("sites", "fact_rows").count()
     assert rows_of(counts) == [(1, 2, 1), (50, 50, 23), (50, 51, 1)]
+
+
+def test_reading_the_old_rows_of_changed_days_shuffles_hardly_any_others(large, tmp_path):
+    hours = hours_of(large, sites=100, hours=48)
+    table = DayTable(large, str(tmp_path), hours.schema)
+    table.overwrite(hours)
+    changed = hours.where("site_id < 5")
+    old = table.read_days(Days.of(changed.withColumn("site_id", F.col("site_id").cast("int"))))
+    assert shuffled_rows(old, "temperature_2m") < 2 * changed.count()
+    assert_same(old, changed)
