@@ -123,3 +123,15 @@ def test_reading_the_old_rows_of_changed_days_shuffles_hardly_any_others(large,
     old = table.read_days(Days.of(changed.withColumn("site_id", F.col("site_id").cast("int"))))
     assert shuffled_rows(old, "temperature_2m") < 2 * changed.count()
     assert_same(old, changed)
+
+
+def test_replacing_days_shuffles_hardly_any_that_stay(large, tmp_path, written, monkeypatch):
+    hours = hours_of(large, sites=100, hours=48)
+    table = DayTable(large, str(tmp_path / "table"), hours.schema)
+    table.overwrite(hours)
+    revised = hours.where("site_id < 5 AND hour(time) < 3")
+    # The stored files are gone after the write, and the same rows are needed to repeat its plan.
+    monkeypatch.setattr(DayTable, "read_cells", lambda *_: hours)
+    table.replace_days(Days.of(revised), revised)
+    assert shuffled_rows(written["table"][-1], "temperature_2m") < hours.count() / 10
+    assert_same(table.read(), hours.where("site_id >= 5").union(revised))
