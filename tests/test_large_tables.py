@@ -135,3 +135,12 @@ def test_replacing_days_shuffles_hardly_any_that_stay(large, tmp_path, written,
     table.replace_days(Days.of(revised), revised)
     assert shuffled_rows(written["table"][-1], "temperature_2m") < hours.count() / 10
     assert_same(table.read(), hours.where("site_id >= 5").union(revised))
+
+
+def test_new_readings_move_once_into_a_table_that_has_other_files(large, tmp_path, written):
+    table = Lake(large, str(tmp_path)).readings(WEATHER)
+    for fetched in ("2026-05-04", "2026-05-20"):
+        stored = as_stored(large, fetch(1, fetched, "2026-05-04", 48))[WEATHER]
+        table.append_new(Scratch(large).save(attach_version(*stored)))
+    assert table.read().count() == 96
+    assert shuffled_rows(written["weather_hourly"][-1], "temperature_2m") == 48
