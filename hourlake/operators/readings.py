@@ -1,7 +1,7 @@
 """Stored readings together with what their files state: units and UTC offset.
 
-Units and metadata have a row per file and grow with the readings, so no join here forces a
-broadcast.
+Units and metadata have a row per file and grow with the readings, so they are broadcast only while
+their rows are few.
 """
 
 from collections.abc import Mapping
@@ -13,6 +13,7 @@ from hourlake.feeds import FILE, MEASURES, Feed
 from hourlake.functions.clock import HOUR, at_hour_zero, seconds
 from hourlake.functions.reshape import named, stack_feeds
 from hourlake.functions.zones import known_zone
+from hourlake.operators.sizing import join_lookup
 from hourlake.operators.versions import StoredFeed
 
 # How to get from each unit, in lower case, to °C or km/h.
@@ -31,13 +32,8 @@ CONVERSIONS = {
 
 
 def join_files(readings: DataFrame, files: DataFrame) -> DataFrame:
-    """Every reading with the columns of its file's row, which are null if there is none.
-
-    Spark sorts by the first bytes of a key where it can, and all paths begin alike. A hash of the
-    path leads the key, so that the sorts of this join seldom compare whole paths.
-    """
-    left, right = (rows.withColumn("_hash", F.xxhash64(FILE)) for rows in (readings, files))
-    joined = left.join(right, ["_hash", FILE], "left")
+    """Every reading with the columns of its file's row, which are null if there is none."""
+    joined = join_lookup(readings, files, [FILE], "left")
     return joined.select(*readings.columns, *files.drop(FILE).columns)
 
 

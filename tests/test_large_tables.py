@@ -144,3 +144,10 @@ def test_new_readings_move_once_into_a_table_that_has_other_files(large, tmp_pat
         table.append_new(Scratch(large).save(attach_version(*stored)))
     assert table.read().count() == 96
     assert shuffled_rows(written["weather_hourly"][-1], "temperature_2m") == 48
+
+
+def test_readings_meet_their_units_unsorted_in_tasks_that_follow_the_files(large, odd_dir, plan):
+    assert "Sort" not in plan(checked(large, "readings_with_units", odd_dir))
+    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    files = large.range(2_000_000).selectExpr(f"string(id) AS {FILE}")
+    assert with_units(files, files).rdd.getNumPartitions() == 20
