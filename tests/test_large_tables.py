@@ -151,3 +151,7 @@ def test_readings_meet_their_units_unsorted_in_tasks_that_follow_the_files(large
     large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
     files = large.range(2_000_000).selectExpr(f"string(id) AS {FILE}")
     assert with_units(files, files).rdd.getNumPartitions() == 20
+
+
+def test_readings_meet_their_offsets_unsorted(large, odd_dir, plan):
+    assert "Sort" not in plan(checked(large, "readings_in_utc", odd_dir))
