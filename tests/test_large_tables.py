@@ -155,3 +155,12 @@ def test_readings_meet_their_units_unsorted_in_tasks_that_follow_the_files(large
 
 def test_readings_meet_their_offsets_unsorted(large, odd_dir, plan):
     assert "Sort" not in plan(checked(large, "readings_in_utc", odd_dir))
+
+
+def test_many_units_rows_are_not_broadcast_however_well_they_compress(large, plan):
+    large.conf.set(THRESHOLD, "1m")
+    files = large.range(50_000).selectExpr(f"string(id) AS {FILE}")
+    units = Scratch(large).save(files.withColumns({f"{m}_unit": F.lit("°F") for m in CONVERSIONS}))
+    converted = in_standard_units(files.withColumns(dict.fromkeys(CONVERSIONS, F.lit(32.0))), units)
+    assert "Broadcast" not in plan(converted)
+    assert rows_of(converted.groupBy("temperature_2m").count()) == [(0, 50_000)]
