@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from hourlake.feeds import FILE, SITE, VERSION, WEATHER
 from hourlake.functions.reshape import union_all
 from hourlake.operators.days import on_dates
-from hourlake.operators.screens import KEY, key_like, with_screens
-from hourlake.operators.sizing import HELD_ROW_BYTES, fits_broadcast, tasks_for
+from hourlake.operators.screens import KEY, key_like, split_by_screen, with_screens
+from hourlake.operators.sizing import HELD_ROW_BYTES, fits_broadcast, join_lookup, tasks_for
 
 ROW_VERSION = "row_version"
 
@@ -156,6 +156,21 @@ def winning_readings(
     return certain.select(columns).union(joined.select(columns))
 
 
+def kept_readings(readings: DataFrame, chosen: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
+    """The :func:`claimed_readings` of saved claims. None is sorted, and hardly any other moves."""
+    if fits_broadcast(chosen, chosen.count()):
+        return claimed_readings(readings, chosen, keys)
+    key, claim = _claim_key(readings, keys)
+    likely, _ = split_by_screen(readings, key, chosen.select(claim))
+    owner = [*keys, FILE]
+    # Inside a struct, null days and versions match each other.
+    slot = [column.alias(name) for column, name in zip(key, claim) if name not in owner]
+    lookup = chosen.select(*owner, F.struct(*claim[len(owner) :]).alias("_slot"), VERSION)
+    rows = likely.withColumn("_slot", F.struct(*slot)).drop(VERSION)
+    joined = join_lookup(rows, lookup, [*owner, "_slot"], "inner")
+    return joined.select(*dict.fromkeys([*readings.columns, VERSION]))
+
+
 def _claim_key(readings: DataFrame, keys: Sequence[str]) -> tuple[list[Column], list[str]]:
     """What ties a reading to its claim: as columns of the readings, and by name in the claims."""
     key = {name: F.col(name) for name in (*keys, FILE)} | {"day": F.to_date("time")}

@@ -12,8 +12,8 @@ from hourlake.operators.lineage import file_statuses
 from hourlake.operators.versions import (
     StoredFeed,
     attach_version,
-    claimed_readings,
     claims,
+    kept_readings,
     newest_per_day,
 )
 from hourlake.plans.steps import side_by_side
@@ -67,7 +67,7 @@ def compact_readings(stored: Mapping[Feed, StoredFeed], lake: Lake) -> DataFrame
         winners = scratch.save(winners)
         tables = {"file_statuses": file_statuses(all_claims, winners)}
         for feed, won in split_feeds(winners).items():
-            tables[f"compacted_{feed.name}_hourly"] = claimed_readings(stored[feed].readings, won)
+            tables[f"compacted_{feed.name}_hourly"] = kept_readings(stored[feed].readings, won)
         writes = [partial(publish, rows, lake.silver(name)) for name, rows in tables.items()]
         statuses, *_ = side_by_side(lake.spark, *writes)
     superseded = statuses.where(F.col("status") == "superseded").select("feed", FILE)

@@ -164,3 +164,13 @@ def test_many_units_rows_are_not_broadcast_however_well_they_compress(large, pla
     converted = in_standard_units(files.withColumns(dict.fromkeys(CONVERSIONS, F.lit(32.0))), units)
     assert "Broadcast" not in plan(converted)
     assert rows_of(converted.groupBy("temperature_2m").count()) == [(0, 50_000)]
+
+
+def test_compaction_shuffles_only_the_readings_it_keeps(large, odd_dir, written, monkeypatch):
+    monkeypatch.setattr(Scratch, "__exit__", lambda *_: None)
+    checked(large, "compacted_files", odd_dir)
+    for feed in FEEDS:
+        (kept,) = written[f"compacted_{feed.name}_hourly"]
+        current = all_queries()[f"current_{feed.name}"](large, odd_dir).dropna(subset="time")
+        assert shuffled_rows(kept, feed.measures[0]) == current.count()
+        assert_same(kept, current)
