@@ -174,3 +174,15 @@ def test_compaction_shuffles_only_the_readings_it_keeps(large, odd_dir, written,
         current = all_queries()[f"current_{feed.name}"](large, odd_dir).dropna(subset="time")
         assert shuffled_rows(kept, feed.measures[0]) == current.count()
         assert_same(kept, current)
+
+
+def test_only_current_readings_are_shuffled_for_the_facts_and_only_once(large):
+    versions = [d for n in (1, 2, 3) for d in fetch(1, f"2026-05-0{n}", "2026-05-04", 48, n)]
+    facts = hourly_facts(as_stored(large, versions), scratch=Scratch(large))
+    assert shuffled_rows(facts, "temperature_2m") == 48
+    assert rows_of(facts.groupBy("surface_pressure").count()) == [(3, 48)]
+
+
+def test_the_facts_are_exact_when_the_screens_are_overfull(large, odd_dir, monkeypatch):
+    monkeypatch.setattr("hourlake.operators.screens.WORDS", 4)
+    checked(large, "published_facts", odd_dir)
