@@ -186,3 +186,11 @@ def test_only_current_readings_are_shuffled_for_the_facts_and_only_once(large):
 def test_the_facts_are_exact_when_the_screens_are_overfull(large, odd_dir, monkeypatch):
     monkeypatch.setattr("hourlake.operators.screens.WORDS", 4)
     checked(large, "published_facts", odd_dir)
+
+
+def test_the_dashboards_facts_are_written_by_the_tasks_that_made_them(
+    large, odd_dir, written, plan
+):
+    checked(large, "dashboard_scorecard", odd_dir)
+    (facts,) = written["hourly_facts"]
+    assert "hashpartitioning(week_start" not in plan(facts)
