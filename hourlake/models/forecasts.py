@@ -14,6 +14,7 @@ from hourlake.functions.clock import DAY
 from hourlake.functions.reshape import named
 from hourlake.models.linear import fit_linear
 from hourlake.operators.series import CLOCK
+from hourlake.operators.sizing import HELD_ROW_BYTES, tasks_for
 from hourlake.sources.workspace import Scratch
 
 
@@ -39,9 +40,10 @@ def forecast_temperature(hours: DataFrame, held_out_from: Column, scratch: Scrat
         "day_anomaly": F.avg(anomaly).over(_past_days(1)),
         "last_anomaly": F.max_by(anomaly, CLOCK).over(_past_days(1)),
     }
+    measured = scratch.save(hours.where(value.isNotNull()).select("site_id", "time", CLOCK, value))
+    # A task sorts its hours once per window, so the number of tasks must follow the hours.
     known = (
-        hours.where(value.isNotNull())
-        .repartition("site_id")
+        measured.repartition(tasks_for(measured, measured.count(), HELD_ROW_BYTES), "site_id")
         .withColumns({"day_number": F.floor(F.col(CLOCK) / DAY), "second": F.pmod(CLOCK, DAY)})
         .withColumns(
             {

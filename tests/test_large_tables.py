@@ -194,3 +194,13 @@ def test_the_dashboards_facts_are_written_by_the_tasks_that_made_them(
     checked(large, "dashboard_scorecard", odd_dir)
     (facts,) = written["hourly_facts"]
     assert "hashpartitioning(week_start" not in plan(facts)
+
+
+def test_the_forecast_takes_more_tasks_for_more_hours(large, written, plan):
+    large.conf.set("spark.sql.shuffle.partitions", 2)
+    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    hours = merge_hours(hours_of(large, sites=3000, hours=96), ["temperature_2m"])
+    forecast = forecast_temperature(hours, F.lit("2026-05-07").cast("date"), Scratch(large))
+    assert forecast.count() == 3000 * 24
+    plans = "".join(plan(rows) for (rows,) in written.values())
+    assert re.findall(r"hashpartitioning\(site_id#\d+L, (\d+)\)", plans) == ["3"]
