@@ -204,3 +204,11 @@ def test_the_forecast_takes_more_tasks_for_more_hours(large, written, plan):
     assert forecast.count() == 3000 * 24
     plans = "".join(plan(rows) for (rows,) in written.values())
     assert re.findall(r"hashpartitioning\(site_id#\d+L, (\d+)\)", plans) == ["3"]
+
+
+def test_only_current_readings_are_shuffled_to_their_units(large, odd_dir):
+    versions = [d for n in (1, 2, 3) for d in fetch(1, f"2026-05-0{n}", "2026-05-04", 48)]
+    units = DataFolder(large, odd_dir).units()
+    facts = hourly_facts(as_stored(large, versions), units=units, scratch=Scratch(large))
+    assert shuffled_rows(facts, "temperature_2m") == 2 * 48
+    checked(large, "converted_facts", odd_dir)
