@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourlake.feeds import AQ, FEEDS, FILE, VERSION, WEATHER, Feed
 from hourlake.functions.reshape import stack_feeds
 from hourlake.operators.documents import to_metadata, to_stamped_readings, to_units
+from hourlake.operators.sizing import join_lookup
 from hourlake.queries.sql_parts import (
     ROUTED,
     both_feeds,
@@ -85,7 +86,8 @@ def all_measures(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFr
     tables = InferredTables(new_lake(spark))
     tables.ingest(DataFolder(spark, data_dir).landing.table.replay(batches))
     tables.normalize()
-    with_unit = tables.readings.read().join(tables.units.read(), ["feed", FILE, "measure"], "left")
+    readings, units = tables.readings.read(), tables.units.read()
+    with_unit = join_lookup(readings, units, ["feed", FILE, "measure"], "left")
     return with_unit.select(*tables.readings.schema.names, "unit")
 
 

@@ -212,3 +212,7 @@ def test_only_current_readings_are_shuffled_to_their_units(large, odd_dir):
     facts = hourly_facts(as_stored(large, versions), units=units, scratch=Scratch(large))
     assert shuffled_rows(facts, "temperature_2m") == 2 * 48
     checked(large, "converted_facts", odd_dir)
+
+
+def test_inferred_measures_meet_their_units_unsorted(large, odd_dir, plan):
+    assert not re.search("Sort|Broadcast", plan(checked(large, "all_measures", odd_dir)))
