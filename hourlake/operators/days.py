@@ -66,16 +66,18 @@ class Days:
 
     def narrow(self, rows: DataFrame, time: str = "time") -> DataFrame:
         """The rows that lie on one of these days and perhaps a few others, without a shuffle."""
-        return self.keep(rows, time) if self._are_few else self._split(rows, time)[0]
+        if self._are_few:
+            return self._join(rows, time, "left_semi", in_place=True)
+        return self._split(rows, time)[0]
 
     def keep(self, rows: DataFrame, time: str = "time") -> DataFrame:
         """The rows that lie on one of these days."""
-        return self._join(rows if self._are_few else self.narrow(rows, time), time, "left_semi")
+        return self._join(rows, time, "left_semi")
 
     def drop(self, rows: DataFrame, time: str = "time") -> DataFrame:
         """The rows that lie on none of these days. Nearly all of them stay in their tasks."""
         if self._are_few:
-            return self._join(rows, time, "left_anti")
+            return self._join(rows, time, "left_anti", in_place=True)
         doubtful, outside = self._split(rows, time)
         return outside.union(self._join(doubtful, time, "left_anti"))
 
@@ -92,9 +94,9 @@ class Days:
         keys = self.frame.drop("day").columns
         return split_by_screen(rows, [*keys, F.to_date(time)], self.frame.select(*keys, "day"))
 
-    def _join(self, rows: DataFrame, time: str, how: str) -> DataFrame:
+    def _join(self, rows: DataFrame, time: str, how: str, in_place: bool = False) -> DataFrame:
         days = self.frame.toDF(*[f"_{name}" for name in self.frame.columns])
         keys = self.frame.drop("day").columns
         same_keys = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-        days = F.broadcast(days) if self._are_few else days
+        days = F.broadcast(days) if in_place else days
         return rows.join(days, [*same_keys, F.to_date(time) == F.col("_day")], how)

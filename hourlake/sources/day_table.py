@@ -78,7 +78,7 @@ class WeeklyTable:
         return on_dates(self.read_cells(self.cells_of(days)), dates, self.time)
 
     def read_days(self, days: Days) -> DataFrame:
-        return days.keep(self.read_near(days), self.time)
+        return days.keep(days.narrow(self.read_near(days), self.time), self.time)
 
     def cells_of(self, days: Days) -> set[Cell]:
         return cells_at(days.dates_and_buckets(self.buckets))
