@@ -12,6 +12,7 @@ from hourlake.feeds import AQ, FEEDS, FILE, MEASURES, SITE, WEATHER, Feed
 from hourlake.functions.reshape import split_feeds, stack_feeds, union_all
 from hourlake.operators.groups import fold_copies, shuffle_tasks, unfold_copies
 from hourlake.operators.readings import in_standard_units
+from hourlake.operators.runs import move_in_runs
 from hourlake.operators.sizing import fits_broadcast, tasks_for
 from hourlake.operators.versions import (
     StoredFeed,
@@ -95,10 +96,11 @@ def to_facts(
     task ends up with one bucket of sites or a few weeks, and can write them without a shuffle.
     """
     hour = [*keys, "time"]
-    tasks, are_many = shuffle_tasks(winners), False
+    tasks, are_many, size = shuffle_tasks(winners), False, 0
     if is_saved:
         claims, rows = winners.agg(F.count("*"), F.sum("readings")).first()
         tasks, are_many = tasks_for(winners, rows or 0), not fits_broadcast(winners, claims)
+        size = rows if rows and are_many else 0
     lone, tied = {}, {}
     for feed, won in split_feeds(winners).items():
         timed = readings[feed].where("time IS NOT NULL")
@@ -119,7 +121,7 @@ def to_facts(
         tasks = ceil(tasks / buckets) * buckets
         further = further.withColumn("_week", F.trunc(F.to_date("time"), "week"))
         further = further.hint("rebalance", "_week")
-    first = _first_facts([lone[WEATHER], lone[AQ], firsts], keys, tasks)
+    first = _first_facts([lone[WEATHER], lone[AQ], firsts], keys, tasks, size)
     columns = [*hour, *MEASURES, PRESSURE_DELTA, f"'{BUILT_IN_PROFILE}' AS thresholds_id"]
     return first.selectExpr(*columns).union(further.selectExpr(*columns))
 
@@ -143,15 +145,23 @@ def _ordered_within_hours(readings: DataFrame, feed: Feed, hour: Sequence[str])
     return fold_copies(readings).repartition(shuffle_tasks(readings), *hour).withColumns(added)
 
 
-def _first_facts(parts: Sequence[DataFrame], keys: Sequence[str], tasks: int) -> DataFrame:
+def _first_facts(
+    parts: Sequence[DataFrame], keys: Sequence[str], tasks: int, size: int
+) -> DataFrame:
     """Each hour's first fact, from ``parts`` that hold at most one reading per feed and hour.
 
     The two are merged by grouping, which unlike a join can share the shuffle of the site's window.
-    The first part is the weather without ties, where a reading closes its own hour.
+    The first part is the weather without ties, where a reading closes its own hour. The last has
+    the ties, which come hour by hour. The others, about ``size`` rows, can move in runs.
     """
+
+    def to_sites(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, *keys)
+
     if keys:
         # Shuffled one by one, no part waits for another, and their union keeps the partitioning.
-        parts = [rows.repartition(tasks, *keys) for rows in parts]
+        *lone, tied = parts
+        parts = [*(move_in_runs(rows, size, keys, to_sites) for rows in lone), to_sites(tied)]
     weather = parts[0].withColumn("closing", _pressure())
     by_hour = union_all([weather, *parts[1:]]).groupBy(*keys, "time")
     values = [F.max(name).alias(name) for name in (*MEASURES, "closing")]

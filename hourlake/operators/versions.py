@@ -12,12 +12,14 @@ from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 from typing import NamedTuple, Self
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.feeds import FILE, SITE, VERSION, WEATHER
 from hourlake.functions.reshape import union_all
 from hourlake.operators.days import on_dates
+from hourlake.operators.runs import move_in_runs
 from hourlake.operators.screens import KEY, key_like, split_by_screen, with_screens
 from hourlake.operators.sizing import HELD_ROW_BYTES, fits_broadcast, join_lookup, tasks_for
 
@@ -53,19 +55,32 @@ def group_with_version(rows: DataFrame, metadata: DataFrame, groups: Sequence[st
     """Like a left :func:`attach_version`, in the one shuffle that brings ``groups`` together.
 
     Each file's version is sent to the groups in which it has rows, and meets them there. A large
-    group is cut between files, so no task grows with it.
+    group is cut between files, so no task grows with it. The groups must be few: their sizes are
+    collected, which spares the pass over all columns that sampling for ranges would take.
     """
     places = rows.select(*groups, FILE).distinct().join(_stamps(metadata).hint("merge"), FILE)
     stamps = places.select(*groups, FILE, F.struct("_stamp", "_listed").alias("_file"))
-    place = [*groups, "_hash"]
-    return _settle_version(
-        union_all([rows, stamps])
-        .withColumn("_hash", F.hash(FILE))
-        .repartitionByRange(tasks_for(rows, rows.count(), HELD_ROW_BYTES), *place)
-        .withColumn("_files", F.collect_list("_file").over(Window.partitionBy(*place, FILE)))
-        .where(F.col("_file").isNull())
-        .select(*rows.columns, F.inline_outer("_files"))
-    )
+    group = F.xxhash64(*groups).alias("_group")
+    sizes = rows.groupBy(group).agg(F.count("*").alias("_size")).toArrow().sort_by("_group")
+    spans = sizes.append_column("_end", pc.cumulative_sum(sizes["_size"]))
+    size = sum(sizes["_size"].to_pylist())
+    tasks = tasks_for(rows, size, HELD_ROW_BYTES)
+    position = F.col("_end") - 1 - F.pmod(F.xxhash64(FILE), "_size")
+    same_file = Window.partitionBy(*groups, FILE, "_task")
+
+    def meet_stamps(runs: DataFrame) -> DataFrame:
+        return (
+            union_all([runs, stamps])
+            .select("*", group)
+            .join(F.broadcast(rows.sparkSession.createDataFrame(spans)), "_group", "left")
+            .withColumn("_task", (position * tasks / max(size, 1)).cast("int"))
+            .repartitionById(tasks, "_task")
+            .withColumn("_files", F.collect_list("_file").over(same_file))
+            .where(F.col("_file").isNull())
+            .select(*rows.columns, F.inline_outer("_files"))
+        )
+
+    return _settle_version(move_in_runs(rows, size, [*groups, FILE], meet_stamps))
 
 
 def _stamps(metadata: DataFrame) -> DataFrame:

@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from hourlake.catalog import all_queries
-from hourlake.feeds import FEEDS, FILE, WEATHER
+from hourlake.feeds import AQ, FEEDS, FILE, MEASURES, VERSION, WEATHER
 from hourlake.models.forecasts import forecast_temperature
 from hourlake.operators.days import Days
 from hourlake.operators.dimensions import time_dimension
-from hourlake.operators.facts import hourly_facts
+from hourlake.operators.facts import hourly_facts, with_pressure_delta
 from hourlake.operators.readings import CONVERSIONS, in_standard_units, with_units
+from hourlake.operators.runs import MIN_PACKED_ROWS, move_in_runs
 from hourlake.operators.series import merge_hours
 from hourlake.operators.star_reports import hourly_totals
-from hourlake.operators.versions import attach_version
+from hourlake.operators.versions import StoredFeed, attach_version
 from hourlake.plans.load import adopt_stored
 from hourlake.sources.data_folder import DataFolder
 from hourlake.sources.day_table import DayTable
 from hourlake.sources.lake import Lake
 from hourlake.sources.workspace import Scratch
 from tests.builders import as_stored, at, fetch, frame
-from tests.compare import assert_same, rows_of, run_sql, sql_of
+from tests.compare import assert_same, largest_task_share, rows_of, run_sql, sql_of
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -74,6 +75,15 @@ def hours_of(session, sites: int, hours: int) -> DataFrame:
     )
 
 
+def daily_files(session, sites: int, days: int) -> StoredFeed:
+    """One file per site and day, with all measures."""
+    hours = hours_of(session, sites, days * 24)
+    readings = hours.withColumns(dict.fromkeys(MEASURES, F.col("temperature_2m")))
+    readings = readings.withColumn(FILE, F.concat_ws("/", "site_id", F.to_date("time")))
+    metadata = readings.groupBy(FILE).agg(F.min("time").alias(VERSION))
+    return StoredFeed(readings, metadata)
+
+
 def shuffled_rows(rows: DataFrame, column: str) -> int:
     """Compute ``rows`` and tell how many rows with ``column`` were shuffled for them."""
     rows.collect()
@@ -103,6 +113,42 @@ def test_adopted_readings_get_their_version_and_cell_in_one_shuffle(
         assert_same(table.read(), attach_version(*stored[feed], "left").select(table.schema.names))
 
 
+def test_many_adopted_readings_move_as_one_row_per_file(large, tmp_path, written):
+    stored, table = daily_files(large, sites=1100, days=4), Lake(large, str(tmp_path)).readings(AQ)
+    table.append_with_versions(*stored)
+    (copy,) = written["aq_hourly"]
+    # A row of readings and a row with the version for each file, and a few cut by a batch's end.
+    assert 2 * 4400 <= shuffled_rows(copy, "ozone") <= 2 * 4400 + 8
+    assert largest_task_share(copy) < 1.5 / copy.rdd.getNumPartitions()
+    assert_same(table.read(), attach_version(*stored).select(table.schema.names))
+
+
+def test_many_current_readings_move_once_and_as_one_row_per_site(large):
+    stored = daily_files(large, sites=600, days=4)
+    facts = hourly_facts(dict.fromkeys(FEEDS, stored), scratch=Scratch(large))
+    assert 600 <= shuffled_rows(facts, "ozone") <= 600 + 4
+    plain = with_pressure_delta(stored.readings.select("site_id", "time", *MEASURES))
+    assert_same(facts.drop("thresholds_id"), plain)
+
+
+@pytest.mark.parametrize("count", [0, 1, 500])
+def test_rows_moved_in_runs_keep_their_nulls_and_repeats(large, count):
+    large.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = large.range(0, count, numPartitions=2).selectExpr(
+        "nullif(id DIV 2 % 5, 0) / 3D AS value",
+        "string(nullif(id DIV 10 % 3, 0)) AS file",
+        "nullif(id DIV 4 % 2, 0) AS site",
+        "CAST(NULL AS timestamp_ntz) AS time",
+    )
+    keys = ["file", "site"]
+    assert_same(move_in_runs(rows, MIN_PACKED_ROWS, keys, lambda r: r.repartition(*keys)), rows)
+
+
+def test_a_refresh_of_odd_readings_is_exact_when_they_move_in_runs(large, odd_dir, monkeypatch):
+    monkeypatch.setattr("hourlake.operators.runs.MIN_PACKED_ROWS", 1)
+    checked(large, "refreshed_facts", odd_dir)
+
+
 def test_sites_are_counted_per_hour_without_shuffling_every_fact(large):
     odd = [(None, at("2026-05-04")), *[(1, at("2026-05-04 07:30"))] * 2]
     hours = hours_of(large, sites=50, hours=24)
