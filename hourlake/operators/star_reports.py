@@ -10,15 +10,22 @@ from hourlake.feeds import FILE, Feed
 from hourlake.functions.clock import HOUR, at_hour_zero, seconds
 from hourlake.functions.reshape import union_all
 from hourlake.operators.days import Days
+from hourlake.operators.screens import split_by_screen
 from hourlake.operators.versions import winning_claims
 
 
 def days_won_by(documents: Mapping[Feed, DataFrame], readings: Mapping[Feed, DataFrame]) -> Days:
     """The site-days on which some feed's current ``readings`` come from one of ``documents``."""
-    won = (winning_claims(readings[f]).join(documents[f], FILE, "left_semi") for f in documents)
+    won = (_claims_won_by(documents[feed].select(FILE), readings[feed]) for feed in documents)
     return Days.of(union_all(won), time="day")
 
 
+def _claims_won_by(files: DataFrame, readings: DataFrame) -> DataFrame:
+    """The winning claims of ``files``. Versions compete only on days that those may have."""
+    likely, _ = split_by_screen(readings, [FILE], files)
+    return winning_claims(Days.of(likely).narrow(readings)).join(files, FILE, "left_semi")
+
+
 def daily_means(facts: DataFrame, times: DataFrame, backfilled: Days) -> DataFrame:
     """Per site and day: its number of facts, whether it ``is_backfilled``, and each KPI's mean."""
     means = {f"{metric}_mean": F.avg(metric) for metric in CURVES}

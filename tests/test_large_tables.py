@@ -16,7 +16,7 @@ from hourlake.operators.facts import hourly_facts, with_pressure_delta
 from hourlake.operators.readings import CONVERSIONS, in_standard_units, with_units
 from hourlake.operators.runs import MIN_PACKED_ROWS, move_in_runs
 from hourlake.operators.series import merge_hours
-from hourlake.operators.star_reports import hourly_totals
+from hourlake.operators.star_reports import days_won_by, hourly_totals
 from hourlake.operators.versions import StoredFeed, attach_version
 from hourlake.plans.load import adopt_stored
 from hourlake.sources.data_folder import DataFolder
@@ -149,6 +149,18 @@ def test_a_refresh_of_odd_readings_is_exact_when_they_move_in_runs(large, odd_di
     checked(large, "refreshed_facts", odd_dir)
 
 
+def test_finding_backfilled_days_ranks_the_versions_of_no_other_days(large):
+    old = attach_version(*daily_files(large, sites=100, days=2))
+    shift = F.expr("(site_id - 1) * INTERVAL 1 HOUR")
+    older_tied_and_newer = old.where("site_id < 3").withColumns(
+        {FILE: F.concat(F.lit("new/"), FILE), VERSION: F.col(VERSION) + shift}
+    )
+    readings = Scratch(large).save(old.union(older_tied_and_newer))
+    won = days_won_by({AQ: older_tied_and_newer.select(FILE)}, {AQ: readings}).frame
+    assert shuffled_rows(won, VERSION) <= 2 * 12
+    assert rows_of(won.groupBy("site_id").count()) == [(1, 2), (2, 2)]
+
+
 def test_sites_are_counted_per_hour_without_shuffling_every_fact(large):
     odd = [(None, at("2026-05-04")), *[(1, at("2026-05-04 07:30"))] * 2]
     hours = hours_of(large, sites=50, hours=24)
